@@ -109,7 +109,8 @@ def hourly_leaderboard(hour_bars: DataFrame, top_n: int = 10) -> DataFrame:
 
 def market_totals(hour_bars: DataFrame) -> DataFrame:
     """Totals at five levels, named in ``total_level``: symbol_day, symbol, hour, day and all."""
-    by_symbol, by_day, by_hour = (F.grouping(name) == 0 for name in ("symbol", "date", "hour_start"))
+    columns = ("symbol", "date", "hour_start")
+    by_symbol, by_day, by_hour = (F.grouping(name) == 0 for name in columns)
     level = (
         F.when(by_symbol & by_day, "symbol_day")
         .when(by_symbol, "symbol")
@@ -121,7 +122,7 @@ def market_totals(hour_bars: DataFrame) -> DataFrame:
     period_start = F.coalesce("hour_start", "date").alias("period_start")
     return (
         hour_bars.withColumn("date", floor_time("hour_start", DAY))
-        .groupingSets(levels, "symbol", "date", "hour_start")
+        .groupingSets(levels, *columns)
         .agg(level.alias("total_level"), F.count("*").alias("num_bars"), *summed_metrics())
         .select("total_level", "symbol", period_start, "num_bars", *BAR_METRICS)
     )

@@ -77,6 +77,7 @@ def co_movement_groups(
         .groupBy("root")
         .agg(F.min("symbol").alias("least"), F.count("*").alias("members"))
     )
+    # There is at most one group per leader.
     return rooted.join(F.broadcast(groups), "root", "left").select(
         "symbol",
         "linked_to",
@@ -97,7 +98,7 @@ def _compared(returns: DataFrame, leading: DataFrame, wanted: Column, min_hours:
     Both are null if either one's returns are all equal.
     """
     own = returns.select("symbol", "hour_start", F.col("log_return").alias("y"))
-    led = leading.select(F.col("symbol").alias("leader"), "hour_start", F.col("log_return").alias("x"))
+    led = leading.select("symbol", "hour_start", "log_return").toDF("leader", "hour_start", "x")
     return (
         own.join(led, "hour_start")
         .where(wanted & F.col("x").isNotNull() & F.col("y").isNotNull())

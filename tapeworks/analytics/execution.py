@@ -11,7 +11,13 @@ from tapeworks.functions.prices import BASIS_POINTS
 from tapeworks.functions.times import floor_hour, micros_between, shift, utc_date
 from tapeworks.market import BUY, HOUR, MINUTE, TRADE_ORDER
 from tapeworks.operators.trades import priced_trades, sided_trades
-from tapeworks.skew.windows import last_known, running_sum, with_neighbours, with_running
+from tapeworks.skew.windows import (
+    last_known,
+    running_sum,
+    with_later_values,
+    with_neighbours,
+    with_running,
+)
 
 
 def running_daily_vwap(trades: DataFrame) -> DataFrame:
@@ -79,30 +85,19 @@ def buy_sell_spread(trades: DataFrame) -> DataFrame:
 def trade_markouts(trades: DataFrame, horizons: Sequence[int] = (1, 5)) -> DataFrame:
     """The price some minutes after each trade, and the taker's gain at it in basis points.
 
-    Each of the positive ``horizons`` gives the columns ``price_<n>m`` and ``markout_<n>m_bps``. A
-    trade is put on its symbol's timeline again at each horizon, where it reads the last price.
+    Each of the positive ``horizons`` gives the columns ``price_<n>m`` and ``markout_<n>m_bps``.
     """
-    horizon, price = F.col("horizon"), F.col("price")
-    timeline = with_running(
-        _takers(trades)
-        .withColumn("horizon", F.explode(F.lit([0, *horizons])))
-        .withColumn("time", shift("made_at", MINUTE, horizon)),
-        keys=["symbol"],
-        order=["time", "horizon", "seq"],
-        price_then=last_known(F.when(horizon == 0, price)),
-    )
-    later = {n: F.max(F.when(horizon == n, F.col("price_then"))) for n in horizons}
-    gains = {
-        n: F.when(F.col("is_buy"), then - price).otherwise(price - then) for n, then in later.items()
-    }
-    return (
-        timeline.where(horizon > 0)
-        .groupBy("seq", "symbol", "price", "is_buy")
-        .agg(
-            *(then.alias(f"price_{n}m") for n, then in later.items()),
-            *((BASIS_POINTS * gain / price).alias(f"markout_{n}m_bps") for n, gain in gains.items()),
-        )
-        .drop("price", "is_buy")
+    price = F.col("price")
+    later = {f"price_{n}m": n * MINUTE for n in horizons}
+
+    def markout(then: Column) -> Column:
+        return BASIS_POINTS * F.when(F.col("is_buy"), then - price).otherwise(price - then) / price
+
+    return with_later_values(_takers(trades), ["symbol"], TRADE_ORDER, "price", later).select(
+        "seq",
+        "symbol",
+        *later,
+        *(markout(F.col(f"price_{n}m")).alias(f"markout_{n}m_bps") for n in horizons),
     )
 
 

@@ -76,7 +76,9 @@ def smoothed_price_indicators(
     )
 
 
-def _smoothed(chunks: Iterator[pd.DataFrame], weights: Mapping[str, float]) -> Iterator[pd.DataFrame]:
+def _smoothed(
+    chunks: Iterator[pd.DataFrame], weights: Mapping[str, float]
+) -> Iterator[pd.DataFrame]:
     """Smooth the columns ``weights`` of sorted series, holding only one chunk at a time.
 
     The last smoothed row of a chunk is put before the next, where it continues its series.

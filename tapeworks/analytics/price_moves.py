@@ -157,5 +157,5 @@ def _events(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.
                 anchors.append(anchor)
                 anchor = price
         if places:
-            events = batch.select(_TRADE).take(places)
-            yield events.append_column("event_number", numbers).append_column("anchor_price", anchors)
+            events = batch.select(_TRADE).take(places).append_column("event_number", numbers)
+            yield events.append_column("anchor_price", anchors)

@@ -57,6 +57,11 @@ def period_number(time: Column | str, span: timedelta) -> Column:
     return F.call_function("div", F.unix_micros(floor_time(time, span)), F.lit(micros(span)))
 
 
+def period_start(number: Column, span: timedelta) -> Column:
+    """The start of the period that :func:`period_number` gives the ``number``."""
+    return F.timestamp_micros(number.cast("long") * micros(span))
+
+
 def shift(time: Column | str, span: timedelta, times: Column | int = 1) -> Column:
     """``time`` plus ``times`` periods of length ``span``."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(micros(span)).cast("long") * times)

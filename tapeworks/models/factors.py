@@ -61,6 +61,7 @@ def market_return_factors(
         F.signum(F.max_by("loading", F.abs("loading"))).alias("sign"),
         F.avg(F.col("loading") ** 2).alias("explained_share"),
     )
+    # One row per factor is broadcast.
     return loadings.join(F.broadcast(per_factor), "place").select(
         "symbol",
         (F.col("place") + 1).alias("factor"),

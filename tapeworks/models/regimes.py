@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.candles import closes
-from tapeworks.functions.times import micros, period_number
+from tapeworks.functions.times import period_number, period_start
 from tapeworks.market import DAY, MINUTE, Grain
 
 _PASSES = 25
 _SERIES_PER_BLOCK = 256
 
-# Made-up observations that keep short series sensible: states tend to last, and neither variance
+# Prior observations that keep short series sensible: states tend to last, and neither variance
 # can collapse to zero.
 _PRIOR_TRANSITIONS = np.array([[9.0, 1.0], [1.0, 9.0]])
 _PRIOR_RETURNS = 2.0
@@ -43,6 +43,7 @@ def volatility_regimes(
     """
     grain = Grain("period", period)
     history = Window.partitionBy("symbol").orderBy("number")
+    step = F.struct("number", "log_return", "square")
     series = (
         closes(trades, grain)
         .withColumn("number", period_number(grain.start, period))
@@ -51,7 +52,7 @@ def volatility_regimes(
         .where(F.col("log_return").isNotNull())
         .withColumn("square", F.col("log_return") ** 2 / F.col("elapsed"))
         .groupBy("symbol", period_number(grain.start, term))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "log_return", "square"))).alias("steps"))
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
         .select("symbol", "steps.number", "steps.log_return", "steps.square")
     )
     fitted = series.mapInPandas(
@@ -63,7 +64,7 @@ def volatility_regimes(
     is_turbulent = F.col("turbulent_probability") > 0.5
     return fitted.select("symbol", "variances", steps).select(
         "symbol",
-        F.timestamp_micros(F.col("number") * micros(period)).alias(grain.start),
+        period_start(F.col("number"), period).alias(grain.start),
         "log_return",
         F.when(is_turbulent, "turbulent").otherwise("calm").alias("regime"),
         "turbulent_probability",
@@ -78,8 +79,9 @@ def _fit_all(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for top in range(0, len(chunk), _SERIES_PER_BLOCK):
             block = chunk.iloc[top : top + _SERIES_PER_BLOCK]
             lengths = block["square"].map(len).to_numpy()
-            squares = np.full((len(block), lengths.max()), np.nan)
-            squares[np.arange(lengths.max()) < lengths[:, None]] = np.hstack(block["square"].tolist())
+            is_step = np.arange(lengths.max()) < lengths[:, None]
+            squares = np.full(is_step.shape, np.nan)
+            squares[is_step] = np.hstack(block["square"].tolist())
             turbulent, variances = _fit(squares)
             yield block.drop(columns="square").assign(
                 turbulent_probability=[row[:n] for row, n in zip(turbulent, lengths, strict=True)],

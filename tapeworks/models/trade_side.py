@@ -2,6 +2,9 @@
 
 Buyers pay the higher of the two quotes and sweep the book upwards. A logistic regression learns
 how much each neighbour's price says about that, on top of the classic tick rule.
+
+A trade's surroundings are reduced to one of a few thousand patterns. The archive is counted by
+pattern once, and the regression's passes run over those counts instead of over the trades.
 """
 
 from datetime import datetime, timedelta
@@ -11,46 +14,57 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeworks.functions.aggregates import or_zero
+from tapeworks.functions.aggregates import or_zero, total
 from tapeworks.functions.times import instant, micros, micros_between
-from tapeworks.market import BUY, SELL, TRADE_ORDER
+from tapeworks.market import BUY, MINUTE, SELL, TRADE_ORDER
 from tapeworks.operators.trades import is_priced
-from tapeworks.skew.windows import last_known, with_neighbours, with_running
+from tapeworks.skew.windows import last_known, with_neighbours
 from tapeworks.sources.scratch import materialize
 
-_REACH = 2
+# The neighbours that are looked at, and how many trades earlier each one is.
+_NEIGHBOURS = {"previous": 1, "second_previous": 2, "next": -1, "second_next": -2}
 
-# A neighbour this far away in time counts half as much as one right next to the trade.
-_HALF_WEIGHT_AT = timedelta(seconds=30)
+# A step between the fills of one order means something else than one between orders, and that means
+# less the more time has passed. These gaps divide the classes of distance.
+_GAPS = (timedelta(0), timedelta(seconds=5), MINUTE)
 
 _RIDGE = 0.001
 _MAX_PASSES = 15
 
+# The model replaces the tick rule only if it wins by this many standard errors.
+_MIN_LEAD = 3.0
+
 
 def infer_trade_side(trades: DataFrame, train_until: datetime) -> DataFrame:
     """Fit on the Buy and Sell trades made before ``train_until``, and label all later trades.
 
     ``tick_side`` is Sell if the last change of price was a fall, else Buy. It is the yardstick, and
-    the prediction too unless the earlier trades show both sides. No side is ever a feature.
+    the prediction too unless the model clearly beats it on the earlier trades. No side is ever a
+    feature.
     """
-    rows = trades.where(is_priced()).select("symbol", *TRADE_ORDER, "price", "side")
-    described = with_neighbours(rows, ["symbol"], TRADE_ORDER, _REACH, _price_steps)
-    ticked = with_running(
-        materialize(described.drop("price"), "price-steps"),
+    described = with_neighbours(
+        trades.where(is_priced()).select("symbol", *TRADE_ORDER, "price", "side"),
         keys=["symbol"],
         order=TRADE_ORDER,
-        last_step=last_known(F.nullif("step", F.lit(0.0))),
-    ).withColumn("tick", F.coalesce("last_step", F.lit(1.0)))
-    examples = materialize(ticked.drop("step", "last_step"), "side-examples")
-
-    features = F.array("tick", *(F.col("steps")[name] for name in examples.select("steps.*").columns))
-    is_training = F.col("made_at") < instant(train_until)
-    labelled = examples.where(is_training & F.col("side").isin(BUY, SELL))
-    if labelled.select("side").distinct().count() < 2:
-        probability = (F.col("tick") + 1) / 2
-    else:
-        probability = _fitted_probability(labelled, features)
-    return examples.where(~is_training).select(
+        reach=max(_NEIGHBOURS.values()),
+        columns=_steps,
+        last_step=last_known(F.nullif("previous", F.lit(0))),
+    )
+    examples = materialize(
+        described.select(
+            "seq",
+            "symbol",
+            (F.col("made_at") < instant(train_until)).alias("is_training"),
+            F.when(F.col("side").isin(BUY, SELL), F.col("side") == BUY).alias("is_buy"),
+            F.when(F.col("last_step") < 0, -1).otherwise(1).alias("tick"),
+            *_NEIGHBOURS,
+        ),
+        "side-examples",
+    )
+    labelled = examples.where(F.col("is_training") & F.col("is_buy").isNotNull())
+    patterns = materialize(labelled.groupBy("tick", *_NEIGHBOURS, "is_buy").count(), "patterns")
+    probability = _buy_probability(patterns)
+    return examples.where(~F.col("is_training")).select(
         "seq",
         "symbol",
         F.when(F.col("tick") > 0, BUY).otherwise(SELL).alias("tick_side"),
@@ -59,31 +73,44 @@ def infer_trade_side(trades: DataFrame, train_until: datetime) -> DataFrame:
     )
 
 
-def _price_steps(window: WindowSpec) -> dict[str, Column]:
-    """The sign of the ``step`` from the previous trade, and the ``steps`` from all neighbours.
-
-    A step between fills of one order means something else than one between orders, and the latter
-    means less the more time has passed; each gets a feature of its own.
-    """
+def _steps(window: WindowSpec) -> dict[str, Column]:
+    """Per neighbour, its class of distance from 1, signed like the step in price from it."""
 
     def step(offset: int) -> Column:
-        return or_zero(F.signum(F.col("price") - F.lag("price", offset).over(window)))
-
-    features = []
-    for offset in (*range(1, _REACH + 1), *range(-_REACH, 0)):
-        apart = or_zero(F.abs(micros_between(F.lag("made_at", offset).over(window), "made_at")))
-        across_orders = F.when(apart > 0, step(offset)).otherwise(0.0)
-        faded = across_orders / (1 + apart / micros(_HALF_WEIGHT_AT))
-        features += [step(offset) - across_orders, across_orders, faded]
-    return {"step": step(1), "steps": F.struct(*(feature.cast("float") for feature in features))}
-
-
-def _fitted_probability(labelled: DataFrame, features: Column) -> Column:
-    """The probability of a Buy, as an expression fitted to the ``labelled`` trades."""
-    training = labelled.select(
-        array_to_vector(features).alias("features"),
-        (F.col("side") == BUY).cast("double").alias("label"),
+        apart = F.abs(micros_between(F.lag("made_at", offset).over(window), "made_at"))
+        distance = sum(((apart > micros(gap)).cast("int") for gap in _GAPS), F.lit(1))
+        direction = F.signum(F.col("price") - F.lag("price", offset).over(window))
+        return or_zero((direction * distance).cast("int"))
+
+    return {name: step(offset) for name, offset in _NEIGHBOURS.items()}
+
+
+def _features() -> list[Column]:
+    """The tick, and the direction of the step from each neighbour at each class of distance."""
+    directions = (
+        F.when(F.abs(name) == distance, F.signum(name)).otherwise(0.0)
+        for name in _NEIGHBOURS
+        for distance in range(1, len(_GAPS) + 2)
+    )
+    return [F.col("tick").cast("double"), *directions]
+
+
+def _buy_probability(patterns: DataFrame) -> Column:
+    """The probability of a Buy, as an expression fitted to the counted ``patterns``."""
+    by_tick = (F.col("tick") + 1) / 2
+    if patterns.select("is_buy").distinct().count() < 2:
+        return by_tick
+    features, is_buy = _features(), F.col("is_buy")
+    training = patterns.withColumns(
+        {"features": array_to_vector(F.array(*features)), "label": is_buy.cast("double")}
     )
-    model = LogisticRegression(regParam=_RIDGE, maxIter=_MAX_PASSES).fit(training)
-    terms = (features[place] * float(weight) for place, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    regression = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=_MAX_PASSES)
+    model = regression.fit(training)
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights, strict=True))
+    fitted = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+    disputed = patterns.where((fitted >= 0.5) != (by_tick >= 0.5))
+    score = F.when((fitted >= 0.5) == is_buy, F.col("count")).otherwise(-F.col("count"))
+    lead, disputes = disputed.agg(total(score), total("count")).first()
+    return fitted if lead > _MIN_LEAD * disputes**0.5 else by_tick

@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT hour_start, symbol, coalesce(total_volume, 0)::BIGINT AS volume,
-           (row_number() OVER (PARTITION BY hour_start ORDER BY volume DESC, symbol))::INTEGER AS place,
+           (row_number() OVER (PARTITION BY hour_start ORDER BY volume DESC, symbol))::INTEGER
+               AS place,
            (sum(volume) OVER (PARTITION BY hour_start))::BIGINT AS market_volume
     FROM hour_aggregates
 )

@@ -78,11 +78,13 @@ def render_answer_documents(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """The JSON documents of every symbol's series and trade count, and of the top-N ranking."""
-    counts = questions.all_recent_trade_counts(Capture(spark, folder).bars(MINUTELY), minutes, as_of)
+    minute_bars = Capture(spark, folder).bars(MINUTELY)
+    counts = questions.all_recent_trade_counts(minute_bars, minutes, as_of)
     ranking = documents.ranking_document(top_symbols(spark, folder, top_n=top_n, as_of=as_of))
 
     def shaped(shape: str, rendered: DataFrame) -> DataFrame:
-        return rendered.select(F.lit(shape), "symbol", "document").toDF("shape", "subject", "document")
+        subject = F.col("symbol").alias("subject")
+        return rendered.select(F.lit(shape).alias("shape"), subject, "document")
 
     return (
         shaped("series", documents.series_documents(hourly_stats(spark, folder, as_of=as_of)))

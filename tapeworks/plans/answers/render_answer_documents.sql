@@ -1,7 +1,8 @@
 SELECT 'series' AS shape, symbol AS subject,
        json_object(symbol, list({'hour': strftime(hour_start, '%Y-%m-%dT%H:%M:%S'),
                                  'num_transactions': num_transactions,
-                                 'total_volume': total_volume} ORDER BY hour_start))::VARCHAR AS document
+                                 'total_volume': total_volume} ORDER BY hour_start))::VARCHAR
+           AS document
 FROM hour_aggregates
 WHERE hour_start >= '2024-01-29 23:00:00+00' AND hour_start < '2024-01-30 11:00:00+00'
 GROUP BY symbol

@@ -1,6 +1,7 @@
 -- uses: frame_documents
 WITH numbered AS (
-    SELECT *, count(document ->> '$.info') OVER (PARTITION BY reader_id ORDER BY frame_seq) AS greetings
+    SELECT *, count(document ->> '$.info') OVER (PARTITION BY reader_id ORDER BY frame_seq)
+                  AS greetings
     FROM frame_documents
 ), connections AS (
     SELECT reader_id, min(frame_seq) AS first_frame_seq,

@@ -18,7 +18,18 @@ from tapeworks.plans import (
     stages,
 )
 
-TOPICS = (ingestion, bar_tables, answers, requests, monitors, activity, audits, prices, market, stages)
+TOPICS = (
+    ingestion,
+    bar_tables,
+    answers,
+    requests,
+    monitors,
+    activity,
+    audits,
+    prices,
+    market,
+    stages,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -19,7 +19,11 @@ from tapeworks.warehouse import Warehouse
 
 
 def ingest_feed_to_trade_log(
-    spark: SparkSession, folder: str, *, watchlist: Sequence[str] = WATCHLIST, out: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    watchlist: Sequence[str] = WATCHLIST,
+    out: str | None = None,
 ) -> DataFrame:
     """Run the feed reader, and return the messages of the trade log that it wrote."""
     warehouse = Warehouse(spark, out or scratch_folder(spark, "warehouse"))
@@ -29,7 +33,11 @@ def ingest_feed_to_trade_log(
 
 
 def ingest_feed_to_price_cache(
-    spark: SparkSession, folder: str, *, watchlist: Sequence[str] = WATCHLIST, out: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    watchlist: Sequence[str] = WATCHLIST,
+    out: str | None = None,
 ) -> DataFrame:
     """Run the feed reader on a copy of the price store, and return the store afterwards."""
     capture = Capture(spark, folder)

@@ -1,4 +1,4 @@
 -- uses: feed_trades
-SELECT *, CASE WHEN match_id IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY match_id) END AS num_copies
+SELECT *, if(match_id IS NULL, 1, count(*) OVER (PARTITION BY match_id)) AS num_copies
 FROM feed_trades
 QUALIFY match_id IS NULL OR row_number() OVER (PARTITION BY match_id ORDER BY frame_seq, pos) = 1

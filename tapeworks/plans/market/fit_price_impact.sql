@@ -1,5 +1,6 @@
 -- uses: sided_trades
-SELECT symbol, count(*) AS num_periods, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+SELECT symbol, count(*) AS num_periods, regr_slope(y, x) AS slope,
+       regr_intercept(y, x) AS intercept,
        CASE WHEN count(DISTINCT y) > 1 THEN regr_r2(y, x) END AS r_squared
 FROM (
     SELECT symbol, sum(if(side = 'Buy', size, -size)) / sum(size) AS x,

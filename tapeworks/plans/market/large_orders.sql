@@ -5,7 +5,8 @@ WITH taker_orders AS (
     FROM priced_trades
     GROUP BY ALL
 ), thresholds AS (
-    SELECT symbol, list(order_size ORDER BY order_size)[(99 * count(*) + 99) // 100] AS size_threshold
+    SELECT symbol,
+           list(order_size ORDER BY order_size)[(99 * count(*) + 99) // 100] AS size_threshold
     FROM taker_orders
     GROUP BY symbol
 )

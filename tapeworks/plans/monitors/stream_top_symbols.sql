@@ -1,7 +1,8 @@
 -- uses: log_trades
 WITH windowed AS (
     SELECT symbol, size,
-           time_bucket(INTERVAL 5 MINUTE, made_at) + to_minutes(unnest(range(5, 61, 5))) AS window_end
+           time_bucket(INTERVAL 5 MINUTE, made_at) + to_minutes(unnest(range(5, 61, 5)))
+               AS window_end
     FROM log_trades
 )
 SELECT window_end,

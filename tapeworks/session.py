@@ -7,7 +7,9 @@ on the session's time zone.
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +17,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a join's hot partition even when that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python call site of every column operation slows each micro-batch noticeably.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job opens a web port unless it is asked to.
+    "spark.ui.enabled": "false",
+}
+
+# A stream that catches up on a long log holds more open bars and trade ids than fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -42,3 +56,30 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """How a new stream keeps its state, as far as the session has not chosen.
+
+    A cluster keeps it on disk. One machine keeps it in a partition per core, not in Spark's 200.
+    """
+    if is_local(spark):
+        preferred = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    else:
+        preferred = STATE_ON_DISK
+    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; huge if it has none. Reads no data."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

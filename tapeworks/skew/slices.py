@@ -1,29 +1,36 @@
 """Cut large ordered groups into slices of about equal size.
 
-The cuts come from a sample, so they follow the data: a burst of rows within one instant is split
-as evenly as a quiet week. The sample only decides which task gets a row, never a result. Once
-found, the cuts are constants of the plan, so a retried task puts every row in the same slice.
+This is range partitioning within each group. The cuts come from a sample, so they follow the data:
+a burst of rows within one instant is split as evenly as a quiet week. The sample only decides which
+task gets a row, never a result. Once found, the cuts are constants of the plan, so a retried task
+puts every row in the same slice, which ``repartitionByRange`` does not promise across two reads.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-# The column that numbers the slices. Within a group it rises with the group's order.
+from tapeworks.session import estimated_bytes, shuffle_partitions
+
+# The column that names a row's slice. Within a group it rises with the group's order.
 SLICE = "_slice"
 
 # Session setting: groups with fewer rows than about this are not worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.tapeworks.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
 
+# An input with less than this many bytes per row of the smallest slice is not even sampled.
+_SMALL_INPUT_BYTES_PER_ROW = 100
+
 # Slices are hashed to tasks, so several per shuffle partition even out the load.
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _PREFERRED_MAX_SLICE_ROWS = 4_000_000
 _SAMPLED_ROWS_PER_SLICE = 24
 
-# Bounds the sample that one task sorts, and with it the number of cuts.
+# Bounds the sample that is fetched, and with it the number of cuts.
 _MAX_SAMPLED_ROWS = 1_000_000
 
 
@@ -33,13 +40,14 @@ class Slicing:
 
     ``marks`` are the sorted positions of the cuts, as JSON. With an overlap, each cut has three
     marks: where the overlap before it begins, the cut itself, and where the overlap after it ends.
+    ``cut_groups`` holds the hash of every group that has a cut.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     overlap: int
-    marks: Sequence[str]
-    cut_groups: frozenset[int]
+    marks: Sequence[str] = ()
+    cut_groups: frozenset[int] = frozenset()
 
     def is_cut(self) -> Column:
         """Whether a row's group may have several slices; false for all small groups."""
@@ -48,34 +56,50 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``SLICE``."""
-        return self._count_passed(rows, self.marks[1::3] if self.overlap else self.marks, SLICE)
+        cuts = self.marks[1::3] if self.overlap else self.marks
+        return self._count_passed(rows, cuts, SLICE).withColumn(SLICE, self._name(F.col(SLICE)))
 
     def spread(self, rows: DataFrame, is_copy: str) -> DataFrame:
         """Like :meth:`assign`, and rows in an overlap are copied to the slice across the cut."""
-        zone = F.col("_zone")
+        if not self.marks:
+            return self.assign(rows).withColumn(is_copy, F.lit(False))
+        zone, number = F.col("_zone"), F.col("_number")
         home = F.floor((zone + 1) / 3)
-        slices = F.sequence(F.floor(zone / 3), F.ceil(zone / 3))
         return (
             self._count_passed(rows, self.marks, "_zone")
-            .withColumn(SLICE, F.explode(slices))
-            .withColumn(is_copy, F.col(SLICE) != home)
-            .drop("_zone")
+            .withColumn("_number", F.explode(F.sequence(F.floor(zone / 3), F.ceil(zone / 3))))
+            .withColumns({SLICE: self._name(number), is_copy: number != home})
+            .drop("_zone", "_number")
         )
 
+    def _name(self, number: Column) -> Column:
+        """A slice's number, offset by its group's hash.
+
+        Spark's sort keeps only its first key at hand. If that one tells the groups apart, few
+        comparisons have to look at the rows themselves.
+        """
+        return F.shiftright(F.expr(_group_hash(self.keys)), 1) + number
+
     def _count_passed(self, rows: DataFrame, marks: Sequence[str], name: str) -> DataFrame:
         """Add the number of ``marks`` at or before each row of a cut group, and 0 to other rows.
 
         This is a binary search with one projection per step, which keeps it in generated code.
         """
-        position = _position(rows, self.keys, self.order)
-        array_type = rows.select(F.array(position)).schema[0].dataType
-        passed = F.col(name)
-        rows = rows.withColumn(name, F.when(self.is_cut(), 0))
+        if not marks:
+            return rows.withColumn(name, F.lit(0))
+        position, passed = F.col("_position"), F.col(name)
+        rows = rows.withColumns(
+            {
+                "_position": F.when(self.is_cut(), _position(rows, self.keys, self.order)),
+                name: F.lit(0),
+            }
+        )
+        array_type = ArrayType(rows.schema["_position"].dataType)
         for power in reversed(range(len(marks).bit_length())):
             middles = ",".join(marks[2**power - 1 :: 2 ** (power + 1)])
             middle = F.get(F.from_json(F.lit(f"[{middles}]"), array_type), passed)
-            rows = rows.withColumn(name, 2 * passed + F.when(middle <= position, 1).otherwise(0))
-        return rows.withColumn(name, F.coalesce(passed, F.lit(0)))
+            rows = rows.withColumn(name, 2 * passed + F.when(position >= middle, 1).otherwise(0))
+        return rows.drop("_position")
 
 
 def find_slices(
@@ -86,46 +110,43 @@ def find_slices(
     The key and order columns must not be null. With an ``overlap``, which needs an order without
     ties, at least that many rows on each side of a cut are marked for :meth:`Slicing.spread`.
     """
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, f"{_DEFAULT_MIN_SLICE_ROWS}"))
+    if estimated_bytes(rows) < min_rows * _SMALL_INPUT_BYTES_PER_ROW:
+        return Slicing(keys, order, overlap)
     stride = max(min(_SAMPLED_ROWS_PER_SLICE * (overlap + 1), min_rows), 2 * overlap)
-    rate = min(1.0, stride / min_rows)
-
-    sample = rows.sample(rate, seed=1).select(
+    positions = rows.select(
         _position(rows, keys, order).alias("position"), F.expr(_group_hash(keys)).alias("group")
     )
-    sample.persist()
+    sample = _sorted_sample(positions, stride, min_rows)
+
+    # Cut at every stride-th sampled row whose group fills the stride before it. Sampled rows are
+    # real rows, so an overlap of some places in the sample spans at least as many rows.
+    places = [
+        place
+        for place in range(stride, len(sample) - overlap, stride)
+        if sample[place - stride].group == sample[place + overlap].group
+    ]
+    offsets = (-overlap, 0, overlap) if overlap else (0,)
+    marks = [sample[place + offset].position for place in places for offset in offsets]
+    return Slicing(keys, order, overlap, marks, frozenset(sample[place].group for place in places))
+
+
+def _sorted_sample(positions: DataFrame, stride: int, min_rows: int) -> list[Row]:
+    """A sorted sample in which ``stride`` rows stand for one slice of at least ``min_rows``."""
+    rate = min(1.0, stride / min_rows)
+    sample = positions.sample(rate, seed=1).persist()
     try:
         sampled = sample.count()
-        slices = max(_SLICES_PER_PARTITION * partitions, sampled / rate / _PREFERRED_MAX_SLICE_ROWS)
+        slices = max(
+            _SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession),
+            sampled / rate / _PREFERRED_MAX_SLICE_ROWS,
+        )
         budget = min(slices * stride, _MAX_SAMPLED_ROWS)
         bounded = sample.sample(budget / sampled, seed=2) if sampled > budget else sample
-        cuts = _cuts(bounded, stride, overlap).collect() if sampled > stride else []
+        ordered = bounded.repartition(1).sortWithinPartitions("position")
+        return ordered.withColumn("position", F.to_json("position")).collect()
     finally:
         sample.unpersist()
-    marks = [mark for cut in cuts for mark in cut.marks]
-    return Slicing(keys, order, overlap, marks, frozenset(cut.group for cut in cuts))
-
-
-def _cuts(sample: DataFrame, stride: int, overlap: int) -> DataFrame:
-    """Every ``stride``-th row of the sorted sample, where its group fills the stride before it.
-
-    Sampled rows are real rows, so ``overlap`` places in the sample span at least as many rows.
-    """
-    ordered = F.col("ordered")
-    offsets = (-overlap, 0, overlap) if overlap else (0,)
-
-    def within_one_group(place: Column) -> Column:
-        return F.get(ordered, place - stride)["group"] == F.get(ordered, place + overlap)["group"]
-
-    def cut_at(place: Column) -> Column:
-        marks = (F.to_json(ordered[place + offset]["position"]) for offset in offsets)
-        return F.struct(ordered[place]["group"].alias("group"), F.array(*marks).alias("marks"))
-
-    places = F.filter(F.sequence(F.lit(0), F.size(ordered), F.lit(stride)), within_one_group)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "group")))
-    return sample.agg(in_order.alias("ordered")).select(F.inline(F.transform(places, cut_at)))
 
 
 def _group_hash(keys: Sequence[str]) -> str:

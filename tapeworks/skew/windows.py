@@ -1,11 +1,13 @@
-"""Running aggregates and neighbouring rows over groups of any size."""
+"""Running aggregates, neighbouring rows and look-aheads over groups of any size."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapeworks.functions.times import micros
 from tapeworks.skew.slices import SLICE, Slicing, find_slices
 
 
@@ -76,11 +78,83 @@ def with_running(
     ``rows`` is read up to three times but shuffled once, so it should be cheap to read.
     """
     slicing = find_slices(rows, keys, order)
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    scanned = slicing.assign(rows).withColumns(
+    return _run_through(slicing.assign(rows), slicing, columns)
+
+
+def with_neighbours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    **running: Running,
+) -> DataFrame:
+    """Add window columns that look at most ``reach`` rows back or ahead within a group.
+
+    ``columns`` gets the window to use. Slices overlap by a few rows, so one shuffle is enough. The
+    ``order`` must have no ties within a group, and neither it nor ``keys`` may be null. Any
+    ``running`` aggregates are added afterwards, in the same slices, and may use the new columns.
+    """
+    slicing = find_slices(rows, keys, order, overlap=reach)
+    sliced = (
+        slicing.spread(rows, is_copy="_is_copy")
+        .withColumns(columns(_in_slice(slicing)))
+        .where(~F.col("_is_copy"))
+        .drop("_is_copy")
+    )
+    return _run_through(sliced, slicing, running) if running else sliced.drop(SLICE)
+
+
+def with_later_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    horizons: Mapping[str, timedelta],
+) -> DataFrame:
+    """For each of ``horizons``, add the group's last ``value`` up to that long after the row.
+
+    ``order`` is a timestamp followed by what breaks its ties. Small groups use a range frame. In a
+    large one a horizon may span many slices, so each value is put on the timeline again, that much
+    ahead of its own time, where a row finds it as the last one before itself.
+    """
+    time, *ties = order
+    slicing = find_slices(rows, keys, order)
+    in_group = Window.partitionBy(*keys).orderBy("_micros")
+    framed = {
+        name: F.max_by(value, F.struct(*order)).over(
+            in_group.rangeBetween(Window.unboundedPreceding, micros(span))
+        )
+        for name, span in horizons.items()
+    }
+    small = rows.where(~slicing.is_cut()).withColumn("_micros", F.unix_micros(time))
+    small = small.withColumns(framed).drop("_micros")
+    if not slicing.cut_groups:
+        return small
+
+    lead = F.col("_lead")
+    leads = {name: -micros(span) for name, span in horizons.items()}
+    timeline = with_running(
+        rows.where(slicing.is_cut())
+        .withColumn("_lead", F.explode(F.lit([0, *leads.values()])))
+        .withColumn(time, F.timestamp_micros(F.unix_micros(time) + lead)),
+        keys,
+        [time, "_lead", *ties],
+        **{name: last_known(F.when(lead == own, F.col(value))) for name, own in leads.items()},
+    )
+    return small.unionByName(timeline.where(lead == 0).drop("_lead"))
+
+
+def _in_slice(slicing: Slicing) -> WindowSpec:
+    return Window.partitionBy(SLICE, *slicing.keys).orderBy(*slicing.order)
+
+
+def _run_through(sliced: DataFrame, slicing: Slicing, columns: Mapping[str, Running]) -> DataFrame:
+    """Add ``columns`` to rows that already have their slice, and drop the slice."""
+    scanned = sliced.withColumns(
         {
             name: column.over_rows(column.value).over(
-                in_slice.rowsBetween(Window.unboundedPreceding, column.frame_end)
+                _in_slice(slicing).rowsBetween(Window.unboundedPreceding, column.frame_end)
             )
             for name, column in columns.items()
         }
@@ -88,15 +162,15 @@ def with_running(
     if not slicing.cut_groups:
         return scanned.drop(SLICE)
     # There are at most two carry rows per cut, and the number of cuts is capped.
-    carried = scanned.join(F.broadcast(_carry(rows, slicing, columns)), [SLICE, *keys], "left")
+    carries = F.broadcast(_carry(sliced, slicing, columns))
     carry = F.col("_carry")
-    return carried.select(
-        *rows.columns,
+    return scanned.join(carries, [SLICE, *slicing.keys], "left").select(
+        *sliced.drop(SLICE).columns,
         *(column.combine(carry[name], F.col(name)).alias(name) for name, column in columns.items()),
     )
 
 
-def _carry(rows: DataFrame, slicing: Slicing, columns: Mapping[str, Running]) -> DataFrame:
+def _carry(sliced: DataFrame, slicing: Slicing, columns: Mapping[str, Running]) -> DataFrame:
     """For each slice of a cut group, what the group's other slices add to its aggregates."""
     group = Window.partitionBy(*slicing.keys).rowsBetween(Window.unboundedPreceding, -1)
     summaries, carry = [], []
@@ -108,29 +182,8 @@ def _carry(rows: DataFrame, slicing: Slicing, columns: Mapping[str, Running]) ->
             others = column.combine(others, over_slices.over(group.orderBy(F.desc(SLICE))))
         carry.append(others.alias(name))
     return (
-        slicing.assign(rows.where(slicing.is_cut()))
+        sliced.where(slicing.is_cut())
         .groupBy(SLICE, *slicing.keys)
         .agg(*summaries)
         .select(SLICE, *slicing.keys, F.struct(*carry).alias("_carry"))
     )
-
-
-def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    reach: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-) -> DataFrame:
-    """Add window columns that look at most ``reach`` rows back or ahead within a group.
-
-    ``columns`` gets the window to use. Slices overlap by a few rows, so one shuffle is enough. The
-    ``order`` must have no ties within a group, and neither it nor ``keys`` may be null.
-    """
-    slicing = find_slices(rows, keys, order, overlap=reach)
-    return (
-        slicing.spread(rows, is_copy="_is_copy")
-        .withColumns(columns(Window.partitionBy(SLICE, *keys).orderBy(*order)))
-        .where(~F.col("_is_copy"))
-        .drop(SLICE, "_is_copy")
-    )

@@ -1 +1 @@
-"""Where rows come from and go to: captured tables, the trade log, keyed tables and scratch space."""
+"""Where rows come from and go to: captures, the trade log, keyed tables and scratch space."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapeworks.functions.times import interval
+from tapeworks.session import session_settings, stream_settings
 from tapeworks.sources.tables import KeyedTable
 
 _POLL_SECONDS = 0.05
@@ -56,14 +57,6 @@ class StreamGroup:
         self._every = every
         self.queries: dict[str, StreamingQuery] = {}
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start ``writer``, resuming from the checkpoint ``name`` if there is one."""
-        if self._every is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=interval(self._every))
-        self.queries[name] = writer.start(checkpointLocation=f"{self._checkpoints}/{name}")
-
     def for_each_batch(
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, Batch], None]
     ) -> None:
@@ -73,7 +66,7 @@ class StreamGroup:
             context = batch_rows.sparkSession.sparkContext
             write(batch_rows, Batch(context.getLocalProperty("sql.streaming.queryId"), number))
 
-        self.start(name, rows.writeStream.foreachBatch(write_batch))
+        self._start(rows.sparkSession, name, rows.writeStream.foreachBatch(write_batch))
 
     def upsert(self, name: str, rows: DataFrame, table: KeyedTable) -> None:
         """Upsert each batch of ``rows`` into ``table``, where a replay changes nothing."""
@@ -84,7 +77,7 @@ class StreamGroup:
     ) -> AppendedTable:
         """Append ``rows`` to ``path`` through Spark's file sink, which commits each batch once."""
         writer = rows.writeStream.format("parquet").option("path", path)
-        self.start(name, writer.partitionBy(*partition_by))
+        self._start(rows.sparkSession, name, writer.partitionBy(*partition_by))
         return AppendedTable(rows.sparkSession, path, rows.schema)
 
     def settle(self) -> None:
@@ -107,6 +100,15 @@ class StreamGroup:
         finally:
             self.stop()
 
+    def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> None:
+        """Start ``writer``, resuming from the checkpoint ``name`` if there is one."""
+        if self._every is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(self._every))
+        with session_settings(spark, stream_settings(spark)):
+            self.queries[name] = writer.start(checkpointLocation=f"{self._checkpoints}/{name}")
+
     def _wait(self) -> None:
         """Finite queries are all awaited; of endless ones, the first to end ends the group."""
         is_over = all if self._every is None else any

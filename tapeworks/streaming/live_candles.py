@@ -49,7 +49,8 @@ def merge_into_candles(
         stored = table.read()
         day = F.col(DAY_COLUMN) if DAY_COLUMN in stored.columns else utc_date("hour_start")
         touched = stored.where(day.isin(days)).join(fresh, key, "left_semi")
-        has_batch = (F.col("stream_id") == batch.stream_id) & (F.col("batch_number") >= batch.number)
+        same_stream = F.col("stream_id") == batch.stream_id
+        has_batch = same_stream & (F.col("batch_number") >= batch.number)
         revised = (
             fresh.unionByName(touched, allowMissingColumns=True)
             .groupBy(*key)

@@ -18,7 +18,9 @@ ALERTS = (
 
 def start_latest_prices(streams: StreamGroup, trades: DataFrame, table: KeyedTable) -> None:
     """Upsert each batch's last prices. The table keeps the higher seq, so order doesn't matter."""
-    streams.for_each_batch("latest_prices", trades, lambda rows, _: table.upsert(latest_prices(rows)))
+    streams.for_each_batch(
+        "latest_prices", trades, lambda rows, _: table.upsert(latest_prices(rows))
+    )
 
 
 def start_price_alerts(
