@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeworks.market import Grain
 from tapeworks.sources import layouts
 from tapeworks.sources.folders import stream_files
+from tapeworks.sources.frames import frame_source
 from tapeworks.sources.trade_log import FileLog
 
-FRAMES = "frame_seq bigint, reader_id bigint, received_at timestamp, payload string"
 TRADES = (
     "seq bigint, received_at timestamp, made_at timestamp,"
     " symbol string, side string, size bigint, price double"
@@ -30,11 +30,11 @@ class Capture:
 
     def frames(self) -> DataFrame:
         """Text frames as the feed readers received them; ``frame_seq`` is the arrival order."""
-        return self._read("feed_frames", FRAMES)
+        return frame_source(self.spark, self._path("feed_frames"))
 
     def frame_stream(self) -> DataFrame:
         """:meth:`frames` as a stream."""
-        return stream_files(self.spark, self._path("feed_frames"), FRAMES)
+        return frame_source(self.spark, self._path("feed_frames"), streaming=True)
 
     def trade_log(self) -> FileLog:
         """A copy of the topic that the bar jobs read."""

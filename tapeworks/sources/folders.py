@@ -45,20 +45,24 @@ class Folder:
         return self._to_path(self._path, name)
 
 
-def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the Parquet file at ``path``, or all those below it."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+def read_files(spark: SparkSession, path: str, schema: str, format: str = "parquet") -> DataFrame:
+    """Read the file at ``path``, or all those below it."""
+    return spark.read.load(path, format, schema, recursiveFileLookup=True)
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet file at ``path``, or all those that appear below it, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """Stream the file at ``path``, or all those that appear below it, oldest first."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source rejects the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
+    return reader.load(re.sub(r"([^/]+)/*$", r"{\1}", path), format, schema)
 
 
 def append_once(rows: DataFrame, path: str, batch_name: str) -> None:

@@ -1,8 +1,8 @@
 """Tables that hold one row per key and take upserts."""
 
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ DAY_COLUMN = "day"
 _CHANGES = "holds=changes"
 _WHOLE_DAYS = "holds=days"
 
+# Some clusters turn the marker off, and a version without it would never count.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,8 +37,8 @@ class Layout:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with just the table's columns, in the table's types."""
-        fields = StructType.fromDDL(self.schema)
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        columns = StructType.fromDDL(self.schema)
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
 
 
 class KeyedTable(Protocol):
@@ -53,21 +56,25 @@ class ConnectorTable:
     """A table in a store where appending a row replaces that of the same key, as in Cassandra.
 
     The store's Spark connector must be on the class path. The last write always wins there, so the
-    layout's precedence does not apply.
+    layout's precedence does not apply. ``stored_names`` maps columns to the store's own names.
     """
 
     spark: SparkSession
     format: str
     options: Mapping[str, str]
     layout: Layout
+    stored_names: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.layout.conform(self.spark.read.load(format=self.format, **self.options))
+        own_names = {stored: own for own, stored in self.stored_names.items()}
+        rows = self.spark.read.load(format=self.format, **self.options)
+        return self.layout.conform(rows.withColumnsRenamed(own_names))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, replacing stored rows of the same keys."""
-        self.layout.conform(rows).write.save(format=self.format, mode="append", **self.options)
+        stored = self.layout.conform(rows).withColumnsRenamed(dict(self.stored_names))
+        stored.write.save(format=self.format, mode="append", **self.options)
 
 
 class ParquetTable:
@@ -93,6 +100,7 @@ class ParquetTable:
         self._folder = Folder(spark, path)
         self._folder.create()
         self._finished: dict[str, tuple[str, list[str]]] = {}
+        self._versions_after_write: list[str] = []
 
     def read(self) -> DataFrame:
         """The current row of every key, with its ``day``. Compacted days need no shuffle."""
@@ -117,11 +125,16 @@ class ParquetTable:
         self._write(rows, _WHOLE_DAYS)
 
     def compact(self) -> None:
-        """Merge the layers of every day that has several. No row changes."""
+        """Merge the layers of every day that has several. No row changes.
+
+        The new files are in order of time, so a short look-back reads only a part of its day.
+        """
         days = self._layers().values()
         layered = [layer for layers in days if len(layers) > 1 for layer in layers]
         if layered:
-            self.replace_days(self._overlay(layered))
+            order = sorted(self.layout.key, key=lambda name: name != self.layout.dated_by)
+            merged = self._overlay(layered).repartitionByRange(*order)
+            self._write(merged, _WHOLE_DAYS, order)
 
     def superseded_versions(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
@@ -129,12 +142,14 @@ class ParquetTable:
         needed = {layer.split("/")[0] for layers in self._layers().values() for layer in layers}
         return [f"{self.path}/{version}" for version in versions if version not in needed]
 
-    def _write(self, rows: DataFrame, holds: str) -> None:
+    def _write(self, rows: DataFrame, holds: str, order: Sequence[str] = ()) -> None:
         versions = self._versions()
-        number = int(versions[-1].removeprefix("version=")) + 1 if versions else 1
+        version = _next_version(versions)
         day = utc_date(self.layout.dated_by or F.timestamp_seconds(F.lit(0)))
         dated = self.layout.conform(rows).withColumn(DAY_COLUMN, day)
-        dated.write.partitionBy(DAY_COLUMN).parquet(f"{self.path}/version={number:010d}/{holds}")
+        writer = dated.sortWithinPartitions(DAY_COLUMN, *order).write.options(**_MARK_SUCCESS)
+        writer.partitionBy(DAY_COLUMN).parquet(f"{self.path}/{version}/{holds}")
+        self._versions_after_write = [*versions, version]
 
     def _scan(self, layers: list[str]) -> DataFrame:
         schema = f"{self.layout.schema}, version bigint, holds string, {DAY_COLUMN} date"
@@ -150,6 +165,10 @@ class ParquetTable:
         return rows.groupBy(*key).agg(*(F.max_by(name, rank).alias(name) for name in values))
 
     def _versions(self) -> list[str]:
+        """All versions in order. Whoever wrote the newest one need not list them again."""
+        known = self._versions_after_write
+        if known and not self._folder.holds(_next_version(known)):
+            return known
         return [name for name in self._folder.names() if name.startswith("version=")]
 
     def _layers(self) -> dict[str, list[str]]:
@@ -172,3 +191,8 @@ class ParquetTable:
                     days = [name for name in names if name.startswith(f"{DAY_COLUMN}=")]
                     self._finished[version] = (holds, days)
         return self._finished.get(version, (_CHANGES, []))
+
+
+def _next_version(versions: Sequence[str]) -> str:
+    newest = int(versions[-1].removeprefix("version=")) if versions else 0
+    return f"version={newest + 1:010d}"

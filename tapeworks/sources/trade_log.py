@@ -52,7 +52,8 @@ class FileLog:
 
     def stream(self) -> DataFrame:
         """All records as a stream, from the earliest."""
-        return stream_files(self.spark, self.path, self._schema(), self.files_per_batch)
+        schema = self._schema()
+        return stream_files(self.spark, self.path, schema, files_per_batch=self.files_per_batch)
 
     def append(self, records: DataFrame, batch_name: str) -> None:
         """Add ``records``, unless a batch of that name is already in the log."""
@@ -91,7 +92,11 @@ class KafkaLog:
         messages.write.save(format="kafka", **self._options(topic=self.topic))
 
     def _load(self, reader) -> DataFrame:
-        options = self._options(subscribe=self.topic, startingOffsets="earliest")
+        # Without minPartitions, one task would parse all that a busy topic partition holds.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        options = self._options(
+            subscribe=self.topic, startingOffsets="earliest", minPartitions=tasks
+        )
         return reader.load(format="kafka", **options).select(
             F.col("partition").cast("bigint").alias("log_partition"),
             F.col("offset").alias("log_offset"),

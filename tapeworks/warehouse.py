@@ -1,6 +1,6 @@
 """The whole system in one folder: the trade log, both bar tables and the price store."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import as_utc, floor_minute, instant
-from tapeworks.market import BAR_METRICS, GRAINS, HOURLY, MINUTELY, WATCHLIST
-from tapeworks.operators import questions
+from tapeworks.market import BAR_METRICS, GRAINS, HOURLY, MINUTELY, WATCHLIST, Grain
+from tapeworks.operators import documents, questions, requests
 from tapeworks.sources import layouts
-from tapeworks.sources.tables import ParquetTable
+from tapeworks.sources.tables import KeyedTable, ParquetTable
 from tapeworks.sources.trade_log import FRAME_PLACE, FileLog, TradeLog
 from tapeworks.streaming.aggregator import start_bar_streams
 from tapeworks.streaming.feed_reader import FeedTargets, start_feed_reader
@@ -22,12 +22,18 @@ class Warehouse:
     """The tables and checkpoints below ``folder``, created where absent.
 
     The jobs process what is new and return; with ``every`` they go on at that interval until they
-    are stopped. The trade log is kept in the folder too, unless another ``log`` is given.
+    are stopped. Given a ``log`` or ``bars`` in other stores, those are used instead of files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, log: TradeLog | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        log: TradeLog | None = None,
+        bars: Mapping[Grain, KeyedTable] | None = None,
+    ):
         self.log = log or FileLog.create(spark, f"{folder}/trade_log", FRAME_PLACE)
-        self.bars = {
+        self.bars = bars or {
             grain: ParquetTable(spark, f"{folder}/{grain.name}_bars", layouts.bars(grain))
             for grain in GRAINS
         }
@@ -65,6 +71,46 @@ class Warehouse:
             start_feed_reader(streams, frames, self._feed_targets(), watchlist)
             start_bar_streams(streams, self.log, self.bars)
 
+    def compact(self) -> None:
+        """Compact the Parquet tables, while no stream writes them. A stream does so by itself."""
+        for table in self._parquet_tables():
+            table.compact()
+
+    def superseded_folders(self) -> list[str]:
+        """The table folders that new readers no longer need. Safe to ask while streams run."""
+        return [path for table in self._parquet_tables() for path in table.superseded_versions()]
+
+    def respond(
+        self,
+        path: str,
+        symbol: str | None = None,
+        minutes: int | None = None,
+        top_n: int | None = None,
+        as_of: datetime | None = None,
+    ) -> DataFrame:
+        """The JSON ``document`` for a call of ``path``; the hourly paths give one per symbol.
+
+        Raises ValueError for an unknown path, or if an argument that it needs is missing or bad.
+        """
+        hourly = {
+            requests.HOURLY_COUNTS: questions.hourly_trade_counts,
+            requests.HOURLY_VOLUME: questions.hourly_volume,
+            requests.HOURLY_STATS: questions.hourly_stats,
+        }
+        if path in hourly:
+            rendered = documents.series_documents(hourly[path](self.bars[HOURLY].read(), as_of))
+        elif path == requests.RECENT_TRADES:
+            count = questions.recent_trade_count(self.bars[MINUTELY].read(), symbol, minutes, as_of)
+            rendered = documents.row_documents(count)
+        elif path == requests.TOP_SYMBOLS:
+            ranking = questions.top_symbols(self.bars[MINUTELY].read(), top_n, as_of)
+            rendered = documents.ranking_document(ranking)
+        elif path == requests.CURRENT_PRICE:
+            rendered = documents.row_documents(questions.current_price(self.prices.read(), symbol))
+        else:
+            raise ValueError(f"no question has the path {path!r}")
+        return rendered.select("document")
+
     def answers(
         self, symbol: str, minutes: int, top_n: int, as_of: datetime | None = None
     ) -> DataFrame:
@@ -95,3 +141,7 @@ class Warehouse:
 
     def _feed_targets(self) -> FeedTargets:
         return FeedTargets(self.log, self.prices, self.broken_frames)
+
+    def _parquet_tables(self) -> list[ParquetTable]:
+        tables = (*self.bars.values(), self.prices)
+        return [table for table in tables if isinstance(table, ParquetTable)]
