@@ -71,13 +71,13 @@ def _slice_starts(rows: DataFrame, slicing: Slicing, tolerance: float) -> DataFr
         .groupBy(SLICE, "symbol")
         .applyInPandas(
             lambda trades: _endings(trades, tolerance),
-            f"symbol string, {SLICE} int, place bigint, price double,"
+            f"symbol string, {SLICE} bigint, place bigint, price double,"
             " final_anchor double, num_events bigint",
         )
         .groupBy("symbol")
         .applyInPandas(
             lambda endings: _chained(endings, tolerance),
-            f"symbol string, {SLICE} int, anchor double, events_before bigint",
+            f"symbol string, {SLICE} bigint, anchor double, events_before bigint",
         )
     )
 
