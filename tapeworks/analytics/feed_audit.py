@@ -1,4 +1,4 @@
-"""The health of the feed: its delays, reconnects, changing fields and faulty prices."""
+"""The health of the feed: delays, reconnects, changing fields, and faulty symbols and prices."""
 
 from datetime import timedelta
 
@@ -9,11 +9,17 @@ from tapeworks.functions.aggregates import total
 from tapeworks.functions.messages import UNPARSED, evaluated_once, is_json_object, read_json
 from tapeworks.functions.prices import is_outside_band
 from tapeworks.functions.times import floor_hour, micros, micros_between
-from tapeworks.market import MINUTE, TRADE_ORDER
+from tapeworks.market import BAR_METRICS, MINUTE, TRADE_ORDER
+from tapeworks.operators.bars import count_and_volume
 from tapeworks.operators.frames import TRADE
-from tapeworks.operators.trades import priced_trades
+from tapeworks.operators.trades import drop_incomplete_trades, priced_trades
 from tapeworks.skew.quantiles import percentile, rank_histogram
-from tapeworks.skew.windows import last_known, with_neighbours, with_running
+from tapeworks.skew.windows import last_known, running_min, with_neighbours, with_running
+from tapeworks.sources.scratch import materialize
+
+# The visible ASCII characters, and their full-width forms in the same order.
+_PRINTABLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
 def feed_latency(trades: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
@@ -104,6 +110,30 @@ def feed_field_profile(frames: DataFrame) -> DataFrame:
     )
 
 
+def misspelled_symbols(trades: DataFrame) -> DataFrame:
+    """The symbols that differ from a busier one only in case, padding or character width.
+
+    Symbols compare exactly everywhere else, so each such spelling has bars and prices of its own,
+    which the ``usual_symbol`` lacks.
+    """
+    narrowed = F.translate("symbol", _FULL_WIDTH, _PRINTABLE_ASCII)
+    spellings = (
+        drop_incomplete_trades(trades)
+        .groupBy("symbol")
+        .agg(*count_and_volume())
+        .withColumns({"plain": F.upper(F.trim(narrowed)), "rarity": -F.col("num_transactions")})
+    )
+    ranked = with_running(
+        materialize(spellings, "spellings"),
+        keys=["plain"],
+        order=["rarity", "symbol"],
+        usual=running_min(F.struct("rarity", "symbol")).before(),
+    )
+    return ranked.where(F.col("usual").isNotNull()).select(
+        "symbol", F.col("usual.symbol").alias("usual_symbol"), *BAR_METRICS
+    )
+
+
 def flag_bad_ticks(
     trades: DataFrame, reach: int = 5, tolerance: float = 0.1, min_trades: int = 5
 ) -> DataFrame:

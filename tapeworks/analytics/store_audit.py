@@ -1,16 +1,18 @@
-"""Find what the bar tables and the trade log have lost, or would lose."""
+"""Find what the bar tables have lost or would lose, and what the price store should not keep."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.aggregates import or_zero, total
-from tapeworks.functions.times import floor_hour, period_number, shift
-from tapeworks.market import GRAINS, HOUR, MINUTE
+from tapeworks.functions.prices import is_real_price, key_side, price_key
+from tapeworks.functions.times import floor_hour, instant, lookback_bounds, period_number, shift
+from tapeworks.market import BUY, DAY, GRAINS, HOUR, HOURLY, MINUTE, SELL
+from tapeworks.operators.bars import bar_range_scan
 from tapeworks.operators.trades import drop_incomplete_trades
-from tapeworks.skew.windows import running_min, with_neighbours, with_running
+from tapeworks.skew.windows import running_min, with_running
 from tapeworks.sources.scratch import materialize
 
 
@@ -64,25 +66,38 @@ def bar_gaps(minute_bars: DataFrame, shortest: timedelta = HOUR) -> DataFrame:
     )
 
 
-def log_offset_gaps(records: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between two records of a log partition."""
-    paired = with_neighbours(
-        records.select("log_partition", "log_offset", "logged_at"),
-        keys=["log_partition"],
-        order=["log_offset"],
-        reach=1,
-        columns=lambda window: {
-            "first_missing": F.lag("log_offset").over(window) + 1,
-            "before_at": F.lag("logged_at").over(window),
-        },
+def audit_price_store(
+    prices: DataFrame,
+    hour_bars: DataFrame,
+    as_of: datetime | None = None,
+    dormant_after: timedelta = 7 * DAY,
+) -> DataFrame:
+    """Give each stored price a ``finding``, since entries never expire by themselves.
+
+    It is the first that applies of ``foreign_key``, ``unknown_side``, ``unreadable``,
+    ``unreal_price`` (not finite and positive), ``dormant`` and ``sound``. A symbol is dormant if
+    it has no trades in the whole hours of ``dormant_after``; else ``last_traded_hour`` is set.
+    """
+    recent = lookback_bounds(instant(as_of), HOUR, dormant_after // HOUR)
+    traded_keys = (
+        bar_range_scan(hour_bars, HOURLY, *recent)
+        .where(F.col("num_transactions") > 0)
+        .groupBy("symbol")
+        .agg(F.max("hour_start").alias("last_traded_hour"))
+        .withColumn("side", F.explode(F.lit([BUY, SELL])))
+        .select(price_key("symbol", "side").alias("cache_key"), "last_traded_hour")
+    )
+    side, price = key_side("cache_key"), F.col("price")
+    finding = (
+        F.when(side.isNull(), "foreign_key")
+        .when(~side.isin(BUY, SELL), "unknown_side")
+        .when(price.isNull(), "unreadable")
+        .when(~is_real_price(price), "unreal_price")
+        .when(F.col("last_traded_hour").isNull(), "dormant")
+        .otherwise("sound")
     )
-    return paired.where("first_missing < log_offset").select(
-        "log_partition",
-        "first_missing",
-        (F.col("log_offset") - 1).alias("last_missing"),
-        (F.col("log_offset") - F.col("first_missing")).alias("num_missing"),
-        "before_at",
-        F.col("logged_at").alias("after_at"),
+    return prices.join(traded_keys, "cache_key", "left").select(
+        "cache_key", price, "last_traded_hour", finding.alias("finding")
     )
 
 

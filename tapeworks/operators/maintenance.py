@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import floor_time, instant, utc_date
-from tapeworks.market import BAR_METRICS, MINUTE, MINUTELY, Grain
+from tapeworks.functions.aggregates import or_zero
+from tapeworks.functions.times import floor_hour, floor_time, instant, utc_date
+from tapeworks.market import BAR_METRICS, HOURLY, MINUTE, MINUTELY, Grain
 from tapeworks.operators.bars import build_bars, summed_metrics
 from tapeworks.operators.trades import drop_incomplete_trades
 from tapeworks.sources.scratch import materialize
@@ -27,6 +28,28 @@ def backfill_bars(trades: DataFrame, table: KeyedTable, grain: Grain) -> DataFra
     return merged.join(changes.select(*key, "outcome"), key, "left").fillna({"outcome": "kept"})
 
 
+def restore_hour_bars(
+    minute_bars: DataFrame, hour_table: KeyedTable, before: datetime
+) -> DataFrame:
+    """Rewrite the hour bars that are missing or count fewer trades than their minutes; list them.
+
+    An hour with more trades than its minutes is right, since it waited longer for late trades. Only
+    hours that end by ``before`` are touched, so that those still open can be left to their stream.
+    """
+    key = ["symbol", HOURLY.start]
+    end = floor_hour(instant(before))
+    summed = (
+        minute_bars.where(F.col(MINUTELY.start) < end)
+        .groupBy("symbol", floor_hour(MINUTELY.start).alias(HOURLY.start))
+        .agg(*summed_metrics())
+    )
+    stored = hour_table.read().select(*key, F.col("num_transactions").alias("stored_trades"))
+    is_short = or_zero("stored_trades") < F.col("num_transactions")
+    restored = materialize(summed.join(stored, key, "left").where(is_short), "restored-hours")
+    hour_table.upsert(restored)
+    return restored
+
+
 def as_history(minute_bars: DataFrame) -> DataFrame:
     """Minute bars in the layout of the bar history."""
     start = F.col(MINUTELY.start).alias("bar_start")

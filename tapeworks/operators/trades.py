@@ -1,4 +1,4 @@
-"""Decode, validate and encode trade messages."""
+"""Decode, validate, repair and encode trade messages."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -18,7 +18,7 @@ from tapeworks.functions.messages import (
     strict_price,
     write_message,
 )
-from tapeworks.functions.prices import is_real_price
+from tapeworks.functions.prices import is_real_price, parse_price
 from tapeworks.market import BUY, SELL, TRADE_FIELDS, WATCHLIST
 
 
@@ -72,6 +72,29 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return decoded.where(~is_complete()).select(*records.columns, reason.alias("reason"))
 
 
+def repaired_records(rejected: DataFrame) -> DataFrame:
+    """The ``rejected`` records that hold a whole trade in the wrong spelling, rewritten as valid.
+
+    Mended are quoted numbers, whole sizes with a fraction of zero, and times in epoch milliseconds.
+    Nothing is guessed: a record that lacks a value stays rejected.
+    """
+    as_text = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
+    message = evaluated_once(read_json(payload_text(F.col("payload")), as_text))
+    time, size = F.col("message.timestamp"), F.col("message.size")
+    from_millis = F.when(time.rlike(r"\A\d{13}\z"), F.timestamp_millis(time.try_cast("bigint")))
+    mended = rejected.withColumn("message", message).withColumns(
+        {
+            "made_at": F.coalesce(parse_trade_time(time), from_millis),
+            "symbol": F.col("message.symbol"),
+            "side": F.col("message.side"),
+            "size": F.regexp_extract(size, r"\A(-?\d+)(\.0+)?\z", 1).try_cast("int"),
+            "price": parse_price(F.col("message.price")),
+        }
+    )
+    whole = drop_incomplete_trades(mended).drop("message")
+    return encode_trades(whole.withColumnRenamed("made_at", "timestamp"))
+
+
 def encode_trades(messages: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Replace the five message fields by a ``payload`` that also repeats ``extra_fields``."""
     payload = write_message(*MESSAGE_FIELDS, *extra_fields)

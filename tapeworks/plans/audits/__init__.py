@@ -1,10 +1,14 @@
-"""Audits of the feed, the trade log and the bar stores."""
+"""Audits of the feed, the trade log, the bar stores and the price store."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.analytics import feed_audit, store_audit
-from tapeworks.market import HOURLY, MINUTE, MINUTELY
+from tapeworks.analytics import feed_audit, log_audit, store_audit
+from tapeworks.market import DAY, HOURLY, MINUTE, MINUTELY
 from tapeworks.models import unusual_bars
+from tapeworks.operators.prices import read_cache
+from tapeworks.plans.defaults import AS_OF
 from tapeworks.sources.capture import Capture
 
 
@@ -21,7 +25,26 @@ def bar_gaps(spark: SparkSession, folder: str, *, minutes: int = 60) -> DataFram
 
 def log_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The ranges of offsets that are missing from the copy of the trade log."""
-    return store_audit.log_offset_gaps(Capture(spark, folder).trade_log().read())
+    return log_audit.log_offset_gaps(Capture(spark, folder).trade_log().read())
+
+
+def log_partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log partition's hourly load, with its invalid and late records."""
+    return log_audit.log_partition_load(Capture(spark, folder).trade_log().read())
+
+
+def redelivered_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each hour bar comes from log records that were sent more than once."""
+    return log_audit.redelivered_volume(Capture(spark, folder).trade_log().read())
+
+
+def audit_price_cache(
+    spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, dormant_days: int = 7
+) -> DataFrame:
+    """Which entries of the price store are foreign, unreadable, unreal or long out of date."""
+    capture = Capture(spark, folder)
+    prices = read_cache(capture.price_cache())
+    return store_audit.audit_price_store(prices, capture.bars(HOURLY), as_of, dormant_days * DAY)
 
 
 def late_trade_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +67,11 @@ def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feed_audit.feed_field_profile(Capture(spark, folder).frames())
 
 
+def misspelled_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """The stray spellings of symbols, and the trades that they keep out of the right bars."""
+    return feed_audit.misspelled_symbols(Capture(spark, folder).trades())
+
+
 def flag_bad_ticks(spark: SparkSession, folder: str, *, tolerance: float = 0.1) -> DataFrame:
     """The trades whose price is far from that of the trades around them."""
     return feed_audit.flag_bad_ticks(Capture(spark, folder).trades(), tolerance=tolerance)

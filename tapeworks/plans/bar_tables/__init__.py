@@ -85,6 +85,16 @@ def backfill_hour_bars(spark: SparkSession, folder: str, *, out: str | None = No
     return _backfill(spark, folder, HOURLY, out)
 
 
+def restore_hour_bars(
+    spark: SparkSession, folder: str, *, before: datetime = defaults.AS_OF, out: str | None = None
+) -> DataFrame:
+    """In a copy of the hour store, restore lost hours from their minute bars, and list them."""
+    capture = Capture(spark, folder)
+    table = Warehouse(spark, out or scratch_folder(spark, "warehouse")).bars[HOURLY]
+    table.start_from(capture.bars(HOURLY))
+    return maintenance.restore_hour_bars(capture.bars(MINUTELY), table, before)
+
+
 def compact_minute_history(
     spark: SparkSession,
     folder: str,

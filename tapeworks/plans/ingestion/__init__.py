@@ -11,7 +11,7 @@ from tapeworks.sources import layouts
 from tapeworks.sources.capture import Capture
 from tapeworks.sources.scratch import scratch_folder
 from tapeworks.sources.tables import DAY_COLUMN, ParquetTable
-from tapeworks.sources.trade_log import ARCHIVE_PLACE, FileLog
+from tapeworks.sources.trade_log import ARCHIVE_PLACE, TOPIC_PLACE, FileLog
 from tapeworks.streaming import archiver
 from tapeworks.streaming.group import StreamGroup
 from tapeworks.streaming.prices import start_latest_prices
@@ -81,6 +81,15 @@ def quarantine_trade_log(spark: SparkSession, folder: str, *, out: str | None =
     return quarantine.read().select(*log.place, "reason", size.alias("payload_bytes"))
 
 
+def repair_trade_log(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
+    """Mend the invalid log records that are only misspelled, and write them to a log for replay."""
+    out = out or scratch_folder(spark, "repairs")
+    repaired = FileLog.create(spark, f"{out}/repaired_log", TOPIC_PLACE)
+    with StreamGroup(f"{out}/checkpoints") as streams:
+        archiver.start_repairs(streams, Capture(spark, folder).trade_log(), repaired)
+    return trades.valid_trades(repaired.read()).drop("logged_at")
+
+
 def republish_trades(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """Write the trade archive to a trade log, and return each message with its decoded fields."""
     out = out or scratch_folder(spark, "republished")

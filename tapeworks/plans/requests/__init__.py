@@ -1,7 +1,8 @@
-"""Check the logged API calls and answer them in bulk."""
+"""Check the logged API calls, answer them in bulk, and measure their load."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeworks.analytics.api_usage import api_usage
 from tapeworks.market import HOURLY, MINUTELY
 from tapeworks.operators import requests
 from tapeworks.sources.capture import Capture
@@ -34,3 +35,8 @@ def answer_hourly_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The three hourly answers for each hour in which they were asked for, ready for caching."""
     capture = Capture(spark, folder)
     return requests.answer_hourly(capture.requests(), capture.bars(HOURLY))
+
+
+def hourly_api_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each endpoint's hourly calls, rejections and peak rate, and what a cache would save."""
+    return api_usage(Capture(spark, folder).requests())

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.times import utc_date
 from tapeworks.operators.frames import count_messages, decode_frames, is_broken
-from tapeworks.operators.trades import archive_to_records, rejected_records, valid_trades
+from tapeworks.operators.trades import (
+    archive_to_records,
+    rejected_records,
+    repaired_records,
+    valid_trades,
+)
 from tapeworks.sources.trade_log import TradeLog
 from tapeworks.streaming.group import AppendedTable, StreamGroup
 
@@ -24,6 +29,14 @@ def start_quarantine(streams: StreamGroup, log: TradeLog, path: str) -> Appended
     return streams.append("quarantine", rejected_records(log.stream()), path)
 
 
+def start_repairs(streams: StreamGroup, log: TradeLog, repaired_log: TradeLog) -> None:
+    """Append the invalid records of ``log`` that can be mended to ``repaired_log``."""
+    repaired = repaired_records(rejected_records(log.stream()))
+    streams.for_each_batch(
+        "repairs", repaired, lambda rows, batch: repaired_log.append(rows, batch.name)
+    )
+
+
 def start_frame_triage(streams: StreamGroup, frames: DataFrame, path: str) -> AppendedTable:
     """Append each frame's kind and message counts to ``path``.
 
