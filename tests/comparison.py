@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's over the same capture."""
+"""Compare Spark's results with those of DuckDB or of plain Python."""
 
 import math
 from pathlib import Path
@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tapeworks.sources.tables import DAY_COLUMN, KeyedTable
+
 TABLES = (
     "feed_frames",
     "trade_log",
@@ -44,6 +46,22 @@ def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_order)
 
 
+def complete_rows(trades: DataFrame) -> list[dict]:
+    """The archived trades without a null, in trade order, selected without the library's help."""
+    rows = (row for row in trades.toArrow().to_pylist() if None not in row.values())
+    return sorted(rows, key=lambda row: (row["made_at"], row["seq"]))
+
+
+def priced_rows(trades: DataFrame) -> list[dict]:
+    """The :func:`complete_rows` with a positive size and a finite positive price."""
+    return [row for row in complete_rows(trades) if row["size"] > 0 and 0 < row["price"] < math.inf]
+
+
+def content_of(table: KeyedTable) -> list[tuple]:
+    """The current rows of a keyed table, in the columns of its layout."""
+    return rows_of(table.read().drop(DAY_COLUMN))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Both hold the same rows in any order; floats may differ by rounding."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -1,4 +1,4 @@
-"""The Spark session and the data folders that all tests share."""
+"""The Spark session and the data that all tests share."""
 
 import os
 from collections.abc import Iterator
@@ -7,18 +7,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tapeworks.session import build_session
+from tapeworks.session import build_session, session_settings
+from tapeworks.skew.slices import MIN_SLICE_ROWS_SETTING
+from tapeworks.sources.capture import Capture
+from tests.awkward_capture import write_awkward_capture
+from tests.builders import Feed, Topic
+from tests.streams import Rig
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session in a zone far from UTC, so that no result can lean on the session's zone."""
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -27,6 +33,45 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_folder() -> Path:
-    """The folder that holds the captures ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def capture() -> str:
+    """A recorded capture, from the folder that ``TEST_DATA_DIR`` names."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_capture(tmp_path_factory) -> str:
+    """A small capture with a hot symbol, a hot instant and every kind of faulty row."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_capture(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["capture", "awkward_capture"])
+def any_capture(request, spark) -> Capture:
+    """Each of the two captures in turn."""
+    return Capture(spark, request.getfixturevalue(request.param))
+
+
+@pytest.fixture
+def tiny_slices(spark) -> Iterator[None]:
+    """Cut even groups of a hundred rows, as groups of millions are cut on a cluster."""
+    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "30"}):
+        yield
+
+
+@pytest.fixture
+def topic(spark, tmp_path) -> Topic:
+    """An empty trade log."""
+    return Topic(spark, tmp_path / "topic")
+
+
+@pytest.fixture
+def feed(spark, tmp_path) -> Feed:
+    """An empty folder of recorded frames."""
+    return Feed(spark, tmp_path / "feed")
+
+
+@pytest.fixture
+def rig(spark, tmp_path) -> Rig:
+    """A place for streams to keep their tables and checkpoints."""
+    return Rig(spark, tmp_path / "rig")

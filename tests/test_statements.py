@@ -1,15 +1,45 @@
 """Every job that has a SQL statement returns what that statement says."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapeworks.plans.catalog import all_jobs
 from tapeworks.plans.statements import statement_of
+from tests.awkward_capture import SCHEMAS
+from tests.builders import arrow_table
 from tests.comparison import assert_same_table, run_sql
 
-STATED_JOBS = [pytest.param(job, id=name) for name, job in all_jobs().items() if statement_of(job)]
+JOBS = all_jobs()
+STATED_JOBS = [pytest.param(job, id=name) for name, job in JOBS.items() if statement_of(job)]
 
+# These look at their data before they build their plan, so an empty input is a case of its own.
+JOBS_THAT_LOOK_FIRST = (
+    "answer_top_symbol_requests",
+    "approx_common_trade_sizes",
+    "cluster_symbols_by_hours",
+    "co_movement_groups",
+    "compact_minute_history",
+    "forecast_hourly_trades",
+    "infer_trade_side",
+    "market_return_factors",
+    "return_correlations",
+    "stream_live_candles",
+)
 
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_job_on_a_recorded_capture(spark, capture, job):
+    assert_same_table(job(spark, capture), run_sql(statement_of(job), capture))
+
+
+@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_folder, job):
-    folder = str(data_folder / "sf0.01")
-    assert_same_table(job(spark, folder), run_sql(statement_of(job), folder))
+def test_job_on_an_awkward_capture(spark, awkward_capture, job):
+    assert_same_table(job(spark, awkward_capture), run_sql(statement_of(job), awkward_capture))
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_LOOK_FIRST)
+def test_job_on_an_empty_capture(spark, tmp_path, name):
+    for table, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, []), tmp_path / f"{table}.parquet")
+    assert JOBS[name](spark, str(tmp_path)).collect() == []
