@@ -4,7 +4,7 @@ Each event depends on the one before, all the way back to a symbol's first trade
 symbol need not pass through one task. Whatever anchor a slice of its trades starts with, the first
 event in the slice is a new high or low of that slice, and everything after it is fixed. So:
 
-1. every slice works out, for each of its new highs and lows, how it would end from there;
+1. every slice works out, for each of its early highs and lows, how it would end from there;
 2. these short lists are chained in order, which gives each slice its true starting anchor;
 3. all slices list their events side by side.
 """
@@ -24,6 +24,7 @@ from tapeworks.operators.trades import priced_trades
 from tapeworks.skew.slices import SLICE, Slicing, find_slices
 
 _TRADE = ["symbol", "seq", "made_at", "price"]
+_ROUNDING_MARGIN = 1e-9
 
 
 def price_move_events(trades: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -31,6 +32,8 @@ def price_move_events(trades: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
     A symbol's first trade sets its first anchor. ``event_number`` counts its events from 1.
     """
+    if not 0 <= tolerance < 1:
+        raise ValueError(f"tolerance must be at least 0 and below 1, got {tolerance}")
     rows = priced_trades(trades).withColumn("made_at", F.unix_micros("made_at")).select(*_TRADE)
     slicing = find_slices(rows, ["symbol"], TRADE_ORDER)
     place = F.row_number().over(Window.partitionBy(SLICE, "symbol").orderBy(*TRADE_ORDER))
@@ -83,10 +86,17 @@ def _slice_starts(rows: DataFrame, slicing: Slicing, tolerance: float) -> DataFr
 
 
 def _endings(trades: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """For each new high or low of a slice: the slice's last anchor and event count from there."""
+    """For each possible first event of a slice: its last anchor and event count from there.
+
+    Once the slice's range is wider than any band, the first event has happened. That keeps this
+    list short even in a steady trend.
+    """
     trades = trades.sort_values(list(TRADE_ORDER))
     price = trades["price"]
-    is_extreme = price.cummax().diff().ne(0) | price.cummin().diff().ne(0)
+    high, low = price.cummax(), price.cummin()
+    widest_band = (1 + tolerance) / (1 - tolerance) * (1 + _ROUNDING_MARGIN)
+    is_undecided = (high / low).shift(fill_value=1.0) <= widest_band
+    is_extreme = (high.diff().ne(0) | low.diff().ne(0)) & is_undecided
     prices = price.tolist()
     next_event = _next_events(prices, is_extreme.tolist(), tolerance)
 

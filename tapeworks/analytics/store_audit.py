@@ -1,19 +1,15 @@
-"""Find what the bar tables have lost or would lose, and what the price store should not keep."""
+"""Find what the bar tables have lost, and what the price store should not keep."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.aggregates import or_zero, total
+from tapeworks.functions.aggregates import or_zero
 from tapeworks.functions.prices import is_real_price, key_side, price_key
 from tapeworks.functions.times import floor_hour, instant, lookback_bounds, period_number, shift
-from tapeworks.market import BUY, DAY, GRAINS, HOUR, HOURLY, MINUTE, SELL
+from tapeworks.market import BUY, DAY, HOUR, HOURLY, MINUTE, SELL
 from tapeworks.operators.bars import bar_range_scan
-from tapeworks.operators.trades import drop_incomplete_trades
-from tapeworks.skew.windows import running_min, with_running
-from tapeworks.sources.scratch import materialize
 
 
 def reconcile_bars(minute_bars: DataFrame, hour_bars: DataFrame) -> DataFrame:
@@ -99,61 +95,3 @@ def audit_price_store(
     return prices.join(traded_keys, "cache_key", "left").select(
         "cache_key", price, "last_traded_hour", finding.alias("finding")
     )
-
-
-def late_trade_audit(
-    trades: DataFrame, delays: Sequence[int] = (0, 1, 5, 15, 60, 360)
-) -> DataFrame:
-    """What a bar stream would lose, for each grain and each of ``delays`` in minutes.
-
-    A trade is lost if it arrives after a trade, of any symbol, that closed its bar. That closing
-    trade is the same for a whole minute of event time. So it is found on one row per minute, and
-    the trades themselves are never sorted.
-    """
-    choices = F.array(
-        *(
-            F.struct(
-                F.lit(grain.name).alias("grain"),
-                F.lit(delay).alias("delay_minutes"),
-                F.lit(grain.length // MINUTE).alias("length"),
-            )
-            for grain in GRAINS
-            for delay in delays
-        )
-    )
-    minute = F.col("minute")
-    timed = drop_incomplete_trades(trades).withColumn("minute", period_number("made_at", MINUTE))
-    minutes = materialize(timed.groupBy("minute").agg(F.min("seq").alias("first_seq")), "minutes")
-
-    bars = minutes.select("minute", F.inline(choices)).withColumn(
-        "bar_end", minute - F.pmod(minute, F.col("length")) + F.col("length")
-    )
-    deadlines = bars.withColumns(
-        {"countdown": -(F.col("bar_end") + F.col("delay_minutes")), "is_deadline": F.lit(True)}
-    )
-    arrivals = minutes.withColumns({"countdown": -minute, "is_deadline": F.lit(False)})
-    # Going back in event time, the least seq so far is the first trade at or past each deadline.
-    closings = with_running(
-        deadlines.unionByName(arrivals, allowMissingColumns=True),
-        keys=[],
-        order=["countdown", "is_deadline"],
-        closed_by=running_min(F.col("first_seq")),
-    ).where("is_deadline")
-    closings = closings.select("minute", "grain", "delay_minutes", "bar_end", "closed_by")
-
-    lost_per_bar = (
-        timed.join(materialize(closings, "closings"), "minute")
-        .where("seq > closed_by")
-        .groupBy("grain", "delay_minutes", "symbol", "bar_end")
-        .agg(F.count("*").alias("trades"), F.sum("size").alias("volume"))
-    )
-    every_choice = trades.sparkSession.range(1, numPartitions=1).select(F.inline(choices))
-    return (
-        lost_per_bar.unionByName(every_choice, allowMissingColumns=True)
-        .groupBy("grain", "delay_minutes")
-        .agg(
-            total("trades").alias("lost_trades"),
-            total("volume").alias("lost_volume"),
-            F.count("trades").alias("bars_hit"),
-        )
-    )

@@ -5,9 +5,9 @@ from it. So a minute also stands out when each figure is ordinary but their comb
 as a wide range on next to no trades.
 """
 
-from itertools import combinations_with_replacement
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.order_flow import imbalance
@@ -16,6 +16,7 @@ from tapeworks.functions.prices import BASIS_POINTS
 from tapeworks.functions.times import floor_minute
 from tapeworks.operators.bars import count_and_volume
 from tapeworks.operators.trades import priced_trades
+from tapeworks.sources.scratch import materialize
 
 _FIGURES = ("trade_count", "volume", "side_balance", "price_range")
 
@@ -26,60 +27,82 @@ _MIN_VARIANCE = 0.05
 def score_unusual_bars(trades: DataFrame, threshold: float = 5.0, min_bars: int = 30) -> DataFrame:
     """Every traded minute with its figures, its ``score``, and whether it ``is_unusual``.
 
-    ``main_cause`` names the figure that is furthest from normal. Symbols with fewer than
-    ``min_bars`` minutes have no score. The model is fitted a second time without the minutes that
-    scored over ``threshold``, so that faults do not widen the norm that is meant to catch them.
+    Symbols with fewer than ``min_bars`` minutes have no score. The norms are fitted a second time
+    without the minutes that scored over ``threshold``, so that faults do not widen the norm that is
+    meant to catch them.
     """
-    bars = (
+    bars = materialize(describe_minutes(trades), "minutes")
+    score = F.col("score")
+    ordinary = score_minutes(bars, fit_norms(bars, min_bars)).where(score <= threshold)
+    scored = score_minutes(bars, fit_norms(ordinary))
+    return scored.withColumn("is_unusual", (score > threshold).eqNullSafe(True))
+
+
+def describe_minutes(trades: DataFrame) -> DataFrame:
+    """Per symbol and traded minute: count, volume, ``imbalance`` of sides and ``range_bps``."""
+    return (
         priced_trades(trades)
         .groupBy("symbol", floor_minute("made_at").alias("minute_start"))
         .agg(
             *count_and_volume(),
             or_zero(imbalance()).alias("imbalance"),
-            (BASIS_POINTS * F.log(F.max("price") / F.min("price"))).alias("range_bps"),
+            (BASIS_POINTS * (F.log(F.max("price")) - F.log(F.min("price")))).alias("range_bps"),
         )
     )
-    values = (F.log("num_transactions"), F.log("total_volume"), "imbalance", F.log1p("range_bps"))
-    figures = bars.select("*", *values).toDF(*bars.columns, *_FIGURES)
-    first_fit = _scored(figures, is_normal=F.lit(True))
-    second_fit = _scored(first_fit, is_normal=F.col("score") <= threshold)
-    has_history = F.count("*").over(Window.partitionBy("symbol")) >= min_bars
-    return second_fit.select(
-        *bars.columns,
-        F.when(has_history, F.col("score")).alias("score"),
-        F.when(has_history, F.col("main_cause")).alias("main_cause"),
-        (has_history & (F.col("score") > threshold)).alias("is_unusual"),
+
+
+def fit_norms(minutes: DataFrame, min_bars: int = 1) -> DataFrame:
+    """One row per symbol with at least ``min_bars`` of ``minutes``, for :func:`score_minutes`."""
+    # Sorting each pair lets Spark see that the matrix is symmetric, and sum only half of it.
+    covariances = (F.covar_pop(*sorted((a, b))) for a in _FIGURES for b in _FIGURES)
+    norms = (
+        minutes.withColumns(_figures())
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("num_bars"),
+            F.array(*map(F.avg, _FIGURES)).alias("mean"),
+            F.array(*covariances).alias("covariance"),
+        )
+        .where(F.col("num_bars") >= min_bars)
+        .withColumn("precision", F.pandas_udf(_inverted, "array<double>")("covariance"))
     )
+    return materialize(norms, "norms")
+
 
+def score_minutes(minutes: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add each minute's ``score``, and as ``main_cause`` the figure furthest from normal."""
+    size = len(_FIGURES)
+    gaps = [F.col(name) - F.col("mean")[i] for i, name in enumerate(_FIGURES)]
+    squared = sum(
+        gaps[i] * sum(F.col("precision")[i * size + j] * gaps[j] for j in range(size))
+        for i in range(size)
+    )
 
-def _scored(bars: DataFrame, is_normal: Column) -> DataFrame:
-    """Set ``score`` and ``main_cause`` against each symbol's minutes that count as normal."""
+    def alone(i: int) -> Column:
+        variance = F.col("covariance")[i * size + i] + _MIN_VARIANCE
+        away = (gaps[i] * gaps[i] / variance).alias("away")
+        return F.struct(away, F.lit(_FIGURES[i]).alias("figure"))
 
-    def gap(name: str) -> Column:
-        return F.col(f"gap_{name}")
+    cause = F.when(F.col("mean").isNotNull(), F.greatest(*map(alone, range(size)))["figure"])
+    return (
+        minutes.join(norms, "symbol", "left")
+        .withColumns(_figures())
+        .select(*minutes.columns, F.sqrt(squared).alias("score"), cause.alias("main_cause"))
+    )
 
-    def covariance(a: str, b: str) -> Column:
-        return F.col(f"cov_{a}_{b}")
 
-    symbol = Window.partitionBy("symbol")
-    normal = {name: F.when(is_normal, F.col(name)) for name in _FIGURES}
-    moments = {f"gap_{name}": F.col(name) - F.avg(normal[name]).over(symbol) for name in _FIGURES}
-    for a, b in combinations_with_replacement(_FIGURES, 2):
-        floor = _MIN_VARIANCE if a == b else 0.0
-        moments[f"cov_{a}_{b}"] = F.covar_pop(normal[a], normal[b]).over(symbol) + floor
-    alone = (
-        F.struct((gap(name) ** 2 / covariance(name, name)).alias("away"), F.lit(name).alias("name"))
-        for name in _FIGURES
+def _figures() -> dict[str, Column]:
+    """The figures of a described minute, on scales where they are roughly Gaussian."""
+    values = (
+        F.log("num_transactions"),
+        F.log("total_volume"),
+        F.col("imbalance"),
+        F.log1p("range_bps"),
     )
-    scored = bars.withColumns(moments).withColumn("main_cause", F.greatest(*alone)["name"])
-
-    # Gaussian elimination: take out of the later figures whatever each earlier one explains.
-    for place, known in enumerate(_FIGURES[:-1]):
-        later = _FIGURES[place + 1 :]
-        share = {name: covariance(known, name) / covariance(known, known) for name in later}
-        rest = {f"gap_{name}": gap(name) - share[name] * gap(known) for name in later}
-        for a, b in combinations_with_replacement(later, 2):
-            rest[f"cov_{a}_{b}"] = covariance(a, b) - share[a] * covariance(known, b)
-        scored = scored.withColumns(rest)
-    squared = sum(gap(name) ** 2 / covariance(name, name) for name in _FIGURES)
-    return scored.withColumn("score", F.sqrt(squared)).drop(*moments)
+    return dict(zip(_FIGURES, values, strict=True))
+
+
+def _inverted(covariances: pd.Series) -> pd.Series:
+    size = len(_FIGURES)
+    matrices = np.stack(covariances).reshape(-1, size, size) + _MIN_VARIANCE * np.eye(size)
+    return pd.Series(list(np.linalg.inv(matrices).reshape(len(covariances), -1)))

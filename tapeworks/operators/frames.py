@@ -130,19 +130,15 @@ def count_messages(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns(widened).drop("messages")
 
 
-def own_identity() -> Column:
-    """The place of a feed trade that has no ``match_id``, and null for one that has.
+def first_of_each_match(trades: DataFrame) -> DataFrame:
+    """Keep the first feed trade to arrive of each ``match_id``, and count its ``num_copies``.
 
     Two real trades can agree in all five fields, so a trade without an id is never a repeat.
     """
-    return F.when(F.col("match_id").isNull(), F.struct("frame_seq", "pos"))
-
-
-def first_of_each_match(trades: DataFrame) -> DataFrame:
-    """Keep the first feed trade to arrive of each ``match_id``, and count its ``num_copies``."""
+    own_place = F.when(F.col("match_id").isNull(), F.struct("frame_seq", "pos"))
     arrival = F.struct("frame_seq", "pos", "match_id", *TRADE_FIELDS)
     return (
-        trades.groupBy("match_id", own_identity())
+        trades.groupBy("match_id", own_place)
         .agg(F.min(arrival).alias("first"), F.count("*").alias("num_copies"))
         .select("first.*", "num_copies")
     )

@@ -3,17 +3,20 @@
 A call may be logged more than once; rows with the same ``request_id`` are copies.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.aggregates import or_zero
-from tapeworks.functions.times import floor_hour, period_number, period_start, time_steps
+from tapeworks.functions.aggregates import or_zero, total
+from tapeworks.functions.times import floor_hour, period_number, period_start, shift, time_steps
 from tapeworks.market import BUY, HOUR, MINUTE, MINUTELY, SELL
 from tapeworks.operators import questions
 from tapeworks.operators.bars import bar_range_scan, volume_order
 from tapeworks.operators.prices import price_updates
 from tapeworks.session import shuffle_partitions
-from tapeworks.skew.windows import last_known, running_sum, with_running
+from tapeworks.skew.as_of import as_of_join
+from tapeworks.skew.windows import last_known, running_sum
 from tapeworks.sources.scratch import materialize
 
 # The paths of the six questions.
@@ -75,56 +78,37 @@ def answer_trade_counts(requests: DataFrame, minute_bars: DataFrame) -> DataFram
     look-back of years costs no more than one of minutes.
     """
     calls = _valid_calls(requests, RECENT_TRADES, "symbol", "n_minutes", "range_start", "range_end")
-    ends = F.create_map(F.lit(-1), "range_start", F.lit(1), "range_end")
-    probes = calls.select(
-        "symbol", "request_id", "n_minutes", F.explode(ends).alias("sign", "time")
-    ).withColumn("is_bar", F.lit(False))
+    ends = F.explode(F.create_map(F.lit(-1), "range_start", F.lit(1), "range_end"))
     bars = minute_bars.select(
         "symbol",
-        F.col("minute_start").alias("time"),
-        F.lit(True).alias("is_bar"),
-        F.lit(0).alias("request_id"),
-        "num_transactions",
+        shift("minute_start", timedelta.resolution).alias("begun_by"),
+        or_zero("num_transactions").alias("trades"),
     )
-    timeline = with_running(
-        probes.unionByName(bars, allowMissingColumns=True),
+    totals = as_of_join(
+        calls.select("request_id", "symbol", "n_minutes", ends.alias("sign", "end")),
+        bars,
         keys=["symbol"],
-        order=["time", "is_bar", "request_id"],
-        trades_before=running_sum(or_zero("num_transactions")),
+        probe_order=("end", "request_id"),
+        history_order=("begun_by", "trades"),
+        trades_before=running_sum(F.col("trades")),
     )
-    return (
-        timeline.where(~F.col("is_bar"))
-        .groupBy("request_id", "symbol", "n_minutes")
-        .agg(F.sum(F.col("sign") * F.col("trades_before")).alias("num_trades"))
+    return totals.groupBy("request_id", "symbol", "n_minutes").agg(
+        total(F.col("sign") * F.col("trades_before")).alias("num_trades")
     )
 
 
 def answer_prices(requests: DataFrame, trades: DataFrame) -> DataFrame:
     """The Buy and Sell price that each valid current-price call would have seen at its time."""
-    probes = _valid_calls(requests, CURRENT_PRICE, "symbol", "requested_at").select(
-        "symbol",
-        F.col("requested_at").alias("time"),
-        F.lit(True).alias("is_call"),
-        F.col("request_id").alias("id"),
-    )
-    updates = price_updates(trades.where(F.col("side").isin(BUY, SELL))).select(
-        "symbol",
-        F.col("received_at").alias("time"),
-        F.lit(False).alias("is_call"),
-        F.col("seq").alias("id"),
-        (F.col("side") == BUY).alias("is_buy"),
-        "price",
-    )
-    timeline = with_running(
-        updates.unionByName(probes, allowMissingColumns=True),
+    side, price = F.col("side"), F.col("price")
+    return as_of_join(
+        _valid_calls(requests, CURRENT_PRICE, "symbol", "requested_at"),
+        price_updates(trades.where(side.isin(BUY, SELL))).withColumn("is_buy", side == BUY),
         keys=["symbol"],
-        order=["time", "is_call", "id"],
-        buy_price=last_known(F.when(F.col("is_buy"), F.col("price"))),
-        sell_price=last_known(F.when(~F.col("is_buy"), F.col("price"))),
-    )
-    return timeline.where("is_call").select(
-        F.col("id").alias("request_id"), "symbol", "buy_price", "sell_price"
-    )
+        probe_order=("requested_at", "request_id"),
+        history_order=("received_at", "seq"),
+        buy_price=last_known(F.when(F.col("is_buy"), price)),
+        sell_price=last_known(F.when(~F.col("is_buy"), price)),
+    ).drop("requested_at")
 
 
 def answer_hourly(requests: DataFrame, hour_bars: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Audits of the feed, the trade log, the bar stores and the price store."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.analytics import feed_audit, log_audit, store_audit
+from tapeworks.analytics import feed_audit, lateness, log_audit, store_audit
 from tapeworks.market import DAY, HOURLY, MINUTE, MINUTELY
 from tapeworks.models import unusual_bars
 from tapeworks.operators.prices import read_cache
@@ -47,9 +48,18 @@ def audit_price_cache(
     return store_audit.audit_price_store(prices, capture.bars(HOURLY), as_of, dormant_days * DAY)
 
 
-def late_trade_audit(spark: SparkSession, folder: str) -> DataFrame:
+def late_trade_audit(
+    spark: SparkSession, folder: str, *, delays: Sequence[int] = lateness.DELAYS
+) -> DataFrame:
     """How many trades the bar streams would lose with each choice of waiting time."""
-    return store_audit.late_trade_audit(Capture(spark, folder).trades())
+    return lateness.late_trade_audit(Capture(spark, folder).trades(), delays)
+
+
+def bar_closing_lag(
+    spark: SparkSession, folder: str, *, delays: Sequence[int] = lateness.DELAYS
+) -> DataFrame:
+    """How long after its end each bar would reach the answers, with each choice of waiting time."""
+    return lateness.bar_closing_lag(Capture(spark, folder).trades(), delays)
 
 
 def feed_latency(spark: SparkSession, folder: str) -> DataFrame:

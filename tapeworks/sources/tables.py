@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from tapeworks.sources.folders import Folder
 # The partition column of a ParquetTable. A filter on it skips the other days' files.
 DAY_COLUMN = "day"
 
+# The one partition of a table whose key has no time.
+_UNDATED = date(1970, 1, 1)
+
 _CHANGES = "holds=changes"
 _WHOLE_DAYS = "holds=days"
 
@@ -125,16 +129,11 @@ class ParquetTable:
         self._write(rows, _WHOLE_DAYS)
 
     def compact(self) -> None:
-        """Merge the layers of every day that has several. No row changes.
-
-        The new files are in order of time, so a short look-back reads only a part of its day.
-        """
+        """Merge the layers of every day that has several. No row changes."""
         days = self._layers().values()
         layered = [layer for layers in days if len(layers) > 1 for layer in layers]
         if layered:
-            order = sorted(self.layout.key, key=lambda name: name != self.layout.dated_by)
-            merged = self._overlay(layered).repartitionByRange(*order)
-            self._write(merged, _WHOLE_DAYS, order)
+            self.replace_days(self._overlay(layered))
 
     def superseded_versions(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
@@ -142,15 +141,27 @@ class ParquetTable:
         needed = {layer.split("/")[0] for layers in self._layers().values() for layer in layers}
         return [f"{self.path}/{version}" for version in versions if version not in needed]
 
-    def _write(self, rows: DataFrame, holds: str, order: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, holds: str) -> None:
         versions = self._versions()
         version = _next_version(versions)
-        day = utc_date(self.layout.dated_by or F.timestamp_seconds(F.lit(0)))
-        dated = self.layout.conform(rows).withColumn(DAY_COLUMN, day)
-        writer = dated.sortWithinPartitions(DAY_COLUMN, *order).write.options(**_MARK_SUCCESS)
+        writer = self._arranged(self.layout.conform(rows)).write.options(**_MARK_SUCCESS)
         writer.partitionBy(DAY_COLUMN).parquet(f"{self.path}/{version}/{holds}")
         self._versions_after_write = [*versions, version]
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Add the ``day``, and put rows in order of time, so that a short look-back skips most.
+
+        Adaptive execution gathers each day into a few tasks of even size, or else every task would
+        write a file for every day. Stateful streams run without it, but span few days.
+        """
+        time = self.layout.dated_by
+        if time is None:
+            return rows.withColumn(DAY_COLUMN, F.lit(_UNDATED))
+        dated = rows.withColumn(DAY_COLUMN, utc_date(time))
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            dated = dated.hint("rebalance", DAY_COLUMN)
+        return dated.sortWithinPartitions(DAY_COLUMN, time)
+
     def _scan(self, layers: list[str]) -> DataFrame:
         schema = f"{self.layout.schema}, version bigint, holds string, {DAY_COLUMN} date"
         reader = self.spark.read.schema(schema).option("basePath", self.path)

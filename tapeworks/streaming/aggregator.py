@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import interval
-from tapeworks.market import BAR_METRICS, Grain
-from tapeworks.operators.bars import build_bars, count_and_volume
-from tapeworks.operators.frames import feed_trades, own_identity
+from tapeworks.market import Grain
+from tapeworks.operators.bars import build_bars
+from tapeworks.operators.frames import feed_trades
 from tapeworks.operators.trades import valid_trades
 from tapeworks.sources.tables import KeyedTable
 from tapeworks.sources.trade_log import TradeLog
-from tapeworks.streaming.group import StreamGroup
+from tapeworks.streaming.group import Batch, StreamGroup
 
 
 def closed_bars(trades: DataFrame, grain: Grain, delay: timedelta | None = None) -> DataFrame:
@@ -50,27 +50,34 @@ def start_deduped_bars(
 ) -> None:
     """Upsert closed bars straight from ``frames``, counting each repeated trade once.
 
-    A repeat has the same ``match_id`` and the same five fields. The bar, not the trade's own time,
-    is the event time of the remembered ids, so they are kept exactly until their bar closes.
+    A repeat has the same ``match_id`` and the same five fields. Copies are counted rather than
+    dropped, since a count is taken before the shuffle, so a flood of them burdens no one task. The
+    state releases all trades of a bar in the batch that closes it, and so forgets their ids.
     """
-    trades = _waiting(feed_trades(frames), grain, delay)
-    distinct = trades.select(
-        F.window("made_at", interval(grain.length)),
-        "match_id",
-        own_identity().alias("place"),
-        F.unix_micros("made_at").alias("made_at_micros"),
-        "symbol",
-        "side",
-        "size",
-        # State keys compare by their bytes; adding zero turns -0.0 into 0.0.
-        (F.col("price") + 0.0).alias("price"),
-    ).dropDuplicates()
-    bars = (
-        distinct.groupBy("symbol", "window")
-        .agg(*count_and_volume())
-        .select("symbol", F.col("window.start").alias(grain.start), *BAR_METRICS)
+    distinct = (
+        _waiting(feed_trades(frames), grain, delay)
+        .groupBy(
+            F.window("made_at", interval(grain.length)),
+            "match_id",
+            # As a number, or Spark would release the trade by its own time and not with its bar.
+            F.unix_micros("made_at"),
+            "symbol",
+            "side",
+            "size",
+            "price",
+        )
+        .agg(F.count("*").alias("copies"))
     )
-    streams.upsert(f"deduped_{grain.name}_bars", bars, table)
+
+    def write_bars(closed: DataFrame, _: Batch) -> None:
+        counted = F.when(F.col("match_id").isNull(), F.col("copies")).otherwise(1)
+        bars = closed.groupBy("symbol", F.col("window.start").alias(grain.start)).agg(
+            F.sum(counted).alias("num_transactions"),
+            F.sum(counted * F.col("size")).alias("total_volume"),
+        )
+        table.upsert(bars)
+
+    streams.for_each_batch(f"deduped_{grain.name}_bars", distinct, write_bars)
 
 
 def _waiting(trades: DataFrame, grain: Grain, delay: timedelta | None) -> DataFrame:

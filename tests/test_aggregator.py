@@ -101,9 +101,10 @@ def test_one_stopped_stream_ends_an_endless_group(rig, topic, tables):
 def test_repeats_are_known_across_restarts_and_forgotten_with_their_bar(rig, feed, minutes):
     repeated = message("12:00:01", 1, match_id="a", price="NaN")
     anonymous = message("12:00:02", 10)
-    feed.send(trade_frame(repeated, repeated, anonymous, message("12:01:50", 0)))
+    zeros = [message("12:01:50", 0, match_id="b", price=price) for price in (0.0, -0.0)]
+    feed.send(trade_frame(repeated, repeated, anonymous, *zeros))
     rig.run(start_deduped_bars, feed.frames, minutes, MINUTELY)
     feed.send(trade_frame(repeated, {**repeated, "size": 100}, anonymous, message("12:09:00")))
     streams = rig.run(start_deduped_bars, feed.frames, minutes, MINUTELY)
     assert content_of(minutes) == [bar("12:00", 4, 121), bar("12:01", 1, 0)]
-    assert state_rows(streams) == [1, 1]
+    assert state_rows(streams) == [1]
