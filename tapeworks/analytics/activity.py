@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.aggregates import or_zero
-from tapeworks.functions.times import floor_time, period_number, shift, utc_hour_of_day
+from tapeworks.functions.times import floor_time, micros, period_number, shift, utc_hour_of_day
 from tapeworks.market import BAR_METRICS, DAY, HOUR, MINUTE
 from tapeworks.operators.bars import summed_metrics
 from tapeworks.skew.windows import group_sum, running_sum, with_running
@@ -25,7 +25,7 @@ def rolling_activity(minute_bars: DataFrame, span: timedelta = HOUR) -> DataFram
         "rolling_trades": or_zero("num_transactions"),
         "rolling_volume": or_zero("total_volume"),
     }
-    summed = _with_trailing_sums(minute_bars, sums, oldest=span // MINUTE - 1, newest=0)
+    summed = _with_trailing_sums(minute_bars, sums, span, include_own=True)
     return summed.select("symbol", "minute_start", *sums)
 
 
@@ -38,9 +38,7 @@ def activity_spikes(
     """
     trades, bars = F.col("num_transactions"), F.col("baseline_bars")
     sums = {"baseline_bars": F.lit(1), "baseline_trades": trades}
-    summed = _with_trailing_sums(
-        minute_bars.where(trades > 0), sums, oldest=baseline // MINUTE, newest=1
-    )
+    summed = _with_trailing_sums(minute_bars.where(trades > 0), sums, baseline, include_own=False)
     mean = F.col("baseline_trades") / bars
     is_spike = (bars >= min_bars) & (trades * bars >= factor * F.col("baseline_trades"))
     return summed.where(is_spike).select(
@@ -54,29 +52,31 @@ def activity_spikes(
 
 
 def _with_trailing_sums(
-    minute_bars: DataFrame, sums: dict[str, Column], oldest: int, newest: int
+    minute_bars: DataFrame, sums: dict[str, Column], span: timedelta, include_own: bool
 ) -> DataFrame:
-    """Add ``sums`` over the symbol's bars from ``oldest`` to ``newest`` minutes before each bar.
+    """Add ``sums`` over the symbol's bars in the ``span`` before each bar.
 
+    Of the span's two ends, the bar itself counts if ``include_own``, and else the far one.
     History is cut into blocks, each of which gets a copy of the end of the block before. A sum is
     the difference of two growing frames, because Spark adds up a sliding frame anew for every row.
     """
-    block_length = _LOOKBACKS_PER_BLOCK * (oldest + 1) * MINUTE
+    block_length = _LOOKBACKS_PER_BLOCK * span
     own_block = period_number("minute_start", block_length)
-    last_block = period_number(shift("minute_start", oldest * MINUTE), block_length)
-    in_block = Window.partitionBy("symbol", "block").orderBy("minute")
+    last_block = period_number(shift("minute_start", span), block_length)
+    in_block = Window.partitionBy("symbol", "block").orderBy("micros")
+    end = 0 if include_own else -1
 
-    def sum_until(value: Column, minutes_back: int) -> Column:
-        frame = in_block.rangeBetween(Window.unboundedPreceding, -minutes_back)
-        return or_zero(F.sum(value).over(frame))
+    def sum_until(value: Column, offset: int) -> Column:
+        return or_zero(F.sum(value).over(in_block.rangeBetween(Window.unboundedPreceding, offset)))
 
     trailing = {
-        name: sum_until(value, newest) - sum_until(value, oldest + 1)
+        name: sum_until(value, end) - sum_until(value, end - micros(span))
         for name, value in sums.items()
     }
     return (
-        minute_bars.withColumn("minute", period_number("minute_start", MINUTE))
-        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        minute_bars.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .repartition("symbol", "block")
+        .withColumn("micros", F.unix_micros("minute_start"))
         .withColumns(trailing)
         .where(F.col("block") == own_block)
     )

@@ -78,7 +78,10 @@ def with_running(
     ``rows`` is read up to three times but shuffled once, so it should be cheap to read.
     """
     slicing = find_slices(rows, keys, order)
-    return _run_through(slicing.assign(rows), slicing, columns)
+    sliced = slicing.assign(rows)
+    # Left to itself, Spark would compute the aggregates' inputs first and shuffle them as well.
+    scanned = _scan(sliced.repartition(SLICE, *keys), slicing, columns)
+    return _carry_in(scanned, sliced, slicing, columns)
 
 
 def with_neighbours(
@@ -102,7 +105,7 @@ def with_neighbours(
         .where(~F.col("_is_copy"))
         .drop("_is_copy")
     )
-    return _run_through(sliced, slicing, running) if running else sliced.drop(SLICE)
+    return _carry_in(_scan(sliced, slicing, running), sliced, slicing, running)
 
 
 def with_later_values(
@@ -149,17 +152,21 @@ def _in_slice(slicing: Slicing) -> WindowSpec:
     return Window.partitionBy(SLICE, *slicing.keys).orderBy(*slicing.order)
 
 
-def _run_through(sliced: DataFrame, slicing: Slicing, columns: Mapping[str, Running]) -> DataFrame:
-    """Add ``columns`` to rows that already have their slice, and drop the slice."""
-    scanned = sliced.withColumns(
-        {
-            name: column.over_rows(column.value).over(
-                _in_slice(slicing).rowsBetween(Window.unboundedPreceding, column.frame_end)
-            )
-            for name, column in columns.items()
-        }
-    )
-    if not slicing.cut_groups:
+def _scan(sliced: DataFrame, slicing: Slicing, columns: Mapping[str, Running]) -> DataFrame:
+    """Add ``columns`` as if each slice were a group of its own."""
+
+    def scanned(column: Running) -> Column:
+        frame = _in_slice(slicing).rowsBetween(Window.unboundedPreceding, column.frame_end)
+        return column.over_rows(column.value).over(frame)
+
+    return sliced.select("*", *(scanned(column).alias(name) for name, column in columns.items()))
+
+
+def _carry_in(
+    scanned: DataFrame, sliced: DataFrame, slicing: Slicing, columns: Mapping[str, Running]
+) -> DataFrame:
+    """Complete the ``scanned`` columns with the other slices of their group, and drop the slice."""
+    if not (columns and slicing.cut_groups):
         return scanned.drop(SLICE)
     # There are at most two carry rows per cut, and the number of cuts is capped.
     carries = F.broadcast(_carry(sliced, slicing, columns))
