@@ -1,17 +1,19 @@
-"""How the API is used, for sizing its servers and its cache."""
+"""How the API is used, and how fresh its answers are."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import floor_hour, period_number
+from tapeworks.functions.times import floor_hour, micros, micros_between, period_number
+from tapeworks.market import HOUR
 from tapeworks.operators.requests import (
     CURRENT_PRICE,
     OK,
     PATHS,
     RECENT_TRADES,
     TOP_SYMBOLS,
+    last_updates,
     resolve_requests,
 )
 
@@ -58,3 +60,28 @@ def api_usage(requests: DataFrame) -> DataFrame:
     )
     variety = calls.groupBy(*key).agg(F.count_distinct("question").alias("num_answers"))
     return load.join(variety, key)
+
+
+def served_price_age(
+    requests: DataFrame, trades: DataFrame, stale_after: timedelta = HOUR
+) -> DataFrame:
+    """Per symbol that was asked for, how old the prices were that its callers got.
+
+    An answer does not say when its prices were set. It is as old as the older of its two sides, and
+    incomplete if it lacks one.
+    """
+    age = F.col("age")
+    bought, sold = F.col("buy_received_at"), F.col("sell_received_at")
+    set_at = F.when(bought.isNotNull() & sold.isNotNull(), F.least(bought, sold))
+    return (
+        last_updates(requests, trades, "received_at")
+        .withColumn("age", micros_between(set_at, "requested_at"))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("num_calls"),
+            F.count_if(age.isNull()).alias("num_incomplete"),
+            F.count_if(age > micros(stale_after)).alias("num_stale"),
+            F.avg(age).alias("mean_age_us"),
+            F.max(age).alias("max_age_us"),
+        )
+    )

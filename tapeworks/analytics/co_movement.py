@@ -27,6 +27,33 @@ def hourly_returns(trades: DataFrame) -> DataFrame:
     )
 
 
+def market_index(trades: DataFrame, max_move: float = 0.1, base: float = 100.0) -> DataFrame:
+    """Per hour, how many symbols rose and fell, and an index of the whole market from ``base``.
+
+    Contract sizes differ between symbols, so a return is weighted by the number of trades in the
+    symbol's previous traded hour. It counts for at most ``max_move`` either way, so that one bad
+    tick cannot move the index far.
+    """
+    history = Window.partitionBy("symbol").orderBy("hour_start")
+    move, weight = F.col("log_return"), F.col("weight")
+    limited = F.greatest(F.least(move, F.lit(max_move)), F.lit(-max_move))
+    hours = (
+        hourly_returns(trades)
+        .withColumn("weight", F.lag("num_transactions").over(history))
+        .where(move.isNotNull())
+        .groupBy("hour_start")
+        .agg(
+            F.count("*").alias("num_symbols"),
+            F.count_if(move > 0).alias("num_rising"),
+            F.count_if(move < 0).alias("num_falling"),
+            (F.sum(weight * limited) / F.sum(weight)).alias("market_return"),
+        )
+    )
+    # One row per hour is left, so a century of them fits one task.
+    growth = F.sum("market_return").over(Window.orderBy("hour_start"))
+    return hours.withColumn("index_level", base * F.exp(growth))
+
+
 def return_correlations(trades: DataFrame, top_n: int = 100, min_hours: int = 12) -> DataFrame:
     """The upper triangle of the correlation matrix of the ``top_n`` most traded symbols."""
     returns = materialize(hourly_returns(trades), "returns")

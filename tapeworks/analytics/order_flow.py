@@ -2,16 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.candles import first_price, last_price, turnover
 from tapeworks.functions.aggregates import correlation, slope, total
-from tapeworks.functions.prices import BASIS_POINTS
-from tapeworks.functions.times import floor_hour, floor_time, utc_date
-from tapeworks.market import BUY, MINUTE, SELL
+from tapeworks.functions.prices import BASIS_POINTS, is_outside_band
+from tapeworks.functions.times import floor_hour, floor_time, micros, micros_between, utc_date
+from tapeworks.market import BUY, MINUTE, SELL, TRADE_ORDER
+from tapeworks.operators.bars import count_and_volume
 from tapeworks.operators.trades import priced_trades, sided_trades
 from tapeworks.skew.quantiles import percentile, rank_histogram
+from tapeworks.skew.windows import with_neighbours
 from tapeworks.sources.scratch import materialize
 
 
@@ -97,6 +99,35 @@ def large_orders(trades: DataFrame, percent: int = 99) -> DataFrame:
     )
 
 
+def round_trip_volume(
+    trades: DataFrame, within: timedelta = MINUTE, tolerance: float = 0.001
+) -> DataFrame:
+    """Per symbol and day, the trades that undo an earlier one, and their share of the volume.
+
+    A trade undoes the symbol's previous trade of the same size if that one was on the other side,
+    at most ``within`` before, and priced within ``tolerance``. Trading with oneself looks like
+    this, and lifts a symbol in every ranking by volume.
+    """
+
+    def reversal(window: WindowSpec) -> dict[str, Column]:
+        side, made_at, price = (F.lag(name).over(window) for name in ("side", "made_at", "price"))
+        is_prompt = micros_between(made_at, "made_at") <= micros(within)
+        is_level = ~is_outside_band(F.col("price") / price, tolerance)
+        return {"is_reversal": (side != F.col("side")) & is_prompt & is_level}
+
+    reversed_volume = total(F.when(F.col("is_reversal"), F.col("size")))
+    return (
+        with_neighbours(sided_trades(trades), ["symbol", "size"], TRADE_ORDER, 1, reversal)
+        .groupBy("symbol", utc_date("made_at").alias("trade_date"))
+        .agg(
+            *count_and_volume(),
+            F.count_if("is_reversal").alias("reversed_trades"),
+            reversed_volume.alias("reversed_volume"),
+            (reversed_volume / F.sum("size")).alias("reversed_share"),
+        )
+    )
+
+
 def fit_price_impact(
     trades: DataFrame, period: timedelta = 15 * MINUTE, min_periods: int = 10
 ) -> DataFrame:

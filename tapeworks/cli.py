@@ -79,7 +79,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
-    return frame_source(spark, args.frames, streaming=True, format=args.format)
+    return frame_source(
+        spark, args.frames, streaming=True, format=args.format, files_per_batch=args.files_per_batch
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -93,6 +95,7 @@ def _parser() -> ArgumentParser:
     feed.add_argument("frames", help="the file or folder of recorded frames")
     feed.add_argument("--format", default="parquet", choices=("parquet", "orc", "json"))
     feed.add_argument("--watchlist", nargs="+", default=WATCHLIST, metavar="SYMBOL")
+    feed.add_argument("--files-per-batch", type=int, help="work through a backlog in such steps")
 
     pace = ArgumentParser(add_help=False)
     pace.add_argument(

@@ -99,16 +99,26 @@ def answer_trade_counts(requests: DataFrame, minute_bars: DataFrame) -> DataFram
 
 def answer_prices(requests: DataFrame, trades: DataFrame) -> DataFrame:
     """The Buy and Sell price that each valid current-price call would have seen at its time."""
-    side, price = F.col("side"), F.col("price")
+    return last_updates(requests, trades, "price").drop("requested_at")
+
+
+def last_updates(requests: DataFrame, trades: DataFrame, column: str) -> DataFrame:
+    """Each valid current-price call, with ``column`` of the trades that had last set its prices.
+
+    The two values are named ``buy_<column>`` and ``sell_<column>``.
+    """
+    side, value = F.col("side"), F.col(column)
     return as_of_join(
         _valid_calls(requests, CURRENT_PRICE, "symbol", "requested_at"),
         price_updates(trades.where(side.isin(BUY, SELL))).withColumn("is_buy", side == BUY),
         keys=["symbol"],
         probe_order=("requested_at", "request_id"),
         history_order=("received_at", "seq"),
-        buy_price=last_known(F.when(F.col("is_buy"), price)),
-        sell_price=last_known(F.when(~F.col("is_buy"), price)),
-    ).drop("requested_at")
+        **{
+            f"buy_{column}": last_known(F.when(F.col("is_buy"), value)),
+            f"sell_{column}": last_known(F.when(~F.col("is_buy"), value)),
+        },
+    )
 
 
 def answer_hourly(requests: DataFrame, hour_bars: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The structure of the market: order flow within symbols, and co-movement between them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,11 @@ def large_orders(spark: SparkSession, folder: str, *, percentile: int = 99) -> D
     return order_flow.large_orders(Capture(spark, folder).trades(), percentile)
 
 
+def round_trip_volume(spark: SparkSession, folder: str, *, seconds: int = 60) -> DataFrame:
+    """How much of each symbol's daily volume undoes a trade just made, a sign of wash trading."""
+    return order_flow.round_trip_volume(Capture(spark, folder).trades(), timedelta(seconds=seconds))
+
+
 def fit_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     """For every symbol, how far one-sided order flow moves its price."""
     return order_flow.fit_price_impact(Capture(spark, folder).trades())
@@ -37,6 +42,11 @@ def infer_trade_side(
     return trade_side.infer_trade_side(Capture(spark, folder).trades(), train_until)
 
 
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    """An hourly price index of the whole market, with how many symbols rose and fell."""
+    return co_movement.market_index(Capture(spark, folder).trades())
+
+
 def return_correlations(spark: SparkSession, folder: str, *, top_n: int = 100) -> DataFrame:
     """The correlations of hourly returns among the ``top_n`` most traded symbols."""
     return co_movement.return_correlations(Capture(spark, folder).trades(), top_n)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.analytics.api_usage import api_usage
-from tapeworks.market import HOURLY, MINUTELY
+from tapeworks.analytics import api_usage
+from tapeworks.market import HOURLY, MINUTE, MINUTELY
 from tapeworks.operators import requests
 from tapeworks.sources.capture import Capture
 
@@ -39,4 +39,10 @@ def answer_hourly_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_api_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Each endpoint's hourly calls, rejections and peak rate, and what a cache would save."""
-    return api_usage(Capture(spark, folder).requests())
+    return api_usage.api_usage(Capture(spark, folder).requests())
+
+
+def served_price_age(spark: SparkSession, folder: str, *, stale_minutes: int = 60) -> DataFrame:
+    """Per symbol, how old the prices were that current-price calls got, and how many were stale."""
+    capture = Capture(spark, folder)
+    return api_usage.served_price_age(capture.requests(), capture.trades(), stale_minutes * MINUTE)

@@ -9,8 +9,13 @@ FRAMES = "frame_seq bigint, reader_id bigint, received_at timestamp, payload str
 
 
 def frame_source(
-    spark: SparkSession, path: str, streaming: bool = False, format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    streaming: bool = False,
+    format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The frames in the file or folder ``path``; as a stream, also those that are added later."""
-    read = stream_files if streaming else read_files
-    return read(spark, path, FRAMES, format)
+    if streaming:
+        return stream_files(spark, path, FRAMES, format, files_per_batch)
+    return read_files(spark, path, FRAMES, format)

@@ -1,5 +1,6 @@
 """Start streaming queries side by side and end them together."""
 
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -106,8 +107,11 @@ class StreamGroup:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self._every))
+        checkpoint = f"{self._checkpoints}/{name}"
+        # The name shows in Spark's logs and metrics, and must differ between two groups.
+        label = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
         with session_settings(spark, stream_settings(spark)):
-            self.queries[name] = writer.start(checkpointLocation=f"{self._checkpoints}/{name}")
+            self.queries[name] = writer.start(queryName=label, checkpointLocation=checkpoint)
 
     def _wait(self) -> None:
         """Finite queries are all awaited; of endless ones, the first to end ends the group."""
