@@ -25,6 +25,10 @@ class Folder:
         self._files.mkdirs(self._child(name))
         self._files.deleteOnExit(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._path)
+
     def holds(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""
         return self._files.exists(self._child(name))
@@ -61,8 +65,10 @@ def stream_files(
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source rejects the path of a single file, but accepts a pattern that matches it.
-    return reader.load(re.sub(r"([^/]+)/*$", r"{\1}", path), format, schema)
+    if Folder(spark, path).is_file():
+        # The file source rejects the path of a single file, but accepts a pattern that matches it.
+        path = re.sub(r"([^/]+)$", r"{\1}", path)
+    return reader.load(path, format, schema)
 
 
 def append_once(rows: DataFrame, path: str, batch_name: str) -> None:

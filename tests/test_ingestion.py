@@ -4,12 +4,14 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tapeworks.market import TRADE_FIELDS
 from tapeworks.plans.ingestion import republish_trades
 from tapeworks.sources import layouts
 from tapeworks.sources.capture import Capture
 from tapeworks.sources.folders import read_files
+from tapeworks.sources.frames import frame_source
 from tapeworks.sources.trade_log import FRAME_PLACE, FileLog
 from tapeworks.streaming import archiver
 from tapeworks.streaming.feed_reader import FeedTargets, start_feed_reader
@@ -29,6 +31,12 @@ def places(log):
     return rows_of(log.read().select(*log.place))
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_a_missing_source_is_an_error_and_not_an_empty_feed(spark, tmp_path, streaming):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        frame_source(spark, str(tmp_path / "mistyped"), streaming)
+
+
 def test_the_reader_publishes_watched_trades_and_reports_broken_frames(
     spark, rig, feed, targets, caplog
 ):
