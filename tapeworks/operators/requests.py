@@ -5,16 +5,15 @@ A call may be logged more than once; rows with the same ``request_id`` are copie
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.aggregates import or_zero, total
-from tapeworks.functions.times import floor_hour, period_number, period_start, shift, time_steps
-from tapeworks.market import BUY, HOUR, MINUTE, MINUTELY, SELL
+from tapeworks.functions.times import floor_hour, period_number, shift, time_steps
+from tapeworks.market import BUY, HOUR, MINUTE, SELL
 from tapeworks.operators import questions
-from tapeworks.operators.bars import bar_range_scan, volume_order
 from tapeworks.operators.prices import price_updates
-from tapeworks.session import shuffle_partitions
+from tapeworks.operators.rankings import trailing_hour_rankings
 from tapeworks.skew.as_of import as_of_join
 from tapeworks.skew.windows import last_known, running_sum
 from tapeworks.sources.scratch import materialize
@@ -32,9 +31,6 @@ OK = 200
 UNKNOWN_PATH = 404
 BAD_ARGUMENT = 422
 
-# Shards are hashed to tasks, so several per shuffle partition even out the load.
-_SHARDS_PER_PARTITION = 8
-
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Add each row's ``status`` and the range it asks about, and read its counts as numbers."""
@@ -146,53 +142,19 @@ def answer_top_symbols(requests: DataFrame, minute_bars: DataFrame) -> DataFrame
     """The ranking for each valid top-N call.
 
     Calls of the same minute share one ranking, which goes as deep as the largest N among them.
-    Symbols are first ranked within their shard, and only each shard's leaders are shuffled again.
     """
     calls = _valid_calls(requests, TOP_SYMBOLS, "top_n", "range_end").select(
         "request_id", "top_n", period_number("range_end", MINUTE).alias("minute")
     )
     asked = materialize(calls.select("minute", "top_n").distinct(), "minutes-asked")
     depths = asked.groupBy("minute").agg(F.max("top_n").alias("depth"))
-    first, last = asked.agg(or_zero(F.min("minute")), or_zero(F.max("minute"))).first()
-    ranked = _trailing_hour_volumes(minute_bars, first, last).join(depths, "minute")
-    for group in (["minute", "shard"], ["minute"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*volume_order()))
-        ranked = ranked.withColumn("volume_rank", rank).where("volume_rank <= depth")
+    ranked = trailing_hour_rankings(minute_bars, depths)
     answers = ranked.join(asked, "minute").where("volume_rank <= top_n")
     return calls.join(answers, ["minute", "top_n"]).select(
         "request_id", "volume_rank", "symbol", "total_volume"
     )
 
 
-def _trailing_hour_volumes(minute_bars: DataFrame, first: int, last: int) -> DataFrame:
-    """Per ``minute``, every symbol with bars in the hour before, its volume and its ``shard``.
-
-    The sums are right from minute number ``first`` to ``last``. A symbol's sum changes only when a
-    bar enters or leaves the hour, so it is computed at those minutes and holds until the next.
-    """
-    span = HOUR // MINUTE
-    bounds = (period_start(F.lit(minute), MINUTE) for minute in (first - span, last))
-    shards = _SHARDS_PER_PARTITION * shuffle_partitions(minute_bars.sparkSession)
-    enters = period_number("minute_start", MINUTE) + 1
-    steps = F.explode(F.create_map(F.lit(1), enters, F.lit(-1), enters + span))
-    changes = (
-        bar_range_scan(minute_bars, MINUTELY, *bounds)
-        .withColumn("shard", F.pmod(F.xxhash64("symbol"), F.lit(shards)))
-        .repartition("shard")
-        .select("shard", "symbol", "total_volume", steps.alias("sign", "since"))
-    )
-    history = Window.partitionBy("symbol", "shard").orderBy("since")
-    stretches = changes.withColumns(
-        {
-            "until": F.lead("since").over(history),
-            "num_bars": F.sum("sign").over(history),
-            "total_volume": F.sum(F.col("sign") * or_zero("total_volume")).over(history),
-        }
-    ).where("num_bars > 0 AND since < until")
-    minute = F.explode(F.sequence("since", F.col("until") - 1)).alias("minute")
-    return stretches.select("shard", "symbol", "total_volume", minute)
-
-
 def _valid_calls(requests: DataFrame, path: str, *columns: str) -> DataFrame:
     """One row of ``request_id`` and ``columns`` per call of ``path`` that has its arguments."""
     calls = resolve_requests(requests.where(F.col("endpoint") == path))

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapeworks.skew import windows
+from tapeworks.skew.as_of import as_of_join
 from tapeworks.skew.quantiles import percentile, rank_histogram
 from tapeworks.skew.slices import SLICE, find_slices
 from tests.builders import at, rows_with
@@ -92,6 +93,23 @@ def test_later_values_equal_a_search_through_the_group(rows):
         assert later == [last_seq(key, time + span) for span in horizons.values()]
 
 
+def test_an_as_of_join_sees_history_up_to_and_including_its_own_time(spark, rows):
+    asked = [
+        (key, at("12:00") + timedelta(seconds=offset), offset)
+        for key in ("hot", "", "unknown")
+        for offset in (-9000, -1, 0, 1, 9000)
+    ]
+    probes = rows_with(spark, "key string, asked_at timestamp, id bigint", asked)
+    seen = windows.running_sum(F.col("seq"))
+    joined = as_of_join(probes, rows, ["key"], ("asked_at", "id"), ("time", "seq"), seen=seen)
+
+    def summed(key, until):
+        seqs = [seq for own, time, seq, _ in skewed_rows() if own == key and time <= until]
+        return sum(seqs) if seqs else None
+
+    assert rows_of(joined) == [(*probe, summed(*probe[:2])) for probe in sorted(asked)]
+
+
 def test_percentiles_are_exact(rows):
     percents = (1, 50, 99, 100)
     ranked = rank_histogram(rows.groupBy("key", "time").count(), ["key"], "time", "count")
