@@ -1,6 +1,7 @@
 """The command line: run the pipeline on a warehouse, ask it questions, or run any job."""
 
 import inspect
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -9,10 +10,12 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.market import WATCHLIST
+from tapeworks.operators.documents import merged_document
 from tapeworks.operators.requests import PATHS
 from tapeworks.plans.catalog import all_jobs
 from tapeworks.session import build_session
 from tapeworks.sources.cassandra import cassandra_bars
+from tapeworks.sources.folders import Folder
 from tapeworks.sources.frames import frame_source
 from tapeworks.sources.trade_log import KafkaLog
 from tapeworks.warehouse import Warehouse
@@ -44,21 +47,21 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def ask(spark: SparkSession, args: Namespace) -> None:
-    """Print the answer to one of the six questions, one JSON document per line."""
-    warehouse = _warehouse(spark, args)
+    """Print the answer to one of the six questions as a JSON object."""
+    warehouse = _existing_warehouse(spark, args)
     answer = warehouse.respond(args.path, args.symbol, args.minutes, args.top_n, args.as_of)
-    for row in answer.toLocalIterator():
-        print(row.document)
+    sys.stdout.writelines(merged_document(answer))
+    print()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small writes in the tables of a stopped warehouse."""
-    _warehouse(spark, args).compact()
+    _existing_warehouse(spark, args).compact()
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the table folders that a retention policy may expire."""
-    for folder in _warehouse(spark, args).superseded_folders():
+    for folder in _existing_warehouse(spark, args).superseded_folders():
         print(folder)
 
 
@@ -78,6 +81,12 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, log, bars)
 
 
+def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    if not Folder(spark, args.warehouse).names():
+        raise ValueError(f"there is no warehouse in {args.warehouse}")
+    return _warehouse(spark, args)
+
+
 def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
     return frame_source(
         spark, args.frames, streaming=True, format=args.format, files_per_batch=args.files_per_batch

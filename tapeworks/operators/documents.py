@@ -1,5 +1,7 @@
 """Render answers as the compact JSON documents that clients receive."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def render_json(value: Column) -> Column:
 def series_documents(hour_bars: DataFrame) -> DataFrame:
     """Per symbol, ``{"<symbol>":[{"hour":...,<metrics>},...]}`` from an hourly answer.
 
-    The market's symbols are not merged into one document, whose size would have no bound.
+    The whole market's document has no bound, so no task builds it; see :func:`merged_document`.
     """
     metrics = [name for name in BAR_METRICS if name in hour_bars.columns]
 
@@ -43,3 +45,11 @@ def ranking_document(ranking: DataFrame) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("volume_rank", "symbol", "total_volume")))
     listed = F.transform(entries, lambda entry: entry.dropFields("volume_rank"))
     return ranking.agg(render_json(F.struct(listed.alias(_RANKING_KEY))))
+
+
+def merged_document(documents: DataFrame) -> Iterator[str]:
+    """The text of one object with the members of all ``documents``, in pieces to send on."""
+    yield "{"
+    for number, row in enumerate(documents.toLocalIterator()):
+        yield ("," if number else "") + row.document[1:-1]
+    yield "}"

@@ -71,6 +71,12 @@ def test_a_bad_call_is_refused(warehouse, call):
         cli.main(["ask", warehouse, *call.split()])
 
 
+def test_a_mistyped_warehouse_is_neither_answered_from_nor_created(tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["ask", f"{tmp_path}/mistyped", "/volume/last_6_hours"])
+    assert not (tmp_path / "mistyped").exists()
+
+
 def test_a_job_takes_its_parameters_as_options(spark, capture, tmp_path):
     options = ["--symbols", "A", "B", "--minutes", "5", "--as-of", "2020-01-01T00:00"]
     cli.main(["job", "recent_trade_count", capture, "--save", f"{tmp_path}/counts", *options])

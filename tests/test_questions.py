@@ -1,5 +1,6 @@
 """The six questions, with a trade on each side of every edge of their ranges."""
 
+import json
 from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
@@ -119,3 +120,15 @@ def test_a_symbol_is_required(spark, minute_bars, symbols):
 def test_an_empty_ranking_is_still_a_document(minute_bars):
     ranking = questions.top_symbols(minute_bars, 3, at("03:00"))
     assert rows_of(documents.ranking_document(ranking)) == [('{"top_cryptocurrencies":[]}',)]
+
+
+def test_the_series_of_all_symbols_merge_into_one_object(hour_bars):
+    def served(as_of):
+        series = documents.series_documents(questions.hourly_volume(hour_bars, as_of))
+        return json.loads("".join(documents.merged_document(series)))
+
+    assert served(at("12:00", day=9)) == {}
+    assert served(AS_OF) == {
+        "ETHUSD": [{"hour": "2024-01-02T05:00:00", "total_volume": 24}],
+        "SOLUSD": [{"hour": "2024-01-02T10:00:00", "total_volume": 32}],
+    }
