@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +81,21 @@ class ConnectorTable:
         stored.write.save(format=self.format, mode="append", **self.options)
 
 
+class _Layer(NamedTuple):
+    """One version's rows of one day, by the names of its three nested folders."""
+
+    version: str
+    holds: str
+    day: str
+
+
 class ParquetTable:
     """A keyed table in plain Parquet, for one writer at a time.
 
-    Every write is a new folder ``version=<n>/holds=<changes|days>/day=<date>``, which counts once
-    Spark has marked it with ``_SUCCESS``. So an upsert costs as much as its own rows, a failed
-    write leaves the table as it was, and a DataFrame from :meth:`read` never changes underfoot.
+    Overwriting a day in place would lose it if the job died midway, and would pull files from under
+    its readers. So every write is a new folder ``version=<n>/holds=<changes|days>/day=<date>``,
+    which counts once Spark has marked it with ``_SUCCESS``. An upsert costs as much as its own
+    rows, and a DataFrame from :meth:`read` never changes underfoot.
 
     A day's rows are those of the newest version that holds the day whole, overlaid with later
     changes. No file is ever rewritten or removed; see :meth:`superseded_versions`.
@@ -95,7 +104,7 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout, max_layers: int = 32):
         """Open the table at ``path``, creating it if absent.
 
-        An upsert compacts the table when a day has more than ``max_layers`` folders to overlay.
+        An upsert compacts the table once a reader has more than ``max_layers`` versions to overlay.
         """
         self.spark = spark
         self.path = path
@@ -103,25 +112,24 @@ class ParquetTable:
         self._max_layers = max_layers
         self._folder = Folder(spark, path)
         self._folder.create()
-        self._finished: dict[str, tuple[str, list[str]]] = {}
+        self._finished: dict[str, list[_Layer]] = {}
         self._versions_after_write: list[str] = []
 
     def read(self) -> DataFrame:
         """The current row of every key, with its ``day``. Compacted days need no shuffle."""
-        days = self._layers().values()
-        compacted = self._scan([layers[0] for layers in days if len(layers) == 1])
-        layered = [layer for layers in days if len(layers) > 1 for layer in layers]
-        return compacted.drop("version").unionByName(self._overlay(layered))
+        alone, stacked = self._live_layers()
+        return self._scan(alone).drop("version").unionByName(self._overlay(stacked))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which hold no key twice, replacing stored rows of the same keys."""
         self._write(rows, _CHANGES)
-        if any(len(layers) > self._max_layers for layers in self._layers().values()):
+        _, stacked = self._live_layers()
+        if len({layer.version for layer in stacked}) > self._max_layers:
             self.compact()
 
     def start_from(self, rows: DataFrame) -> None:
         """Take over the ``rows`` of another store, unless this table already holds any."""
-        if not self._layers():
+        if not any(self._live_layers()):
             self.replace_days(rows)
 
     def replace_days(self, rows: DataFrame) -> None:
@@ -130,15 +138,16 @@ class ParquetTable:
 
     def compact(self) -> None:
         """Merge the layers of every day that has several. No row changes."""
-        days = self._layers().values()
-        layered = [layer for layers in days if len(layers) > 1 for layer in layers]
-        if layered:
-            self.replace_days(self._overlay(layered))
+        _, stacked = self._live_layers()
+        if stacked:
+            self.replace_days(self._overlay(stacked))
 
     def superseded_versions(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
+        # The newest may still be being written, and its number must not be given out again.
         versions = self._versions()[:-1]
-        needed = {layer.split("/")[0] for layers in self._layers().values() for layer in layers}
+        alone, stacked = self._live_layers()
+        needed = {layer.version for layer in alone + stacked}
         return [f"{self.path}/{version}" for version in versions if version not in needed]
 
     def _write(self, rows: DataFrame, holds: str) -> None:
@@ -162,13 +171,13 @@ class ParquetTable:
             dated = dated.hint("rebalance", DAY_COLUMN)
         return dated.sortWithinPartitions(DAY_COLUMN, time)
 
-    def _scan(self, layers: list[str]) -> DataFrame:
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
         schema = f"{self.layout.schema}, version bigint, holds string, {DAY_COLUMN} date"
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{layer}" for layer in layers)).drop("holds")
+        rows = reader.parquet(*("/".join((self.path, *layer)) for layer in layers)).drop("holds")
         return rows if layers else rows.limit(0)
 
-    def _overlay(self, layers: list[str]) -> DataFrame:
+    def _overlay(self, layers: list[_Layer]) -> DataFrame:
         rows = self._scan(layers)
         key = (*self.layout.key, DAY_COLUMN)
         rank = F.struct(*self.layout.precedence, "version") if self.layout.precedence else "version"
@@ -182,26 +191,26 @@ class ParquetTable:
             return known
         return [name for name in self._folder.names() if name.startswith("version=")]
 
-    def _layers(self) -> dict[str, list[str]]:
-        """For each day, the folders that make up its rows."""
-        layers = defaultdict(list)
+    def _live_layers(self) -> tuple[list[_Layer], list[_Layer]]:
+        """The layers that make up the table: those alone in their day, and those that share it."""
+        by_day = defaultdict(list)
         for version in self._versions():
-            holds, days = self._content(version)
-            for day in days:
-                if holds == _WHOLE_DAYS:
-                    layers[day].clear()
-                layers[day].append(f"{version}/{holds}/{day}")
-        return layers
-
-    def _content(self, version: str) -> tuple[str, list[str]]:
-        """What a version holds and for which days; an unfinished one has no days."""
+            for layer in self._layers_of(version):
+                if layer.holds == _WHOLE_DAYS:
+                    by_day[layer.day].clear()
+                by_day[layer.day].append(layer)
+        alone = [layers[0] for layers in by_day.values() if len(layers) == 1]
+        return alone, [layer for layers in by_day.values() if len(layers) > 1 for layer in layers]
+
+    def _layers_of(self, version: str) -> list[_Layer]:
+        """A version's layers; none until it is finished, and the same ever after."""
         if version not in self._finished:
             for holds in self._folder.names(version):
                 if self._folder.holds(f"{version}/{holds}/_SUCCESS"):
                     names = self._folder.names(f"{version}/{holds}")
-                    days = [name for name in names if name.startswith(f"{DAY_COLUMN}=")]
-                    self._finished[version] = (holds, days)
-        return self._finished.get(version, (_CHANGES, []))
+                    days = (name for name in names if name.startswith(f"{DAY_COLUMN}="))
+                    self._finished[version] = [_Layer(version, holds, day) for day in days]
+        return self._finished.get(version, [])
 
 
 def _next_version(versions: Sequence[str]) -> str:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tapeworks.market import GRAINS, HOURLY, MINUTELY
 from tapeworks.session import STATE_ON_DISK, session_settings
 from tapeworks.sources import layouts
+from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.aggregator import start_bar_streams, start_deduped_bars
 from tapeworks.streaming.group import StreamGroup
 from tests.builders import at, message, trade_frame
@@ -66,6 +67,15 @@ def test_open_bars_survive_a_restart_and_each_grain_waits_on_its_own(
         assert sum(batch.numInputRows for batch in query.recentProgress) == 3
 
 
+def test_a_stream_compacts_its_table_as_it_goes(spark, rig, topic):
+    table = ParquetTable(spark, str(rig.folder / "bars"), layouts.bars(MINUTELY), max_layers=1)
+    for times in (["12:00:10", "12:03:00"], ["12:06:00"]):
+        topic.send(*map(message, times))
+        rig.run(start_bar_streams, topic.log, {MINUTELY: table})
+    assert content_of(table) == [bar("12:00", 1, 1), bar("12:03", 1, 1)]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_an_invalid_trade_closes_no_bar(rig, topic, minutes):
     topic.send(message("12:00:10"), message("13:00:00", price=None), "not json")
     rig.run(start_bar_streams, topic.log, {MINUTELY: minutes})

@@ -88,6 +88,14 @@ def test_a_busy_day_compacts_itself_and_frees_its_versions(bars):
     assert not any(path in file for path in superseded for file in bars.read().inputFiles())
 
 
+def test_a_table_with_few_writes_a_day_compacts_itself_too(bars):
+    for day in (3, 4):
+        for hour in ("01:00", "02:00"):
+            upsert(bars, ("A", at(hour, day), 1, 1))
+    assert len(content_of(bars)) == 6
+    assert len(bars.superseded_versions()) == 4
+
+
 def test_precedence_keeps_an_older_price_from_coming_back(spark, tmp_path):
     prices = ParquetTable(spark, str(tmp_path), layouts.PRICE_CACHE)
     upsert(prices, ("A_Buy", 1.0, None, None), ("A_Sell", 2.0, 5, 1))
