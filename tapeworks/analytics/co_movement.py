@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tapeworks.analytics.candles import candles
 from tapeworks.functions.aggregates import correlation, slope, varies
 from tapeworks.market import HOURLY
+from tapeworks.operators.trades import filter_symbols, priced_trades
 from tapeworks.sources.scratch import materialize
 
 
@@ -56,8 +57,8 @@ def market_index(trades: DataFrame, max_move: float = 0.1, base: float = 100.0)
 
 def return_correlations(trades: DataFrame, top_n: int = 100, min_hours: int = 12) -> DataFrame:
     """The upper triangle of the correlation matrix of the ``top_n`` most traded symbols."""
-    returns = materialize(hourly_returns(trades), "returns")
-    leading = returns.where(F.col("symbol").isin(_most_traded(returns, top_n)))
+    leaders = _most_traded(priced_trades(trades), F.count("*"), top_n)
+    leading = materialize(hourly_returns(filter_symbols(trades, leaders)), "leading-returns")
     compared = _compared(leading, leading, F.col("symbol") < F.col("leader"), min_hours)
     return compared.select(
         F.col("symbol").alias("symbol_a"),
@@ -69,7 +70,7 @@ def return_correlations(trades: DataFrame, top_n: int = 100, min_hours: int = 12
 
 def benchmark_betas(trades: DataFrame, benchmark: str, min_hours: int = 12) -> DataFrame:
     """Every other symbol's beta to ``benchmark``, and their correlation."""
-    leading = materialize(hourly_returns(trades.where(F.col("symbol") == benchmark)), "returns")
+    leading = materialize(hourly_returns(filter_symbols(trades, [benchmark])), "leading-returns")
     compared = _compared(hourly_returns(trades), leading, F.col("symbol") != benchmark, min_hours)
     return compared.select("symbol", "num_hours", "beta", "correlation")
 
@@ -82,12 +83,12 @@ def co_movement_groups(
     A group is named after its least symbol. A symbol without links is a group of its own.
     """
     returns = materialize(hourly_returns(trades), "returns")
-    leaders = _most_traded(returns, num_leaders)
-    is_leader = F.col("symbol").isin(leaders)
+    leaders = _most_traded(returns, F.sum("num_transactions"), num_leaders)
+    leading = materialize(filter_symbols(returns, leaders), "leading-returns")
     # Rounded so that equal correlations tie, in whichever order their sums were taken.
     weakness = -F.round("correlation", 12)
     best = (
-        _compared(returns, returns.where(is_leader), F.col("symbol") != F.col("leader"), min_hours)
+        _compared(returns, leading, F.col("symbol") != F.col("leader"), min_hours)
         .where(F.col("correlation") > min_correlation)
         .groupBy("symbol")
         .agg(F.min_by("leader", F.struct(weakness, "leader")).alias("linked_to"))
@@ -95,7 +96,7 @@ def co_movement_groups(
     links = materialize(returns.select("symbol").distinct().join(best, "symbol", "left"), "links")
 
     # Every link ends at a leader, so the leaders' own few links decide all groups.
-    roots = _roots(dict(links.where(is_leader).collect()))
+    roots = _roots(dict(filter_symbols(links, leaders).collect()))
     root_of = F.create_map(*(F.lit(name) for pair in roots.items() for name in pair))
     root = F.try_element_at(root_of.cast("map<string, string>"), F.coalesce("linked_to", "symbol"))
     rooted = links.withColumn("root", root)
@@ -113,16 +114,17 @@ def co_movement_groups(
     )
 
 
-def _most_traded(returns: DataFrame, n: int) -> list[str]:
+def _most_traded(rows: DataFrame, num_trades: Column, n: int) -> list[str]:
     """The ``n`` symbols with most trades, ties by symbol."""
-    totals = returns.groupBy("symbol").agg(F.sum("num_transactions").alias("trades"))
+    totals = rows.groupBy("symbol").agg(num_trades.alias("trades"))
     return [row.symbol for row in totals.orderBy(F.desc("trades"), "symbol").take(n)]
 
 
 def _compared(returns: DataFrame, leading: DataFrame, wanted: Column, min_hours: int) -> DataFrame:
     """Correlation and beta for each ``wanted`` pair of a ``symbol`` and a ``leader``.
 
-    Both are null if either one's returns are all equal.
+    Both are null if either one's returns are all equal. ``leading`` should be a written table, so
+    that Spark sees how small it is and does not shuffle all returns by their few hours.
     """
     own = returns.select("symbol", "hour_start", F.col("log_return").alias("y"))
     led = leading.select("symbol", "hour_start", "log_return").toDF("leader", "hour_start", "x")

@@ -2,13 +2,20 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.aggregates import or_zero
-from tapeworks.functions.times import floor_hour, floor_time, instant, utc_date
+from tapeworks.functions.times import (
+    floor_hour,
+    floor_time,
+    instant,
+    period_number,
+    period_start,
+    utc_date,
+)
 from tapeworks.market import BAR_METRICS, HOURLY, MINUTE, MINUTELY, Grain
-from tapeworks.operators.bars import build_bars, summed_metrics
+from tapeworks.operators.bars import bar_range_scan, build_bars, starts_in, summed_metrics
 from tapeworks.operators.trades import drop_incomplete_trades
 from tapeworks.sources.scratch import materialize
 from tapeworks.sources.tables import DAY_COLUMN, KeyedTable, ParquetTable
@@ -17,15 +24,30 @@ from tapeworks.sources.tables import DAY_COLUMN, KeyedTable, ParquetTable
 def backfill_bars(trades: DataFrame, table: KeyedTable, grain: Grain) -> DataFrame:
     """Rebuild bars from archived ``trades``, however late they came, and upsert them.
 
-    Returns the whole table with each row's ``outcome``: inserted, replaced or kept.
+    Returns the whole table with each row's ``outcome``: inserted, replaced or kept. Only the
+    stretch of time that was rebuilt is joined for that, however long the table's history is.
     """
     key = ["symbol", grain.start]
-    stored = table.read().select(*key, F.lit("replaced").alias("outcome"))
-    rebuilt = build_bars(drop_incomplete_trades(trades), grain)
-    changes = materialize(rebuilt.join(stored, key, "left").fillna({"outcome": "inserted"}), "bars")
-    table.upsert(changes)
-    merged = table.read().select(*key, *BAR_METRICS)
-    return merged.join(changes.select(*key, "outcome"), key, "left").fillna({"outcome": "kept"})
+    rebuilt = materialize(build_bars(drop_incomplete_trades(trades), grain), "rebuilt-bars")
+    stretch = _stretch_of(rebuilt, grain)
+    stored = bar_range_scan(table.read(), grain, *stretch)
+    replaced = stored.select(*key, F.lit("replaced").alias("outcome"))
+    # Written down before the upsert, after which a store without versions could no longer tell.
+    outcomes = materialize(rebuilt.select(*key).join(replaced, key, "left"), "outcomes")
+    table.upsert(rebuilt)
+
+    merged = table.read()
+    inside = bar_range_scan(merged, grain, *stretch)
+    outside = merged.where(~starts_in(grain, *stretch)).select(*inside.columns)
+    labelled = inside.join(outcomes.fillna({"outcome": "inserted"}), key, "left")
+    return labelled.unionByName(outside, allowMissingColumns=True).fillna({"outcome": "kept"})
+
+
+def _stretch_of(bars: DataFrame, grain: Grain) -> tuple[Column, Column]:
+    """The range ``[start, end)`` that holds all of ``bars``."""
+    number = period_number(grain.start, grain.length)
+    first, last = bars.agg(or_zero(F.min(number)), or_zero(F.max(number))).first()
+    return period_start(F.lit(first), grain.length), period_start(F.lit(last + 1), grain.length)
 
 
 def restore_hour_bars(

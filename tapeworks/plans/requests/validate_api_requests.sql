@@ -1,5 +1,5 @@
 -- uses: calls
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            CASE WHEN endpoint IN ('/transactions/last_6_hours', '/volume/last_6_hours',
                                   '/aggregated_stats/last_12_hours') THEN 200
@@ -18,4 +18,4 @@ WITH judged AS (
            END AS bounds
     FROM calls
 )
-SELECT request_id, status, bounds[1] AS range_start, bounds[2] AS range_end FROM judged
+SELECT request_id, status, bounds[1] AS range_start, bounds[2] AS range_end FROM checked

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tapeworks.session import estimated_bytes, shuffle_partitions
+from tapeworks.sources.scratch import cached
 
 # The column that names a row's slice. Within a group it rises with the group's order.
 SLICE = "_slice"
@@ -134,8 +135,7 @@ def find_slices(
 def _sorted_sample(positions: DataFrame, stride: int, min_rows: int) -> list[Row]:
     """A sorted sample in which ``stride`` rows stand for one slice of at least ``min_rows``."""
     rate = min(1.0, stride / min_rows)
-    sample = positions.sample(rate, seed=1).persist()
-    try:
+    with cached(positions.sample(rate, seed=1)) as sample:
         sampled = sample.count()
         slices = max(
             _SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession),
@@ -145,8 +145,6 @@ def _sorted_sample(positions: DataFrame, stride: int, min_rows: int) -> list[Row
         bounded = sample.sample(budget / sampled, seed=2) if sampled > budget else sample
         ordered = bounded.repartition(1).sortWithinPartitions("position")
         return ordered.withColumn("position", F.to_json("position")).collect()
-    finally:
-        sample.unpersist()
 
 
 def _group_hash(keys: Sequence[str]) -> str:

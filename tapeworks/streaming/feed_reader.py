@@ -12,6 +12,7 @@ from tapeworks.operators.frames import decode_frames, explode_trades, is_broken
 from tapeworks.operators.prices import latest_feed_prices
 from tapeworks.operators.trades import encode_trades, filter_symbols
 from tapeworks.sources.folders import append_once
+from tapeworks.sources.scratch import cached
 from tapeworks.sources.tables import KeyedTable
 from tapeworks.sources.trade_log import TradeLog
 from tapeworks.streaming.group import Batch, StreamGroup
@@ -34,35 +35,34 @@ def start_feed_reader(
     targets: FeedTargets,
     watchlist: Sequence[str] = WATCHLIST,
 ) -> None:
-    """Publish each watchlist trade in the stream ``frames``, and store its price."""
-    streams.for_each_batch(
-        "feed_reader", frames, lambda rows, batch: publish_frames(rows, batch, targets, watchlist)
-    )
+    """Publish each watchlist trade in the stream ``frames``, and store its price.
 
-
-def publish_frames(
-    frames: DataFrame, batch: Batch, targets: FeedTargets, watchlist: Sequence[str]
-) -> None:
-    """Write one batch of frames to all three targets, parsing it once.
-
-    Incomplete trades are published too, since validation belongs to the log's readers. Each write
-    can be repeated, so a batch that failed between two of them is simply run again.
+    Incomplete trades are published too, since validation belongs to the log's readers.
     """
     is_watched = F.exists("messages", lambda message: message["symbol"].isin(*watchlist))
     relevant = (
         decode_frames(frames)
         .where(is_broken() | is_watched)
         .withColumn("payload", F.when(is_broken(), F.col("payload")))
-        .persist()
     )
-    try:
-        messages = filter_symbols(explode_trades(relevant, keep=["received_at"]), watchlist)
+    streams.for_each_batch(
+        "feed_reader", relevant, lambda rows, batch: _publish(rows, batch, targets, watchlist)
+    )
+
+
+def _publish(
+    decoded: DataFrame, batch: Batch, targets: FeedTargets, watchlist: Sequence[str]
+) -> None:
+    """Write one batch of frames to all three targets, parsing it once.
+
+    Each write can be repeated, so a batch that failed between two of them is simply run again.
+    """
+    with cached(decoded):
+        messages = filter_symbols(explode_trades(decoded, keep=["received_at"]), watchlist)
         records = encode_trades(messages).withColumnRenamed("received_at", "logged_at")
         targets.log.append(records, batch.name)
         targets.prices.upsert(latest_feed_prices(messages))
-        broken = relevant.where(is_broken()).drop("messages")
+        broken = decoded.where(is_broken()).drop("messages")
         if num_broken := broken.count():
             append_once(broken, targets.quarantine, batch.name)
             logger.warning("%d broken frames set aside in %s", num_broken, targets.quarantine)
-    finally:
-        relevant.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.times import floor_hour, utc_date
 from tapeworks.operators.trades import priced_trades, valid_trades
+from tapeworks.sources.scratch import cached
 from tapeworks.sources.tables import DAY_COLUMN, KeyedTable, Layout
 from tapeworks.sources.trade_log import TradeLog
 from tapeworks.streaming.group import Batch, StreamGroup
@@ -43,8 +44,7 @@ def merge_into_candles(
 ) -> None:
     """Add a batch of priced trades to ``table``, skipping candles that already include it."""
     key = list(LIVE_CANDLES.key)
-    fresh = _as_candles(trades, place).groupBy(*key).agg(*_merged()).persist()
-    try:
+    with cached(_as_candles(trades, place).groupBy(*key).agg(*_merged())) as fresh:
         days = fresh.agg(F.collect_set(utc_date("hour_start"))).first()[0]
         stored = table.read()
         day = F.col(DAY_COLUMN) if DAY_COLUMN in stored.columns else utc_date("hour_start")
@@ -63,8 +63,6 @@ def merge_into_candles(
             "batch_number": F.lit(batch.number),
         }
         table.upsert(revised.withColumns(derived))
-    finally:
-        fresh.unpersist()
 
 
 def _as_candles(trades: DataFrame, place: Sequence[str]) -> DataFrame:

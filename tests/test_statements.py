@@ -16,6 +16,7 @@ STATED_JOBS = [pytest.param(job, id=name) for name, job in JOBS.items() if state
 JOBS_THAT_LOOK_FIRST = (
     "answer_top_symbol_requests",
     "approx_common_trade_sizes",
+    "backfill_hour_bars",
     "cluster_symbols_by_hours",
     "co_movement_groups",
     "compact_minute_history",
