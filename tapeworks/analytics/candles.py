@@ -29,25 +29,25 @@ def turnover() -> Column:
     return F.col("price") * F.col("size")
 
 
-def candle_figures() -> list[Column]:
-    """Open, high, low, close, count and volume, as aggregates of trades."""
+def candle_figures(order: Column) -> list[Column]:
+    """Open, high, low, close, count and volume, as aggregates of trades in ``order``."""
     return [
-        first_price().alias("open_price"),
+        F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
-        last_price().alias("close_price"),
+        F.max_by("price", order).alias("close_price"),
         *count_and_volume(),
     ]
 
 
 def candles(trades: DataFrame, grain: Grain) -> DataFrame:
     """One candle, with its ``vwap``, per symbol and period that has trades."""
-    figures = [*candle_figures(), (F.sum(turnover()) / F.sum("size")).alias("vwap")]
+    vwap = (F.sum(turnover()) / F.sum("size")).alias("vwap")
     # Spark sorts for this aggregate, and a time makes a cheaper leading sort key than a text.
     grouped = (
         priced_trades(trades)
         .groupBy(floor_time("made_at", grain.length).alias(grain.start), "symbol")
-        .agg(*figures)
+        .agg(*candle_figures(F.struct(*TRADE_ORDER)), vwap)
     )
     return grouped.select("symbol", *grouped.drop("symbol").columns)
 
@@ -135,5 +135,8 @@ def volume_bars(trades: DataFrame, bar_size: int = 5000) -> DataFrame:
     )
     bar_number = F.call_function("div", or_zero("volume_before"), F.lit(bar_size))
     return counted.groupBy("symbol", bar_number.alias("bar_number")).agg(
-        F.min("made_at").alias("opened_at"), F.max("made_at").alias("closed_at"), *candle_figures()
+        F.min("made_at").alias("opened_at"),
+        F.max("made_at").alias("closed_at"),
+        # The earlier volume rises with every trade, and a plain number spares the aggregate a sort.
+        *candle_figures(order=or_zero("volume_before")),
     )

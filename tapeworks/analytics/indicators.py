@@ -11,7 +11,8 @@ from tapeworks.analytics.candles import closes
 from tapeworks.functions.times import utc_date
 from tapeworks.market import MINUTE, MINUTELY, TRADE_ORDER, Grain
 from tapeworks.operators.trades import priced_trades
-from tapeworks.skew.windows import running_max, running_min, with_running
+from tapeworks.skew.windows import running_max, with_running
+from tapeworks.sources.scratch import materialize
 
 
 def moving_average_bands(trades: DataFrame, length: int = 20, width: float = 2.0) -> DataFrame:
@@ -115,38 +116,37 @@ def realized_volatility(trades: DataFrame, period: timedelta = 5 * MINUTE) -> Da
 def max_drawdown(trades: DataFrame) -> DataFrame:
     """Each symbol's worst fall from an earlier high, trade by trade, and when it was made up.
 
-    The trades after a visit to the high form one spell, up to and including the next visit. So a
-    spell holds a trough together with its recovery, and one pass finds both.
+    One ordered pass finds the trough. The times of its peak and its recovery then need no order,
+    only the earliest trades that match.
     """
-    price = F.col("price")
-    tracked = with_running(
-        priced_trades(trades).select("symbol", *TRADE_ORDER, "price"),
-        keys=["symbol"],
-        order=TRADE_ORDER,
-        first_visit=running_min(F.struct((-price).alias("depth"), "made_at")).before(),
-        last_visit=running_max(F.struct("price", *TRADE_ORDER)).before(),
+    rows = priced_trades(trades).select("symbol", *TRADE_ORDER, "price")
+    price, made_at, peak = F.col("price"), F.col("made_at"), F.col("peak_price")
+    place = F.struct(*TRADE_ORDER)
+    fall = F.struct(
+        (price / peak).alias("ratio"), place.alias("trough"), price.alias("trough_price"), peak
     )
-    peak = F.col("last_visit.price")
-    fall = F.struct((price / peak).alias("ratio"), *TRADE_ORDER, "price")
-    spells = (
-        tracked.groupBy("symbol", "last_visit", F.col("first_visit.made_at").alias("peak_at"))
-        .agg(
-            F.min(F.when(price < peak, fall)).alias("trough"),
-            F.min(F.when(price >= peak, F.col("made_at"))).alias("recovered_at"),
-        )
-        .where(F.col("trough").isNotNull())
+    worst_falls = (
+        with_running(rows, ["symbol"], TRADE_ORDER, peak_price=running_max(price))
+        .where(price < peak)
+        .groupBy("symbol")
+        .agg(F.min(fall).alias("fall"))
+        .select("symbol", "fall.*")
     )
-    worst = F.min(F.struct("trough", "peak_at", peak.alias("peak_price"), "recovered_at"))
     return (
-        spells.groupBy("symbol")
-        .agg(worst.alias("worst"))
+        rows.join(materialize(worst_falls, "worst-falls"), "symbol")
+        .where(price >= peak)
+        .groupBy(*worst_falls.columns)
+        .agg(
+            F.min(made_at).alias("peak_at"),
+            F.min(F.when(place > F.col("trough"), made_at)).alias("recovered_at"),
+        )
         .select(
             "symbol",
-            "worst.peak_at",
-            "worst.peak_price",
-            F.col("worst.trough.made_at").alias("trough_at"),
-            F.col("worst.trough.price").alias("trough_price"),
-            (1 - F.col("worst.trough.ratio")).alias("drawdown"),
-            "worst.recovered_at",
+            "peak_at",
+            peak,
+            F.col("trough.made_at").alias("trough_at"),
+            "trough_price",
+            (1 - F.col("ratio")).alias("drawdown"),
+            "recovered_at",
         )
     )
