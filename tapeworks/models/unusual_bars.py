@@ -1,13 +1,13 @@
 """Score minutes whose mix of figures is unusual for their symbol.
 
-A symbol's normal minute is a Gaussian over four figures, and the score is the Mahalanobis distance
+A symbol's normal minute is a Gaussian over five figures, and the score is the Mahalanobis distance
 from it. So a minute also stands out when each figure is ordinary but their combination is not, such
 as a wide range on next to no trades.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.analytics.order_flow import imbalance
@@ -18,7 +18,7 @@ from tapeworks.operators.bars import count_and_volume
 from tapeworks.operators.trades import priced_trades
 from tapeworks.sources.scratch import materialize
 
-_FIGURES = ("trade_count", "volume", "side_balance", "price_range")
+_FIGURES = ("trade_count", "volume", "side_balance", "price_range", "price_spike")
 
 # Added to every variance, so that a figure that never varied has a finite distance.
 _MIN_VARIANCE = 0.05
@@ -39,15 +39,26 @@ def score_unusual_bars(trades: DataFrame, threshold: float = 5.0, min_bars: int
 
 
 def describe_minutes(trades: DataFrame) -> DataFrame:
-    """Per symbol and traded minute: count, volume, ``imbalance`` of sides and ``range_bps``."""
+    """Per symbol and traded minute: count, volume, ``imbalance``, ``range_bps`` and ``spike_bps``.
+
+    A lone bad tick has no range. ``spike_bps`` catches it: that is how far a minute's prices lie
+    wholly above, or wholly below, those of both the traded minutes beside it.
+    """
+    history = Window.partitionBy("symbol").orderBy("minute_start")
+    high, low = F.col("high"), F.col("low")
+    above = F.least(*(or_zero(low - F.lag(high, n).over(history)) for n in (1, -1)))
+    below = F.least(*(or_zero(F.lag(low, n).over(history) - high) for n in (1, -1)))
     return (
         priced_trades(trades)
         .groupBy("symbol", floor_minute("made_at").alias("minute_start"))
         .agg(
             *count_and_volume(),
             or_zero(imbalance()).alias("imbalance"),
-            (BASIS_POINTS * (F.log(F.max("price")) - F.log(F.min("price")))).alias("range_bps"),
+            (BASIS_POINTS * F.log(F.max("price"))).alias("high"),
+            (BASIS_POINTS * F.log(F.min("price"))).alias("low"),
         )
+        .withColumns({"range_bps": high - low, "spike_bps": F.greatest(above, below, F.lit(0.0))})
+        .drop("high", "low")
     )
 
 
@@ -98,6 +109,8 @@ def _figures() -> dict[str, Column]:
         F.log("total_volume"),
         F.col("imbalance"),
         F.log1p("range_bps"),
+        # In percent, since spikes of a few basis points are just the bounce between the two sides.
+        F.log1p(F.col("spike_bps") / 100),
     )
     return dict(zip(_FIGURES, values, strict=True))
 

@@ -166,15 +166,21 @@ def test_planted_minutes_are_scored_as_unusual_for_the_right_cause(spark):
         )
         for minute in range(300)
         for second in range(random.randint(8, 16))
+        if minute != 240
     ]
     planted = [
         (at("01:00"), "A", "Buy", 10**6, 100.05),
         (at("01:00"), "A", "Sell", 10**6, 100.05),
         (at("02:00"), "A", "Buy", 10, 900.0),
+        (at("04:00"), "A", "Buy", 10, 10.0),
         (at("03:00"), "new", None, 1, math.nan),
         (at("03:00"), "new", "other", 1, 1.0),
     ]
     scored = score_unusual_bars(archive(spark, trades + planted))
     unusual = scored.where("is_unusual").select("minute_start", "main_cause")
-    assert rows_of(unusual) == [(at("01:00"), "volume"), (at("02:00"), "price_range")]
+    assert rows_of(unusual) == [
+        (at("01:00"), "volume"),
+        (at("02:00"), "price_range"),
+        (at("04:00"), "price_spike"),
+    ]
     assert rows_of(scored.where("symbol = 'new'").select("score", "is_unusual")) == [(None, False)]
