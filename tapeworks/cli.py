@@ -9,7 +9,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.market import WATCHLIST
+from tapeworks.market import GRAINS, WATCHLIST
 from tapeworks.operators.documents import merged_document
 from tapeworks.operators.requests import PATHS
 from tapeworks.plans.catalog import all_jobs
@@ -78,7 +78,8 @@ def job(spark: SparkSession, args: Namespace) -> None:
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     log = KafkaLog(spark, args.kafka, args.topic) if args.kafka else None
     bars = cassandra_bars(spark, args.keyspace) if args.keyspace else None
-    return Warehouse(spark, args.warehouse, log, bars)
+    delays = {grain: getattr(args, f"{grain.name}_delay", grain.length) for grain in GRAINS}
+    return Warehouse(spark, args.warehouse, log, bars, delays)
 
 
 def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -114,6 +115,16 @@ def _parser() -> ArgumentParser:
         help="keep running at this interval, instead of catching up once",
     )
 
+    waiting = ArgumentParser(add_help=False)
+    for grain in GRAINS:
+        waiting.add_argument(
+            f"--{grain.name}-delay",
+            type=_seconds,
+            default=grain.length,
+            metavar="SECONDS",
+            help=f"how long {grain.name} bars wait for late trades; by default one {grain.name}",
+        )
+
     question = ArgumentParser(add_help=False)
     question.add_argument("path", choices=PATHS, metavar="path", help=", ".join(PATHS))
     question.add_argument("--symbol")
@@ -132,8 +143,8 @@ def _parser() -> ArgumentParser:
         return added
 
     add(ingest, feed, stores, pace)
-    add(aggregate, stores, pace)
-    add(run, feed, stores, pace)
+    add(aggregate, stores, pace, waiting)
+    add(run, feed, stores, pace, waiting)
     add(ask, stores, question)
     add(compact, stores)
     add(superseded, stores)

@@ -29,15 +29,15 @@ def start_bar_streams(
     streams: StreamGroup,
     log: TradeLog,
     tables: Mapping[Grain, KeyedTable],
-    delay: timedelta | None = None,
+    delays: Mapping[Grain, timedelta] | None = None,
 ) -> None:
     """Upsert the closed bars of ``log`` into one table per grain.
 
     Each grain is built from the trades, not from shorter bars, so a trade that is too late for its
-    minute still counts in its hour.
+    minute still counts in its hour. A grain that is not in ``delays`` waits for one bar.
     """
     for grain, table in tables.items():
-        bars = closed_bars(valid_trades(log.stream()), grain, delay)
+        bars = closed_bars(valid_trades(log.stream()), grain, (delays or {}).get(grain))
         streams.upsert(f"{grain.name}_bars", bars, table)
 
 

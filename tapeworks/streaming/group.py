@@ -1,5 +1,7 @@
 """Start streaming queries side by side and end them together."""
 
+import logging
+import time
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,7 +15,10 @@ from tapeworks.functions.times import interval
 from tapeworks.session import session_settings, stream_settings
 from tapeworks.sources.tables import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.05
+_REPORT_SECONDS = 60
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,7 @@ class StreamGroup:
     def __init__(self, checkpoints: str, every: timedelta | None = None):
         self._checkpoints = checkpoints
         self._every = every
+        self._reported_until: dict[str, str] = {}
         self.queries: dict[str, StreamingQuery] = {}
 
     def for_each_batch(
@@ -116,7 +122,23 @@ class StreamGroup:
     def _wait(self) -> None:
         """Finite queries are all awaited; of endless ones, the first to end ends the group."""
         is_over = all if self._every is None else any
+        next_report = time.monotonic() + _REPORT_SECONDS
         while self.queries:
             ended = [query.awaitTermination(_POLL_SECONDS) for query in self.queries.values()]
             if is_over(ended):
-                return
+                break
+            if time.monotonic() >= next_report:
+                self._report_late_rows()
+                next_report += _REPORT_SECONDS
+        self._report_late_rows()
+
+    def _report_late_rows(self) -> None:
+        """Warn of what Spark has dropped since the last report, which it does silently."""
+        for name, query in self.queries.items():
+            since = self._reported_until.get(name, "")
+            batches = [batch for batch in query.recentProgress if batch.timestamp > since]
+            self._reported_until[name] = max((batch.timestamp for batch in batches), default=since)
+            states = (state for batch in batches for state in batch.stateOperators)
+            # Rows are summed before they reach the state, so one of these may be many trades.
+            if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+                logger.warning("%s dropped at least %d trades as too late", name, dropped)

@@ -23,6 +23,7 @@ class Warehouse:
 
     The jobs process what is new and return; with ``every`` they go on at that interval until they
     are stopped. Given a ``log`` or ``bars`` in other stores, those are used instead of files.
+    ``delays`` says how long each grain waits for late trades; by default that is one bar.
     """
 
     def __init__(
@@ -31,7 +32,9 @@ class Warehouse:
         folder: str,
         log: TradeLog | None = None,
         bars: Mapping[Grain, KeyedTable] | None = None,
+        delays: Mapping[Grain, timedelta] | None = None,
     ):
+        self.delays = delays
         self.log = log or FileLog.create(spark, f"{folder}/trade_log", FRAME_PLACE)
         self.bars = bars or {
             grain: ParquetTable(spark, f"{folder}/{grain.name}_bars", layouts.bars(grain))
@@ -54,7 +57,7 @@ class Warehouse:
     def aggregate(self, every: timedelta | None = None) -> None:
         """Run the aggregator: the trade log goes to both bar tables, side by side."""
         with StreamGroup(self.checkpoints, every) as streams:
-            start_bar_streams(streams, self.log, self.bars)
+            start_bar_streams(streams, self.log, self.bars, self.delays)
 
     def run(
         self,
@@ -69,7 +72,7 @@ class Warehouse:
             return
         with StreamGroup(self.checkpoints, every) as streams:
             start_feed_reader(streams, frames, self._feed_targets(), watchlist)
-            start_bar_streams(streams, self.log, self.bars)
+            start_bar_streams(streams, self.log, self.bars, self.delays)
 
     def compact(self) -> None:
         """Compact the Parquet tables, while no stream writes them. A stream does so by itself."""

@@ -32,7 +32,7 @@ def bar(time, count, volume):
     return ("ETHUSD", at(time), count, volume)
 
 
-def test_a_late_trade_counts_only_while_its_bar_is_open(rig, topic, minutes):
+def test_a_late_trade_counts_only_while_its_bar_is_open(rig, topic, minutes, caplog):
     steps = [
         ([("12:00:10", 1), ("12:00:50", 2), ("12:01:59", 4)], []),
         ([("12:00:05", 8)], []),
@@ -50,6 +50,7 @@ def test_a_late_trade_counts_only_while_its_bar_is_open(rig, topic, minutes):
             assert content_of(minutes) == written
         streams.stop()
     assert state_rows(streams) == [1]
+    assert "minute_bars dropped at least 1 trades" in caplog.text
 
 
 @pytest.mark.parametrize("settings", [{}, STATE_ON_DISK], ids=["on the heap", "on disk"])

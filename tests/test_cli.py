@@ -1,6 +1,7 @@
 """The command line, from recorded frames to printed answers."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,8 @@ from tapeworks import cli
 from tests.builders import at, message, trade_frame
 from tests.comparison import rows_of
 
+AS_OF = "2024-01-02T12:30:45"
+
 FRAMES = [
     '{"info": "hello"}',
     trade_frame(message("09:10:00", 3), message("09:20:00", 4, side="Sell", price=99.5)),
@@ -51,20 +54,27 @@ def warehouse(tmp_path_factory):
 
 @pytest.mark.parametrize("call", ANSWERS)
 def test_every_question_is_answered(warehouse, capsys, call):
-    cli.main(["ask", warehouse, *call.split(), "--as-of", "2024-01-02T12:30:45"])
+    cli.main(["ask", warehouse, *call.split(), "--as-of", AS_OF])
     assert json.loads(capsys.readouterr().out) == ANSWERS[call]
 
 
 def test_reruns_and_compaction_change_no_answer(warehouse, capsys):
-    frames = warehouse.replace("warehouse", "frames.json")
+    frames = str(Path(warehouse).with_name("frames.json"))
     cli.main(["ingest", frames, warehouse, "--format", "json"])
     for command in ("aggregate", "compact", "superseded"):
         cli.main([command, warehouse])
     assert all(line.startswith(warehouse) for line in capsys.readouterr().out.splitlines())
-    cli.main(["ask", warehouse, "/volume/last_6_hours", "--as-of", "2024-01-02T12:30:45"])
+    cli.main(["ask", warehouse, "/volume/last_6_hours", "--as-of", AS_OF])
     assert json.loads(capsys.readouterr().out) == ANSWERS["/volume/last_6_hours"]
 
 
+def test_a_longer_delay_keeps_bars_open(warehouse, tmp_path, capsys):
+    frames = str(Path(warehouse).with_name("frames.json"))
+    cli.main(["run", frames, str(tmp_path), "--format", "json", "--minute-delay", "600"])
+    cli.main(["ask", str(tmp_path), "/top_cryptos_last_hour", "--top-n", "9", "--as-of", AS_OF])
+    assert json.loads(capsys.readouterr().out) == ANSWERS["/top_cryptos_last_hour --top-n 1"]
+
+
 @pytest.mark.parametrize("call", ["/current_price", "/top_cryptos_last_hour --top-n 0", "/nowhere"])
 def test_a_bad_call_is_refused(warehouse, call):
     with pytest.raises(SystemExit, match="2"):
