@@ -14,6 +14,8 @@ from tapeworks.operators.documents import merged_document
 from tapeworks.operators.requests import PATHS
 from tapeworks.plans.catalog import all_jobs
 from tapeworks.session import build_session
+from tapeworks.snapshot import take_snapshot
+from tapeworks.sources.capture import Capture
 from tapeworks.sources.cassandra import cassandra_bars
 from tapeworks.sources.folders import Folder
 from tapeworks.sources.frames import frame_source
@@ -65,6 +67,11 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Copy a warehouse into a new capture, for the jobs to read."""
+    take_snapshot(_existing_warehouse(spark, args), Capture(spark, args.capture))
+
+
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run a report, audit, model or replay over a capture."""
     options = {option.name: getattr(args, option.name) for option in _options_of(args.job)}
@@ -148,6 +155,7 @@ def _parser() -> ArgumentParser:
     add(ask, stores, question)
     add(compact, stores)
     add(superseded, stores)
+    add(snapshot, stores).add_argument("capture", help="the folder to write")
     _add_jobs(add(job))
     return parser
 

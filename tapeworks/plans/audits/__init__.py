@@ -88,5 +88,5 @@ def flag_bad_ticks(spark: SparkSession, folder: str, *, tolerance: float = 0.1)
 
 
 def score_unusual_bars(spark: SparkSession, folder: str, *, threshold: float = 5.0) -> DataFrame:
-    """Score every minute against its symbol's normal mix of count, volume, sides and range."""
+    """Score every minute against its symbol's normal mix of count, volume, sides and prices."""
     return unusual_bars.score_unusual_bars(Capture(spark, folder).trades(), threshold)

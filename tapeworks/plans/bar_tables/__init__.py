@@ -103,7 +103,7 @@ def compact_minute_history(
     minutes: int = 15,
     out: str | None = None,
 ) -> DataFrame:
-    """In a copy of the minute store, fold the bars before ``before`` into longer ones."""
+    """In a copy of the minute store, fold the bars older than ``before`` into longer ones."""
     out = out or scratch_folder(spark, "history")
     history = ParquetTable(spark, f"{out}/bar_history", layouts.BAR_HISTORY)
     history.start_from(maintenance.as_history(Capture(spark, folder).bars(MINUTELY)))

@@ -60,6 +60,10 @@ class Capture:
         """The logged API calls, with their arguments as sent."""
         return self._read("api_requests", REQUESTS)
 
+    def save(self, table: str, rows: DataFrame) -> None:
+        """Write ``rows`` as the capture's ``table``, which must not exist yet."""
+        rows.write.parquet(self._path(table))
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
 

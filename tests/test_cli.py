@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from tapeworks import cli
+from tapeworks.market import MINUTELY
+from tapeworks.sources.capture import Capture
 from tests.builders import at, message, trade_frame
 from tests.comparison import rows_of
 
@@ -87,6 +89,29 @@ def test_a_mistyped_warehouse_is_neither_answered_from_nor_created(tmp_path):
     assert not (tmp_path / "mistyped").exists()
 
 
+def test_a_trade_dropped_as_late_comes_back_through_a_snapshot(spark, feed, tmp_path, capsys):
+    warehouse, snapshot = str(tmp_path / "warehouse"), str(tmp_path / "snapshot")
+
+    def num_trades():
+        call = ["/trades/last_n_minutes", "--symbol", "ETHUSD", "--minutes", "60", "--as-of", AS_OF]
+        cli.main(["ask", warehouse, *call])
+        return json.loads(capsys.readouterr().out.splitlines()[-1])["num_trades"]
+
+    for times in (["12:00:10", "12:45:00"], ["12:00:20"]):
+        feed.send(trade_frame(*map(message, times)))
+        cli.main(["run", feed.path, warehouse])
+    assert num_trades() == 1
+
+    cli.main(["snapshot", warehouse, snapshot])
+    cli.main(["job", "backfill_minute_bars", snapshot, "--out", warehouse])
+    assert num_trades() == 2
+
+    copied = Capture(spark, snapshot)
+    assert rows_of(copied.bars(MINUTELY)) == [("ETHUSD", at("12:00"), 1, 1)]
+    assert rows_of(copied.price_cache()) == [("ETHUSD_Buy", "100.0")]
+    assert rows_of(copied.trade_log().read().select("log_offset")) == [(1,), (2,), (3,)]
+
+
 def test_a_job_takes_its_parameters_as_options(spark, capture, tmp_path):
     options = ["--symbols", "A", "B", "--minutes", "5", "--as-of", "2020-01-01T00:00"]
     cli.main(["job", "recent_trade_count", capture, "--save", f"{tmp_path}/counts", *options])
