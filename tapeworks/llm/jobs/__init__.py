@@ -4,18 +4,22 @@ The jobs return reports with a row for every input row. Where an operator's outp
 its input, such as token ids or redacted text, the report holds digests of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.llm.corpus import Corpus
 from tapeworks.llm.embedding_dedup import find_near_vectors
 from tapeworks.llm.exact_dedup import find_copies
+from tapeworks.llm.packing import pack_documents, packing_items
+from tapeworks.llm.pii.candidates import GENERATORS, KINDS
+from tapeworks.llm.pii.detector import Detector
 from tapeworks.llm.quality import classify_quality
 from tapeworks.llm.rows import row_key, text_or_empty
 from tapeworks.llm.simhash import find_near_copies
 from tapeworks.llm.tokenizer.codec import decode_documents, encode_documents
 from tapeworks.llm.tokenizer.counts import count_tokens
-from tapeworks.llm.tokenizer.vocabulary import load_vocabulary
+from tapeworks.llm.tokenizer.vocabulary import DEFAULT_TOKENIZER, load_vocabulary
+from tapeworks.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +58,29 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_vectors(Corpus(spark, folder).embeddings())
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+    found = Detector.default(spark).spans(F.col("text"))
+    rows = Corpus(spark, folder).documents().select("doc_id", found.alias("found"))
+    certain = F.filter("found", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    return rows.select(
+        "doc_id",
+        *(count(generator.kind) for generator in GENERATORS if generator.check),
+        F.sha2(_span_list(certain), 256).alias("base_sha256"),
+        _span_list(F.col("found")).alias("spans"),
+    )
+
+
 def token_counts(
     spark: SparkSession,
     folder: str,
     limit: int = 512,
-    tokenizer: str = "byte_bpe_50k.json",
+    tokenizer: str = DEFAULT_TOKENIZER,
     tokenizer_folder: str | None = None,
 ) -> DataFrame:
     """Every document's bytes and tokens, and whether it has more tokens than ``limit``."""
@@ -67,8 +89,37 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Score every document for toxicity. The labels of a quarter are held out, to test against."""
+    corpus = Corpus(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_toxicity(corpus.documents(), corpus.labels().where(~held_out))
+    return score_toxicity(corpus.documents(), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay out the tokens of all documents in sequences of 2,048."""
+    return pack_documents(packing_items(Corpus(spark, folder).documents(), load_vocabulary()))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that chains of SimHashes at most four bits apart connect."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     groups = find_near_copies(Corpus(spark, folder).documents())
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` for each span, by kind and then by start, joined by commas."""
+
+    def entry(span: Column) -> Column:
+        written = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        rank = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(rank, span["start"], written.alias("written"))
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["written"], ",")

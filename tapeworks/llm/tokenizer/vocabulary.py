@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 NO_MERGE = -1
 
 
@@ -56,7 +57,7 @@ class Vocabulary:
         return lefts.astype(np.int64) << 32 | rights
 
 
-def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
+def load_vocabulary(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> Vocabulary:
     """Read a ``.tiktoken`` rank file or a ``.json`` tokenizer from ``folder``.
 
     The folder defaults to the one that the environment variable ``TOKENIZER_DIR`` names.
