@@ -20,6 +20,10 @@ _MIN_BLOCK_WIDTH = 4
 # The filters of one code share words, so they pass and fail together. Many codes with few passes
 # each find more pairs than a few codes with many.
 _PASSES_PER_CODE = 0.5
+_MIN_PASSES_PER_CODE = 0.4
+
+# Caps are widened in steps of this many standard deviations of a random inner product.
+_WIDENING = 0.15
 
 _TRIAL_CODES = 8
 _TRIAL_PAIRS = 2000
@@ -55,9 +59,12 @@ class CapFilters:
         return replace(trial, codes=math.ceil(codes))
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all filters that each unit vector passes, ascending, and their edges."""
-        found = [self.decode(units, code) for code in range(self.codes)]
-        rows, filters = map(np.concatenate, zip(*found))
+        """The numbers of all filters that each unit vector passes, ascending, and their edges.
+
+        A few spots of the sphere lie under hardly any cap, and a whole group of near copies there
+        would be missed together. For such vectors the caps are widened until they pass enough.
+        """
+        rows, filters = self._covering(units)
         edges = edges_of(np.bincount(rows, minlength=len(units)))
         return filters[np.argsort(rows, kind="stable")], edges
 
@@ -91,6 +98,17 @@ class CapFilters:
         words /= np.linalg.norm(words, axis=1, keepdims=True) * math.sqrt(self.blocks)
         return np.stack(np.split(rotated, self.blocks, axis=1)) @ words
 
+    def _covering(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = [self.decode(units, code) for code in range(self.codes)]
+        rows, filters = map(np.concatenate, zip(*found))
+        is_bare = np.bincount(rows, minlength=len(units)) < _MIN_PASSES_PER_CODE * self.codes
+        if not is_bare.any():
+            return rows, filters
+        wider = replace(self, height=self.height - _WIDENING / math.sqrt(self.dimension))
+        bare_rows, more = wider._covering(units[is_bare])
+        done = ~is_bare[rows]
+        return np.append(rows[done], np.flatnonzero(is_bare)[bare_rows]), np.append(filters[done], more)
+
     def _meeting_rate(self, cosine: float) -> float:
         """The chance that one code has a filter for both vectors of a pair at ``cosine``."""
         first, noise = np.random.default_rng(1).standard_normal((2, _TRIAL_PAIRS, self.dimension))
