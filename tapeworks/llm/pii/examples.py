@@ -35,6 +35,7 @@ class _Family:
     kind: str | None
     phrases: str
     shapes: str
+    trailers: str = ""
 
 
 _DATES = "19##-0#-1#|20##-1#-2#|1#/0#/19##|#/#/20##|2#.0#.19##|0#-1#-##"
@@ -46,7 +47,7 @@ _IBANS = "DE## #### #### #### #### ##|ES######################|GB## WEST #### ##
 _FAMILIES = (
     _Family("email", "|email |write to |Kontakt: ", "& [at] & [dot] com|&.&(at)&.org|&## @ &.net"),
     _Family("ip", "|from |client IP: |host ", "2001:db8::~~~~|fe80::~~~:~~~~:~~~~|" + "~~~~:" * 7 + "~~"),
-    _Family("card", "|card |paid with |Kreditkarte: |carte |tarjeta ", _LONG_NUMBERS),
+    _Family("card", "|2 |card |paid with |Karte: |carte |tarjeta ", _LONG_NUMBERS, "|| 0#/2#| ###"),
     _Family(
         "phone",
         "||call |Phone: |Tel. |fax |appelez le |llame al ",
@@ -101,7 +102,8 @@ def _sentence(family: _Family, random: Random) -> dict:
         value = _CHECK_DIGITS[family.kind](value)
     before = _fill(random.choice(["", "& ", "& & &, ", "& &.\n", "& & & & & & "]), random) + phrase
     quote = phrase[-1] if phrase.endswith(("'", '"')) else ""
-    after = quote + _fill(random.choice(["", " & &", ", & & &", "\n& &", " &. & &"]), random)
+    after = random.choice(family.trailers.split("|")) + quote
+    after = _fill(after + random.choice(["", " & &", ", & & &", "\n& &", " &. & &"]), random)
     span = {"kind": family.kind, "start": len(before), "end": len(before) + len(value)}
     return {"text": before + value + after, "spans": [span] if family.kind else []}
 
