@@ -74,9 +74,10 @@ class BoostedTrees:
             reached = F.aggregate(F.lit(list(range(self.depth))), F.lit(0), descend)
             return tree["leaf"][reached - (2**self.depth - 1)]
 
-        return let(
-            vector, lambda row: F.aggregate(trees, F.lit(0.0), lambda sum, tree: sum + leaf(tree, row))
-        )
+        def total(row: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda so_far, tree: so_far + leaf(tree, row))
+
+        return let(vector, total)
 
 
 def _grow(levels: np.ndarray, residuals: np.ndarray, weights: np.ndarray, depth: int) -> Tree:

@@ -10,6 +10,8 @@ but a megabyte of digits or letters neither takes quadratic time nor overflows t
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +32,11 @@ class Generator:
     check: Callable[[Column], Column] | None = None
 
 
-_AT = r"(?: ?[\[(](?:at|AT)[\])] ?| @ )"
+# How some widely used kinds of access key begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk-", "sk_", "xoxb-", "eyJ")
+
+_KEY_START = rf"(?=[A-Za-z_+/-]*+[0-9]|{'|'.join(KEY_PREFIXES)})"
+_AT = r"(?: ?(?:\[(?:at|AT)\]|\((?:at|AT)\)) ?| @ )"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| dot |\.)"
 
 GENERATORS = (
@@ -49,12 +55,13 @@ GENERATORS = (
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3}+(?!\p{L}))?"),
     Generator("national_id", r"[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Generator("birth_date", r"[0-9](?<![0-9]{2})[0-9]{0,3}[./-][0-9]{1,2}[./-][0-9]{2,4}(?![0-9])"),
-    Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
+    Generator("secret", rf"(?<![\w+/-]){_KEY_START}[\w+/-]{{16,}}+=?=?"),
     Generator("secret", r"""(?<=[=:] ?["']?)[^\s"'=:,;]{6,}+"""),
 )
 
 # Every generator's match holds one of these or follows one. Most prose is scanned only for them.
-_CLUES = r"[0-9@=:]|[\[(](?:at|AT)[\])]"
+_CLUE_CHARACTERS = "[0-9@=:]"
+_CLUE_STRINGS = ("[at]", "(at)", "[AT]", "(AT)", *KEY_PREFIXES)
 
 
 def propose(text: Column) -> Column:
@@ -75,7 +82,8 @@ def propose(text: Column) -> Column:
     )
 
     def of_text(text: Column) -> Column:
-        promising = F.when(text.rlike(_CLUES), generators).otherwise(F.array())
+        has_clue = reduce(or_, map(text.contains, _CLUE_STRINGS), text.rlike(_CLUE_CHARACTERS))
+        promising = F.when(has_clue, generators).otherwise(F.array())
         return F.flatten(F.transform(promising, lambda generator: _matches(text, generator)))
 
     return F.filter(let(text, of_text), _passes_check)
@@ -111,9 +119,8 @@ def _matches(text: Column, generator: Column) -> Column:
 
 
 def _passes_check(candidate: Column) -> Column:
-    return _by_generator(
-        candidate["generator"], lambda one: one.check(candidate["value"]) if one.check else F.lit(True)
-    )
+    number, value = candidate["generator"], candidate["value"]
+    return _by_generator(number, lambda one: one.check(value) if one.check else F.lit(True))
 
 
 def _by_generator(number: Column, expression: Callable[[Generator], Column]) -> Column:

@@ -2,6 +2,7 @@
 
 from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ _CALIBRATE_ONE_IN = 4
 
 @dataclass(frozen=True)
 class Detector:
-    """Trees, the line that turns their margin into calibrated log odds, and a threshold per kind."""
+    """Trees, a line from their margin to calibrated log odds, and a threshold per kind."""
 
     trees: BoostedTrees
     slope: float
@@ -82,7 +83,7 @@ class Detector:
         ``probability`` and whether it is ``certain``. Certain spans all stay, even if they overlap.
         Another stays if it reaches its kind's threshold and lies inside no span before it.
         """
-        thresholds = F.create_map(*(F.lit(part) for pair in self.thresholds.items() for part in pair))
+        thresholds = F.create_map(*map(F.lit, chain(*self.thresholds.items())))
 
         def judged(candidate: Column) -> Column:
             log_odds = self.slope * self.trees.margin(feature_vector(candidate)) + self.intercept
@@ -166,7 +167,7 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def cheapest_threshold(chances: np.ndarray, labels: np.ndarray, leak_cost: float) -> float:
-    """The threshold with the least cost of errors; of equally good ones, the nearest to theory's."""
+    """The threshold whose errors cost least; of equally good ones, the nearest to theory's."""
     in_theory = 1 / (1 + leak_cost)
 
     def cost(threshold: float) -> tuple[float, float]:

@@ -46,41 +46,58 @@ _IBANS = "DE## #### #### #### #### ##|ES######################|GB## WEST #### ##
 
 _FAMILIES = (
     _Family("email", "|email |write to |Kontakt: ", "& [at] & [dot] com|&.&(at)&.org|&## @ &.net"),
-    _Family("ip", "|from |client IP: |host ", "2001:db8::~~~~|fe80::~~~:~~~~:~~~~|" + "~~~~:" * 7 + "~~"),
-    _Family("card", "|2 |card |paid with |Karte: |carte |tarjeta ", _LONG_NUMBERS, "|| 0#/2#| ###"),
+    _Family(
+        "ip", "|from |client IP: |host ", "2001:db8::~~~~|fe80::~~~:~~~~:~~~~|" + "~~~~:" * 7 + "~~"
+    ),
+    _Family("card", "|card |paid with |Kreditkarte: |carte |tarjeta ", _LONG_NUMBERS),
+    _Family("card", "|2 |17 |card 1 ", _LONG_NUMBERS, "| 0#/2#| ###"),
     _Family(
         "phone",
         "||call |Phone: |Tel. |fax |appelez le |llame al ",
         "(###) ###-####|###-###-####|###.###.####|0# ## ## ## ##|0### #######|0##/########",
     ),
-    _Family("phone", "call |phone |Mobile: |Tel: |Handy |móvil ", "##########|###-####|### ### ###"),
+    _Family(
+        "phone", "call |phone |Mobile: |Tel: |Handy |móvil ", "##########|###-####|### ### ###"
+    ),
     _Family("iban", "|IBAN |IBAN: |transfer to |Konto ", _IBANS),
     _Family("national_id", "|SSN |social security number ", "###-##-####"),
     _Family("national_id", "SSN: |tax id |passport no. |Ausweis ", "#########|### ## ####"),
-    _Family("birth_date", "born |born on |DOB: |date of birth |geboren am |né le |nacido el ", _DATES),
+    _Family(
+        "birth_date", "born |born on |DOB: |date of birth |geboren am |né le |nacido el ", _DATES
+    ),
     _Family(
         "secret",
         "token = \"|api_key='|secret: |password=|Bearer |access key |AUTH_TOKEN=|Passwort: ",
         _KEYS,
     ),
-    _Family("secret", "password: |password=|pwd = \"|mot de passe: |contraseña: ", "&##!|&&|**********"),
+    _Family(
+        "secret", "password: |password=|pwd = \"|mot de passe: |contraseña: ", "&##!|&&|**********"
+    ),
     _Family(
         "secret",
         "||key |id=",
-        "|".join(["AKIA" + "%" * 15 + "#", "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35]),
+        "|".join(["AKIA" + "%" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "AIza" + "*" * 35]),
+    ),
+    _Family(
+        None, "order |Invoice: |serial no. |ticket #|SKU |Bestellung |facture |pedido ", _CODES
     ),
-    _Family(None, "order |Invoice: |serial no. |ticket #|SKU |Bestellung |facture |pedido ", _CODES),
     _Family(None, "|tracking |order no. |serial: ", _LONG_NUMBERS),
-    _Family(None, "|about |total: |population |$", "#######|##########|#########|# ### ###|#.###.###"),
+    _Family(
+        None, "|about |total: |population |$", "#######|##########|#########|# ### ###|#.###.###"
+    ),
     _Family(None, "|in |pages |x = ", "19##-20##|####-####|##.######|#.########|19## 19## 20##"),
-    _Family(None, "|ISBN |part ", "978-#-##-######-#|#-####-####-#|# # # # # # # #|XK##" + "%" * 12),
+    _Family(
+        None, "|ISBN |part ", "978-#-##-######-#|#-####-####-#|# # # # # # # #|XK##" + "%" * 12
+    ),
     _Family(None, "||on |published |Updated: |due |am |le ", _DATES),
     _Family(None, "|version |release |build: |v", "#.#.##|#.##.####|##.#.####.###"),
     _Family(None, "|at |Time: |ratio ", "1#:2#:3#|#:##:##|1:2:4"),
     _Family(None, "|commit |sha256: |checksum=|md5 |hash = \"", _KEYS),
     _Family(None, "|uuid |id: ", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"),
     _Family(None, "|see |https://example.org/", "&-&-20##-&|&/&/20##/&|&_&_v#_&|&&##&&"),
-    _Family(None, "Note: |as follows: |colour=|name = \"|mode: |the key point is this: a ", "&&|&&.|&_&"),
+    _Family(
+        None, "Note: |as follows: |colour=|name = \"|mode: |the key point is this: a ", "&&|&&.|&_&"
+    ),
     _Family(None, "|buy |sold ", "## @ #.##|# @ ##.##"),
 )
 

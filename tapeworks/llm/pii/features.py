@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapeworks.llm.pii.candidates import KEY_PREFIXES
 from tapeworks.llm.pii.checksums import is_card_number, is_iban
 
 # Beginnings of words that announce each kind, in English, German, French and Spanish.
@@ -24,9 +25,6 @@ THING_CUES = (
     "|facture|pedido|factura"
 )
 
-# How some widely used kinds of access key begin.
-KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-|eyJ"
-
 _COUNTED = {
     "digits": "[0-9]",
     "lower_case": "[a-z]",
@@ -45,9 +43,8 @@ _COUNTED = {
 def features(candidate: Column) -> dict[str, Column]:
     """The features of a candidate by name, each a whole number or a truth value."""
     value, before, after = candidate["value"], candidate["before"], candidate["after"]
-    own_cue = F.coalesce(
-        *(F.when(candidate["kind"] == kind, _cued(before, cues)) for kind, cues in KIND_CUES.items())
-    )
+    kind = candidate["kind"]
+    own_cues = (F.when(kind == name, _cued(before, cues)) for name, cues in KIND_CUES.items())
     return {
         "generator": candidate["generator"],
         "length": F.length(value),
@@ -55,10 +52,10 @@ def features(candidate: Column) -> dict[str, Column]:
         "first_group": F.length(F.regexp_extract(value, "[A-Za-z0-9]+", 0)),
         "last_group": F.length(F.regexp_extract(F.reverse(value), "[A-Za-z0-9]+", 0)),
         "leading_zero": value.startswith("0"),
-        "key_prefix": value.rlike(f"^(?:{KEY_PREFIXES})"),
+        "key_prefix": value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"),
         "card_checksum": is_card_number(value),
         "iban_checksum": is_iban(value),
-        "own_cue": own_cue,
+        "own_cue": F.coalesce(*own_cues),
         "thing_cue": _cued(before, THING_CUES),
         "assigned": before.rlike(r"""[=:] ?["']?\z"""),
         "joined_left": before.rlike(r"(?:[\p{L}\p{N}+/#$€]|[0-9][ .,:-])\z"),

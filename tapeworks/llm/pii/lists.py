@@ -23,10 +23,11 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     def last(values: Column) -> Column:
         return F.element_at(values, -1)
 
+    def extend(done: Column, number: Column) -> Column:
+        return F.array_append(done, combine(last(done), number))
+
     def scan(values: Column) -> Column:
-        return F.aggregate(
-            values, F.array(F.lit(0)), lambda done, new: F.array_append(done, combine(last(done), new))
-        )
+        return F.aggregate(values, F.array(F.lit(0)), extend)
 
     def scan_blocks(values: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_BLOCK))
