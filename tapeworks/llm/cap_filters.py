@@ -107,7 +107,8 @@ class CapFilters:
         wider = replace(self, height=self.height - _WIDENING / math.sqrt(self.dimension))
         bare_rows, more = wider._covering(units[is_bare])
         done = ~is_bare[rows]
-        return np.append(rows[done], np.flatnonzero(is_bare)[bare_rows]), np.append(filters[done], more)
+        rows = np.append(rows[done], np.flatnonzero(is_bare)[bare_rows])
+        return rows, np.append(filters[done], more)
 
     def _meeting_rate(self, cosine: float) -> float:
         """The chance that one code has a filter for both vectors of a pair at ``cosine``."""

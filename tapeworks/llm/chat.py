@@ -43,7 +43,8 @@ class Template:
     closing: str = "</turn>"
 
     def __post_init__(self):
-        if len(set(self.markers)) < 3 or not all(re.fullmatch(r"<[^<>\\]+>", m) for m in self.markers):
+        sound = {marker for marker in self.markers if re.fullmatch(r"<[^<>\\]+>", marker)}
+        if len(sound) < len(self.markers):
             raise ValueError("markers must differ, and each be one <name> without a backslash")
 
     @property
@@ -160,17 +161,18 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
 
 
 def as_events(messages: DataFrame) -> DataFrame:
-    """A log for finished ``messages`` (``conv_id``, ``turn``, ``role``, ``text``); all rows stay."""
+    """One event for each finished message (``conv_id``, ``turn``, ``role``, ``text``)."""
     opening = F.lit(None).cast("long").alias("seq"), F.lit(MESSAGE).alias("kind")
     return messages.select("conv_id", "turn", *opening, "role", "text")
 
 
 def loss_text(formatted: Column, loss_spans: Column, template: Template = Template()) -> Column:
     """What a model is trained to write: the unescaped texts under the loss mask, end to end."""
-    texts = F.transform(
-        loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"])
-    )
-    return template.unescape(F.array_join(texts, ""))
+
+    def covered(span: Column) -> Column:
+        return F.substring(formatted, span["start"] + 1, span["end"] - span["start"])
+
+    return template.unescape(F.array_join(F.transform(loss_spans, covered), ""))
 
 
 def _concat_in_order(text: str, *order: str) -> Column:

@@ -64,14 +64,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         merges.append(materialize(_first_neighbours(links, step), "merges"))
-        for _ in ("node", "other"):
-            links = links.join(merges[-1], "node").select("other", "component").toDF("node", "other")
+        # Rename one end of every link and turn the link round; then the other end.
+        for _ in range(2):
+            renamed = links.join(merges[-1], "node")
+            links = renamed.selectExpr("other AS node", "component AS other")
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for earlier in reversed(merges):
-        components = earlier.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        chained = earlier.join(components.toDF("component", "final"), "component", "left")
+        components = chained.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 

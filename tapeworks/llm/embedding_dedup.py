@@ -41,8 +41,8 @@ def find_near_vectors(
 
     Returns one row per input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that
     links reach) and ``kept``. No pair below ``min_cosine`` is linked. Of the pairs exactly at it,
-    at most about ``miss_rate`` are missed, and far fewer of the closer ones. The caps narrow as the table
-    grows, so that about ``bucket_rows`` unrelated vectors pass each filter.
+    at most about ``miss_rate`` are missed, and far fewer of the closer ones. The caps narrow as the
+    table grows, so that about ``bucket_rows`` unrelated vectors pass each filter.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths link. Repeated rows link with each other like any copies.

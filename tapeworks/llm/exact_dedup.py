@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.arrays import flat_bytes
-from tapeworks.llm.rows import lookup_side, one_row_per_key, row_key, text_or_empty
+from tapeworks.llm.rows import kept_once, lookup_side, row_key, text_or_empty
 from tapeworks.sources.scratch import materialize
 
 CHUNK_BYTES = 1 << 16
@@ -68,7 +68,7 @@ def find_copies(
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with exactly one row for each text: the one with the largest ``doc_id``."""
-    return one_row_per_key(docs, find_copies(docs).where("kept"))
+    return kept_once(docs, find_copies(docs))
 
 
 def fingerprints(
@@ -126,7 +126,8 @@ def _shifted_hashes(
         shifted = []
         for start, end, place in zip(edges[:-1], edges[1:], batch["place"].to_pylist()):
             high, low = (powers[:, : end - start] @ data[start:end]).tolist()
-            shifted.append(((high << _HALF_BITS) + low) * pow(chunk_shift, place, modulus) % modulus)
+            unshifted = (high << _HALF_BITS) + low
+            shifted.append(unshifted * pow(chunk_shift, place, modulus) % modulus)
         yield batch.drop_columns("chunk").append_column("shifted", pa.array(shifted, pa.int64()))
 
 
@@ -163,5 +164,6 @@ def _split_collisions(members: DataFrame, disputed: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("wording")).alias("wordings"))
     )
-    refined = members.join(choices, "key", "left").withColumn("group", F.struct("group", "wordings"))
-    return materialize(refined.drop("wordings"), "refined-groups")
+    refined = members.join(choices, "key", "left")
+    refined = refined.withColumn("group", F.struct("group", "wordings")).drop("wordings")
+    return materialize(refined, "refined-groups")

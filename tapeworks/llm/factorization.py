@@ -80,7 +80,8 @@ class FactorizationMachine:
         """All pairs sum to half of the squared sum less the sum of squares, in linear time."""
         parts = (self.factors.take(rows.features, axis=0) * rows.values[:, None]).T
         sums = sum_runs(parts, rows.edges)
-        singles = self.weights[rows.features] * rows.values - np.einsum("fc,fc->c", parts, parts) / 2
+        squares = np.einsum("fc,fc->c", parts, parts)
+        singles = self.weights[rows.features] * rows.values - squares / 2
         return self.bias + sum_runs(singles, rows.edges) + (sums**2).sum(axis=0) / 2, parts, sums
 
 

@@ -83,7 +83,9 @@ def pack_documents(
     return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
-def packing_items(docs: DataFrame, vocabulary: Vocabulary, cluster: Column | None = None) -> DataFrame:
+def packing_items(
+    docs: DataFrame, vocabulary: Vocabulary, cluster: Column | None = None
+) -> DataFrame:
     """What :func:`pack_documents` needs, for ``docs`` with a ``doc_id``, ``source`` and ``text``.
 
     By default a cluster is a group of equal texts, known by their hash; a collision merely keeps

@@ -36,19 +36,21 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return _keyed(docs).join(lookup_side(keys.select("key")), "key", "left_anti").select("row.*")
 
 
-def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each :func:`row_key` that is a ``key`` of ``keys``.
+def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is ``kept``; ``verdicts`` has a row for every row.
 
-    Of rows that agree in id and text, the one whose other columns sort first as JSON stays.
+    Of rows that agree in id and text, the one whose other columns sort first as JSON stays. Only
+    those are sorted, and each task passes on just one of them.
     """
+    tally = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    touched = materialize(tally.where("NOT kept OR rows > 1"), "dropped-or-repeated")
+    untouched, repeated = without_rows(docs, touched), touched.where("kept").select("key")
+    if repeated.isEmpty():
+        return untouched
     place = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return (
-        _keyed(docs)
-        .join(keys.select("key").hint("shuffle_hash"), "key", "left_semi")
-        .withColumn("place", F.row_number().over(place))
-        .where("place = 1")
-        .select("row.*")
-    )
+    copies = _keyed(docs).join(lookup_side(repeated), "key", "left_semi")
+    firsts = copies.withColumn("place", F.row_number().over(place)).where("place = 1")
+    return untouched.union(firsts.select("row.*"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

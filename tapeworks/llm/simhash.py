@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.llm.arrays import blocks, edges_of, equal_runs, sum_runs
 from tapeworks.llm.components import Forest, label_components
-from tapeworks.llm.rows import one_row_per_key, row_key, text_or_empty
+from tapeworks.llm.rows import kept_once, row_key, text_or_empty
 from tapeworks.llm.tiles import deal_into_tiles, whole_tiles
 from tapeworks.sources.scratch import materialize
 
@@ -45,8 +45,8 @@ def find_near_copies(
     texts alone, whatever their ids; ``component_id`` is null only if all ids of the group are.
     """
     prints = materialize(simhashes(docs, shingle_words), "simhashes")
-    nodes = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
-    nodes = materialize(nodes, "distinct-simhashes")
+    nodes = prints.groupBy(F.col("fingerprint").alias("node"))
+    nodes = materialize(nodes.agg(F.min("doc_id").alias("first_id")), "distinct-simhashes")
     block_count = blocks_for(nodes.count(), max_distance)
     labels = label_components(nodes, close_links(nodes, max_distance, block_count, strip_rows))
     return prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint").select(
@@ -60,7 +60,8 @@ def drop_near_copies(
     """``docs`` with exactly one row of each group: the one with the smallest ``doc_id``."""
     groups = find_near_copies(docs, shingle_words, max_distance)
     firsts = groups.where("doc_id <=> component_id").groupBy("component")
-    return one_row_per_key(docs, firsts.agg(F.min("key").alias("key")))
+    firsts = firsts.agg(F.min("key").alias("key"), F.lit(True).alias("kept"))
+    return kept_once(docs, groups.select("key").join(firsts, "key", "left").fillna(False))
 
 
 def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -69,7 +70,9 @@ def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if it is set in the
     XXH64 of over half the shingles. A text shorter than a shingle is its own only shingle.
     """
-    texts = docs.select("doc_id", row_key().alias("key"), text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(
+        "doc_id", row_key().alias("key"), text_or_empty().cast("binary").alias("text")
+    )
     return texts.mapInArrow(
         partial(_simhash_batches, shingle_words=shingle_words),
         texts.drop("text").schema.add("fingerprint", "long"),

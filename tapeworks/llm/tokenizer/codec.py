@@ -32,7 +32,8 @@ def encode_documents(
     """``doc_id``, ``token_ids`` and ``n_tokens`` for each row of ``docs`` (``doc_id``, ``text``).
 
     One replay covers up to ``replay_bytes`` of text, which bounds a task's memory and changes no
-    result. A null or empty text has no tokens. Rows are encoded each on its own, whatever their ids.
+    result. A null or empty text has no tokens. Rows are encoded each on its own, whatever their
+    ids.
     """
     texts = docs.select("doc_id", readable_text().alias("text"))
     encode = partial(

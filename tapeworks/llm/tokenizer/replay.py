@@ -17,9 +17,9 @@ class MergeReplay:
     """Replays every merge once, in rank order, over all ``words``.
 
     The words lie end to end as linked lists of tokens, which start out as bytes. An inverted index
-    lists, for each pair of tokens (known by its rank), the positions where it stands. A merge visits
-    only those, and files the new pairs on either side of them. A new pair always ranks later than
-    the merge that made it, so each word ends up as if it had been encoded alone.
+    lists, for each pair of tokens (known by its rank), the positions where it stands. A merge
+    visits only those, and files the new pairs on either side of them. A new pair always ranks later
+    than the merge that made it, so each word ends up as if it had been encoded alone.
     """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):

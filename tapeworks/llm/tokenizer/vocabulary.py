@@ -93,7 +93,9 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[bytes, bytes]
 def _from_json(content: bytes) -> Vocabulary:
     spec = json.loads(content)
     model, splitter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
-    extras = [spec["normalizer"], splitter.get("add_prefix_space"), splitter.get("use_regex") is False]
+    extras = [
+        spec["normalizer"], splitter.get("add_prefix_space"), splitter.get("use_regex") is False
+    ]
     extras += map(model.get, ("dropout", "ignore_merges", "end_of_word_suffix"))
     extras += [token[option] for token in added for option in ("single_word", "lstrip", "rstrip")]
     if splitter.get("type") != "ByteLevel" or "merges" not in model or any(extras):

@@ -138,7 +138,9 @@ def _salience(counts: np.ndarray) -> np.ndarray:
 
 def _with_terms(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        yield block.drop_columns("text").append_column("terms", hashed_terms(block["text"], classes))
+        yield block.drop_columns("text").append_column(
+            "terms", hashed_terms(block["text"], classes)
+        )
 
 
 def _with_scores(
