@@ -34,7 +34,10 @@ class Detector:
 
     @classmethod
     def fit(
-        cls, annotated: DataFrame, leak_cost: float = LEAK_COST, max_candidates: int = MAX_CANDIDATES
+        cls,
+        annotated: DataFrame,
+        leak_cost: float = LEAK_COST,
+        max_candidates: int = MAX_CANDIDATES,
     ) -> "Detector":
         """Learn from rows of a ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
