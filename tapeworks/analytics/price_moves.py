@@ -7,24 +7,28 @@ event in the slice is a new high or low of that slice, and everything after it i
 1. every slice works out, for each of its early highs and lows, how it would end from there;
 2. these short lists are chained in order, which gives each slice its true starting anchor;
 3. all slices list their events side by side.
+
+Each step streams through sorted batches, and searches whole blocks of prices at a time.
 """
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.aggregates import or_zero
 from tapeworks.market import TRADE_ORDER
 from tapeworks.operators.trades import priced_trades
-from tapeworks.skew.slices import SLICE, Slicing, find_slices
+from tapeworks.skew.slices import IS_CUT, SLICE, find_slices
 
 _TRADE = ["symbol", "seq", "made_at", "price"]
 _ROUNDING_MARGIN = 1e-9
+_BLOCK = 512
 
 
 def price_move_events(trades: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -36,23 +40,12 @@ def price_move_events(trades: DataFrame, tolerance: float = 0.01) -> DataFrame:
         raise ValueError(f"tolerance must be at least 0 and below 1, got {tolerance}")
     rows = priced_trades(trades).withColumn("made_at", F.unix_micros("made_at")).select(*_TRADE)
     slicing = find_slices(rows, ["symbol"], TRADE_ORDER)
-    place = F.row_number().over(Window.partitionBy(SLICE, "symbol").orderBy(*TRADE_ORDER))
-    prepared = (
-        slicing.assign(rows)
-        .repartition(SLICE, "symbol")
-        .withColumn("opens_slice", place == 1)
-        # There are at most two starts per cut, and the number of cuts is capped.
-        .join(F.broadcast(_slice_starts(rows, slicing, tolerance)), [SLICE, "symbol"], "left")
-        .sortWithinPartitions(SLICE, "symbol", *TRADE_ORDER)
-        .select(
-            *_TRADE,
-            "opens_slice",
-            F.coalesce("anchor", "price").alias("anchor"),
-            or_zero("events_before").alias("events_before"),
-        )
-    )
-    events = prepared.mapInArrow(
-        lambda batches: _events(batches, tolerance),
+    sliced = slicing.assign(rows)
+    started = sliced.repartition(SLICE, "symbol")
+    if slicing.levels:
+        started = slicing.attach(started, _slice_starts(sliced.where(IS_CUT), tolerance))
+    events = started.sortWithinPartitions(SLICE, "symbol", *TRADE_ORDER).mapInArrow(
+        partial(_events, tolerance=tolerance),
         "symbol string, seq bigint, made_at bigint, price double,"
         " event_number bigint, anchor_price double",
     )
@@ -67,105 +60,130 @@ def price_move_events(trades: DataFrame, tolerance: float = 0.01) -> DataFrame:
     )
 
 
-def _slice_starts(rows: DataFrame, slicing: Slicing, tolerance: float) -> DataFrame:
-    """The ``anchor`` and ``events_before`` at the start of each slice of a cut symbol."""
+def _slice_starts(sliced: DataFrame, tolerance: float) -> DataFrame:
+    """The ``anchor`` and ``events_before`` at the start of each slice."""
     return (
-        slicing.assign(rows.where(slicing.is_cut()))
-        .groupBy(SLICE, "symbol")
-        .applyInPandas(
-            lambda trades: _endings(trades, tolerance),
-            f"symbol string, {SLICE} bigint, place bigint, price double,"
-            " final_anchor double, num_events bigint",
+        sliced.repartition(SLICE, "symbol")
+        .sortWithinPartitions(SLICE, "symbol", *TRADE_ORDER)
+        .select("symbol", SLICE, "price")
+        .mapInArrow(
+            partial(_endings, tolerance=tolerance),
+            f"symbol string, {SLICE} bigint, price double,"
+            " place bigint, final_anchor double, num_events bigint",
         )
-        .groupBy("symbol")
-        .applyInPandas(
-            lambda endings: _chained(endings, tolerance),
+        .repartition("symbol")
+        .sortWithinPartitions("symbol", SLICE, "place")
+        .mapInArrow(
+            partial(_chained, tolerance=tolerance),
             f"symbol string, {SLICE} bigint, anchor double, events_before bigint",
         )
     )
 
 
-def _endings(trades: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+class _Series:
+    """Prices in order, with the range of each block, so that a search skips the quiet ones."""
+
+    def __init__(self, prices: np.ndarray, tolerance: float):
+        self.prices = prices
+        self._tolerance = tolerance
+        starts = np.arange(0, len(prices), _BLOCK)
+        self._lows = np.minimum.reduceat(prices, starts)
+        self._highs = np.maximum.reduceat(prices, starts)
+
+    def next_exit(self, anchor: float, start: int = 0) -> int | None:
+        """The first place from ``start`` on whose price is outside the band around ``anchor``."""
+        block = start // _BLOCK + 1
+        place = self._first_outside(anchor, self.prices, self.prices, start, block * _BLOCK)
+        if place is not None:
+            return place
+        block = self._first_outside(anchor, self._lows, self._highs, block, len(self._lows))
+        return None if block is None else self.next_exit(anchor, block * _BLOCK)
+
+    def _first_outside(
+        self, anchor: float, lows: np.ndarray, highs: np.ndarray, start: int, stop: int
+    ) -> int | None:
+        falls = lows[start:stop] / anchor < 1 - self._tolerance
+        (outside,) = (falls | (highs[start:stop] / anchor > 1 + self._tolerance)).nonzero()
+        return start + int(outside[0]) if len(outside) else None
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
+    """For each slice in sorted ``batches``: its first row, and its rows in one or more parts."""
+
+    def parts() -> Iterator[tuple[dict, pa.RecordBatch]]:
+        opening = None
+        for batch in batches:
+            changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("symbol", SLICE))
+            edges = [0, *(np.flatnonzero(pc.or_(*changes)) + 1), batch.num_rows]
+            for first, start, end in zip(batch.take(edges[:-1]).to_pylist(), edges, edges[1:]):
+                if not opening or any(first[key] != opening[key] for key in ("symbol", SLICE)):
+                    opening = first
+                yield opening, batch[start:end]
+
+    for opening, group in groupby(parts(), itemgetter(0)):
+        yield opening, map(itemgetter(1), group)
+
+
+def _endings(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     """For each possible first event of a slice: its last anchor and event count from there.
 
     Once the slice's range is wider than any band, the first event has happened. That keeps this
-    list short even in a steady trend.
+    list short even in a steady trend. Only the prices of one slice are held.
     """
-    trades = trades.sort_values(list(TRADE_ORDER))
-    price = trades["price"]
-    high, low = price.cummax(), price.cummin()
     widest_band = (1 + tolerance) / (1 - tolerance) * (1 + _ROUNDING_MARGIN)
-    is_undecided = (high / low).shift(fill_value=1.0) <= widest_band
-    is_extreme = (high.diff().ne(0) | low.diff().ne(0)) & is_undecided
-    prices = price.tolist()
-    next_event = _next_events(prices, is_extreme.tolist(), tolerance)
-
-    endings = {}
-    for place in sorted(next_event, reverse=True):
-        following = next_event[place]
-        anchor, count = (prices[place], 0) if following is None else endings[following]
-        endings[place] = (anchor, count + 1)
-    places = np.flatnonzero(is_extreme)
-    anchors, counts = zip(*(endings[place] for place in places), strict=True)
-    extremes = trades.loc[is_extreme, ["symbol", SLICE, "price"]]
-    return extremes.assign(place=places, final_anchor=anchors, num_events=counts)
-
-
-def _next_events(prices: list[float], is_start: list[bool], tolerance: float) -> dict:
-    """Follow the chains of events from all starts in one sweep; map each event to the next.
-
-    Waiting anchors sit in two heaps, since a rise fires the lowest first and a fall the highest.
-    """
-    upper, lower = 1 + tolerance, 1 - tolerance
-    next_event, lowest, highest = {}, [], []
-    for place, price in enumerate(prices):
-        fired = []
-        while lowest and price / lowest[0][0] > upper:
-            fired.append(heappop(lowest)[1])
-        while highest and price / -highest[0][0] < lower:
-            fired.append(heappop(highest)[1])
-        is_event = is_start[place]
-        for anchor in fired:
-            if next_event[anchor] is None:
-                next_event[anchor], is_event = place, True
-        if is_event:
-            next_event[place] = None
-            heappush(lowest, (price, place))
-            heappush(highest, (-price, place))
-    return next_event
-
-
-def _chained(endings: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Pass one symbol's anchor and event count from slice to slice."""
-    endings = endings.sort_values([SLICE, "place"])
-    symbol, anchor, count = endings["symbol"].iloc[0], endings["price"].iloc[0], 0
-    starts = []
-    for number, extremes in endings.groupby(SLICE):
-        starts.append((symbol, number, anchor, count))
-        outside = extremes[~(extremes["price"] / anchor).between(1 - tolerance, 1 + tolerance)]
-        if not outside.empty:
-            anchor = outside["final_anchor"].iloc[0]
-            count += outside["num_events"].iloc[0]
-    return pd.DataFrame(starts, columns=["symbol", SLICE, "anchor", "events_before"])
+    for opening, parts in _slices(batches):
+        prices = np.concatenate([part["price"].to_numpy().copy() for part in parts])
+        high, low = np.maximum.accumulate(prices)[:-1], np.minimum.accumulate(prices)[:-1]
+        is_extreme = ((prices[1:] > high) | (prices[1:] < low)) & (high / low <= widest_band)
+        places = np.flatnonzero(np.append(True, is_extreme))
+        series, known = _Series(prices, tolerance), {}
+        anchors, counts = zip(*(_ending(series, place, known) for place in places.tolist()))
+        names = {key: pa.repeat(opening[key], len(places)) for key in ("symbol", SLICE)}
+        endings = {"place": places, "final_anchor": anchors, "num_events": counts}
+        yield pa.record_batch({**names, "price": prices[places], **endings})
+
+
+def _ending(series: _Series, first: int, known: dict[int, tuple[float, int]]) -> tuple[float, int]:
+    """Follow the events from ``first`` until they end, or meet a ``known`` chain."""
+    path, place = [], first
+    while place is not None and place not in known:
+        path.append(place)
+        place = series.next_exit(series.prices[place], place + 1)
+    anchor, later = (series.prices[path[-1]], 0) if place is None else known[place]
+    for count, place in enumerate(reversed(path), later + 1):
+        known[place] = anchor, count
+    return known[first]
+
+
+def _chained(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Pass each symbol's anchor and event count from slice to slice."""
+    symbol = None
+    for opening, parts in _slices(batches):
+        if opening["symbol"] != symbol:
+            symbol, anchor, count = opening["symbol"], opening["price"], 0
+        start = {"symbol": symbol, SLICE: opening[SLICE], "anchor": anchor, "events_before": count}
+        yield pa.RecordBatch.from_pylist([start])
+        for extremes in parts:
+            place = _Series(extremes["price"].to_numpy(), tolerance).next_exit(anchor)
+            if place is not None:
+                anchor = extremes["final_anchor"][place].as_py()
+                count += extremes["num_events"][place].as_py()
+                break
 
 
 def _events(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
-    """Walk through sorted slices, each from its own start, and keep the events."""
-    upper, lower = 1 + tolerance, 1 - tolerance
-    anchor, count = None, 0
-    for batch in batches:
-        places, numbers, anchors = [], [], []
-        opens_slice = batch["opens_slice"].to_numpy(zero_copy_only=False).tolist()
-        for place, price in enumerate(batch["price"].to_numpy().tolist()):
-            if opens_slice[place]:
-                anchor = batch["anchor"][place].as_py()
-                count = batch["events_before"][place].as_py()
-            if not lower <= price / anchor <= upper:
-                count += 1
+    """The events of each slice, from its own start or else from its symbol's first trade."""
+    for opening, parts in _slices(batches):
+        anchor, count = opening.get("anchor") or opening["price"], opening.get("events_before") or 0
+        for part in parts:
+            series = _Series(part["price"].to_numpy(), tolerance)
+            places, anchors, place = [], [], -1
+            while (place := series.next_exit(anchor, place + 1)) is not None:
                 places.append(place)
-                numbers.append(count)
                 anchors.append(anchor)
-                anchor = price
-        if places:
-            events = batch.select(_TRADE).take(places).append_column("event_number", numbers)
-            yield events.append_column("anchor_price", anchors)
+                anchor = series.prices[place]
+            if places:
+                numbers = count + 1 + np.arange(len(places))
+                count += len(places)
+                events = part.select(_TRADE).take(places).append_column("event_number", numbers)
+                yield events.append_column("anchor_price", anchors)

@@ -1,77 +1,97 @@
-"""Cut large ordered groups into slices of about equal size.
+"""Cut large ordered groups into slices of bounded size.
 
 This is range partitioning within each group. The cuts come from a sample, so they follow the data:
 a burst of rows within one instant is split as evenly as a quiet week. The sample only decides which
-task gets a row, never a result. Once found, the cuts are constants of the plan, so a retried task
-puts every row in the same slice, which ``repartitionByRange`` does not promise across two reads.
+task gets a row, never a result. The cuts are a written table that the rows are joined to, so a
+retried task puts every row in the same slice, which ``repartitionByRange`` does not promise.
+
+One level of cuts divides a group into at most ``FAN_OUT`` parts, and the next divides the parts
+that are still too large. So no task and no row holds more as a group grows.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tapeworks.session import estimated_bytes, shuffle_partitions
-from tapeworks.sources.scratch import cached
+from tapeworks.functions.aggregates import or_zero, total
+from tapeworks.functions.messages import evaluated_once
+from tapeworks.session import shuffle_partitions
+from tapeworks.sources.scratch import materialize
 
 # The column that names a row's slice. Within a group it rises with the group's order.
 SLICE = "_slice"
 
+# The column that says whether a row's group has several slices.
+IS_CUT = "_is_cut"
+
 # Session setting: groups with fewer rows than about this are not worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.tapeworks.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
-
-# An input with less than this many bytes per row of the smallest slice is not even sampled.
-_SMALL_INPUT_BYTES_PER_ROW = 100
+MAX_SLICE_ROWS = 2_000_000
+FAN_OUT = 1024
 
 # Slices are hashed to tasks, so several per shuffle partition even out the load.
 _SLICES_PER_PARTITION = 8
-_PREFERRED_MAX_SLICE_ROWS = 4_000_000
 _SAMPLED_ROWS_PER_SLICE = 24
 
-# Bounds the sample that is fetched, and with it the number of cuts.
-_MAX_SAMPLED_ROWS = 1_000_000
+# Spark adds a task's number to a seed, so seeds that should be unrelated must lie far apart.
+_THINNING_SEED = 1 << 32
+
+# Tables with an entry per slice are broadcast up to this many slices, and shuffled beyond.
+_BROADCAST_SLICES = 500_000
 
 
 @dataclass(frozen=True)
 class Slicing:
     """Where the groups ``keys`` are cut along ``order``; made by :func:`find_slices`.
 
-    ``marks`` are the sorted positions of the cuts, as JSON. With an overlap, each cut has three
-    marks: where the overlap before it begins, the cut itself, and where the overlap after it ends.
-    ``cut_groups`` holds the hash of every group that has a cut.
+    Each of ``levels`` has a row for every slice that it divides, with the sorted ``_marks`` of at
+    most ``most_cuts`` cuts. With an overlap, each cut has three marks: where the overlap before it
+    begins, the cut itself, and where the overlap after it ends.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     overlap: int
-    marks: Sequence[str] = ()
-    cut_groups: frozenset[int] = frozenset()
-
-    def is_cut(self) -> Column:
-        """Whether a row's group may have several slices; false for all small groups."""
-        hashes = ", ".join(f"{group}L" for group in sorted(self.cut_groups))
-        return F.expr(f"{_group_hash(self.keys)} IN ({hashes})") if hashes else F.lit(False)
+    most_cuts: int
+    num_slices: int
+    levels: tuple[DataFrame, ...] = ()
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their ``SLICE``."""
-        cuts = self.marks[1::3] if self.overlap else self.marks
-        return self._count_passed(rows, cuts, SLICE).withColumn(SLICE, self._name(F.col(SLICE)))
+        """``rows`` with their ``SLICE`` and ``IS_CUT``."""
+        return self._descend(rows, with_copies=False).drop("_is_copy")
 
     def spread(self, rows: DataFrame, is_copy: str) -> DataFrame:
         """Like :meth:`assign`, and rows in an overlap are copied to the slice across the cut."""
-        if not self.marks:
-            return self.assign(rows).withColumn(is_copy, F.lit(False))
-        zone, number = F.col("_zone"), F.col("_number")
-        home = F.floor((zone + 1) / 3)
-        return (
-            self._count_passed(rows, self.marks, "_zone")
-            .withColumn("_number", F.explode(F.sequence(F.floor(zone / 3), F.ceil(zone / 3))))
-            .withColumns({SLICE: self._name(number), is_copy: number != home})
-            .drop("_zone", "_number")
-        )
+        return self._descend(rows, with_copies=True).withColumnRenamed("_is_copy", is_copy)
+
+    def attach(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Add the columns of ``per_slice``, which has rows only for slices of cut groups."""
+        if self.num_slices <= _BROADCAST_SLICES:
+            per_slice = F.broadcast(per_slice)
+        return sliced.join(per_slice, [SLICE, *self.keys], "left")
+
+    def _descend(self, rows: DataFrame, with_copies: bool) -> DataFrame:
+        number, zone, part = F.col("_number"), F.col("_zone"), F.col("_part")
+        home = F.floor((zone + 1) / 3) if self.overlap else zone
+        # Behind a generator, the search is safe from being inlined into later filters.
+        reached = evaluated_once(home)
+        if with_copies and self.overlap:
+            reached = F.explode(F.sequence(F.floor(zone / 3), F.ceil(zone / 3)))
+        start = {"_number": F.lit(0).cast("long"), IS_CUT: F.lit(False), "_is_copy": F.lit(False)}
+        step = {
+            "_number": number * (self.most_cuts + 1) + part,
+            "_is_copy": F.col("_is_copy") | (part != home),
+        }
+        placed = rows.withColumns(start)
+        for level in self.levels:
+            marked = self.attach(placed.withColumn(SLICE, self._name(number)), level)
+            marked = marked.withColumn(IS_CUT, F.col(IS_CUT) | F.col("_marks").isNotNull())
+            placed = self._count_passed_marks(marked).withColumn("_part", reached).withColumns(step)
+        return placed.select(*rows.columns, self._name(number).alias(SLICE), IS_CUT, "_is_copy")
 
     def _name(self, number: Column) -> Column:
         """A slice's number, offset by its group's hash.
@@ -79,83 +99,73 @@ class Slicing:
         Spark's sort keeps only its first key at hand. If that one tells the groups apart, few
         comparisons have to look at the rows themselves.
         """
-        return F.shiftright(F.expr(_group_hash(self.keys)), 1) + number
+        # Without keys the hash still has to read a column, or joins on it would be nested loops.
+        group = self.keys or [F.isnull(self.order[0])]
+        return F.shiftright(F.xxhash64(*group), 1) + number
 
-    def _count_passed(self, rows: DataFrame, marks: Sequence[str], name: str) -> DataFrame:
-        """Add the number of ``marks`` at or before each row of a cut group, and 0 to other rows.
+    def _count_passed_marks(self, rows: DataFrame) -> DataFrame:
+        """Replace ``_marks`` by ``_zone``, the number of them at or before the row.
 
         This is a binary search with one projection per step, which keeps it in generated code.
         """
-        if not marks:
-            return rows.withColumn(name, F.lit(0))
-        position, passed = F.col("_position"), F.col(name)
-        rows = rows.withColumns(
-            {
-                "_position": F.when(self.is_cut(), _position(rows, self.keys, self.order)),
-                name: F.lit(0),
-            }
-        )
-        array_type = ArrayType(rows.schema["_position"].dataType)
-        for power in reversed(range(len(marks).bit_length())):
-            middles = ",".join(marks[2**power - 1 :: 2 ** (power + 1)])
-            middle = F.get(F.from_json(F.lit(f"[{middles}]"), array_type), passed)
-            rows = rows.withColumn(name, 2 * passed + F.when(position >= middle, 1).otherwise(0))
-        return rows.drop("_position")
+        zone = F.col("_zone")
+        rows = rows.withColumns({"_position": F.struct(*self.order), "_zone": F.lit(0)})
+        for power in reversed(range((self.most_cuts * (3 if self.overlap else 1)).bit_length())):
+            is_passed = F.col("_position") >= F.get("_marks", zone + (2**power - 1))
+            rows = rows.withColumn("_zone", zone + F.when(is_passed, 2**power).otherwise(0))
+        return rows.drop("_position", "_marks")
 
 
 def find_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int = 0
 ) -> Slicing:
-    """Choose cuts for the large groups of ``rows``, in one pass over ``keys`` and ``order``.
+    """Choose cuts for the large groups of ``rows``, from a sample of ``keys`` and ``order``.
 
     The key and order columns must not be null. With an ``overlap``, which needs an order without
     ties, at least that many rows on each side of a cut are marked for :meth:`Slicing.spread`.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, f"{_DEFAULT_MIN_SLICE_ROWS}"))
-    if estimated_bytes(rows) < min_rows * _SMALL_INPUT_BYTES_PER_ROW:
-        return Slicing(keys, order, overlap)
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, f"{_DEFAULT_MIN_SLICE_ROWS}"))
     stride = max(min(_SAMPLED_ROWS_PER_SLICE * (overlap + 1), min_rows), 2 * overlap)
-    positions = rows.select(
-        _position(rows, keys, order).alias("position"), F.expr(_group_hash(keys)).alias("group")
-    )
-    sample = _sorted_sample(positions, stride, min_rows)
-
-    # Cut at every stride-th sampled row whose group fills the stride before it. Sampled rows are
-    # real rows, so an overlap of some places in the sample spans at least as many rows.
-    places = [
-        place
-        for place in range(stride, len(sample) - overlap, stride)
-        if sample[place - stride].group == sample[place + overlap].group
-    ]
-    offsets = (-overlap, 0, overlap) if overlap else (0,)
-    marks = [sample[place + offset].position for place in places for offset in offsets]
-    return Slicing(keys, order, overlap, marks, frozenset(sample[place].group for place in places))
-
-
-def _sorted_sample(positions: DataFrame, stride: int, min_rows: int) -> list[Row]:
-    """A sorted sample in which ``stride`` rows stand for one slice of at least ``min_rows``."""
     rate = min(1.0, stride / min_rows)
-    with cached(positions.sample(rate, seed=1)) as sample:
-        sampled = sample.count()
-        slices = max(
-            _SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession),
-            sampled / rate / _PREFERRED_MAX_SLICE_ROWS,
-        )
-        budget = min(slices * stride, _MAX_SAMPLED_ROWS)
-        bounded = sample.sample(budget / sampled, seed=2) if sampled > budget else sample
-        ordered = bounded.repartition(1).sortWithinPartitions("position")
-        return ordered.withColumn("position", F.to_json("position")).collect()
-
-
-def _group_hash(keys: Sequence[str]) -> str:
-    """SQL for a number that stands for a row's group, also when there are no keys."""
-    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
-
-
-def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's keys and order as one sortable value, with times as numbers that survive JSON."""
-    as_number = {"timestamp": F.unix_micros, "date": F.unix_date}
-    types = dict(rows.dtypes)
-    return F.struct(
-        *(as_number.get(types[name], F.col)(name).alias(name) for name in (*keys, *order))
+    sample = rows.select(*keys, *order).sample(rate, seed=1)
+    sizes = sample.groupBy(*keys).count()
+    largest, sampled = sizes.agg(or_zero(F.max("count")), total("count")).first()
+
+    even_share = sampled / (_SLICES_PER_PARTITION * shuffle_partitions(spark))
+    per_slice = max(stride, min(even_share, MAX_SLICE_ROWS * rate))
+    parts = math.ceil(largest / per_slice)
+    slicing = Slicing(keys, order, overlap, min(parts, FAN_OUT) - 1, math.ceil(sampled / per_slice))
+    if parts > 1:
+        sample = materialize(sample, "slice-sample")
+        for _ in range(math.ceil(math.log(parts, FAN_OUT))):
+            level = materialize(_cuts(sample, slicing, per_slice, stride), "cuts")
+            slicing = replace(slicing, levels=(*slicing.levels, level))
+    return slicing
+
+
+def _cuts(sample: DataFrame, slicing: Slicing, per_slice: float, stride: int) -> DataFrame:
+    """The next level: marks for each slice that has more than ``per_slice`` sampled rows.
+
+    Its sample is thinned to ``stride`` rows for each new part, and cut at every stride-th. Sampled
+    rows are real rows, so an overlap of some places in the sample spans at least as many rows.
+    """
+    same_slice, overlap, size = [SLICE, *slicing.keys], slicing.overlap, F.col("_size")
+    sliced = slicing.assign(sample)
+    large = sliced.groupBy(same_slice).agg(F.count("*").alias("_size")).where(size > per_slice)
+    share = stride * F.least(size / per_slice, F.lit(slicing.most_cuts + 1)) / size
+    last_place = F.least(F.size("_sorted") - overlap - 1, F.lit(stride * slicing.most_cuts))
+
+    def marks_at(place: Column) -> Column:
+        offsets = (-overlap, 0, overlap) if overlap else (0,)
+        return F.array(*(F.get("_sorted", place + offset) for offset in offsets))
+
+    marks = F.flatten(F.transform(F.sequence(F.lit(stride), last_place, F.lit(stride)), marks_at))
+    return (
+        sliced.join(materialize(large, "large-slices"), same_slice)
+        .where(F.rand(seed=_THINNING_SEED * (len(slicing.levels) + 1)) < share)
+        .groupBy(same_slice)
+        .agg(F.sort_array(F.collect_list(F.struct(*slicing.order))).alias("_sorted"))
+        .where(last_place >= stride)
+        .select(*same_slice, marks.alias("_marks"))
     )

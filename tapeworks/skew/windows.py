@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import micros
-from tapeworks.skew.slices import SLICE, Slicing, find_slices
+from tapeworks.skew.slices import IS_CUT, SLICE, Slicing, find_slices
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def with_running(
     """Add running aggregates per group of ``keys`` along ``order``, none of which may be null.
 
     Each slice is scanned on its own and then combined with what the slices before it carry in.
-    ``rows`` is read up to three times but shuffled once, so it should be cheap to read.
+    ``rows`` is read up to four times but shuffled once, so it should be cheap to read.
     """
     slicing = find_slices(rows, keys, order)
     sliced = slicing.assign(rows)
@@ -117,35 +117,35 @@ def with_later_values(
 ) -> DataFrame:
     """For each of ``horizons``, add the group's last ``value`` up to that long after the row.
 
-    ``order`` is a timestamp followed by what breaks its ties. Small groups use a range frame. In a
-    large one a horizon may span many slices, so each value is put on the timeline again, that much
-    ahead of its own time, where a row finds it as the last one before itself.
+    ``order`` is a timestamp followed by what breaks its ties. A row comes into view one horizon
+    before its own time. It is copied only if that moment lies in an earlier slice than its own, and
+    each slice then looks ahead with a range frame.
     """
     time, *ties = order
-    slicing = find_slices(rows, keys, order)
-    in_group = Window.partitionBy(*keys).orderBy("_micros")
+    lead, entry = F.col("_lead"), F.struct(*order, F.col(value).alias("_value"))
+    leads = {name: -micros(span) for name, span in horizons.items()}
+
+    def in_view(rows: DataFrame, lead: Column) -> DataFrame:
+        return rows.withColumn("_lead", lead).withColumn("_seen_at", F.expr("_micros + _lead"))
+
+    timed = rows.withColumn("_micros", F.unix_micros(time))
+    every_lead = F.explode(F.lit([0, *leads.values()]).cast("array<long>"))
+    slicing = find_slices(in_view(timed, every_lead), keys, ["_seen_at", "_lead", *ties])
+    sliced = sightings = slicing.assign(in_view(timed, F.lit(0).cast("long")))
+    if slicing.levels:
+        homes = sliced.withColumnRenamed(SLICE, "_home").drop(IS_CUT)
+        sightings = slicing.assign(in_view(homes, every_lead))
+        sliced = sightings.where((lead == 0) | (F.col(SLICE) != F.col("_home")))
+
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy("_micros")
     framed = {
-        name: F.max_by(value, F.struct(*order)).over(
-            in_group.rangeBetween(Window.unboundedPreceding, micros(span))
-        )
-        for name, span in horizons.items()
+        name: F.max(entry).over(in_slice.rangeBetween(Window.unboundedPreceding, -own))
+        for name, own in leads.items()
     }
-    small = rows.where(~slicing.is_cut()).withColumn("_micros", F.unix_micros(time))
-    small = small.withColumns(framed).drop("_micros")
-    if not slicing.cut_groups:
-        return small
-
-    lead = F.col("_lead")
-    leads = {name: -micros(span) for name, span in horizons.items()}
-    timeline = with_running(
-        rows.where(slicing.is_cut())
-        .withColumn("_lead", F.explode(F.lit([0, *leads.values()])))
-        .withColumn(time, F.timestamp_micros(F.unix_micros(time) + lead)),
-        keys,
-        [time, "_lead", *ties],
-        **{name: last_known(F.when(lead == own, F.col(value))) for name, own in leads.items()},
-    )
-    return small.unionByName(timeline.where(lead == 0).drop("_lead"))
+    seen = {name: running_max(F.when(lead == own, entry)) for name, own in leads.items()}
+    scanned = sliced.repartition(SLICE, *keys).withColumns(framed).where(lead == 0)
+    latest = _carry_in(scanned, sightings, slicing, seen)
+    return latest.select(*rows.columns, *(F.col(name)["_value"].alias(name) for name in horizons))
 
 
 def _in_slice(slicing: Slicing) -> WindowSpec:
@@ -166,15 +166,13 @@ def _carry_in(
     scanned: DataFrame, sliced: DataFrame, slicing: Slicing, columns: Mapping[str, Running]
 ) -> DataFrame:
     """Complete the ``scanned`` columns with the other slices of their group, and drop the slice."""
-    if not (columns and slicing.cut_groups):
-        return scanned.drop(SLICE)
-    # There are at most two carry rows per cut, and the number of cuts is capped.
-    carries = F.broadcast(_carry(sliced, slicing, columns))
+    own = scanned.drop(SLICE, IS_CUT)
+    if not (columns and slicing.levels):
+        return own
     carry = F.col("_carry")
-    return scanned.join(carries, [SLICE, *slicing.keys], "left").select(
-        *sliced.drop(SLICE).columns,
-        *(column.combine(carry[name], F.col(name)).alias(name) for name, column in columns.items()),
-    )
+    combined = {name: column.combine(carry[name], F.col(name)) for name, column in columns.items()}
+    carried = slicing.attach(scanned, _carry(sliced, slicing, columns))
+    return carried.withColumns(combined).select(*own.columns)
 
 
 def _carry(sliced: DataFrame, slicing: Slicing, columns: Mapping[str, Running]) -> DataFrame:
@@ -189,7 +187,7 @@ def _carry(sliced: DataFrame, slicing: Slicing, columns: Mapping[str, Running])
             others = column.combine(others, over_slices.over(group.orderBy(F.desc(SLICE))))
         carry.append(others.alias(name))
     return (
-        sliced.where(slicing.is_cut())
+        sliced.where(IS_CUT)
         .groupBy(SLICE, *slicing.keys)
         .agg(*summaries)
         .select(SLICE, *slicing.keys, F.struct(*carry).alias("_carry"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tapeworks.skew import windows
+from tapeworks.skew import slices, windows
 from tapeworks.skew.as_of import as_of_join
 from tapeworks.skew.quantiles import percentile, rank_histogram
 from tapeworks.skew.slices import SLICE, find_slices
@@ -39,6 +39,21 @@ def rows(spark):
     return rows_with(spark, "key string, time timestamp, seq bigint, value bigint", skewed_rows())
 
 
+@pytest.fixture(params=["one level", "shuffled levels"], autouse=True)
+def levels(request, monkeypatch):
+    """Also as for a group so large that it needs several levels, whose cuts are not broadcast."""
+    if request.param == "shuffled levels":
+        monkeypatch.setattr(slices, "FAN_OUT", 4)
+        monkeypatch.setattr(slices, "_BROADCAST_SLICES", 0)
+
+
+def test_slices_stay_bounded_however_large_the_group(spark, monkeypatch):
+    monkeypatch.setattr(slices, "MAX_SLICE_ROWS", 300)
+    numbers = spark.range(15_000).withColumn("key", F.col("id") % 1)
+    sizes = find_slices(numbers, ["key"], ["id"]).assign(numbers).groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 3 * 300
+
+
 def test_no_slice_holds_much_of_a_hot_group_or_instant(rows):
     sizes = find_slices(rows, ["key"], ORDER).assign(rows).groupBy(SLICE, "key").count()
     assert sizes.agg(F.max("count")).first()[0] < 0.15 * rows.count()
@@ -71,7 +86,7 @@ def test_neighbours_equal_plain_windows(rows, reach):
             "ahead": F.lead("seq", reach).over(window),
         }
 
-    assert find_slices(rows, ["key"], ORDER, overlap=reach).cut_groups
+    assert find_slices(rows, ["key"], ORDER, overlap=reach).levels
     summed = windows.running_sum(F.col("ahead"))
     sliced = windows.with_neighbours(rows, ["key"], ORDER, reach, neighbours, summed=summed)
     window = Window.partitionBy("key").orderBy(*ORDER)
