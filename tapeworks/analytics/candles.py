@@ -1,6 +1,7 @@
 """Bars with prices, cut by the clock or by volume."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,14 +14,19 @@ from tapeworks.operators.trades import priced_trades
 from tapeworks.skew.windows import running_sum, with_running
 
 
+def trade_place() -> Column:
+    """A trade's place in trade order as one number. Ordered by a struct, aggregates would sort."""
+    return F.unix_micros("made_at").cast("decimal(19, 0)") * F.lit(Decimal(2**64)) + F.col("seq")
+
+
 def first_price() -> Column:
     """The price of a group's first trade."""
-    return F.min_by("price", F.struct(*TRADE_ORDER))
+    return F.min_by("price", trade_place())
 
 
 def last_price(among: Column | None = None) -> Column:
     """The price of a group's last trade, or of the last one for which ``among`` holds."""
-    order = F.struct(*TRADE_ORDER)
+    order = trade_place()
     return F.max_by("price", order if among is None else F.when(among, order))
 
 
@@ -43,13 +49,11 @@ def candle_figures(order: Column) -> list[Column]:
 def candles(trades: DataFrame, grain: Grain) -> DataFrame:
     """One candle, with its ``vwap``, per symbol and period that has trades."""
     vwap = (F.sum(turnover()) / F.sum("size")).alias("vwap")
-    # Spark sorts for this aggregate, and a time makes a cheaper leading sort key than a text.
-    grouped = (
+    return (
         priced_trades(trades)
-        .groupBy(floor_time("made_at", grain.length).alias(grain.start), "symbol")
-        .agg(*candle_figures(F.struct(*TRADE_ORDER)), vwap)
+        .groupBy("symbol", floor_time("made_at", grain.length).alias(grain.start))
+        .agg(*candle_figures(trade_place()), vwap)
     )
-    return grouped.select("symbol", *grouped.drop("symbol").columns)
 
 
 def closes(trades: DataFrame, grain: Grain) -> DataFrame:

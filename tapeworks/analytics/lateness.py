@@ -26,8 +26,13 @@ _CHOICE = ("grain", "delay_minutes")
 def late_trade_audit(trades: DataFrame, delays: Sequence[int] = DELAYS) -> DataFrame:
     """Per grain and delay, the trades that arrive after their bar closed, and the bars they hit."""
     timed = _timed(trades)
+    closings = materialize(_closings(timed, delays), "closings")
+    # Nearly all trades come before even the earliest closing, and are not compared with the others.
+    earliest = closings.groupBy("minute").agg(F.min("closed_by.seq").alias("first_closing"))
     lost_per_bar = (
-        timed.join(materialize(_closings(timed, delays), "closings"), "minute")
+        timed.join(materialize(earliest, "first-closings"), "minute")
+        .where("seq > first_closing")
+        .join(closings, "minute")
         .where("seq > closed_by.seq")
         .groupBy(*_CHOICE, "symbol", "bar_end")
         .agg(F.count("*").alias("trades"), F.sum("size").alias("volume"))

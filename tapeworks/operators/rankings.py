@@ -1,51 +1,66 @@
-"""Rank symbols by their trailing hour's volume at many different minutes at once.
+"""Rank symbols by their trailing hour's volume at many different minutes at once."""
 
-A bar counts in sixty rankings, and nearly all symbols are far from the top of each. So a fraction
-of the symbols is ranked first. Whoever is behind the last wanted place even among those few is
-behind it among all, and is dropped before the real sort. The result is exact.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.aggregates import or_zero
 from tapeworks.functions.times import period_number, period_start
 from tapeworks.market import HOUR, MINUTE, MINUTELY
-from tapeworks.operators.bars import bar_range_scan, volume_order
+from tapeworks.operators.bars import bar_range_scan
+from tapeworks.skew.windows import running_sum, with_running
 from tapeworks.sources.scratch import materialize
 
 _SPAN = HOUR // MINUTE
 
-# One symbol in this many takes part in the first ranking.
-_TRIAL_SHARE = 16
-
 
 def trailing_hour_rankings(minute_bars: DataFrame, depths: DataFrame) -> DataFrame:
     """The leading symbols of the hour before each ``minute`` in ``depths``, down to its ``depth``.
 
-    Minutes are numbered from the epoch, and ``depths`` holds each at most once.
+    Minutes are numbered from the epoch, and ``depths`` holds each at most once. Volumes are listed
+    only for those minutes. A minute with very many symbols is ranked in slices.
     """
     first, last = depths.agg(or_zero(F.min("minute")), or_zero(F.max("minute"))).first()
     bounds = (period_start(F.lit(minute), MINUTE) for minute in (first - _SPAN, last))
-    volumes = _trailing_volumes(bar_range_scan(minute_bars, MINUTELY, *bounds))
-
-    standing = F.struct((-F.col("total_volume")).alias("shortfall"), "symbol")
-    trial = volumes.where(F.pmod(F.xxhash64("symbol"), F.lit(_TRIAL_SHARE)) == 0)
-    last_places = _ranked(trial.join(depths, "minute")).where("volume_rank = depth")
-    cutoffs = depths.join(last_places.select("minute", standing.alias("cutoff")), "minute", "left")
-    contenders = volumes.join(materialize(cutoffs, "cutoffs"), "minute").where(
-        F.col("cutoff").isNull() | (standing <= F.col("cutoff"))
+    stretches = _trailing_volumes(bar_range_scan(minute_bars, MINUTELY, *bounds))
+
+    start, end = (F.col("earlier")[F.col(edge) - F.col("base")] for edge in ("since", "until"))
+    volumes = (
+        materialize(stretches.withColumn("base", _hour_of("since")), "trailing-volumes")
+        .join(materialize(_timetable(depths), "timetable"), "base")
+        .select("symbol", "total_volume", F.inline(F.slice("asked", start + 1, end - start)))
+        .withColumn("shortfall", -F.col("total_volume"))
     )
-    return _ranked(contenders).select("minute", "volume_rank", "symbol", "total_volume")
+    ranked = with_running(volumes, ["minute"], ["shortfall", "symbol"], rank=running_sum(F.lit(1)))
+    rank = F.col("rank").cast("int").alias("volume_rank")
+    return ranked.where("rank <= depth").select("minute", rank, "symbol", "total_volume")
+
+
+def _hour_of(minute: str) -> Column:
+    return F.col(minute) - F.pmod(minute, F.lit(_SPAN))
+
 
+def _timetable(depths: DataFrame) -> DataFrame:
+    """The minutes ``asked`` in the two hours from each ``base``, which no stretch outlasts.
 
-def _ranked(volumes: DataFrame) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("minute").orderBy(*volume_order()))
-    return volumes.withColumn("volume_rank", rank).where("volume_rank <= depth")
+    ``earlier[n]`` is how many of them lie before the n-th minute of those hours.
+    """
+
+    def asked_before(minute: Column) -> Column:
+        return F.size(F.filter("asked", lambda asked: asked["minute"] < minute))
+
+    base = F.col("base")
+    return (
+        depths.withColumn(
+            "base", F.explode(F.array(_hour_of("minute"), _hour_of("minute") - _SPAN))
+        )
+        .groupBy("base")
+        .agg(F.sort_array(F.collect_list(F.struct("minute", "depth"))).alias("asked"))
+        .withColumn("earlier", F.transform(F.sequence(base, base + 2 * _SPAN), asked_before))
+    )
 
 
 def _trailing_volumes(minute_bars: DataFrame) -> DataFrame:
-    """Per ``minute``, every symbol that has bars in the hour before it, with their volume.
+    """Each symbol's volume in the hour before the minutes from ``since`` up to ``until``.
 
     A symbol's sum changes only when a bar enters or leaves the hour, so it is computed at those
     minutes and holds until the next change.
@@ -53,7 +68,7 @@ def _trailing_volumes(minute_bars: DataFrame) -> DataFrame:
     enters = period_number(MINUTELY.start, MINUTE) + 1
     steps = F.explode(F.create_map(F.lit(1), enters, F.lit(-1), enters + _SPAN))
     history = Window.partitionBy("symbol").orderBy("since")
-    stretches = (
+    return (
         minute_bars.repartition("symbol")
         .select("symbol", "total_volume", steps.alias("sign", "since"))
         .withColumns(
@@ -64,6 +79,5 @@ def _trailing_volumes(minute_bars: DataFrame) -> DataFrame:
             }
         )
         .where("num_bars > 0 AND since < until")
+        .select("symbol", "total_volume", "since", "until")
     )
-    minute = F.explode(F.sequence("since", F.col("until") - 1)).alias("minute")
-    return stretches.select("symbol", "total_volume", minute)

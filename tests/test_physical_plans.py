@@ -8,6 +8,7 @@ from tapeworks.market import HOURLY
 from tapeworks.operators import questions
 from tapeworks.operators.trades import valid_trades
 from tapeworks.plans.catalog import all_jobs
+from tapeworks.skew import slices
 from tapeworks.sources import layouts
 from tapeworks.sources.capture import Capture
 from tapeworks.sources.tables import ParquetTable
@@ -42,6 +43,12 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def hot_groups(tiny_slices, monkeypatch):
+    """Make the capture's busy symbols too large for one slice, as they are on a cluster."""
+    monkeypatch.setattr(slices, "MAX_SLICE_ROWS", 100)
+
+
 def count_shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
@@ -53,6 +60,38 @@ def test_jobs_stay_in_the_jvm_and_shuffle_little(spark, capture, plan_of, name,
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.usefixtures("hot_groups")
+@pytest.mark.parametrize(
+    ("name", "shuffles"), {
+        "flag_bad_ticks": 1, "running_daily_vwap": 3, "trade_markouts": 3
+    }.items()
+)
+def test_cut_symbols_are_shuffled_once_and_their_carries_twice(
+    spark, capture, plan_of, name, shuffles
+):
+    plan = plan_of(all_jobs()[name](spark, capture))
+    assert "_marks" in plan and count_shuffles(plan) == shuffles
+    assert not re.search("SortMergeJoin|SinglePartition|Union|Python|NestedLoop", plan)
+
+
+@pytest.mark.usefixtures("hot_groups")
+def test_price_moves_stream_through_their_slices(spark, capture, plan_of):
+    plan = plan_of(all_jobs()["price_move_events"](spark, capture))
+    assert "_marks" in plan and "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
+@pytest.mark.usefixtures("hot_groups")
+def test_bulk_rankings_list_only_the_minutes_asked_for(spark, capture, plan_of):
+    plan = plan_of(all_jobs()["answer_top_symbol_requests"](spark, capture))
+    assert "inline(slice(asked" in plan and "sequence(" not in plan
+    assert "hashpartitioning(_slice" in plan
+
+
+@pytest.mark.parametrize("name", ["minute_candles", "ticker_24h"])
+def test_candles_are_aggregated_without_a_sort(spark, capture, plan_of, name):
+    assert "Sort" not in plan_of(all_jobs()[name](spark, capture))
+
+
 def test_a_message_is_parsed_once(spark, capture, plan_of):
     assert plan_of(valid_trades(Capture(spark, capture).trade_log().read())).count("from_json") == 1
 
