@@ -28,31 +28,36 @@ def hourly_returns(trades: DataFrame) -> DataFrame:
     )
 
 
-def market_index(trades: DataFrame, max_move: float = 0.1, base: float = 100.0) -> DataFrame:
+def market_index(trades: DataFrame, base: float = 100.0) -> DataFrame:
     """Per hour, how many symbols rose and fell, and an index of the whole market from ``base``.
 
-    Contract sizes differ between symbols, so a return is weighted by the number of trades in the
-    symbol's previous traded hour. It counts for at most ``max_move`` either way, so that one bad
-    tick cannot move the index far.
+    The index is a weighted geometric mean of prices. A symbol joins it after its first traded hour,
+    and stands at its last price while it is quiet. Contract sizes differ, so a symbol's weight is
+    its number of trades. That is taken over all the data and so stays fixed: a move counts the same
+    whenever it is seen, and a bad tick leaves no trace once the price is back.
     """
-    history = Window.partitionBy("symbol").orderBy("hour_start")
     move, weight = F.col("log_return"), F.col("weight")
-    limited = F.greatest(F.least(move, F.lit(max_move)), F.lit(-max_move))
     hours = (
         hourly_returns(trades)
-        .withColumn("weight", F.lag("num_transactions").over(history))
-        .where(move.isNotNull())
+        .withColumn("weight", F.sum("num_transactions").over(Window.partitionBy("symbol")))
         .groupBy("hour_start")
         .agg(
-            F.count("*").alias("num_symbols"),
+            F.count(move).alias("num_symbols"),
             F.count_if(move > 0).alias("num_rising"),
             F.count_if(move < 0).alias("num_falling"),
-            (F.sum(weight * limited) / F.sum(weight)).alias("market_return"),
+            F.sum(weight * move).alias("weighted_moves"),
+            F.sum(F.when(move.isNull(), weight)).alias("joining_weight"),
         )
     )
     # One row per hour is left, so a century of them fits one task.
-    growth = F.sum("market_return").over(Window.orderBy("hour_start"))
-    return hours.withColumn("index_level", base * F.exp(growth))
+    so_far = Window.orderBy("hour_start")
+    members = F.sum("joining_weight").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        hours.withColumn("market_return", F.col("weighted_moves") / members)
+        .withColumn("index_level", base * F.exp(F.sum("market_return").over(so_far)))
+        .where("num_symbols > 0")
+        .drop("weighted_moves", "joining_weight")
+    )
 
 
 def return_correlations(trades: DataFrame, top_n: int = 100, min_hours: int = 12) -> DataFrame:

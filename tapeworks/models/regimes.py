@@ -1,8 +1,8 @@
 """Label each period of each symbol as calm or turbulent.
 
-Returns are modelled by a hidden Markov chain with two states that differ in variance. Each symbol
-is fitted anew for every term of a few weeks. That lets its idea of calm drift over the years, and
-bounds the series that a task holds.
+Returns are modelled by a hidden Markov chain with two states that differ in variance, with one
+model for each symbol's whole history. In either state a return may, rarely, be a bad tick instead.
+So the two jumps around such a tick do not claim a state for themselves, and no return is clipped.
 """
 
 from collections.abc import Iterator
@@ -15,27 +15,26 @@ from pyspark.sql import functions as F
 
 from tapeworks.analytics.candles import closes
 from tapeworks.functions.times import period_number, period_start
-from tapeworks.market import DAY, MINUTE, Grain
+from tapeworks.market import MINUTE, Grain
 
-_PASSES = 25
-_SERIES_PER_BLOCK = 256
+# A fit has converged when a pass changes its log likelihood by less than this for each return.
+_TOLERANCE = 1e-6
+_STEPS_PER_BLOCK = 500_000
 
 # Prior observations that keep short series sensible: states tend to last, and neither variance
 # can collapse to zero.
 _PRIOR_TRANSITIONS = np.array([[9.0, 1.0], [1.0, 9.0]])
-_PRIOR_RETURNS = 2.0
+_PRIOR_RETURNS = 1.0
 
-# A return counts as at most this many times the series' 90th percentile, so that the two jumps
-# around one bad tick cannot claim a state for themselves.
-_CLIP = 3.0
+# How often a return comes from a bad tick, and the variance of such a log return.
+_BAD_TICK_RATE = 0.002
+_BAD_TICK_VARIANCE = 1.0
 
 # The parameters that a second state adds: a variance and two transition probabilities.
 _EXTRA_PARAMETERS = 3
 
 
-def volatility_regimes(
-    trades: DataFrame, period: timedelta = 15 * MINUTE, term: timedelta = 28 * DAY
-) -> DataFrame:
+def volatility_regimes(trades: DataFrame, period: timedelta = 15 * MINUTE) -> DataFrame:
     """The ``regime`` of every traded ``period`` but a symbol's first, with its probability.
 
     ``regime_volatility`` is that state's standard deviation of one period's log return. A series
@@ -51,7 +50,7 @@ def volatility_regimes(
         .withColumn("elapsed", F.col("number") - F.lag("number").over(history))
         .where(F.col("log_return").isNotNull())
         .withColumn("square", F.col("log_return") ** 2 / F.col("elapsed"))
-        .groupBy("symbol", period_number(grain.start, term))
+        .groupBy("symbol")
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
         .select("symbol", "steps.number", "steps.log_return", "steps.square")
     )
@@ -75,13 +74,14 @@ def volatility_regimes(
 def _fit_all(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fit blocks of series together, padded with NaN to one length."""
     for chunk in chunks:
-        chunk = chunk.sort_values("square", key=lambda squares: squares.map(len))
-        for top in range(0, len(chunk), _SERIES_PER_BLOCK):
-            block = chunk.iloc[top : top + _SERIES_PER_BLOCK]
+        rest = chunk.sort_values("square", key=lambda squares: -squares.map(len))
+        while len(rest):
+            longest = len(rest["square"].iloc[0])
+            size = max(1, _STEPS_PER_BLOCK // longest)
+            block, rest = rest.iloc[:size], rest.iloc[size:]
             lengths = block["square"].map(len).to_numpy()
-            is_step = np.arange(lengths.max()) < lengths[:, None]
-            squares = np.full(is_step.shape, np.nan)
-            squares[is_step] = np.hstack(block["square"].tolist())
+            squares = np.full((len(block), longest), np.nan)
+            squares[np.arange(longest) < lengths[:, None]] = np.hstack(block["square"].tolist())
             turbulent, variances = _fit(squares)
             yield block.drop(columns="square").assign(
                 turbulent_probability=[row[:n] for row, n in zip(turbulent, lengths, strict=True)],
@@ -90,37 +90,57 @@ def _fit_all(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _fit(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Baum-Welch on rows of squared returns: each step's turbulence, and each row's variances."""
-    seen = ~np.isnan(squares)
-    count = seen.sum(axis=1, keepdims=True)
-    ceiling = _CLIP**2 * np.nanquantile(squares, 0.9, axis=1, keepdims=True)
-    squares = np.where(seen, np.minimum(squares, np.where(ceiling > 0, ceiling, np.inf)), 0.0)
-    overall = squares.sum(axis=1, keepdims=True) / count
-    scaled = (squares / np.where(overall > 0, overall, 1.0))[:, :, None]
-
-    variances = np.tile([0.5, 2.0], (len(squares), 1))
-    switches = np.zeros((len(squares), 2, 2))
-    for _ in range(_PASSES):
-        transitions = switches + _PRIOR_TRANSITIONS
-        transitions /= transitions.sum(axis=2, keepdims=True)
-        density = np.exp(-scaled / (2 * variances[:, None])) / np.sqrt(variances[:, None])
-        states, switches, log_likelihood = _forward_backward(density, seen, transitions)
-        weights = states.sum(axis=1) + _PRIOR_RETURNS
-        variances = ((states * scaled).sum(axis=1) + _PRIOR_RETURNS) / weights
-
-    # The Bayesian information criterion, against one state of the overall variance.
-    gain = log_likelihood[:, None] + scaled.sum(axis=1) / 2
-    has_two_states = (overall > 0) & (gain > _EXTRA_PARAMETERS / 2 * np.log(count + 1))
+    """For rows of squared returns: each step's turbulence, and each row's two variances."""
+    moves = (squares > 0).any(axis=1, keepdims=True)
+    typical = np.nanmedian(np.where(squares > 0, squares, np.where(moves, np.nan, 1)), axis=1)
+    # The median of five steps ignores a bad tick, so its peak is the wildest lasting stretch.
+    stormiest = pd.DataFrame(squares.T).rolling(5).median().max().to_numpy()
+    apart = np.column_stack([typical, np.fmax(stormiest, 4 * typical)])
+    states, variances, likelihood = _baum_welch(squares, apart, typical)
+    _, variance, plain_likelihood = _baum_welch(squares, np.column_stack([typical] * 2), typical)
+
+    # The Bayesian information criterion, against two states that are the same.
+    penalty = _EXTRA_PARAMETERS / 2 * np.log((~np.isnan(squares)).sum(axis=1) + 1)
+    has_two_states = moves & (likelihood - plain_likelihood > penalty)[:, None]
     wilder = np.take_along_axis(states, variances.argmax(axis=1)[:, None, None], axis=2)[:, :, 0]
-    variances = np.where(has_two_states, np.sort(variances, axis=1), 1.0) * overall
+    variances = np.where(has_two_states, np.sort(variances, axis=1), variance) * moves
     return np.where(has_two_states, np.minimum(wilder, 1.0), 0.0), variances
 
 
+def _baum_welch(
+    squares: np.ndarray, variances: np.ndarray, prior: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Improve ``variances`` until each row converges; its states, variances and log likelihood."""
+    seen, squares = ~np.isnan(squares), np.nan_to_num(squares)[:, :, None]
+    as_bad_tick = _BAD_TICK_RATE * _density(squares, _BAD_TICK_VARIANCE)
+    states, switches = np.zeros((*seen.shape, 2)), np.zeros((len(seen), 2, 2))
+    likelihood = np.full(len(seen), -np.inf)
+    rows = np.arange(len(seen))
+    while len(rows):
+        transitions = switches[rows] + _PRIOR_TRANSITIONS
+        transitions /= transitions.sum(axis=2, keepdims=True)
+        as_return = (1 - _BAD_TICK_RATE) * _density(squares[rows], variances[rows, None])
+        density = np.maximum(as_return + as_bad_tick[rows], 1e-100)
+        states[rows], switches[rows], reached = _forward_backward(density, seen[rows], transitions)
+
+        weights = states[rows] * as_return / density
+        weighted = (weights * squares[rows]).sum(axis=1) + _PRIOR_RETURNS * prior[rows, None]
+        variances[rows] = weighted / (weights.sum(axis=1) + _PRIOR_RETURNS)
+        is_moving = np.abs(reached - likelihood[rows]) > _TOLERANCE * seen[rows].sum(axis=1)
+        likelihood[rows] = reached
+        rows = rows[is_moving]
+    return states, variances, likelihood
+
+
+def _density(squares: np.ndarray, variance: np.ndarray | float) -> np.ndarray:
+    return np.exp(-squares / (2 * variance)) / np.sqrt(variance)
+
+
 def _forward_backward(
     density: np.ndarray, seen: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per series: each step's state probabilities, expected transitions, and log likelihood."""
-    density = np.where(seen[:, :, None], np.maximum(density, 1e-100), 1.0)
+    density = np.where(seen[:, :, None], density, 1.0)
     forward, backward = np.empty_like(density), np.ones_like(density)
     evidence = np.empty(seen.shape)
     expected = np.full((len(density), 2), 0.5)

@@ -7,6 +7,7 @@ A trade's surroundings are reduced to one of a few thousand patterns. The archiv
 pattern once, and the regression's passes run over those counts instead of over the trades.
 """
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +22,8 @@ from tapeworks.operators.trades import is_priced
 from tapeworks.skew.windows import last_known, with_neighbours
 from tapeworks.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The neighbours that are looked at, and how many trades earlier each one is.
 _NEIGHBOURS = {"previous": 1, "second_previous": 2, "next": -1, "second_next": -2}
 
@@ -29,7 +32,9 @@ _NEIGHBOURS = {"previous": 1, "second_previous": 2, "next": -1, "second_next": -
 _GAPS = (timedelta(0), timedelta(seconds=5), MINUTE)
 
 _RIDGE = 0.001
-_MAX_PASSES = 15
+
+# The ridge makes the loss strictly convex, and a few dozen passes reach its minimum.
+_HOPELESS_PASSES = 1000
 
 # The model replaces the tick rule only if it wins by this many standard errors.
 _MIN_LEAD = 3.0
@@ -39,8 +44,8 @@ def infer_trade_side(trades: DataFrame, train_until: datetime) -> DataFrame:
     """Fit on the Buy and Sell trades made before ``train_until``, and label all later trades.
 
     ``tick_side`` is Sell if the last change of price was a fall, else Buy. It is the yardstick, and
-    the prediction too unless the model clearly beats it on the earlier trades. No side is ever a
-    feature.
+    the prediction too unless the model clearly beats it on the earlier trades; a warning says when
+    it does not. No side is ever a feature.
     """
     described = with_neighbours(
         trades.where(is_priced()).select("symbol", *TRADE_ORDER, "price", "side"),
@@ -99,13 +104,16 @@ def _buy_probability(patterns: DataFrame) -> Column:
     """The probability of a Buy, as an expression fitted to the counted ``patterns``."""
     by_tick = (F.col("tick") + 1) / 2
     if patterns.select("is_buy").distinct().count() < 2:
+        logger.warning("using the tick rule: the earlier trades do not have both sides")
         return by_tick
     features, is_buy = _features(), F.col("is_buy")
     training = patterns.withColumns(
         {"features": array_to_vector(F.array(*features)), "label": is_buy.cast("double")}
     )
-    regression = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=_MAX_PASSES)
+    regression = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=_HOPELESS_PASSES)
     model = regression.fit(training)
+    if model.summary.totalIterations >= _HOPELESS_PASSES:
+        raise RuntimeError(f"the side model did not converge in {_HOPELESS_PASSES} passes")
     weights = model.coefficients.toArray().tolist()
     terms = (feature * weight for feature, weight in zip(features, weights, strict=True))
     fitted = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
@@ -113,4 +121,7 @@ def _buy_probability(patterns: DataFrame) -> Column:
     disputed = patterns.where((fitted >= 0.5) != (by_tick >= 0.5))
     score = F.when((fitted >= 0.5) == is_buy, F.col("count")).otherwise(-F.col("count"))
     lead, disputes = disputed.agg(total(score), total("count")).first()
-    return fitted if lead > _MIN_LEAD * disputes**0.5 else by_tick
+    if lead <= _MIN_LEAD * disputes**0.5:
+        logger.warning("using the tick rule: the model leads by %d in %d trades", lead, disputes)
+        return by_tick
+    return fitted

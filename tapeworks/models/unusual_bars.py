@@ -3,8 +3,13 @@
 A symbol's normal minute is a Gaussian over five figures, and the score is the Mahalanobis distance
 from it. So a minute also stands out when each figure is ordinary but their combination is not, such
 as a wide range on next to no trades.
+
+Each symbol's norm is shrunk towards that of the whole market. A newly listed coin is thus judged by
+the market at first, and more and more by itself as it trades.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -23,19 +28,29 @@ _FIGURES = ("trade_count", "volume", "side_balance", "price_range", "price_spike
 # Added to every variance, so that a figure that never varied has a finite distance.
 _MIN_VARIANCE = 0.05
 
+# In a symbol's norm, the market counts as this many minutes.
+_MARKET_MINUTES = 30
+
+
+@dataclass(frozen=True)
+class Norms:
+    """A ``mean``, ``covariance`` and ``precision`` per symbol, and the market's for all others."""
 
-def score_unusual_bars(trades: DataFrame, threshold: float = 5.0, min_bars: int = 30) -> DataFrame:
+    symbols: DataFrame
+    market: dict[str, list[float]]
+
+
+def score_unusual_bars(trades: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Every traded minute with its figures, its ``score``, and whether it ``is_unusual``.
 
-    Symbols with fewer than ``min_bars`` minutes have no score. The norms are fitted a second time
-    without the minutes that scored over ``threshold``, so that faults do not widen the norm that is
-    meant to catch them.
+    The norms are fitted a second time without the minutes that scored over ``threshold``, so that
+    faults do not widen the norm that is meant to catch them.
     """
     bars = materialize(describe_minutes(trades), "minutes")
     score = F.col("score")
-    ordinary = score_minutes(bars, fit_norms(bars, min_bars)).where(score <= threshold)
+    ordinary = score_minutes(bars, fit_norms(bars)).where(score <= threshold)
     scored = score_minutes(bars, fit_norms(ordinary))
-    return scored.withColumn("is_unusual", (score > threshold).eqNullSafe(True))
+    return scored.withColumn("is_unusual", score > threshold)
 
 
 def describe_minutes(trades: DataFrame) -> DataFrame:
@@ -62,25 +77,34 @@ def describe_minutes(trades: DataFrame) -> DataFrame:
     )
 
 
-def fit_norms(minutes: DataFrame, min_bars: int = 1) -> DataFrame:
-    """One row per symbol with at least ``min_bars`` of ``minutes``, for :func:`score_minutes`."""
+def fit_norms(minutes: DataFrame) -> Norms:
+    """What is normal among the described ``minutes``."""
     # Sorting each pair lets Spark see that the matrix is symmetric, and sum only half of it.
     covariances = (F.covar_pop(*sorted((a, b))) for a in _FIGURES for b in _FIGURES)
-    norms = (
-        minutes.withColumns(_figures())
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("num_bars"),
-            F.array(*map(F.avg, _FIGURES)).alias("mean"),
-            F.array(*covariances).alias("covariance"),
+    moments = (
+        F.array(*(or_zero(F.avg(name)) for name in _FIGURES)).alias("mean"),
+        F.array(*map(or_zero, covariances)).alias("covariance"),
+    )
+    figures = minutes.withColumns(_figures())
+    market = figures.agg(*moments).first().asDict()
+    own_share = F.col("num_bars") / (F.col("num_bars") + _MARKET_MINUTES)
+
+    def shrunk(own: Column, usual: Column) -> Column:
+        return own_share * own + (1 - own_share) * usual
+
+    symbols = (
+        figures.groupBy("symbol")
+        .agg(F.count("*").alias("num_bars"), *moments)
+        .withColumns(
+            {part: F.zip_with(part, F.lit(usual), shrunk) for part, usual in market.items()}
         )
-        .where(F.col("num_bars") >= min_bars)
         .withColumn("precision", F.pandas_udf(_inverted, "array<double>")("covariance"))
     )
-    return materialize(norms, "norms")
+    market["precision"] = _inverted(pd.Series([market["covariance"]]))[0].tolist()
+    return Norms(materialize(symbols, "norms"), market)
 
 
-def score_minutes(minutes: DataFrame, norms: DataFrame) -> DataFrame:
+def score_minutes(minutes: DataFrame, norms: Norms) -> DataFrame:
     """Add each minute's ``score``, and as ``main_cause`` the figure furthest from normal."""
     size = len(_FIGURES)
     gaps = [F.col(name) - F.col("mean")[i] for i, name in enumerate(_FIGURES)]
@@ -94,9 +118,10 @@ def score_minutes(minutes: DataFrame, norms: DataFrame) -> DataFrame:
         away = (gaps[i] * gaps[i] / variance).alias("away")
         return F.struct(away, F.lit(_FIGURES[i]).alias("figure"))
 
-    cause = F.when(F.col("mean").isNotNull(), F.greatest(*map(alone, range(size)))["figure"])
+    cause = F.greatest(*map(alone, range(size)))["figure"]
     return (
-        minutes.join(norms, "symbol", "left")
+        minutes.join(norms.symbols, "symbol", "left")
+        .withColumns({part: F.coalesce(part, F.lit(usual)) for part, usual in norms.market.items()})
         .withColumns(_figures())
         .select(*minutes.columns, F.sqrt(squared).alias("score"), cause.alias("main_cause"))
     )

@@ -63,7 +63,7 @@ def test_inferred_sides_beat_the_tick_rule_without_seeing_later_sides(spark, cap
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_the_tick_rule_stands_in_when_prices_say_nothing_about_sides(spark, awkward_capture):
+def test_the_tick_rule_stands_in_if_prices_say_nothing_about_sides(spark, awkward_capture, caplog):
     trades = Capture(spark, awkward_capture).trades()
     expected, prices, ticks = [], {}, defaultdict(lambda: "Buy")
     for trade in priced_rows(trades.drop("side")):
@@ -75,6 +75,7 @@ def test_the_tick_rule_stands_in_when_prices_say_nothing_about_sides(spark, awkw
             expected.append((trade["seq"], symbol, ticks[symbol], ticks[symbol]))
     inferred = infer_trade_side(trades, TRAIN_UNTIL)
     assert_same_rows(rows_of(inferred.drop("buy_probability")), expected)
+    assert "using the tick rule" in caplog.text
 
 
 def test_every_symbol_is_nearest_to_the_mean_of_its_own_cluster(any_capture):
@@ -154,6 +155,34 @@ def test_regimes_find_a_planted_storm_and_none_in_a_steady_series(spark):
     assert turbulent[0][-1] == pytest.approx(0.02, rel=0.25)
 
 
+def random_walk(symbol, start, deviations, bad_ticks=()):
+    random, price = Random(17), 100.0
+    for number, deviation in enumerate(deviations):
+        price *= math.exp(random.gauss(0, deviation))
+        shown = 10 * price if number in bad_ticks else price
+        yield start + number * 15 * MINUTE, symbol, "Buy", 1, shown
+
+
+def test_shifting_a_series_in_time_changes_no_regime(spark):
+    deviations = [0.002] * 300 + [0.02] * 100
+    first = at("00:00", day=15).replace(month=2) - 300 * 15 * MINUTE
+    starts = {"A": first, "B": first - timedelta(days=5)}
+    trades = [
+        row for symbol, start in starts.items() for row in random_walk(symbol, start, deviations)
+    ]
+    regimes = [row[3] for row in rows_of(volatility_regimes(archive(spark, trades)))]
+    assert regimes[:399] == regimes[399:]
+    assert regimes[:295] == ["calm"] * 295 and regimes[303:399] == ["turbulent"] * 96
+
+
+def test_a_short_storm_reports_its_own_volatility_beside_a_bad_tick(spark):
+    deviations = [0.002] * 600 + [0.05] * 50 + [0.002] * 350
+    trades = archive(spark, random_walk("A", at("00:00"), deviations, bad_ticks={200}))
+    turbulent = rows_of(volatility_regimes(trades).where("regime = 'turbulent'"))
+    assert 47 <= len(turbulent) <= 53
+    assert turbulent[0][-1] == pytest.approx(0.05, rel=0.25)
+
+
 def test_planted_minutes_are_scored_as_unusual_for_the_right_cause(spark):
     random, start = Random(13), at("00:00")
     trades = [
@@ -174,13 +203,15 @@ def test_planted_minutes_are_scored_as_unusual_for_the_right_cause(spark):
         (at("02:00"), "A", "Buy", 10, 900.0),
         (at("04:00"), "A", "Buy", 10, 10.0),
         (at("03:00"), "new", None, 1, math.nan),
-        (at("03:00"), "new", "other", 1, 1.0),
+        (at("03:00"), "new", "other", 10**9, 1.0),
+        *((at("05:00"), "newer", ("Buy", "Sell")[n % 2], 10, 1 + n / 14000) for n in range(12)),
     ]
     scored = score_unusual_bars(archive(spark, trades + planted))
     unusual = scored.where("is_unusual").select("minute_start", "main_cause")
     assert rows_of(unusual) == [
         (at("01:00"), "volume"),
         (at("02:00"), "price_range"),
+        (at("03:00"), "volume"),
         (at("04:00"), "price_spike"),
     ]
-    assert rows_of(scored.where("symbol = 'new'").select("score", "is_unusual")) == [(None, False)]
+    assert scored.where("score >= 0").count() == scored.count() == 302
