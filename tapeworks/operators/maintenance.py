@@ -50,24 +50,42 @@ def _stretch_of(bars: DataFrame, grain: Grain) -> tuple[Column, Column]:
     return period_start(F.lit(first), grain.length), period_start(F.lit(last + 1), grain.length)
 
 
-def restore_hour_bars(
-    minute_bars: DataFrame, hour_table: KeyedTable, before: datetime
-) -> DataFrame:
-    """Rewrite the hour bars that are missing or count fewer trades than their minutes; list them.
+def restore_hour_bars(minute_bars: DataFrame, hour_table: KeyedTable) -> DataFrame:
+    """Mend hour bars from their minutes, and list those that changed.
 
-    An hour with more trades than its minutes is right, since it waited longer for late trades. Only
-    hours that end by ``before`` are touched, so that those still open can be left to their stream.
+    A bar that is missing or counts fewer trades than its minutes is rebuilt. One with more trades
+    is right, since it waited longer for late ones; so in any other bar only a null metric is
+    filled. An hour that ends after the newest minute bar is not complete yet, and is left to its
+    stream.
     """
     key = ["symbol", HOURLY.start]
-    end = floor_hour(instant(before))
+    _, end = _stretch_of(minute_bars, MINUTELY)
     summed = (
-        minute_bars.where(F.col(MINUTELY.start) < end)
+        minute_bars.where(F.col(MINUTELY.start) < floor_hour(end))
         .groupBy("symbol", floor_hour(MINUTELY.start).alias(HOURLY.start))
-        .agg(*summed_metrics())
+        .agg(
+            F.sum("num_transactions").alias("trades"),
+            F.sum("total_volume").alias("volume"),
+            F.every(F.col("total_volume").isNotNull()).alias("has_all_volumes"),
+        )
     )
-    stored = hour_table.read().select(*key, F.col("num_transactions").alias("stored_trades"))
-    is_short = or_zero("stored_trades") < F.col("num_transactions")
-    restored = materialize(summed.join(stored, key, "left").where(is_short), "restored-hours")
+    stored = hour_table.read().select(*key, F.struct(*BAR_METRICS).alias("stored"))
+    stored_trades, stored_volume = (F.col("stored")[name] for name in BAR_METRICS)
+    is_short = stored_trades < F.col("trades")
+    volume = (
+        F.when(is_short & F.col("has_all_volumes"), F.col("volume"))
+        .when(is_short, F.greatest("volume", stored_volume))
+        .otherwise(F.coalesce(stored_volume, "volume"))
+    )
+    changed = (
+        summed.join(stored, key, "left")
+        .withColumns(
+            {"num_transactions": F.greatest("trades", stored_trades), "total_volume": volume}
+        )
+        .where(~F.struct(*BAR_METRICS).eqNullSafe(F.col("stored")))
+        .select(*key, *BAR_METRICS, stored_trades.alias("stored_trades"))
+    )
+    restored = materialize(changed, "restored-hours")
     hour_table.upsert(restored)
     return restored
 

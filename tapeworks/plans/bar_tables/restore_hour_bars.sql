@@ -1,11 +1,19 @@
-SELECT summed.*, stored.num_transactions::BIGINT AS stored_trades
-FROM (
+WITH summed AS (
     SELECT symbol, time_bucket(INTERVAL 1 HOUR, minute_start) AS hour_start,
-           coalesce(sum(num_transactions), 0)::BIGINT AS num_transactions,
-           coalesce(sum(total_volume), 0)::BIGINT AS total_volume
+           sum(num_transactions) AS trades, sum(total_volume) AS volume,
+           count(total_volume) = count(*) AS has_all_volumes
     FROM minute_aggregates
-    WHERE minute_start < '2024-01-30 11:00:00+00'
     GROUP BY ALL
-) summed
-LEFT JOIN hour_aggregates stored USING (symbol, hour_start)
-WHERE coalesce(stored.num_transactions, 0) < summed.num_transactions
+), mended AS (
+    SELECT summed.*, stored.num_transactions AS old_trades, stored.total_volume AS old_volume,
+           stored.symbol IS NULL AS is_lost, greatest(trades, old_trades) AS new_trades,
+           CASE WHEN old_trades < trades AND has_all_volumes THEN volume
+                WHEN old_trades < trades THEN greatest(volume, old_volume)
+                ELSE coalesce(old_volume, volume) END AS new_volume
+    FROM summed LEFT JOIN hour_aggregates stored USING (symbol, hour_start)
+)
+SELECT symbol, hour_start, new_trades::BIGINT AS num_transactions,
+       new_volume::BIGINT AS total_volume, old_trades::BIGINT AS stored_trades
+FROM mended
+WHERE hour_start + INTERVAL 59 MINUTE <= (SELECT max(minute_start) FROM minute_aggregates)
+  AND (is_lost OR new_trades IS DISTINCT FROM old_trades OR new_volume IS DISTINCT FROM old_volume)

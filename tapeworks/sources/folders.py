@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +42,24 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def rename(self, old: str, new: str) -> None:
-        """Rename the subfolder ``old`` to ``new``."""
+        """Rename the file or subfolder ``old`` to ``new``."""
         if not self._files.rename(self._child(old), self._child(new)):
             raise OSError(f"could not rename {self._child(old)} to {new}")
 
+    def read(self, name: str) -> str:
+        """The text of the small file ``name``."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_new(self, name: str, text: str) -> None:
+        """Make the file ``name``, which appears whole or not at all, and must not exist yet."""
+        if self.holds(name):
+            raise FileExistsError(f"{self._child(name)} already exists")
+        incoming = f"{name}.incoming-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._child(incoming), False)) as stream:
+            stream.write(text.encode())
+        self.rename(incoming, name)
+
     def _child(self, name: str):
         return self._to_path(self._path, name)
 

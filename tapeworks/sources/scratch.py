@@ -1,10 +1,10 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.session import is_local
@@ -50,5 +50,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeworks-"))
-    return context.getCheckpointDir()
+    # In one process all tasks share the application's own folder, which Spark clears at the end.
+    return SparkFiles.getRootDirectory()

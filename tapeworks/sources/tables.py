@@ -1,7 +1,8 @@
 """Tables that hold one row per key and take upserts."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple, Protocol
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeworks.functions.times import utc_date
+from tapeworks.sources.commits import CommitLog
 from tapeworks.sources.folders import Folder
 
 # The partition column of a ParquetTable. A filter on it skips the other days' files.
@@ -19,11 +21,8 @@ DAY_COLUMN = "day"
 # The one partition of a table whose key has no time.
 _UNDATED = date(1970, 1, 1)
 
-_CHANGES = "holds=changes"
-_WHOLE_DAYS = "holds=days"
-
-# Some clusters turn the marker off, and a version without it would never count.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# An upsert is a layer of tier 0, and a merge moves layers one tier up. Whole days have this one.
+_TOP_TIER = 3
 
 
 @dataclass(frozen=True)
@@ -82,29 +81,31 @@ class ConnectorTable:
 
 
 class _Layer(NamedTuple):
-    """One version's rows of one day, by the names of its three nested folders."""
+    """One write's rows of one day, by the names of its three nested folders."""
 
     version: str
-    holds: str
+    attempt: str
     day: str
+    tier: int
 
 
 class ParquetTable:
     """A keyed table in plain Parquet, for one writer at a time.
 
     Overwriting a day in place would lose it if the job died midway, and would pull files from under
-    its readers. So every write is a new folder ``version=<n>/holds=<changes|days>/day=<date>``,
-    which counts once Spark has marked it with ``_SUCCESS``. An upsert costs as much as its own
-    rows, and a DataFrame from :meth:`read` never changes underfoot.
+    its readers. So every write is a new folder ``version=<n>/attempt=<id>/day=<date>``, which
+    counts once a commit lists it among the table's layers. Opening the table reads only the last
+    commit, and a DataFrame from :meth:`read` never changes underfoot.
 
-    A day's rows are those of the newest version that holds the day whole, overlaid with later
-    changes. No file is ever rewritten or removed; see :meth:`superseded_versions`.
+    A day's rows are its layers, overlaid in order. Layers are merged with others of their own tier,
+    so a row is rewritten a few times in all, however often its day is added to. No file is ever
+    changed or removed; see :meth:`superseded_versions`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, max_layers: int = 32):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, max_layers: int = 8):
         """Open the table at ``path``, creating it if absent.
 
-        An upsert compacts the table once a reader has more than ``max_layers`` versions to overlay.
+        An upsert merges a tier once a reader has over ``max_layers`` of its versions to overlay.
         """
         self.spark = spark
         self.path = path
@@ -112,50 +113,74 @@ class ParquetTable:
         self._max_layers = max_layers
         self._folder = Folder(spark, path)
         self._folder.create()
-        self._finished: dict[str, list[_Layer]] = {}
-        self._versions_after_write: list[str] = []
+        self._commits = CommitLog(self._folder)
 
     def read(self) -> DataFrame:
         """The current row of every key, with its ``day``. Compacted days need no shuffle."""
-        alone, stacked = self._live_layers()
-        return self._scan(alone).drop("version").unionByName(self._overlay(stacked))
+        _, layers = self._newest()
+        stacked = _stacked(layers)
+        alone = self._scan([layer for layer in layers if layer not in stacked]).drop("version")
+        return alone.unionByName(self._overlay(stacked)) if stacked else alone
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which hold no key twice, replacing stored rows of the same keys."""
-        self._write(rows, _CHANGES)
-        _, stacked = self._live_layers()
-        if len({layer.version for layer in stacked}) > self._max_layers:
-            self.compact()
+        layers = self._write(rows, tier=0, absorbs=-1)
+        for tier in range(_TOP_TIER + 1):
+            versions = {layer.version for layer in _stacked(layers) if layer.tier == tier}
+            if len(versions) > self._max_layers:
+                layers = self._merge(layers, tier)
 
     def start_from(self, rows: DataFrame) -> None:
         """Take over the ``rows`` of another store, unless this table already holds any."""
-        if not any(self._live_layers()):
+        _, layers = self._newest()
+        if not layers:
             self.replace_days(rows)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of each day that they touch, all days at once."""
-        self._write(rows, _WHOLE_DAYS)
+        self._write(rows, _TOP_TIER, absorbs=_TOP_TIER)
 
     def compact(self) -> None:
         """Merge the layers of every day that has several. No row changes."""
-        _, stacked = self._live_layers()
-        if stacked:
-            self.replace_days(self._overlay(stacked))
+        _, layers = self._newest()
+        if _stacked(layers):
+            self._merge(layers, _TOP_TIER)
 
     def superseded_versions(self) -> list[str]:
-        """The folders that no new reader needs, for a retention policy to expire."""
-        # The newest may still be being written, and its number must not be given out again.
-        versions = self._versions()[:-1]
-        alone, stacked = self._live_layers()
-        needed = {layer.version for layer in alone + stacked}
+        """The folders of rows that no new reader needs, for a retention policy to expire."""
+        number, layers = self._newest()
+        needed = {layer.version for layer in layers}
+        versions = (name for name in self._folder.names() if _version(0) < name < _version(number))
         return [f"{self.path}/{version}" for version in versions if version not in needed]
 
-    def _write(self, rows: DataFrame, holds: str) -> None:
-        versions = self._versions()
-        version = _next_version(versions)
-        writer = self._arranged(self.layout.conform(rows)).write.options(**_MARK_SUCCESS)
-        writer.partitionBy(DAY_COLUMN).parquet(f"{self.path}/{version}/{holds}")
-        self._versions_after_write = [*versions, version]
+    def superseded_commits(self) -> list[str]:
+        """The files and folders of earlier commits, which may be expired as well."""
+        return [f"{self.path}/{name}" for name in self._commits.before(self._newest()[0])]
+
+    def _newest(self) -> tuple[int, list[_Layer]]:
+        number, layers = self._commits.newest()
+        return number, [_Layer(*layer) for layer in layers]
+
+    def _merge(self, layers: list[_Layer], tier: int) -> list[_Layer]:
+        """Within a day, newer layers have lower tiers, so no other layer lies among these."""
+        newest = [layer for layer in _stacked(layers) if layer.tier <= tier]
+        return self._write(self._overlay(newest), min(tier + 1, _TOP_TIER), absorbs=tier)
+
+    def _write(self, rows: DataFrame, tier: int, absorbs: int) -> list[_Layer]:
+        """Commit ``rows`` in place of their days' layers up to the tier ``absorbs``.
+
+        Returns the table's layers. Without rows, nothing is committed.
+        """
+        number, layers = self._newest()
+        version, attempt = _version(number + 1), f"attempt={uuid.uuid4().hex}"
+        writer = self._arranged(self.layout.conform(rows)).write
+        writer.partitionBy(DAY_COLUMN).parquet(f"{self.path}/{version}/{attempt}")
+        names = self._folder.names(f"{version}/{attempt}")
+        if days := [name for name in names if name.startswith(f"{DAY_COLUMN}=")]:
+            layers = [layer for layer in layers if layer.tier > absorbs or layer.day not in days]
+            layers += [_Layer(version, attempt, day, tier) for day in days]
+            self._commits.commit(number + 1, layers)
+        return layers
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Add the ``day``, and put rows in order of time, so that a short look-back skips most.
@@ -172,9 +197,10 @@ class ParquetTable:
         return dated.sortWithinPartitions(DAY_COLUMN, time)
 
     def _scan(self, layers: list[_Layer]) -> DataFrame:
-        schema = f"{self.layout.schema}, version bigint, holds string, {DAY_COLUMN} date"
+        schema = f"{self.layout.schema}, version bigint, attempt string, {DAY_COLUMN} date"
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*("/".join((self.path, *layer)) for layer in layers)).drop("holds")
+        folders = (f"{self.path}/{layer.version}/{layer.attempt}/{layer.day}" for layer in layers)
+        rows = reader.parquet(*folders).drop("attempt")
         return rows if layers else rows.limit(0)
 
     def _overlay(self, layers: list[_Layer]) -> DataFrame:
@@ -184,35 +210,12 @@ class ParquetTable:
         values = [name for name in rows.columns if name not in (*key, "version")]
         return rows.groupBy(*key).agg(*(F.max_by(name, rank).alias(name) for name in values))
 
-    def _versions(self) -> list[str]:
-        """All versions in order. Whoever wrote the newest one need not list them again."""
-        known = self._versions_after_write
-        if known and not self._folder.holds(_next_version(known)):
-            return known
-        return [name for name in self._folder.names() if name.startswith("version=")]
-
-    def _live_layers(self) -> tuple[list[_Layer], list[_Layer]]:
-        """The layers that make up the table: those alone in their day, and those that share it."""
-        by_day = defaultdict(list)
-        for version in self._versions():
-            for layer in self._layers_of(version):
-                if layer.holds == _WHOLE_DAYS:
-                    by_day[layer.day].clear()
-                by_day[layer.day].append(layer)
-        alone = [layers[0] for layers in by_day.values() if len(layers) == 1]
-        return alone, [layer for layers in by_day.values() if len(layers) > 1 for layer in layers]
-
-    def _layers_of(self, version: str) -> list[_Layer]:
-        """A version's layers; none until it is finished, and the same ever after."""
-        if version not in self._finished:
-            for holds in self._folder.names(version):
-                if self._folder.holds(f"{version}/{holds}/_SUCCESS"):
-                    names = self._folder.names(f"{version}/{holds}")
-                    days = (name for name in names if name.startswith(f"{DAY_COLUMN}="))
-                    self._finished[version] = [_Layer(version, holds, day) for day in days]
-        return self._finished.get(version, [])
-
-
-def _next_version(versions: Sequence[str]) -> str:
-    newest = int(versions[-1].removeprefix("version=")) if versions else 0
-    return f"version={newest + 1:010d}"
+
+def _stacked(layers: list[_Layer]) -> list[_Layer]:
+    """The layers that share their day with another."""
+    per_day = Counter(layer.day for layer in layers)
+    return [layer for layer in layers if per_day[layer.day] > 1]
+
+
+def _version(number: int) -> str:
+    return f"version={number:010d}"

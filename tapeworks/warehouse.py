@@ -22,8 +22,8 @@ class Warehouse:
     """The tables and checkpoints below ``folder``, created where absent.
 
     The jobs process what is new and return; with ``every`` they go on at that interval until they
-    are stopped. Given a ``log`` or ``bars`` in other stores, those are used instead of files.
-    ``delays`` says how long each grain waits for late trades; by default that is one bar.
+    are stopped. Given a ``log``, ``bars`` or ``prices`` in other stores, those are used instead of
+    files. ``delays`` says how long each grain waits for late trades; by default that is one bar.
     """
 
     def __init__(
@@ -33,6 +33,7 @@ class Warehouse:
         log: TradeLog | None = None,
         bars: Mapping[Grain, KeyedTable] | None = None,
         delays: Mapping[Grain, timedelta] | None = None,
+        prices: KeyedTable | None = None,
     ):
         self.delays = delays
         self.log = log or FileLog.create(spark, f"{folder}/trade_log", FRAME_PLACE)
@@ -40,7 +41,7 @@ class Warehouse:
             grain: ParquetTable(spark, f"{folder}/{grain.name}_bars", layouts.bars(grain))
             for grain in GRAINS
         }
-        self.prices = ParquetTable(spark, f"{folder}/prices", layouts.PRICE_CACHE)
+        self.prices = prices or ParquetTable(spark, f"{folder}/prices", layouts.PRICE_CACHE)
         self.broken_frames = f"{folder}/broken_frames"
         self.checkpoints = f"{folder}/checkpoints"
 
@@ -81,7 +82,11 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """The table folders that new readers no longer need. Safe to ask while streams run."""
-        return [path for table in self._parquet_tables() for path in table.superseded_versions()]
+        return [
+            path
+            for table in self._parquet_tables()
+            for path in table.superseded_versions() + table.superseded_commits()
+        ]
 
     def respond(
         self,

@@ -1,5 +1,6 @@
 """Keyed tables, and the repairs and folds that are built on them."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tapeworks.market import HOURLY, MINUTE, MINUTELY
 from tapeworks.operators import maintenance
 from tapeworks.sources import layouts
+from tapeworks.sources.commits import CommitLog
+from tapeworks.sources.folders import Folder
 from tapeworks.sources.tables import ParquetTable
 from tests.builders import archive, at, rows_with
 from tests.comparison import content_of, rows_of
@@ -73,9 +76,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, bars):
     assert content_of(bars) == [FIRST_DAY, ("A", at("12:00"), 9, 90)]
 
 
-def test_a_version_counts_only_once_it_is_marked(bars):
+def test_a_version_counts_only_once_it_is_committed(bars):
     upsert(bars, ("A", at("12:00"), 9, 90))
-    max(Path(bars.path).rglob("_SUCCESS")).unlink()
+    max(Path(bars.path, "_commits").rglob("[0-9][0-9]")).unlink()
     assert content_of(reopened(bars)) == [FIRST_DAY, SECOND_DAY]
 
 
@@ -96,6 +99,43 @@ def test_a_table_with_few_writes_a_day_compacts_itself_too(bars):
     assert len(bars.superseded_versions()) == 4
 
 
+def test_an_empty_upsert_commits_nothing(bars):
+    upsert(bars)
+    assert CommitLog(Folder(bars.spark, bars.path)).newest()[0] == 1
+
+
+def test_opening_a_table_costs_the_same_after_10_and_after_3000_commits(bars, monkeypatch):
+    commits, calls = Path(bars.path, "_commits/00/00/00"), Counter()
+    for name in ("holds", "names", "read"):
+
+        def counted(*args, name=name, call=getattr(Folder, name)):
+            calls[name] += 1
+            return call(*args)
+
+        monkeypatch.setattr(Folder, name, counted)
+
+    def calls_after(count):
+        for number in range(2, count + 1):
+            copy = commits / f"{number // 100:02}" / f"{number % 100:02}"
+            copy.parent.mkdir(exist_ok=True)
+            copy.write_text((commits / "00/01").read_text())
+        calls.clear()
+        assert content_of(reopened(bars)) == [FIRST_DAY, SECOND_DAY]
+        return dict(calls)
+
+    assert calls_after(10) == calls_after(3000)
+    assert len(bars.superseded_commits()) == 30
+
+
+def test_merges_leave_alone_what_was_merged_before(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), layouts.bars(MINUTELY), max_layers=2)
+    for minute in range(6):
+        upsert(table, ("A", at(f"12:0{minute}"), 1, 1))
+    upsert(table, ("A", at("12:00"), 9, 9))
+    assert [row[2] for row in content_of(table)] == [9, 1, 1, 1, 1, 1]
+    assert spark.read.parquet(str(tmp_path)).count() == 2 * 6 + 1
+
+
 def test_precedence_keeps_an_older_price_from_coming_back(spark, tmp_path):
     prices = ParquetTable(spark, str(tmp_path), layouts.PRICE_CACHE)
     upsert(prices, ("A_Buy", 1.0, None, None), ("A_Sell", 2.0, 5, 1))
@@ -129,8 +169,8 @@ def test_only_lost_or_short_hours_are_restored(spark, tmp_path):
     still_open = ("lost", at("11:00"), 1, 1)
     minute_bars = rows_with(spark, layouts.bars(MINUTELY).schema, [*minutes, still_open])
 
-    assert maintenance.restore_hour_bars(minute_bars, hours, at("11:30")).count() == 2
-    assert maintenance.restore_hour_bars(minute_bars, hours, at("11:30")).count() == 0
+    assert maintenance.restore_hour_bars(minute_bars, hours).count() == 2
+    assert maintenance.restore_hour_bars(minute_bars, hours).count() == 0
     assert content_of(hours) == [
         ("later", at("10:00"), 9, 9),
         ("lost", at("10:00"), 2, 20),
@@ -138,6 +178,21 @@ def test_only_lost_or_short_hours_are_restored(spark, tmp_path):
     ]
 
 
+def test_a_null_metric_is_filled_and_the_other_kept_in_any_year(spark, tmp_path):
+    hour = at("10:00").replace(year=2025)
+    hours = ParquetTable(spark, str(tmp_path), layouts.bars(HOURLY))
+    upsert(hours, ("count", hour, None, 23), ("volume", hour, 3, None), ("unsure", hour, 1, 9))
+    minutes = [("count", 2, 20), ("volume", 2, 20), ("unsure", 2, None), ("lost", 2, 20)]
+    rows = [(symbol, hour + 59 * MINUTE, *metrics) for symbol, *metrics in minutes]
+    maintenance.restore_hour_bars(rows_with(spark, layouts.bars(MINUTELY).schema, rows), hours)
+    assert content_of(hours) == [
+        ("count", hour, 2, 23),
+        ("lost", hour, 2, 20),
+        ("unsure", hour, 2, 9),
+        ("volume", hour, 3, 20),
+    ]
+
+
 def test_folding_can_be_repeated_and_moved_forward(spark, tmp_path):
     history = ParquetTable(spark, str(tmp_path), layouts.BAR_HISTORY)
     recent = ("A", at("12:16"), 1, None, 8)
