@@ -52,7 +52,8 @@ class StreamGroup:
 
     With ``every``, the queries run a batch at that interval until they are stopped. Without it,
     they process what is there and finish. Leaving the ``with`` block waits for them, stops them
-    all, and raises the failure of any::
+    all, and raises the failure of any. It is a failure too if one is stopped before it has caught
+    up, unless the whole group was told to :meth:`stop`::
 
         with StreamGroup(checkpoints) as streams:
             start_bar_streams(streams, log, tables)
@@ -62,6 +63,7 @@ class StreamGroup:
         self._checkpoints = checkpoints
         self._every = every
         self._reported_until: dict[str, str] = {}
+        self._is_stopped = False
         self.queries: dict[str, StreamingQuery] = {}
 
     def for_each_batch(
@@ -94,6 +96,7 @@ class StreamGroup:
 
     def stop(self) -> None:
         """Stop every query."""
+        self._is_stopped = True
         for query in self.queries.values():
             query.stop()
 
@@ -124,14 +127,24 @@ class StreamGroup:
         is_over = all if self._every is None else any
         next_report = time.monotonic() + _REPORT_SECONDS
         while self.queries:
-            ended = [query.awaitTermination(_POLL_SECONDS) for query in self.queries.values()]
-            if is_over(ended):
+            if is_over([self._has_ended(name) for name in self.queries]):
                 break
             if time.monotonic() >= next_report:
                 self._report_late_rows()
                 next_report += _REPORT_SECONDS
         self._report_late_rows()
 
+    def _has_ended(self, name: str) -> bool:
+        query = self.queries[name]
+        if not query.awaitTermination(_POLL_SECONDS):
+            return False
+        # Status and progress look alike after a stop and after the last batch. This flag, which
+        # processAllAvailable waits for, is set only once the stream has found nothing more to do.
+        is_caught_up = query._jsq.streamingQuery().noNewData()
+        if self._every is None and not (is_caught_up or self._is_stopped):
+            raise RuntimeError(f"the stream {name} was stopped before the end of its input")
+        return True
+
     def _report_late_rows(self) -> None:
         """Warn of what Spark has dropped since the last report, which it does silently."""
         for name, query in self.queries.items():

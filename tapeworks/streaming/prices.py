@@ -32,6 +32,9 @@ def start_price_alerts(
 ) -> None:
     """Append alerts to the folder ``path``. The batches of ``trades`` must come in seq order.
 
+    A batch that goes back behind a stored price fails the stream before it writes anything, since
+    alerts that are already out would be wrong.
+
     A stateful operator would pass all of a busy symbol's trades through one task. Here each batch
     is an ordinary sliced window, and ``last_prices`` carries the state between batches.
     """
@@ -58,8 +61,13 @@ def price_jumps(updates: DataFrame, last_prices: DataFrame, tolerance: float) ->
         reach=1,
         columns=lambda window: {"previous_price": F.lag("price").over(window)},
     )
+    # A stored price comes first in its series, unless an update lies behind it.
+    complaint = F.concat(F.lit("trades came out of seq order, after seq "), F.col("seq"))
+    is_update = F.when(F.col("is_new"), True).when(
+        F.col("previous_price").isNotNull(), F.raise_error(complaint)
+    )
     return (
         paired.withColumn("price_ratio", F.col("price") / F.col("previous_price"))
-        .where(F.col("is_new") & is_outside_band(F.col("price_ratio"), tolerance))
+        .where(F.when(is_update, is_outside_band(F.col("price_ratio"), tolerance)))
         .drop("is_new")
     )

@@ -109,6 +109,15 @@ def test_one_stopped_stream_ends_an_endless_group(rig, topic, tables):
     assert not streams.queries["minute_bars"].isActive
 
 
+def test_a_stream_that_is_stopped_while_catching_up_fails_the_group(rig, topic, tables):
+    topic.send(message("12:00:10"), message("15:00:00"))
+    streams = StreamGroup(rig.checkpoints)
+    with pytest.raises(RuntimeError, match="hour_bars was stopped before the end"), streams:
+        start_bar_streams(streams, topic.log, tables)
+        streams.queries["hour_bars"].stop()
+    assert not streams.queries["minute_bars"].isActive
+
+
 def test_repeats_are_known_across_restarts_and_forgotten_with_their_bar(rig, feed, minutes):
     repeated = message("12:00:01", 1, match_id="a", price="NaN")
     anonymous = message("12:00:02", 10)

@@ -1,5 +1,8 @@
 """The market monitors across batches, restarts and failures."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tapeworks.sources import layouts
 from tapeworks.sources.capture import TRADES
 from tapeworks.sources.folders import read_files, stream_files
@@ -79,6 +82,17 @@ def test_alerts_carry_prices_across_batches_and_are_raised_once(spark, rig, tmp_
     ]
 
 
+def test_alerts_refuse_a_batch_that_goes_behind_a_stored_price(spark, rig, tmp_path):
+    arrivals = Inbox(tmp_path / "trades", TRADES)
+    trades, path = stream_files(spark, arrivals.path, TRADES), str(tmp_path / "alerts")
+    last_prices = rig.table(layouts.LATEST_PRICES)
+    arrivals.add(price_updates({1: 100.0, 3: 200.0}))
+    rig.run(start_price_alerts, trades, last_prices, path)
+    arrivals.add(price_updates({2: 200.0}))
+    with pytest.raises(StreamingQueryException, match="out of seq order, after seq 3"):
+        rig.run(start_price_alerts, trades, last_prices, path)
+
+
 def test_latest_prices_do_not_depend_on_the_order_of_batches(spark, rig, tmp_path):
     arrivals, table = Inbox(tmp_path / "trades", TRADES), rig.table(layouts.LATEST_PRICES)
     for batch in ({7: 70.0, 8: 80.0}, {3: 30.0}):
