@@ -77,3 +77,29 @@ def parse_trade_time(text: Column) -> Column:
 def write_message(*fields: Column | str) -> Column:
     """``fields`` as one line of UTF-8 JSON. Nulls are written out, and times keep microseconds."""
     return F.to_json(F.struct(*fields), _WRITE_OPTIONS).cast("binary")
+
+
+def written_values(text: Column) -> Column:
+    """The five values of the message ``text``, in their order, each as JSON of its own type.
+
+    A string keeps its quotes and a number has none, whatever the field should hold. A missing value
+    is ``null``.
+    """
+
+    def values_as(kind: str) -> Column:
+        parsed = F.array(read_json(text, ", ".join(f"{name} {kind}" for name in MESSAGE_FIELDS)))
+        return F.transform(parsed, lambda one: F.array(*map(one.getField, MESSAGE_FIELDS)))[0]
+
+    def written(plain: Column, typed: Column) -> Column:
+        # Only a variant knows a string from a number, but it would turn the number 3.0 into 3.
+        quoted = F.when(F.schema_of_variant(typed) == "STRING", F.to_json(typed))
+        return F.coalesce(quoted, plain, F.lit("null"))
+
+    return F.zip_with(values_as("string"), values_as("variant"), written)
+
+
+def message_of(values: Column) -> Column:
+    """The text of a message that has these :func:`written_values`."""
+    keys = F.lit([f'"{name}":' for name in MESSAGE_FIELDS])
+    entries = F.zip_with(keys, values, lambda key, value: F.concat(key, value))
+    return F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))

@@ -13,9 +13,12 @@ from tapeworks.functions.messages import (
     evaluated_once,
     is_infinite,
     is_json_object,
+    message_of,
     parse_trade_time,
     read_json,
     strict_price,
+    write_message,
+    written_values,
 )
 from tapeworks.market import TRADE_FIELDS
 from tapeworks.operators.trades import (
@@ -34,19 +37,25 @@ MALFORMED = "malformed"
 # In a frame, a message may also carry the exchange's id of the trade.
 _FEED_MESSAGE = f"{MESSAGE_SCHEMA}, match_id string"
 
+# A typed parse hands on any JSON value as text. Such texts may not have been strings.
+_PERHAPS_NO_STRING = r"\A(?:[\[{]|(?:true|false|[-+.\deE]++)\z)"
+
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Add each frame's ``kind`` and, for a trade frame, its ``messages``.
 
     ``messages`` has one entry per element of the frame's data, null where that is no object.
     Nearly all frames are read by one typed parse. Spark gives up on a whole array when one element
-    has the wrong type, so a frame with any flaw is read again, element by element.
+    has the wrong type, so a frame with any flaw is read again, element by element. Its messages
+    also keep their values ``as_written``, because the typed fields lose the mistyped ones.
     """
     payload, typed, frame = F.col("payload"), F.col("_typed"), F.col("_frame")
     schema = f"table string, data array<struct<{_FEED_MESSAGE}>>, {UNPARSED} string"
-    any_infinite = F.exists(typed["data"], lambda message: is_infinite(message["price"]))
-    flawless = typed.isNotNull() & typed[UNPARSED].isNull() & ~any_infinite.eqNullSafe(True)
-    content = F.when(flawless, typed.dropFields(UNPARSED)).when(
+    in_doubt = F.exists(typed["data"], _is_doubtful).eqNullSafe(True)
+    flawless = typed.isNotNull() & typed[UNPARSED].isNull() & ~in_doubt
+    nothing = F.lit(None).cast("string")
+    data = F.transform(typed["data"], lambda message: message.withField("as_written", nothing))
+    content = F.when(flawless, F.struct(typed["table"].alias("table"), data.alias("data"))).when(
         is_json_object(payload), _read_by_element(payload)
     )
     kind = (
@@ -64,24 +73,44 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def _read_by_element(payload: Column) -> Column:
-    """The ``table`` and ``data`` of a well-formed frame, with each element parsed on its own."""
+def data_objects(payload: Column) -> Column:
+    """The text of each element of a well-formed frame's data; null where it is no object."""
 
-    def read_element(text: Column, element: Column) -> Column:
+    def if_object(text: Column, element: Column) -> Column:
         # As text, a string that holds JSON looks like an object; only its variant tells them apart.
-        is_object = text.startswith("{") & ~F.schema_of_variant(element).eqNullSafe("STRING")
-        message = read_json(text, _FEED_MESSAGE)
-        return F.when(is_object, F.struct(message.alias("message"), text.alias("text")))
-
-    def check_price(element: Column) -> Column:
-        message = element["message"]
-        return message.withField("price", strict_price(message["price"], element["text"]))
+        is_string = F.schema_of_variant(element).eqNullSafe("STRING")
+        return F.when(text.startswith("{") & ~is_string, text)
 
     texts = read_json(payload, "data array<string>")["data"]
     variants = F.coalesce(read_json(payload, "data array<variant>")["data"], F.array())
+    return F.zip_with(texts, variants, if_object)
+
+
+def _is_doubtful(message: Column) -> Column:
+    """Whether a typed parse may have accepted something that the message format does not."""
+    doubtful = is_infinite(message["price"])
+    for field in ("timestamp", "symbol", "side"):
+        doubtful |= message[field].rlike(_PERHAPS_NO_STRING)
+    return doubtful
+
+
+def _read_by_element(payload: Column) -> Column:
+    """The ``table`` and ``data`` of a well-formed frame, with each element parsed on its own."""
+
+    def read_element(text: Column) -> Column:
+        return F.struct(read_json(text, _FEED_MESSAGE).alias("message"), text.alias("text"))
+
+    def complete(element: Column) -> Column:
+        message, text = element["message"], element["text"]
+        # The doubt is null, too, if one of the other four fields is.
+        is_faithful = message["size"].isNotNull() & _is_doubtful(message).eqNullSafe(False)
+        as_written = F.when(~is_faithful, message_of(written_values(text)))
+        checked = message.withField("price", strict_price(message["price"], text))
+        return checked.withField("as_written", as_written)
+
     return F.struct(
         read_json(payload, "table string")["table"].alias("table"),
-        F.transform(F.zip_with(texts, variants, read_element), check_price).alias("data"),
+        F.transform(F.transform(data_objects(payload), read_element), complete).alias("data"),
     )
 
 
@@ -101,11 +130,26 @@ def explode_trades(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``pos`` is the message's place among all elements of the frame's data, from 0. The frame's
     columns named in ``keep`` are passed on.
     """
+    messages = _one_per_message(decoded, keep)
+    return project_trade_fields(messages.withColumn("match_id", F.col("message.match_id")))
+
+
+def feed_records(decoded: DataFrame) -> DataFrame:
+    """One log record per message of a trade frame, together with its typed fields.
+
+    The ``payload`` has the five values as they were received, also the mistyped ones.
+    """
+    fields = (F.col("message")[name].alias(name) for name in MESSAGE_FIELDS)
+    payload = F.coalesce(F.col("message.as_written").cast("binary"), write_message(*fields))
+    messages = _one_per_message(decoded, ["received_at"]).withColumn("payload", payload)
+    return project_trade_fields(messages.withColumnRenamed("received_at", "logged_at"))
+
+
+def _one_per_message(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
     elements = filter_trade_frames(decoded).select(
         "frame_seq", *keep, F.posexplode("messages").alias("pos", "message")
     )
-    messages = elements.where(F.col("message").isNotNull())
-    return project_trade_fields(messages.withColumn("match_id", F.col("message.match_id")))
+    return elements.where(F.col("message").isNotNull())
 
 
 def feed_trades(frames: DataFrame) -> DataFrame:

@@ -11,16 +11,22 @@ from tapeworks.functions.messages import (
     MESSAGE_FIELDS,
     MESSAGE_SCHEMA,
     evaluated_once,
+    is_infinite,
     is_json_object,
+    message_of,
     parse_trade_time,
     payload_text,
     read_json,
     strict_price,
     write_message,
+    written_values,
 )
-from tapeworks.functions.prices import is_real_price, parse_price
+from tapeworks.functions.prices import is_real_price
 from tapeworks.market import BUY, SELL, TRADE_FIELDS, WATCHLIST
 
+_QUOTED_NUMBER = r'\A"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"\z'
+_EPOCH_TIME = r"\A(?:\d{10}|\d{13}|\d{16})\z"
+
 
 def project_trade_fields(rows: DataFrame) -> DataFrame:
     """Replace the struct column ``message`` by the five trade fields, dropping its others."""
@@ -75,23 +81,27 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def repaired_records(rejected: DataFrame) -> DataFrame:
     """The ``rejected`` records that hold a whole trade in the wrong spelling, rewritten as valid.
 
-    Mended are quoted numbers, whole sizes with a fraction of zero, and times in epoch milliseconds.
-    Nothing is guessed: a record that lacks a value stays rejected.
+    A size or price that is a finite JSON number in quotes loses them. An unquoted time of 10, 13 or
+    16 digits is taken as seconds, milliseconds or microseconds since the epoch. Nothing is guessed:
+    a record that is still invalid after that stays rejected.
     """
-    as_text = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
-    message = evaluated_once(read_json(payload_text(F.col("payload")), as_text))
-    time, size = F.col("message.timestamp"), F.col("message.size")
-    from_millis = F.when(time.rlike(r"\A\d{13}\z"), F.timestamp_millis(time.try_cast("bigint")))
-    mended = rejected.withColumn("message", message).withColumns(
-        {
-            "made_at": F.coalesce(parse_trade_time(time), from_millis),
-            "symbol": F.col("message.symbol"),
-            "side": F.col("message.side"),
-            "size": F.regexp_extract(size, r"\A(-?\d+)(\.0+)?\z", 1).try_cast("int"),
-            "price": parse_price(F.col("message.price")),
-        }
+    time, symbol, side, size, price = (F.col("_values")[n] for n in range(len(MESSAGE_FIELDS)))
+
+    def unquoted(value: Column) -> Column:
+        number = F.regexp_extract(value, _QUOTED_NUMBER, 1)
+        return F.when(~is_infinite(number.try_cast("double")), number).otherwise(value)
+
+    respelled = message_of(F.array(time, symbol, side, unquoted(size), unquoted(price)))
+    epoch_micros = F.when(time.rlike(_EPOCH_TIME), F.rpad(time, 16, "0").try_cast("bigint"))
+    values = evaluated_once(written_values(payload_text(F.col("payload"))))
+    rewritten = (
+        rejected.where(is_json_object(payload_text(F.col("payload"))))
+        .withColumn("_values", values)
+        .withColumn("payload", respelled.cast("binary"))
     )
-    whole = drop_incomplete_trades(mended).drop("message")
+    made_at = F.coalesce("made_at", F.timestamp_micros(epoch_micros))
+    mended = normalize_trades(decode_trades(rewritten)).withColumn("made_at", made_at)
+    whole = drop_incomplete_trades(mended).drop("_values")
     return encode_trades(whole.withColumnRenamed("made_at", "timestamp"))
 
 

@@ -1,20 +1,4 @@
--- uses: log_messages, log_trades
-WITH rejected AS (
-    SELECT *, document ->> '$.timestamp' AS time_text, document ->> '$.size' AS size_text,
-           trim(document ->> '$.price') AS price_text
-    FROM log_messages ANTI JOIN log_trades USING (log_partition, log_offset)
-), mended AS (
-    SELECT log_partition, log_offset,
-           CASE WHEN regexp_full_match(time_text, '\d{13}')
-                THEN epoch_ms(try_cast(time_text AS BIGINT))::TIMESTAMPTZ
-                ELSE made_at END AS made_at,
-           symbol, side,
-           CASE WHEN regexp_full_match(size_text, '-?\d+(\.0+)?')
-                THEN try_cast(size_text AS INTEGER)::BIGINT END AS size,
-           CASE WHEN regexp_full_match(
-                    price_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity')
-                THEN try_cast(price_text AS DOUBLE) END AS price
-    FROM rejected
-)
-SELECT * FROM mended
-WHERE COLUMNS(['made_at', 'symbol', 'side', 'size', 'price']) IS NOT NULL
+-- uses: mended_messages
+SELECT place AS log_partition, step AS log_offset, made_at, symbol, side, size, price
+FROM mended_messages
+WHERE source = 'log'

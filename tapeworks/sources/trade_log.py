@@ -15,6 +15,9 @@ TOPIC_PLACE = ("log_partition", "log_offset")
 FRAME_PLACE = ("frame_seq", "pos")
 ARCHIVE_PLACE = ("seq",)
 
+# A log that may deliver a record twice gives its stream this column, in which the two agree.
+ORIGIN = "origin"
+
 
 class TradeLog(Protocol):
     """Records with their ``place`` columns, ``logged_at`` and ``payload``."""
@@ -69,7 +72,9 @@ class FileLog:
 class KafkaLog:
     """A trade log in an unkeyed Kafka topic; needs Spark's Kafka connector on the class path.
 
-    Spark's Kafka sink delivers at least once, so a retried batch may repeat records.
+    Spark's Kafka sink delivers at least once, so a retried batch may repeat records. Each message
+    therefore names its origin, such as its frame and position, in a header. :meth:`read` and the
+    bar streams count an origin once. A message without that header is its own origin.
     """
 
     spark: SparkSession
@@ -79,29 +84,43 @@ class KafkaLog:
     place: tuple[str, ...] = field(default=TOPIC_PLACE, init=False)
 
     def read(self) -> DataFrame:
-        """All records that the topic still holds."""
-        return self._load(self.spark.read)
+        """All records that the topic still holds, each in the place where it first appeared."""
+        first = F.min(F.struct("logged_at", *self.place, "payload")).alias("first")
+        firsts = self._load(self.spark.read).groupBy(ORIGIN).agg(first).select("first.*")
+        return firsts.select(*self.place, "logged_at", "payload")
 
     def stream(self) -> DataFrame:
-        """All records as a stream, from the earliest."""
+        """All records as a stream, from the earliest, with their ``ORIGIN`` and with any repeats.
+
+        Only a reader's own watermark can tell how long an origin has to be remembered.
+        """
         return self._load(self.spark.readStream)
 
     def append(self, records: DataFrame, batch_name: str) -> None:
-        """Add ``records``; the brokers give them their place."""
-        messages = records.select(F.col("payload").alias("value"))
+        """Add ``records``, whose old place becomes their origin; the brokers give a new one."""
+        places = {*FRAME_PLACE, *ARCHIVE_PLACE, *TOPIC_PLACE}
+        if not (place := [name for name in records.columns if name in places]):
+            raise ValueError("records need the columns of a place, by which repeats can be told")
+        origin = F.to_json(F.struct(*place)).cast("binary")
+        headers = F.array(F.struct(F.lit(ORIGIN).alias("key"), origin.alias("value")))
+        messages = records.select(F.col("payload").alias("value"), headers.alias("headers"))
         messages.write.save(format="kafka", **self._options(topic=self.topic))
 
     def _load(self, reader) -> DataFrame:
-        # Without minPartitions, one task would parse all that a busy topic partition holds.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
         options = self._options(
-            subscribe=self.topic, startingOffsets="earliest", minPartitions=tasks
+            subscribe=self.topic,
+            startingOffsets="earliest",
+            includeHeaders="true",
+            # Otherwise one task would parse all that a busy topic partition holds.
+            minPartitions=str(self.spark.sparkContext.defaultParallelism),
         )
+        named = F.get(F.filter("headers", lambda header: header["key"] == ORIGIN), 0)["value"]
         return reader.load(format="kafka", **options).select(
             F.col("partition").cast("bigint").alias("log_partition"),
             F.col("offset").alias("log_offset"),
             F.col("timestamp").alias("logged_at"),
             F.col("value").alias("payload"),
+            F.coalesce(named.cast("string"), F.concat_ws(":", "partition", "offset")).alias(ORIGIN),
         )
 
     def _options(self, **defaults: str) -> dict[str, str]:

@@ -11,18 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import interval
-from tapeworks.market import Grain
-from tapeworks.operators.bars import build_bars
+from tapeworks.market import BAR_METRICS, Grain
+from tapeworks.operators.bars import build_bars, count_and_volume
 from tapeworks.operators.frames import feed_trades
 from tapeworks.operators.trades import valid_trades
 from tapeworks.sources.tables import KeyedTable
-from tapeworks.sources.trade_log import TradeLog
+from tapeworks.sources.trade_log import ORIGIN, TradeLog
 from tapeworks.streaming.group import Batch, StreamGroup
 
 
 def closed_bars(trades: DataFrame, grain: Grain, delay: timedelta | None = None) -> DataFrame:
-    """The bars of a stream of complete trades as they close. The default delay is one bar."""
-    return build_bars(_waiting(trades, grain, delay), grain)
+    """The bars of a stream of complete trades as they close. The default delay is one bar.
+
+    Trades that name their origin count once for each. An origin is forgotten when its bar closes.
+    """
+    waiting = _waiting(trades, grain, delay)
+    if ORIGIN not in trades.columns:
+        return build_bars(waiting, grain)
+    return (
+        waiting.select(F.window("made_at", interval(grain.length)), ORIGIN, "symbol", "size")
+        .dropDuplicates(["window", ORIGIN])
+        .groupBy("symbol", "window")
+        .agg(*count_and_volume())
+        .select("symbol", F.col("window.start").alias(grain.start), *BAR_METRICS)
+    )
 
 
 def start_bar_streams(

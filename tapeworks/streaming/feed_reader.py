@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.market import WATCHLIST
-from tapeworks.operators.frames import decode_frames, explode_trades, is_broken
+from tapeworks.operators.frames import decode_frames, feed_records, is_broken
 from tapeworks.operators.prices import latest_feed_prices
-from tapeworks.operators.trades import encode_trades, filter_symbols
+from tapeworks.operators.trades import filter_symbols
 from tapeworks.sources.folders import append_once
 from tapeworks.sources.scratch import cached
 from tapeworks.sources.tables import KeyedTable
@@ -25,7 +25,7 @@ class FeedTargets:
     """Where the feed reader writes; ``quarantine`` is a folder for broken frames."""
 
     log: TradeLog
-    prices: KeyedTable
+    prices: KeyedTable | None
     quarantine: str
 
 
@@ -33,13 +33,18 @@ def start_feed_reader(
     streams: StreamGroup,
     frames: DataFrame,
     targets: FeedTargets,
-    watchlist: Sequence[str] = WATCHLIST,
+    watchlist: Sequence[str] | None = WATCHLIST,
 ) -> None:
     """Publish each watchlist trade in the stream ``frames``, and store its price.
 
-    Incomplete trades are published too, since validation belongs to the log's readers.
+    Incomplete and mistyped trades are published too, with their values as received, since
+    validation and repair belong to the log's readers. Without a ``watchlist``, every message is
+    published.
     """
-    is_watched = F.exists("messages", lambda message: message["symbol"].isin(*watchlist))
+    if watchlist is None:
+        is_watched = F.col("messages").isNotNull()
+    else:
+        is_watched = F.exists("messages", lambda message: message["symbol"].isin(*watchlist))
     relevant = (
         decode_frames(frames)
         .where(is_broken() | is_watched)
@@ -51,17 +56,19 @@ def start_feed_reader(
 
 
 def _publish(
-    decoded: DataFrame, batch: Batch, targets: FeedTargets, watchlist: Sequence[str]
+    decoded: DataFrame, batch: Batch, targets: FeedTargets, watchlist: Sequence[str] | None
 ) -> None:
     """Write one batch of frames to all three targets, parsing it once.
 
     Each write can be repeated, so a batch that failed between two of them is simply run again.
     """
     with cached(decoded):
-        messages = filter_symbols(explode_trades(decoded, keep=["received_at"]), watchlist)
-        records = encode_trades(messages).withColumnRenamed("received_at", "logged_at")
+        records = feed_records(decoded)
+        if watchlist is not None:
+            records = filter_symbols(records, watchlist)
         targets.log.append(records, batch.name)
-        targets.prices.upsert(latest_feed_prices(messages))
+        if targets.prices:
+            targets.prices.upsert(latest_feed_prices(records))
         broken = decoded.where(is_broken()).drop("messages")
         if num_broken := broken.count():
             append_once(broken, targets.quarantine, batch.name)

@@ -4,13 +4,22 @@ The connectors themselves are replaced by stand-ins, so no broker or database is
 """
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tapeworks.market import HOURLY
+from tapeworks.market import HOURLY, MINUTELY
+from tapeworks.sources import layouts
 from tapeworks.sources.cassandra import cassandra_bars
+from tapeworks.sources.tables import ConnectorTable
 from tapeworks.sources.trade_log import KafkaLog
-from tests.builders import at, rows_with
-from tests.comparison import rows_of
+from tapeworks.warehouse import Warehouse
+from tests.builders import at, message, rows_with, trade_frame
+from tests.comparison import content_of, rows_of
+from tests.streams import Failing
+
+HEADERS = "array<struct<key: string, value: binary>>"
 
 
 class StandIn:
@@ -37,18 +46,66 @@ def connector(monkeypatch):
 
 def test_a_topic_is_read_from_its_start_and_written_without_keys(spark, connector):
     columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    connector.stored = rows_with(spark, columns, [(None, b"{}", 2, 70, at("12:00"))])
+    stored = rows_with(
+        spark, columns, [(None, b"{}", 2, offset, at("12:00")) for offset in (70, 71)]
+    )
+    connector.stored = stored.withColumn("headers", F.lit(None).cast(HEADERS))
     log = KafkaLog(spark, "broker.invalid:9092", "trades", {"maxOffsetsPerTrigger": "10"})
 
-    assert rows_of(log.read()) == [(2, 70, at("12:00"), b"{}")]
+    assert rows_of(log.read()) == [(2, 70, at("12:00"), b"{}"), (2, 71, at("12:00"), b"{}")]
     expected = {"subscribe": "trades", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
     assert connector.options.items() >= expected.items()
 
     log.append(log.read(), "batch")
-    assert connector.written.columns == ["value"]
+    assert connector.written.columns == ["value", "headers"]
     assert connector.options.items() >= {"format": "kafka", "topic": "trades"}.items()
 
 
+@pytest.fixture
+def topic_in_files(spark, tmp_path, monkeypatch):
+    """A Kafka log whose topic is a folder. Like a broker, it takes every message sent to it."""
+    folder = str(tmp_path / "topic")
+    schema = f"value binary, headers {HEADERS}, partition int, offset bigint, timestamp timestamp"
+    places = {"partition": F.lit(0), "offset": F.xxhash64(F.uuid()), "timestamp": F.now()}
+
+    def save(writer, **_):
+        writer._df.withColumns(places).write.parquet(folder, mode="append")
+
+    def load(reader, **options):
+        assert options.items() >= {"format": "kafka", "includeHeaders": "true"}.items()
+        return reader.schema(schema).parquet(folder)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    return KafkaLog(spark, "broker.invalid:9092", "trades")
+
+
+def test_a_batch_that_reaches_the_topic_twice_counts_once(
+    spark, rig, feed, topic_in_files, tmp_path
+):
+    twin = message("12:00:10", 5)
+    feed.send(trade_frame(twin, twin, message("12:09:00")))
+    warehouse = Warehouse(spark, str(rig.folder), topic_in_files)
+    failing = Warehouse(spark, str(rig.folder), topic_in_files, prices=Failing(warehouse.prices))
+    with pytest.raises(StreamingQueryException, match="staged failure"):
+        failing.ingest(feed.frames)
+    warehouse.run(feed.frames)
+
+    sent = spark.read.parquet(str(tmp_path / "topic")).selectExpr("string(headers[0].value)")
+    assert rows_of(sent) == [(f'{{"frame_seq":1,"pos":{pos}}}',) for pos in (0, 0, 1, 1, 2, 2)]
+    assert topic_in_files.read().count() == 3
+    assert content_of(warehouse.bars[MINUTELY]) == [("ETHUSD", at("12:00"), 2, 10)]
+
+
+def test_prices_can_live_in_another_store(spark, connector, tmp_path):
+    connector.stored = rows_with(spark, layouts.PRICE_CACHE.schema, [("A_Buy", 2.5, 1, 0)])
+    prices = ConnectorTable(spark, "key-value", {"table": "prices"}, layouts.PRICE_CACHE)
+    answer = Warehouse(spark, str(tmp_path), prices=prices).respond("/current_price", "A")
+    assert rows_of(answer) == [('{"symbol":"A","buy_price":2.5,"sell_price":null}',)]
+    assert not (tmp_path / "prices").exists()
+
+
 def test_cassandra_bars_use_the_stored_column_names(spark, connector):
     columns = "hour timestamp, symbol string, num_transactions int, total_volume int"
     connector.stored = rows_with(spark, columns, [(at("12:00"), "A", 1, 2)])

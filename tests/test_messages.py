@@ -85,10 +85,13 @@ def test_anything_but_a_whole_json_object_is_unreadable(spark):
 def test_repairs_mend_spellings_and_guess_nothing(spark):
     mendable = [
         message("12:00:00", size="3"),
-        message("12:00:00", size=3.0, price="1e2"),
-        message("", size=3, timestamp=1704196800000),
+        message("12:00:00", size=3, price="1e2"),
+        *(message("", size=3, timestamp=1704196800 * 1000**n) for n in range(3)),
     ]
     lost = [message("12:00:00", size=3.5), message("12:00:00", price="n/a"), message(""), "{"]
+    lost += [message("12:00:00", size=size) for size in (3.0, "3.0", "03", " 3", f"{2**31}")]
+    lost += [message("12:00:00", price=price) for price in ("1e999", "+1", ".5")]
+    lost += [message("", timestamp=time) for time in ("1704196800", 17041968000, -170419680)]
     repaired = trades.repaired_records(trades.rejected_records(records(spark, mendable + lost)))
     assert repaired.count() == len(mendable)
     decoded = trades.valid_trades(repaired).select(*TRADE_FIELDS)
