@@ -4,7 +4,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,11 +175,20 @@ def _add_jobs(parser: ArgumentParser) -> None:
                 f"--{option.name.replace('_', '-')}",
                 type=datetime.fromisoformat if kind is datetime else kind,
                 nargs="+" if get_origin(option.annotation) is Sequence else None,
-                default=option.default,
-                help="default: %(default)s",
+                **_default_of(option, kind),
             )
 
 
+def _default_of(option: inspect.Parameter, kind: type) -> dict:
+    """A job's own default times and symbols describe the sample capture, not the user's."""
+    if option.name == "as_of":
+        return {"default": datetime.now(UTC), "help": "UTC time; by default now"}
+    if kind is datetime:
+        return {"required": True, "help": "UTC time"}
+    default = WATCHLIST if option.name == "symbols" else option.default
+    return {"default": default, "help": "default: %(default)s"}
+
+
 def _options_of(function: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

@@ -1,14 +1,16 @@
 """The command line, from recorded frames to printed answers."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from tapeworks import cli
-from tapeworks.market import MINUTELY
+from tapeworks.market import HOUR, HOURLY, MINUTELY
+from tapeworks.sources import layouts
 from tapeworks.sources.capture import Capture
-from tests.builders import at, message, trade_frame
+from tests.builders import at, message, rows_with, trade_frame
 from tests.comparison import rows_of
 
 AS_OF = "2024-01-02T12:30:45"
@@ -112,6 +114,16 @@ def test_a_trade_dropped_as_late_comes_back_through_a_snapshot(spark, feed, tmp_
     assert rows_of(copied.trade_log().read().select("log_offset")) == [(1,), (2,), (3,)]
 
 
+def test_a_job_asks_about_now_and_assumes_no_other_times(spark, tmp_path):
+    hour = datetime.now(UTC).replace(minute=0, second=0, microsecond=0) - 3 * HOUR
+    bars = rows_with(spark, layouts.bars(HOURLY).schema, [("A", hour, 1, 2)])
+    Capture(spark, str(tmp_path)).save("hour_aggregates", bars)
+    cli.main(["job", "hourly_stats", str(tmp_path), "--save", f"{tmp_path}/stats"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stats")) == [("A", hour, 1, 2)]
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["job", "bar_range_scan", str(tmp_path)])
+
+
 def test_a_job_takes_its_parameters_as_options(spark, capture, tmp_path):
     options = ["--symbols", "A", "B", "--minutes", "5", "--as-of", "2020-01-01T00:00"]
     cli.main(["job", "recent_trade_count", capture, "--save", f"{tmp_path}/counts", *options])
