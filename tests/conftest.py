@@ -1,17 +1,18 @@
 """The Spark session and the data that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tapeworks.session import build_session, session_settings
 from tapeworks.skew.slices import MIN_SLICE_ROWS_SETTING
 from tapeworks.sources.capture import Capture
-from tests.awkward_capture import write_awkward_capture
-from tests.builders import Feed, Topic
+from tests.awkward_capture import SCHEMAS, write_awkward_capture
+from tests.builders import Feed, Topic, arrow_table
 from tests.streams import Rig
 
 
@@ -46,6 +47,18 @@ def awkward_capture(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def tiny_capture(tmp_path) -> Callable[..., str]:
+    """Writes a capture whose tables hold the given rows, or none, and returns its folder."""
+
+    def write(**tables: list[tuple]) -> str:
+        for name, schema in SCHEMAS.items():
+            pq.write_table(arrow_table(schema, tables.get(name, [])), tmp_path / f"{name}.parquet")
+        return str(tmp_path)
+
+    return write
+
+
 @pytest.fixture(params=["capture", "awkward_capture"])
 def any_capture(request, spark) -> Capture:
     """Each of the two captures in turn."""
