@@ -40,13 +40,13 @@ def build_bars(trades: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
-def stack_grains(bars: Mapping[Grain, DataFrame]) -> DataFrame:
+def stack_grains(bars: Mapping[Grain, DataFrame], extra: Sequence[str] = ()) -> DataFrame:
     """Bars of several grains in one table, told apart by ``grain`` and timed by ``bar_start``."""
     labelled = (
         rows.withColumns({"grain": F.lit(grain.name), "bar_start": F.col(grain.start)})
         for grain, rows in bars.items()
     )
-    columns = ("grain", "symbol", "bar_start", *BAR_METRICS)
+    columns = ("grain", "symbol", "bar_start", *BAR_METRICS, *extra)
     return reduce(DataFrame.unionByName, (rows.select(*columns) for rows in labelled))
 
 

@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.market import HOURLY, MINUTE, MINUTELY, Grain
+from tapeworks import migration, recovery
+from tapeworks.market import GRAINS, HOURLY, MINUTE, MINUTELY, Grain
 from tapeworks.operators import maintenance
 from tapeworks.operators.bars import stack_grains
 from tapeworks.plans import defaults
@@ -13,6 +14,7 @@ from tapeworks.sources import layouts
 from tapeworks.sources.capture import Capture
 from tapeworks.sources.scratch import scratch_folder
 from tapeworks.sources.tables import DAY_COLUMN, ParquetTable
+from tapeworks.sources.trade_log import FRAME_PLACE, FileLog
 from tapeworks.streaming.aggregator import start_bar_streams, start_deduped_bars
 from tapeworks.streaming.group import StreamGroup
 from tapeworks.streaming.replay import Replay
@@ -85,14 +87,12 @@ def backfill_hour_bars(spark: SparkSession, folder: str, *, out: str | None = No
     return _backfill(spark, folder, HOURLY, out)
 
 
-def restore_hour_bars(
-    spark: SparkSession, folder: str, *, before: datetime = defaults.AS_OF, out: str | None = None
-) -> DataFrame:
+def restore_hour_bars(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
     """In a copy of the hour store, restore lost hours from their minute bars, and list them."""
     capture = Capture(spark, folder)
     table = Warehouse(spark, out or scratch_folder(spark, "warehouse")).bars[HOURLY]
     table.start_from(capture.bars(HOURLY))
-    return maintenance.restore_hour_bars(capture.bars(MINUTELY), table, before)
+    return maintenance.restore_hour_bars(capture.bars(MINUTELY), table)
 
 
 def compact_minute_history(
@@ -111,6 +111,31 @@ def compact_minute_history(
     return history.read().drop(DAY_COLUMN)
 
 
+def recover_feed_trades(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
+    """Log the feed as received, and count both its valid and its mendable trades in closed bars."""
+    out = out or scratch_folder(spark, "recovery")
+    log = FileLog.create(spark, f"{out}/full_log", FRAME_PLACE)
+    tables = {
+        grain: ParquetTable(spark, f"{out}/recovered_{grain.name}s", recovery.recovered_bars(grain))
+        for grain in GRAINS
+    }
+    frames = Capture(spark, folder).frame_stream()
+    recovery.recover(frames, log, f"{out}/rejected", tables, f"{out}/checkpoints/recovery")
+    bars = {grain: table.read() for grain, table in tables.items()}
+    return stack_grains(bars, recovery.MENDED_METRICS)
+
+
+def migrate_stores(spark: SparkSession, folder: str, *, out: str | None = None) -> DataFrame:
+    """Move all three stores into a warehouse, adding the bars that were too large for them."""
+    out = out or scratch_folder(spark, "warehouse")
+    target = Warehouse(spark, out)
+    migration.migrate(Capture(spark, folder), target.bars, target.prices, f"{out}/definitions")
+    bars = _all_bars(target).withColumnsRenamed({"grain": "store", "symbol": "entry"})
+    prices = target.prices.read().selectExpr("'price' AS store", "cache_key AS entry", "price")
+    stores = bars.unionByName(prices, allowMissingColumns=True)
+    return stores.withColumn("oversized", migration.is_oversized())
+
+
 def _stream_bars(spark: SparkSession, folder: str, grain: Grain, out: str | None) -> DataFrame:
     log = Capture(spark, folder).trade_log()
     warehouse = Warehouse(spark, out or scratch_folder(spark, "warehouse"), log)

@@ -14,6 +14,7 @@ from tapeworks.streaming.activity import BURSTS, RANKINGS, start_top_symbols, st
 from tapeworks.streaming.group import StreamGroup
 from tapeworks.streaming.live_candles import BOOKKEEPING, LIVE_CANDLES, start_live_candles
 from tapeworks.streaming.prices import ALERTS, start_price_alerts
+from tapeworks.streaming.quotes import MATCHES, PENDING, start_quote_matching
 from tapeworks.streaming.stale_symbols import SILENCES, start_stale_symbols
 
 
@@ -51,6 +52,19 @@ def stream_price_alerts(
     return read_files(spark, f"{out}/alerts", ALERTS)
 
 
+def stream_trades_with_quotes(
+    spark: SparkSession, folder: str, *, out: str | None = None
+) -> DataFrame:
+    """Match each trade to the quote in force, and measure what it paid beyond the middle price."""
+    out = out or scratch_folder(spark, "quotes")
+    pending = ParquetTable(spark, f"{out}/pending_matches", PENDING)
+    Folder(spark, f"{out}/quoted_trades").create()
+    frames = Capture(spark, folder).frame_stream()
+    with StreamGroup(f"{out}/checkpoints") as streams:
+        start_quote_matching(streams, frames, pending, f"{out}/quoted_trades")
+    return read_files(spark, f"{out}/quoted_trades", MATCHES)
+
+
 def _follow_log(
     spark: SparkSession,
     folder: str,

@@ -1,10 +1,11 @@
 """Price series, indicators and execution yardsticks of each symbol."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.analytics import candles, execution, indicators, price_moves
+from tapeworks.analytics import backtest, candles, execution, indicators, price_moves
 from tapeworks.market import MINUTE, MINUTELY
 from tapeworks.models import regimes
 from tapeworks.plans.defaults import AS_OF, CAPTURE_END, CAPTURE_START
@@ -86,3 +87,14 @@ def price_move_events(spark: SparkSession, folder: str, *, tolerance: float = 0.
 def volatility_regimes(spark: SparkSession, folder: str, *, minutes: int = 15) -> DataFrame:
     """Learn each symbol's calm and turbulent state, and label every period with the likelier."""
     return regimes.volatility_regimes(Capture(spark, folder).trades(), minutes * MINUTE)
+
+
+def backtest_breakout_rules(
+    spark: SparkSession,
+    folder: str,
+    *,
+    lookbacks: Sequence[int] = backtest.LOOKBACKS,
+    fee: float = 0.001,
+) -> DataFrame:
+    """How buying new highs and selling new lows would have done, after fees, against holding."""
+    return backtest.backtest_breakouts(Capture(spark, folder).trades(), lookbacks, fee)

@@ -7,11 +7,24 @@ from tapeworks.sources import layouts
 from tapeworks.sources.tables import ConnectorTable
 
 
+def bar_table_definition(grain: Grain) -> str:
+    """The CQL that creates a bar table. Its metrics have 64 bits, since volumes outgrow 32."""
+    return (
+        f"CREATE TABLE IF NOT EXISTS {grain.name}_aggregates (\n"
+        "    symbol text,\n"
+        f"    {grain.name} timestamp,\n"
+        "    num_transactions bigint,\n"
+        "    total_volume bigint,\n"
+        f"    PRIMARY KEY (symbol, {grain.name})\n"
+        ");\n"
+    )
+
+
 def cassandra_bars(spark: SparkSession, keyspace: str) -> dict[Grain, ConnectorTable]:
     """The existing tables ``minute_aggregates`` and ``hour_aggregates`` of ``keyspace``.
 
-    Their primary keys are ``(symbol, minute)`` and ``(symbol, hour)``. The session's
-    ``spark.cassandra.connection.host`` names the cluster.
+    Create them by :func:`bar_table_definition`. The session's ``spark.cassandra.connection.host``
+    names the cluster.
     """
     return {
         grain: ConnectorTable(

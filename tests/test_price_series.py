@@ -7,6 +7,8 @@ from random import Random
 
 import pytest
 
+from tapeworks.analytics import price_moves
+from tapeworks.analytics.backtest import backtest_breakouts
 from tapeworks.analytics.indicators import smoothed_price_indicators
 from tapeworks.analytics.price_moves import price_move_events
 from tapeworks.session import session_settings
@@ -84,9 +86,34 @@ def test_price_moves_of_whole_series(trades):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_price_moves_of_sliced_series(trades):
+def test_price_moves_of_sliced_series(trades, monkeypatch):
+    monkeypatch.setattr(price_moves, "_BLOCK", 4)
     assert_same_rows(rows_of(price_move_events(trades)), list(looped_events(trades)))
 
 
 def test_smoothed_indicators(trades):
     assert_same_rows(rows_of(smoothed_price_indicators(trades)), list(looped_indicators(trades)))
+
+
+def looped_backtest(trades, lookback):
+    for symbol, series in by_symbol(trades):
+        by_minute = {
+            row["made_at"].replace(second=0, microsecond=0): row["price"] for row in series
+        }
+        closes = list(by_minute.values())
+        invested, equity, peak, worst, entries = False, 1.0, 1.0, 0.0, 0
+        for place, close in enumerate(closes):
+            if invested:
+                equity *= close / closes[place - 1]
+            previous = closes[place - lookback : place] if place >= lookback else [close]
+            if close < min(previous) if invested else close > max(previous):
+                invested, equity = not invested, equity * 0.999
+                entries += invested
+            peak = max(peak, equity)
+            worst = max(worst, 1 - equity / peak)
+        yield symbol, lookback, entries, equity, worst, closes[-1] / closes[0]
+
+
+def test_breakout_backtest(trades):
+    expected = [row for lookback in (1, 10, 240) for row in looped_backtest(trades, lookback)]
+    assert_same_rows(rows_of(backtest_breakouts(trades, (1, 10, 240))), expected)

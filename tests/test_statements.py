@@ -1,12 +1,9 @@
 """Every job that has a SQL statement returns what that statement says."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from tapeworks.plans.catalog import all_jobs
 from tapeworks.plans.statements import statement_of
-from tests.awkward_capture import SCHEMAS
-from tests.builders import arrow_table
 from tests.comparison import assert_same_table, run_sql
 
 JOBS = all_jobs()
@@ -23,8 +20,12 @@ JOBS_THAT_LOOK_FIRST = (
     "forecast_hourly_trades",
     "infer_trade_side",
     "market_return_factors",
+    "recover_feed_trades",
+    "restore_hour_bars",
     "return_correlations",
+    "score_unusual_bars",
     "stream_live_candles",
+    "stream_trades_with_quotes",
 )
 
 
@@ -40,7 +41,5 @@ def test_job_on_an_awkward_capture(spark, awkward_capture, job):
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_LOOK_FIRST)
-def test_job_on_an_empty_capture(spark, tmp_path, name):
-    for table, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, []), tmp_path / f"{table}.parquet")
-    assert JOBS[name](spark, str(tmp_path)).collect() == []
+def test_job_on_an_empty_capture(spark, tiny_capture, name):
+    assert JOBS[name](spark, tiny_capture()).collect() == []
