@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.arrays import flat_bytes
-from tapeworks.llm.rows import kept_once, lookup_side, row_key, text_or_empty
+from tapeworks.llm.lookups import join_lookup
+from tapeworks.llm.rows import kept_once, row_key, text_or_empty
 from tapeworks.sources.scratch import materialize
 
 CHUNK_BYTES = 1 << 16
@@ -44,8 +45,7 @@ def find_copies(
     groups = _shared_groups(members)
 
     suspects = members.join(groups, "group", "left_semi").select("key", "group")
-    suspects = lookup_side(materialize(suspects, "suspects"))
-    chunks = _chunks(texts.join(suspects, "key"), chunk_bytes)
+    chunks = _chunks(join_lookup(texts, materialize(suspects, "suspects"), "key"), chunk_bytes)
     disputed = materialize(_disputed_chunks(chunks), "disputed-chunks")
     if not disputed.isEmpty():
         members = _split_collisions(members, chunks.join(disputed, ["group", "place"], "left_semi"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.rows import text_or_empty
+from tapeworks.llm.tokenizer.codec import ID_BYTES
 from tapeworks.llm.tokenizer.counts import count_tokens
 from tapeworks.llm.tokenizer.vocabulary import Vocabulary
 from tapeworks.sources.scratch import materialize
@@ -95,6 +96,27 @@ def packing_items(
     return count_tokens(docs, vocabulary, ("doc_id", "source", cluster.alias("cluster")))
 
 
+def fill_sequences(pieces: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Each bin's ``token_ids``, and the ``piece_starts`` at which attention should begin anew.
+
+    ``pieces`` comes from :func:`pack_documents`. ``encoded`` has one row of ``token_ids`` for each
+    ``doc_id``, made with the vocabulary that counted the tokens.
+    """
+    start, length = (F.col(tokens) * ID_BYTES for tokens in ("first_token", "n_tokens"))
+    part = F.struct("bin_offset", F.substring("token_ids", start + 1, length).alias("ids"))
+    return (
+        pieces.where("n_tokens > 0")
+        .join(encoded.select("doc_id", "token_ids"), "doc_id")
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .select(
+            "bin_id",
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            F.col("parts.bin_offset").alias("piece_starts"),
+        )
+    )
+
+
 def best_fit(
     items: Iterable[tuple[int, int, int]], capacity: int, max_per_source: int
 ) -> Iterator[tuple[int, int]]:

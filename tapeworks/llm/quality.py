@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.llm.kneser_ney import ORDER, KneserNey
-from tapeworks.llm.rows import lookup_side, row_key, without_rows
+from tapeworks.llm.lookups import join_lookup
+from tapeworks.llm.rows import row_key, without_rows
 from tapeworks.sources.scratch import materialize
 
 QUANTILE = 0.95
@@ -37,10 +38,10 @@ def classify_quality(
     language is one of its own. A tie with the limit stays. An empty text is scored like any other,
     and goes unless trusted texts are often empty. Without any trusted text every row stays.
     """
-    trusted_ids = lookup_side(materialize(trusted_ids.select("doc_id").distinct(), "trusted-ids"))
+    trusted_ids = materialize(trusted_ids.select("doc_id").distinct(), "trusted-ids")
     # Copies of a text fall on the same side, so that none that is held out was trained on.
     held_out = F.pmod(row_key()["variant"], F.lit(HOLD_OUT_ONE_IN)) == 0
-    training = docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi")
+    training = join_lookup(docs.select("doc_id", "text"), trusted_ids, "doc_id", "left_semi")
     model = KneserNey.fit(training.where(~held_out), order)
 
     carry = "doc_id", F.struct("lang").alias("language"), row_key().alias("key")

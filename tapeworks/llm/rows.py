@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of ids or keys; this many make a hash table of about 100 MB.
-BROADCAST_ROWS = 1_000_000
+from tapeworks.llm.lookups import join_lookup
+from tapeworks.sources.scratch import materialize
 
 
 def text_or_empty() -> Column:
@@ -22,18 +22,9 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("variant"))
 
 
-def lookup_side(keys: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare narrow rows for a join with texts, so that the texts are never sorted.
-
-    The rows are counted. Up to ``broadcast_rows`` of them are broadcast and the texts stay where
-    they are; more are joined by a shuffle.
-    """
-    return keys.hint("broadcast" if keys.count() <= broadcast_rows else "shuffle_hash")
-
-
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose :func:`row_key` is not a ``key`` of ``keys``."""
-    return _keyed(docs).join(lookup_side(keys.select("key")), "key", "left_anti").select("row.*")
+    return join_lookup(_keyed(docs), keys.select("key"), "key", "left_anti").select("row.*")
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -48,7 +39,7 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return untouched
     place = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    copies = _keyed(docs).join(lookup_side(repeated), "key", "left_semi")
+    copies = join_lookup(_keyed(docs), repeated, "key", "left_semi")
     firsts = copies.withColumn("place", F.row_number().over(place)).where("place = 1")
     return untouched.union(firsts.select("row.*"))
 

@@ -23,7 +23,7 @@ from tapeworks.llm.tokenizer.replay import MergeReplay
 from tapeworks.llm.tokenizer.vocabulary import Vocabulary
 
 REPLAY_BYTES = 12 << 20
-_ID_BYTES = 4
+ID_BYTES = 4
 
 
 def encode_documents(
@@ -40,7 +40,7 @@ def encode_documents(
         _encode, vocabulary=vocabulary, words=pretokens(vocabulary.specials), limit=replay_bytes
     )
     encoded = texts.mapInArrow(encode, texts.drop("text").schema.add("token_ids", "binary"))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / _ID_BYTES).cast("long"))
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_BYTES).cast("long"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -71,9 +71,9 @@ def _encode(
 def _decode(batches: Iterator[pa.RecordBatch], tokens: pa.Array) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "token_ids"):
         data, edges = flat_bytes(block["token_ids"])
-        if (edges % _ID_BYTES).any():
+        if (edges % ID_BYTES).any():
             raise ValueError("token_ids must hold whole 32-bit integers")
         spelled = tokens.take(data.view("<u4"))
         if spelled.null_count:
             raise IndexError("a token id is not in the vocabulary")
-        yield block.append_column("decoded", concat_runs(spelled, edges // _ID_BYTES))
+        yield block.append_column("decoded", concat_runs(spelled, edges // ID_BYTES))

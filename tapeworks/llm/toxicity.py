@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from tapeworks.llm.arrays import binary_runs, blocks, edges_of, equal_runs, flat_bytes, owners
 from tapeworks.llm.characters import LETTER, NUMBER, byte_classes, character_classes
 from tapeworks.llm.factorization import RANK, FactorizationMachine, SparseRows, sigmoid
-from tapeworks.llm.rows import lookup_side, readable_text
+from tapeworks.llm.lookups import join_lookup
+from tapeworks.llm.rows import readable_text
 from tapeworks.sources.scratch import materialize
 
 HASH_BITS = 19
@@ -63,8 +64,7 @@ def fit_toxicity(
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
     known = materialize(known.agg(F.max("toxic").cast("int").alias("label")), "toxic-labels")
     examples = (
-        docs.select("doc_id", readable_text().alias("text"))
-        .join(lookup_side(known), "doc_id")
+        join_lookup(docs.select("doc_id", readable_text().alias("text")), known, "doc_id")
         .select("label", F.pmod(F.xxhash64("doc_id", "text"), _DRAWS).alias("draw"), "text")
         .mapInArrow(
             partial(_with_terms, classes=character_classes()),

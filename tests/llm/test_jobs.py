@@ -34,7 +34,7 @@ def test_an_empty_corpus_gives_an_empty_result(spark, capture, tmp_path, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     random = Random(11)
     texts = dict(enumerate(prose(random, 400) for _ in range(40)))
     texts |= {40: texts[0].upper(), 41: texts[1], 42: f"{texts[2]} anda"}
@@ -45,14 +45,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     labels = [(number, 1) for number in range(10, 40)] + [(40, 0), (5, None)]
     pq.write_table(arrow_table("doc_id bigint, quality int", labels), tmp_path / "labels.parquet")
 
-    written, write = [], corpus_pipeline.materialize
-
-    def note(rows, name):
-        written.append(write(rows, name))
-        return written[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", note)
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    packed = corpus_pipeline.run(spark, str(tmp_path), out=str(tmp_path))
+    written = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.columns == arrow_table(DOCUMENTS, []).column_names for stage in written[:-1])
     ids = [[row[0] for row in rows_of(stage.select("doc_id"))] for stage in written]
     assert ids[0] == [None, 0, 1, 2, 3, 4, *range(4, 40), 41, 42]

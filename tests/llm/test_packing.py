@@ -6,11 +6,13 @@ from random import Random
 
 import pytest
 
-from tapeworks.llm.packing import best_fit, pack_documents
+from tapeworks.llm.packing import best_fit, fill_sequences, pack_documents
+from tapeworks.llm.tokenizer.codec import decode_documents, encode_documents
+from tapeworks.llm.tokenizer.vocabulary import load_vocabulary
 from tapeworks.session import session_settings
 from tests.builders import rows_with
 from tests.comparison import rows_of
-from tests.llm.samples import with_clashes
+from tests.llm.samples import documents, with_clashes
 
 ITEMS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
 
@@ -83,3 +85,13 @@ def test_a_flood_of_identical_rows_is_packed_batch_by_batch(spark):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         pieces = pack_documents(rows_with(spark, ITEMS, rows), 100, max_per_source=5).collect()
     assert check_layout(pieces, rows, 100, 5) == 0.5
+
+
+def test_filled_sequences_decode_to_the_packed_texts(spark):
+    vocabulary = load_vocabulary()
+    docs = documents(spark, enumerate(["one two three four five", "a b c", None]))
+    encoded = encode_documents(docs, vocabulary)
+    pieces = pack_documents(encoded.selectExpr("*", "doc_id AS source", "doc_id AS cluster"), 4)
+    sequences = decode_documents(fill_sequences(pieces, encoded), vocabulary)
+    expected = [(b"a b c five", [0, 3]), (b"one two three four", [0])]
+    assert rows_of(sequences.select("decoded", "piece_starts")) == expected

@@ -6,11 +6,9 @@ from functools import cache
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapeworks.llm.kneser_ney import AGAIN, END, START, KneserNey, estimate_discounts
 from tapeworks.llm.quality import classify_quality
-from tapeworks.llm.rows import lookup_side
 from tests.builders import rows_with
 from tests.comparison import rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
@@ -111,10 +109,3 @@ def test_junk_goes_and_each_language_is_held_to_its_own_limit(spark):
     assert {row.doc_id for row in verdicts if row.kept} == set(range(245))
     limits = {row.lang: row.max_perplexity for row in verdicts}
     assert limits["varied"] > 3 * limits["plain"]
-
-
-def test_many_ids_are_joined_by_a_shuffle_instead_of_a_broadcast(spark, capsys):
-    ids = spark.range(10).select(F.col("id").alias("doc_id"))
-    for limit, join in {10: "BroadcastHashJoin", 9: "ShuffledHashJoin"}.items():
-        documents(spark, [(1, "a")]).join(lookup_side(ids, limit), "doc_id", "left_semi").explain()
-        assert join in capsys.readouterr().out
