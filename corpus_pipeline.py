@@ -13,7 +13,7 @@ from tapeworks.llm.pii.detector import Detector, redact_documents
 from tapeworks.llm.quality import drop_low_quality
 from tapeworks.llm.simhash import drop_near_copies
 from tapeworks.llm.tokenizer.vocabulary import load_vocabulary
-from tapeworks.sources.scratch import materialize
+from tapeworks.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,13 +50,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of the corpus folder ``sf_dir``.
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of the corpus folder ``sf_dir``; return the last result.
 
-    Each stage's result is written to shared scratch space and read again, so that a lost executor
-    never sends the work back to an earlier stage.
+    Each result is written to a folder of its stage's name and read again, so a lost executor never
+    sends the work back to an earlier stage. The folders lie in ``out``, or else in scratch space.
     """
+    out = out or scratch_folder(spark, "pipeline")
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
+        docs = spark.read.parquet(f"{out}/{name}")
     return docs
