@@ -2,13 +2,13 @@
 
 Additive weights cannot say that a harsh word and the name of a group are each harmless, but toxic
 together. The machine's pairwise factors can. The terms of a text are its distinct lower-case words
-and their beginnings, which let the inflections of a word share their evidence.
+and their beginnings, which let the inflections of a word share their evidence. A beginning that
+several of its words have in common is a term once more.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.arrays import binary_runs, blocks, edges_of, equal_runs, flat_bytes, owners
+from tapeworks.llm.arrays import binary_runs, blocks, edges_of, flat_bytes, owners
 from tapeworks.llm.characters import LETTER, NUMBER, byte_classes, character_classes
 from tapeworks.llm.factorization import RANK, FactorizationMachine, SparseRows, sigmoid
 from tapeworks.llm.lookups import join_lookup
@@ -25,14 +25,14 @@ from tapeworks.llm.rows import readable_text
 from tapeworks.sources.scratch import materialize
 
 HASH_BITS = 19
-STEM_LENGTHS = (4, 6)
-SAMPLE_TERMS = 3_000_000
+STEM_LENGTHS = (3, 4, 5, 6)
+SAMPLE_TERMS = 4_000_000
 
 _BUCKETS = 1 << HASH_BITS
 _DRAWS = 1 << 40
 
 # Among so many terms, chance alone sets the classes this many standard deviations apart.
-_CHANCE_DEVIATIONS = 3.0
+_CHANCE_DEVIATIONS = 2.5
 
 
 @dataclass(frozen=True)
@@ -102,6 +102,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def hashed_terms(texts: pa.Array, classes: np.ndarray) -> pa.ListArray:
     """The distinct buckets of each text's terms. All texts share bucket 0, so none has no term."""
+    words, owner = _words(texts, classes)
+    uses, _ = _tally(owner << 32 | words.indices.to_numpy())
+    buckets = _buckets_of(words.dictionary)[:, uses & 0xFFFF_FFFF]
+
+    # A cell is a text's number followed by a bucket.
+    cells, times = _tally(((uses >> 32) * _BUCKETS + buckets)[buckets > 0])
+    starts = np.arange(len(texts) + 1) * _BUCKETS
+    cells, _ = _tally(np.concatenate([starts[:-1], cells, cells[times > 1] ^ (_BUCKETS - 1)]))
+    return pa.ListArray.from_arrays(cells.searchsorted(starts), (cells % _BUCKETS).astype(np.int32))
+
+
+def _words(texts: pa.Array, classes: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The lower-case runs of letters and digits, and for each the number of its text."""
     data, edges = flat_bytes(pc.utf8_lower(texts))
     kinds = byte_classes(data, classes)
     in_word = (kinds == LETTER) | (kinds == NUMBER)
@@ -109,22 +122,25 @@ def hashed_terms(texts: pa.Array, classes: np.ndarray) -> pa.ListArray:
     is_cut[edges] = True
     cuts = np.flatnonzero(is_cut)
     is_word = in_word[cuts[:-1]]
-    words = binary_runs(data, cuts).filter(is_word).dictionary_encode()
-
-    text_offsets = np.arange(len(texts) + 1) * _BUCKETS
-    word_offsets = text_offsets[owners(cuts.searchsorted(edges))[is_word]]
-    cells = _buckets_of(words.dictionary.view(pa.string()))[:, words.indices] + word_offsets
-    cells = np.sort(np.append(cells, text_offsets[:-1]))
-    cells = cells[equal_runs(cells)[:-1]]
-    buckets = (cells % _BUCKETS).astype(np.int32)
-    return pa.ListArray.from_arrays(cells.searchsorted(text_offsets), buckets)
+    words = binary_runs(data, cuts).filter(is_word).view(pa.string())
+    return words.dictionary_encode(), owners(cuts.searchsorted(edges))[is_word]
 
 
 def _buckets_of(words: pa.StringArray) -> np.ndarray:
-    """One row of buckets for the whole words, and one for each length of beginning."""
-    forms = [words, *(pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)]
-    hashes = [list(map(xxhash.xxh32_intdigest, form.to_numpy(False), repeat(0))) for form in forms]
-    return np.array(hashes, np.int64) % _BUCKETS
+    """A row of buckets for the whole words, and one per length of beginning; 0 if there is none."""
+
+    def hashed(forms: pa.StringArray) -> np.ndarray:
+        coded = forms.dictionary_encode()
+        hashes = map(xxhash.xxh32_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
+        return np.fromiter(hashes, np.int64)[coded.indices.to_numpy()] % _BUCKETS
+
+    whole = hashed(words)
+    stems = np.array([hashed(pc.utf8_slice_codeunits(words, 0, n)) for n in STEM_LENGTHS])
+    return np.vstack([whole, np.where(stems == whole, 0, stems)])
+
+
+def _tally(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(numbers, return_counts=True)
 
 
 def _salience(counts: np.ndarray) -> np.ndarray:
