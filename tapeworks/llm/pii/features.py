@@ -15,7 +15,10 @@ KIND_CUES = {
     "iban": "iban|account|transfer|konto|compte|cuenta",
     "national_id": "ssn|social security|tax id|taxpayer|passport|ausweis|steuer|sécurité|seguro",
     "birth_date": "born|birth|dob|geboren|geburt|née? le|naissance|naci",
-    "secret": "passw|pwd|secret|token|key|bearer|auth|kennwort|mot de passe|contraseña|clave",
+    "secret": (
+        "passw|pwd|secret(?!ar)|token|(?:api)?key(?![a-z])|bearer|auth(?:oriz|(?!or))|kennwort"
+        "|mot de passe|contraseña|clave"
+    ),
 }
 
 # Beginnings of words that announce numbers and codes about things rather than people.

@@ -27,13 +27,13 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(_keyed(docs), keys.select("key"), "key", "left_anti").select("row.*")
 
 
-def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` that is ``kept``; ``verdicts`` has a row for every row.
+def kept_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is ``kept``; ``decisions`` covers every row.
 
     Of rows that agree in id and text, the one whose other columns sort first as JSON stays. Only
     those are sorted, and each task passes on just one of them.
     """
-    tally = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    tally = decisions.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     touched = materialize(tally.where("NOT kept OR rows > 1"), "dropped-or-repeated")
     untouched, repeated = without_rows(docs, touched), touched.where("kept").select("key")
     if repeated.isEmpty():

@@ -20,7 +20,7 @@ def by_comparing_texts(rows):
 
 
 def test_odd_rows_are_grouped_like_their_texts(spark):
-    lookalikes = ["Said twice", "said twice ", "said twice\0", "é", "é"]
+    lookalikes = ["Said twice", "said twice ", "said twice\0", "é", "e\u0301"]
     rows = [*ODD_ROWS, *enumerate([LONG_TEXT, LONG_TEXT[:-1] + "?", *lookalikes])]
     found = find_copies(with_clashes(documents(spark, rows)))
     assert_same_rows(rows_of(found.select(*REPORT)), list(by_comparing_texts(rows)))

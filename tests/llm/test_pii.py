@@ -35,7 +35,7 @@ PLAIN_RULES = {
 }
 
 REDACTIONS = {
-    "😀 write to ann@example.org.﻿ or 10.0.0.1﻿!": "😀 write to [EMAIL].﻿ or [IP]﻿!",
+    "😀 write to ann@example.org.\ufeff or 10.0.0.1\ufeff!": "😀 write to [EMAIL].\ufeff or [IP]\ufeff!",
     "+1 4111 1111 1111 1111": "+1 [CARD]",
     "both +4222222222222 at once": "both [PHONE] at once",
     "Please call (212) 555-0187 today": "Please call [PHONE] today",
@@ -48,6 +48,7 @@ REDACTIONS = {
 HARMLESS = [
     "commit 9f14a7029c8514dfe98aba92898d323168e199da",
     "It was published on 12/03/1984 at 10:30:15 under the License, Version 2.0.",
+    "Author: Somebody. Keywords: markets. Secretary: Another",
     "Note: something else entirely, for 1 250 000 people at 300.1.2.3",
 ]
 

@@ -104,8 +104,8 @@ def test_junk_goes_and_each_language_is_held_to_its_own_limit(spark):
     docs = with_clashes(rows_with(spark, "doc_id bigint, lang string, text string", rows))
     trusted_ids = rows_with(spark, "doc_id bigint", zip([*range(180), 0, None]))
 
-    verdicts = classify_quality(docs.coalesce(2), trusted_ids).collect()
-    assert len(verdicts) == len(rows)
-    assert {row.doc_id for row in verdicts if row.kept} == set(range(245))
-    limits = {row.lang: row.max_perplexity for row in verdicts}
+    decisions = classify_quality(docs.coalesce(2), trusted_ids).collect()
+    assert len(decisions) == len(rows)
+    assert {row.doc_id for row in decisions if row.kept} == set(range(245))
+    limits = {row.lang: row.max_perplexity for row in decisions}
     assert limits["varied"] > 3 * limits["plain"]

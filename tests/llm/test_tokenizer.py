@@ -30,7 +30,7 @@ SPECIAL = "<|endoftext|>"
 TEXTS = [
     "I'm sure they'll've DON'T ''s  'd\n'd",
     "a" * 3001 + " " * 500 + "!" * 999 + "ab" * 700,
-    "汉字 かな ١٢٣ ½ 👩‍👩‍👧  x\x1c\x85\0﻿\r\n\r\n  end  ",
+    "汉字 かな ١٢٣ ½ 👩\u200d👩\u200d👧\u00a0\u2003x\x1c\x85\0\ufeff\r\n\r\n  end  ",
     f"{SPECIAL}{SPECIAL} before  {SPECIAL}'s after <|endoftext| <{SPECIAL}>",
 ]
 ROWS = [*ODD_ROWS, *enumerate(TEXTS)]
@@ -53,7 +53,7 @@ def library_count():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.text("'' \n  strevmldé1٢!😀", max_size=12), max_size=4))
+@given(strategies.lists(strategies.text("'' \n\u00a0\u2003strevmldé1٢!😀", max_size=12), max_size=4))
 def test_pretokens_are_the_matches_of_the_pattern(texts):
     flat, edges = pretokens().split(pa.array(texts, pa.string()))
     found = pa.ListArray.from_arrays(edges, flat.cast(pa.string())).to_pylist()
@@ -87,7 +87,7 @@ def test_bytes_that_are_no_utf8_are_replaced_and_unknown_ids_refused(spark):
     vocabulary = load_vocabulary(RANKS)
     broken = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF') AS text")
     encoded = encode_documents(broken, vocabulary)
-    assert decode_documents(encoded, vocabulary).first().decoded == "a�".encode()
+    assert decode_documents(encoded, vocabulary).first().decoded == "a\ufffd".encode()
     with pytest.raises(PythonException, match="IndexError"):
         decode_documents(broken.select(F.lit(b"\0\0\1\0").alias("token_ids")), vocabulary).collect()
 
