@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.llm.arrays import flat_bytes
 from tapeworks.llm.lookups import join_lookup
-from tapeworks.llm.rows import kept_once, row_key, text_or_empty
+from tapeworks.llm.rows import kept_once, row_key, scan_once, text_or_empty
 from tapeworks.sources.scratch import materialize
 
 CHUNK_BYTES = 1 << 16
@@ -40,7 +40,7 @@ def find_copies(
     in ``group_size``, and share their value of ``kept``.
     """
     texts = _texts(docs)
-    prints = materialize(fingerprints(docs, chunk_bytes, modulus), "fingerprints")
+    prints = scan_once(fingerprints(docs, chunk_bytes, modulus), "fingerprints")
     members = prints.withColumn("group", F.struct("n_bytes", "fingerprint"))
     groups = _shared_groups(members)
 

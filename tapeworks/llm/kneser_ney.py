@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tapeworks.llm.arrays import binary_runs, flat_bytes
-from tapeworks.llm.rows import readable_text
+from tapeworks.llm.rows import readable_text, scan_once
 from tapeworks.llm.term_sums import BROADCAST_TERMS, Terms, sum_term_values, term_frequencies
 from tapeworks.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ class KneserNey:
         if not 2 <= order <= 7:
             raise ValueError("order must be from 2 to 7")
         seen = term_frequencies(trusted.select(readable_text().alias("text")), ngrams(order))
-        seen = materialize(seen, "trusted-ngrams")
+        seen = scan_once(seen, "trusted-ngrams")
         continuations = (
             seen.select("term", F.explode(F.sequence(F.lit(1), F.lit(order - 1))).alias("order"))
             .select("order", _last_symbols(F.col("order") + 1).alias("term"))

@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.llm.lookups import join_lookup
+from tapeworks.session import session_settings
 from tapeworks.sources.scratch import materialize
 
+# A batch on its way to Python is held several times outside the heap, by default at 64 MB each.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def text_or_empty() -> Column:
     """The column ``text`` exactly as stored, with null as the empty text."""
@@ -22,6 +26,12 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("variant"))
 
 
+def scan_once(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`materialize` the result of a pass in which texts go through Python."""
+    with session_settings(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows, purpose)
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose :func:`row_key` is not a ``key`` of ``keys``."""
     return join_lookup(_keyed(docs), keys.select("key"), "key", "left_anti").select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.llm.arrays import blocks, edges_of, equal_runs, sum_runs
 from tapeworks.llm.components import Forest, label_components
-from tapeworks.llm.rows import kept_once, row_key, text_or_empty
+from tapeworks.llm.rows import kept_once, row_key, scan_once, text_or_empty
 from tapeworks.llm.tiles import deal_into_tiles, whole_tiles
 from tapeworks.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def find_near_copies(
     A text without words has the fingerprint zero, and links like any other. Rows link by their
     texts alone, whatever their ids; ``component_id`` is null only if all ids of the group are.
     """
-    prints = materialize(simhashes(docs, shingle_words), "simhashes")
+    prints = scan_once(simhashes(docs, shingle_words), "simhashes")
     nodes = prints.groupBy(F.col("fingerprint").alias("node"))
     nodes = materialize(nodes.agg(F.min("doc_id").alias("first_id")), "distinct-simhashes")
     block_count = blocks_for(nodes.count(), max_distance)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
 from tapeworks.llm.arrays import blocks, edges_of, equal_runs, owners, sum_runs
-from tapeworks.sources.scratch import materialize
+from tapeworks.llm.rows import scan_once
 
 BROADCAST_TERMS = 1 << 19
 _BROADCAST_TERM_BYTES = 32
@@ -49,12 +49,12 @@ def sum_term_values(
 
     ``values`` has a ``frequency`` and an integer ``value`` for each ``term`` of the texts.
     """
-    values = materialize(values, "term-values")
+    values = scan_once(values, "term-values")
     common = texts.sparkSession.sparkContext.broadcast(_commonest(values, broadcast_terms))
     schema = texts.drop("text").schema.add("common_total", "long")
     schema = schema.add("term", ArrayType(terms.type)).add("times", ArrayType(LongType()))
     rows = texts.mapInArrow(partial(_sum_common_terms, terms=terms, common=common), schema)
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "rare-terms")
+    rows = scan_once(rows.withColumn("row", F.monotonically_increasing_id()), "rare-terms")
 
     rare = (
         rows.select("row", F.inline(F.arrays_zip("term", "times")))
