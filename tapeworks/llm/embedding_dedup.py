@@ -1,8 +1,11 @@
 """Near-duplicate embeddings: join on spherical-cap filters, then verify the cosine.
 
 Equal vectors are searched once, with their number as a weight. The others meet in the buckets of
-the filters that they pass. A pair counts only in the first filter that it shares, so tasks report
-link counts and a spanning forest, and no list of pairs is ever written.
+the filters that they pass. A vector passes dozens, so at first only its short sketch goes there,
+and the vector itself follows just to the buckets in which another may be close.
+
+A pair counts only in the first filter that it shares. So tasks report link counts and a spanning
+forest, and no list of pairs is ever written.
 """
 
 from collections.abc import Iterator, Mapping
@@ -13,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
+from tapeworks.llm import sign_sketches
 from tapeworks.llm.cap_filters import CapFilters, unit_rows
 from tapeworks.llm.components import Forest, label_components
 from tapeworks.llm.tiles import deal_into_tiles, whole_tiles
@@ -25,6 +28,9 @@ MISS_RATE = 0.001
 BUCKET_ROWS = 256
 STRIP_ROWS = 1024
 
+# The sketches may add this share to the pairs that the filters miss.
+_SKETCH_MISSES = 0.05
+
 _DECODE_ROWS = 2048
 _FILTER_BITS = 44
 _FILTERS_AT_ONCE = 1024
@@ -58,7 +64,9 @@ def find_near_vectors(
         length: CapFilters.design(length, bucket_rows / count, min_cosine, miss_rate)
         for length, count in lengths
     }
-    found = deal_into_tiles(_filter_entries(nodes, filters), strip_rows).mapInArrow(
+    max_distance = sign_sketches.distance_limit(min_cosine, miss_rate * _SKETCH_MISSES)
+    promising = _promising_filters(nodes, filters, max_distance, strip_rows)
+    found = deal_into_tiles(_entries(nodes.join(promising, "node")), strip_rows).mapInArrow(
         partial(_verify_tiles, min_cosine=min_cosine), "node long, other long, partners long"
     )
     found = materialize(found, "vector-links")
@@ -78,13 +86,28 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
-def _filter_entries(nodes: DataFrame, filters: Mapping[int, CapFilters]) -> DataFrame:
-    """A row for each vector and filter (``bucket``) that it passes, with its ``earlier`` ones."""
-    nodes = nodes.select("node", "weight", "embedding")
-    schema = nodes.select("*").schema.add("filters", ArrayType(LongType()))
-    decoded = materialize(nodes.mapInArrow(partial(_decode, filters=filters), schema), "filters")
+def _promising_filters(
+    nodes: DataFrame, filters: Mapping[int, CapFilters], max_distance: int, strip_rows: int
+) -> DataFrame:
+    """For each ``node``, the ``filters`` that it shares with a vector that may be close."""
+    decoded = nodes.select("node", "embedding").mapInArrow(
+        partial(_decode, filters=filters), "node long, sketch binary, filters array<long>"
+    )
+    bucket = F.explode("filters").alias("bucket")
+    entries = materialize(decoded, "filters").select("node", "sketch", bucket)
     return (
-        decoded.select("*", F.posexplode("filters").alias("place", "bucket"))
+        deal_into_tiles(entries, strip_rows)
+        .mapInArrow(partial(_screen_tiles, max_distance=max_distance), "node long, bucket long")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_set("bucket")).alias("filters"))
+    )
+
+
+def _entries(candidates: DataFrame) -> DataFrame:
+    """A row for each vector and each of its ``filters`` (``bucket``), with the ``earlier`` ones."""
+    return (
+        materialize(candidates.drop("first_id"), "candidates")
+        .select("*", F.posexplode("filters").alias("place", "bucket"))
         .withColumn("earlier", F.slice("filters", 1, F.col("place")))
         .drop("filters", "place")
     )
@@ -99,15 +122,27 @@ def _decode(
             alike = batch.filter(lengths == length)
             for start in range(0, alike.num_rows, _DECODE_ROWS):
                 rows = alike.slice(start, _DECODE_ROWS)
-                passed, edges = caps.passed(_units(rows["embedding"]))
+                units = _units(rows["embedding"])
+                passed, edges = caps.passed(units)
                 numbers = pa.ListArray.from_arrays(edges, passed | family << _FILTER_BITS)
-                yield rows.append_column("filters", numbers)
+                sketches = sign_sketches.sketch(units)
+                yield pa.record_batch(
+                    {"node": rows["node"], "sketch": sketches, "filters": numbers}
+                )
 
 
 def _units(embeddings: pa.ListArray) -> np.ndarray:
     return unit_rows(embeddings.flatten().to_numpy().reshape(len(embeddings), -1))
 
 
+def _screen_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Keep the rows whose tile has another with a close sketch."""
+    for rows, edges in whole_tiles(batches):
+        tiles = (rows["sketch"][start:end] for start, end in zip(edges[:-1], edges[1:]))
+        close = [(sign_sketches.distances(tile) <= max_distance).sum(axis=1) for tile in tiles]
+        yield rows.select(["node", "bucket"]).filter(np.concatenate(close) > 1)
+
+
 def _verify_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for rows, edges in whole_tiles(batches):
         nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
