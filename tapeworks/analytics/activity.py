@@ -10,7 +10,7 @@ from tapeworks.functions.aggregates import or_zero
 from tapeworks.functions.times import floor_time, micros, period_number, shift, utc_hour_of_day
 from tapeworks.market import BAR_METRICS, DAY, HOUR, MINUTE
 from tapeworks.operators.bars import summed_metrics
-from tapeworks.skew.windows import group_sum, running_sum, with_running
+from tapeworks.sources.scratch import materialize
 
 HOURS_PER_DAY = DAY // HOUR
 
@@ -86,25 +86,35 @@ def hourly_leaderboard(hour_bars: DataFrame, top_n: int = 10) -> DataFrame:
     """Every hour's ``top_n`` symbols by volume, with the market's volume and their earlier rank.
 
     ``previous_rank`` is among all symbols one hour before, and null without a bar in that hour.
+    Each task passes on only its own leaders, sums and counts, so the bars are never shuffled. Spark
+    does that for a ``top_n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     bars = hour_bars.select("hour_start", "symbol", or_zero("total_volume").alias("total_volume"))
-    ranked = with_running(
-        bars.withColumn("shortfall", -F.col("total_volume")),
-        keys=["hour_start"],
-        order=["shortfall", "symbol"],
-        rank=running_sum(F.lit(1)),
-        market_volume=group_sum(F.col("total_volume")),
+    in_hour = Window.partitionBy("hour_start").orderBy(F.desc("total_volume"), "symbol")
+    ranked = bars.withColumn("volume_rank", F.row_number().over(in_hour))
+    leaders = materialize(ranked.where(F.col("volume_rank") <= top_n), "leaders")
+    market = bars.groupBy("hour_start").agg(F.sum("total_volume").alias("market_volume"))
+    return (
+        leaders.join(market, "hour_start")
+        .join(_previous_ranks(bars, leaders), ["hour_start", "symbol"], "left")
+        .select(
+            "hour_start", "volume_rank", "symbol", "total_volume", "market_volume", "previous_rank"
+        )
+    )
+
+
+def _previous_ranks(bars: DataFrame, leaders: DataFrame) -> DataFrame:
+    """For each leader, how many bars of the hour before stood at least as high as its own."""
+    standing = F.struct((-F.col("total_volume")).alias("shortfall"), "symbol").alias("standing")
+    earlier = bars.select(shift("hour_start", HOUR).alias("hour_start"), "symbol", standing)
+    own = materialize(earlier.join(leaders, ["hour_start", "symbol"], "left_semi"), "standings")
+    return (
+        earlier.select("hour_start", F.col("standing").alias("rival"))
+        .join(own, "hour_start")
+        .where("rival <= standing")
+        .groupBy("hour_start", "symbol")
+        .agg(F.count("*").cast("int").alias("previous_rank"))
     )
-    history = Window.partitionBy("symbol").orderBy("hour_start")
-    follows_on = F.lag("hour_start").over(history) == shift("hour_start", -HOUR)
-    return ranked.select(
-        "hour_start",
-        F.col("rank").cast("int").alias("volume_rank"),
-        "symbol",
-        "total_volume",
-        "market_volume",
-        F.when(follows_on, F.lag("rank").over(history)).cast("int").alias("previous_rank"),
-    ).where(F.col("volume_rank") <= top_n)
 
 
 def market_totals(hour_bars: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tapeworks.analytics import activity
 from tapeworks.market import HOURLY
 from tapeworks.operators import questions
 from tapeworks.operators.trades import valid_trades
@@ -11,6 +12,7 @@ from tapeworks.plans.catalog import all_jobs
 from tapeworks.skew import slices
 from tapeworks.sources import layouts
 from tapeworks.sources.capture import Capture
+from tapeworks.sources.scratch import materialize
 from tapeworks.sources.tables import ParquetTable
 from tests.builders import at, rows_with
 
@@ -87,6 +89,21 @@ def test_bulk_rankings_list_only_the_minutes_asked_for(spark, capture, plan_of):
     assert "hashpartitioning(_slice" in plan
 
 
+def test_the_leaderboard_shuffles_only_leaders_and_sums(spark, capture, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_write(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(activity, "materialize", explain_and_write)
+    last = plan_of(all_jobs()["hourly_leaderboard"](spark, capture))
+    ranking, *later = plans
+    assert "row_number(), 10, Partial" in ranking
+    assert not any(re.search("Window|SortAggregate", plan) for plan in (*later, last))
+    assert not any(map(count_shuffles, later))
+
+
 @pytest.mark.parametrize("name", ["minute_candles", "ticker_24h"])
 def test_candles_are_aggregated_without_a_sort(spark, capture, plan_of, name):
     assert "Sort" not in plan_of(all_jobs()[name](spark, capture))
