@@ -11,10 +11,19 @@ from tapeworks.llm import jobs
 from tapeworks.plans.statements import statement_of
 from tests.builders import arrow_table
 from tests.comparison import assert_same_table, rows_of
-from tests.llm.samples import ODD_ROWS, prose
+from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string"
 
+ALL_ODD_IDS = [None, None, -5, -5, -5, -4, -3, -2, -1]
+ODD_IDS_KEPT = {
+    "quality": ALL_ODD_IDS,
+    "exact_dedup": [None, -5, -5, -4, -3, -1],
+    "simhash_dedup": [None, -5, -5, -4, -3],
+    "pii": ALL_ODD_IDS,
+    "packing": ALL_ODD_IDS,
+}
+
 
 def test_exact_copies_equal_their_statement(spark, capture):
     with duckdb.connect() as connection:
@@ -54,3 +63,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids[2] == ids[3] == ids[4] == ids[1][:-1]
     assert written[3].where("doc_id = 3").first().text.endswith(" [EMAIL]")
     assert packed.where("n_tokens > 400 AND bin_offset + n_tokens <= 2048").count() == 41
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, stage):
+    pq.write_table(arrow_table("doc_id bigint, quality int", []), tmp_path / "labels.parquet")
+    unknown = "string(null) AS lang", "string(null) AS source", "bigint(null) AS n_chars"
+    docs = with_clashes(documents(spark, ODD_ROWS).selectExpr("*", *unknown))
+    result = stage(spark, docs, str(tmp_path))
+    if name == "packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert [row[0] for row in rows_of(result.select("doc_id"))] == ODD_IDS_KEPT[name]
