@@ -1,7 +1,8 @@
 """From raw documents to the layout of training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, folder)`` that works on all that the stage before it
-kept. All but the last return the columns of the documents.
+kept. All but the last return the columns of the documents, with any extra ones untouched whatever
+their names. Texts are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,44 @@ from tapeworks.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that are far more perplexing than the trusted ones of their language."""
+    """Drop the documents that are far more perplexing than the trusted ones of their language.
+
+    A null text is scored as empty, and a null language is one of its own. A tie with the limit
+    stays, and repeated rows stay or go together. If none of ``docs`` is trusted, all stay.
+    """
     return drop_low_quality(docs, Corpus(spark, folder).trusted_ids())
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Null and empty texts are identical. A null id loses to any other. Of repeated rows, one stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of texts that close SimHashes connect, keep the one with the smallest id."""
+    """Of texts that close SimHashes connect, keep the one with the smallest id.
+
+    Texts without words are one group. A null id loses to any other. Of repeated rows, one stays.
+    """
     return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data and secrets by tags such as ``[EMAIL]``."""
+    """Replace personal data and secrets by tags such as ``[EMAIL]``, and update ``n_chars``.
+
+    Every row stays, also a repeated one or one without an id. A null text stays null.
+    """
     return redact_documents(docs, Detector.default(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every token its place in a training sequence; one row per piece of a document."""
+    """Give every token its place in a training sequence; one row per piece of a document.
+
+    A null or empty text is one piece of no tokens, and a null source conflicts with nothing.
+    Repeated rows are each placed, in different sequences.
+    """
     return pack_documents(packing_items(docs, load_vocabulary()))
 
 
