@@ -5,14 +5,14 @@ duplicate cluster, so that the model cannot copy from its own context, and at mo
 any source, so that sequences stay mixed.
 
 The pieces are dealt at random into shards of bounded size, and each shard is packed on its own. A
-hot source or cluster is thereby spread evenly, and every shard has the mix of the whole corpus.
+hot source, cluster or repeated row is thereby spread evenly, and every shard has the mix of the
+whole corpus.
 """
 
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,7 @@ def pack_documents(
 
     A null source or cluster conflicts with nothing. A document with a null, zero or negative length
     is placed as one piece of no tokens. Repeated rows are each placed. Ties go by id, so the result
-    does not depend on how the input is partitioned.
+    does not depend on how the input is partitioned or batched.
     """
     if min(capacity, max_per_source, shard_pieces) < 1:
         raise ValueError("capacity, max_per_source and shard_pieces must be at least 1")
@@ -63,25 +63,20 @@ def pack_documents(
     pieces = materialize(pieces, "pieces")
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
     schema = pieces.select("*").schema.add("bin_id", "long").add("bin_offset", "long")
-    place = partial(best_fit, capacity=capacity, max_per_source=max_per_source)
-
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A shard is one batch, unless a flood of identical rows has swollen it."""
-        bins_used = 0
-        for batch in batches:
-            rows = batch.sort_by(_PACKING_ORDER)
-            items = zip(rows["n_tokens"].to_pylist(), _bits(rows["source"]), _bits(rows["cluster"]))
-            bins, offsets = np.array(list(place(items))).T
-            first_id = (rows["shard"][0].as_py() << _BIN_BITS) + bins_used
-            bins_used += bins.max() + 1
-            yield (
-                rows.drop_columns("shard")
-                .append_column("bin_id", pa.array(first_id + bins))
-                .append_column("bin_offset", pa.array(offsets))
-            )
-
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
+
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        distinct = shard.sort_by(_PACKING_ORDER)
+        rows = distinct.take(np.repeat(np.arange(len(distinct)), distinct["copies"].to_numpy()))
+        items = zip(rows["n_tokens"].to_pylist(), _bits(rows["source"]), _bits(rows["cluster"]))
+        bins, offsets = tightest_layout(list(items), capacity, max_per_source)
+        first_id = rows["shard"][0].as_py() << _BIN_BITS
+        return (
+            rows.drop_columns(["shard", "copies"])
+            .append_column("bin_id", pa.array(first_id + bins))
+            .append_column("bin_offset", pa.array(offsets))
+        )
+
+    return _dealt(pieces, shards).groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def packing_items(
@@ -117,6 +112,29 @@ def fill_sequences(pieces: DataFrame, encoded: DataFrame) -> DataFrame:
     )
 
 
+def tightest_layout(
+    items: Sequence[tuple[int, int, int]], capacity: int, max_per_source: int
+) -> np.ndarray:
+    """The bins and the offsets of ``items``, from :func:`best_fit` in the better of two orders.
+
+    In the given order, the last pieces of a hot source or cluster find every bin closed to them, and
+    open new ones that nothing is left to fill. The other order starts with the group that needs the
+    most bins, and lets the rest fill those.
+    """
+    sources, clusters = (Counter(item[part] for item in items if item[part]) for part in (1, 2))
+    bins_needed = np.array(
+        [max(sources[source] / max_per_source, clusters[cluster]) for _, source, cluster in items]
+    )
+
+    def placed_in(order: np.ndarray) -> np.ndarray:
+        layout = np.empty((len(items), 2), np.int64)
+        layout[order] = list(best_fit((items[row] for row in order), capacity, max_per_source))
+        return layout.T
+
+    orders = np.arange(len(items)), np.argsort(bins_needed < bins_needed.max(), kind="stable")
+    return min(map(placed_in, orders), key=lambda layout: layout[0].max())
+
+
 def best_fit(
     items: Iterable[tuple[int, int, int]], capacity: int, max_per_source: int
 ) -> Iterator[tuple[int, int]]:
@@ -146,7 +164,26 @@ def best_fit(
         insort(open_bins, (room - size, number, sources, clusters | cluster))
 
 
-def _bits(values: pa.Array) -> list[int]:
+def _dealt(pieces: DataFrame, shards: int) -> DataFrame:
+    """Each distinct piece with a ``shard``, and the number of its ``copies`` that go there.
+
+    No hash tells identical rows apart. So they are counted, and dealt in turn to the shards from
+    the one that their hash names.
+    """
+    turn, copies = F.col("turn"), F.col("copies")
+    return (
+        pieces.groupBy(*pieces.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(shards)) - 1)))
+        .select(
+            *pieces.columns,
+            ((F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)) + turn) % shards).alias("shard"),
+            F.ceil((copies - turn) / shards).alias("copies"),
+        )
+    )
+
+
+def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each distinct value of the shard, and none for null."""
-    codes = values.dictionary_encode().indices.to_pylist()
+    codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
     return [0 if code is None else 1 << code for code in codes]

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tapeworks.llm.packing import best_fit, fill_sequences, pack_documents
+from tapeworks.llm.packing import best_fit, fill_sequences, pack_documents, tightest_layout
 from tapeworks.llm.tokenizer.codec import decode_documents, encode_documents
 from tapeworks.llm.tokenizer.vocabulary import load_vocabulary
 from tapeworks.session import session_settings
@@ -46,6 +46,16 @@ def test_each_piece_goes_to_the_tightest_bin_without_a_conflict(max_per_source):
     )
 
 
+def test_a_hot_source_goes_first_only_where_that_saves_bins():
+    hot, other = (4, 1, 0), (5, 0, 0)
+    bins, offsets = tightest_layout([other, other, hot, hot], 10, max_per_source=1)
+    assert bins.tolist() == [0, 1, 0, 1] and offsets.tolist() == [4, 4, 0, 0]
+
+    larger = (6, 0, 0)
+    bins, offsets = tightest_layout([larger, larger, hot, hot], 10, max_per_source=2)
+    assert bins.tolist() == [0, 1, 0, 1] and offsets.tolist() == [0, 0, 6, 6]
+
+
 def check_layout(pieces, rows, capacity, max_per_source):
     """Every token is placed once, and every bin keeps the rules. Returns the share of room used."""
     expected = Counter(
@@ -80,13 +90,28 @@ def test_a_hot_source_and_odd_rows_pack_tightly_however_they_are_partitioned(spa
     assert rows_of(pack_documents(docs.repartition(3), 100, shard_pieces=1000)) == rows_of(packed)
 
 
-def test_a_flood_of_identical_rows_is_packed_batch_by_batch(spark):
+def test_a_flood_of_identical_rows_keeps_the_limit_per_source(spark):
     rows = [(None, 10, "hot", None)] * 500
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         pieces = pack_documents(rows_with(spark, ITEMS, rows), 100, max_per_source=5).collect()
     assert check_layout(pieces, rows, 100, 5) == 0.5
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_all_shards(spark):
+    random = Random(11)
+    rows = [(n, random.randint(1, 60), None, n) for n in range(2000)] + [(7, 40, "hot", -1)] * 1003
+    docs = rows_with(spark, ITEMS, rows)
+    packed = pack_documents(docs, capacity=100, shard_pieces=301)
+    pieces = packed.collect()
+    assert check_layout(pieces, rows, 100, 2) > 0.9
+    per_shard = Counter(piece.bin_id >> 32 for piece in pieces if piece.source == "hot")
+    assert sorted(per_shard.values()) == [100] * 7 + [101] * 3
+
+    expected = rows_of(packed)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert rows_of(pack_documents(docs, capacity=100, shard_pieces=301)) == expected
+
+
 def test_filled_sequences_decode_to_the_packed_texts(spark):
     vocabulary = load_vocabulary()
     docs = documents(spark, enumerate(["one two three four five", "a b c", None]))
