@@ -6,9 +6,10 @@ pairs (Manku, Jain and Das Sarma, 2007). A larger corpus takes more blocks, whic
 and keeps the buckets small. The result is the same for any number of blocks.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ MAX_DISTANCE = 4
 STRIP_ROWS = 4096
 _BUCKET_ROWS = 256
 
+# Words take many times the room of their text, so a text is split a stretch at a time.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 
 def find_near_copies(
     docs: DataFrame,
@@ -127,8 +131,21 @@ def _simhash_batches(
 
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+    hashes = _hashed(chain.from_iterable(_shingles_by_stretch(text, shingle_words)))
+    if not len(hashes) and (few_words := text.lower().split()):
+        return _hashed([few_words])
+    return hashes
+
+
+def _shingles_by_stretch(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    words = []
+    for stretch in _STRETCH.finditer(text):
+        unfinished = words[max(0, len(words) - shingle_words + 1) :]
+        words = unfinished + stretch[0].lower().split()
+        yield zip(*(words[skip:] for skip in range(shingle_words)))
+
+
+def _hashed(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
 
 

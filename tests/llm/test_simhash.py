@@ -42,6 +42,14 @@ def near_copies(random):
         yield " ".join(words)
 
 
+def test_shingles_reach_across_huge_words_and_huge_gaps(spark):
+    word, gap = "É" * 40_000, "\n" * 140_000
+    texts = [f"a {word} b {word} c d", f"a b{gap}c{gap}d e", f"a{gap}B", f"a b c d{gap}", gap]
+    texts += [f"{'x' * length} b c d e" for length in range(65_533, 65_538)]
+    prints = simhash.simhashes(documents(spark, enumerate(texts))).select("doc_id", "fingerprint")
+    assert [bits % 2**64 for _, bits in rows_of(prints)] == list(map(plain_simhash, texts))
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     random = Random(2)
     texts = [text for _ in range(5) for text in near_copies(random)]
