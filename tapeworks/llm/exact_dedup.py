@@ -27,6 +27,9 @@ MODULUS = 2**61 - 1
 BASE = 0x1234_5678_9ABC_DEF1
 _HALF_BITS = 31
 
+# So many products of a byte and half a power add up within a signed 64-bit integer.
+MAX_CHUNK_BYTES = 1 << (63 - 8 - _HALF_BITS)
+
 
 def find_copies(
     docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MODULUS
@@ -79,6 +82,10 @@ def fingerprints(
     The fingerprint does not depend on ``chunk_bytes``. A text of one chunk is hashed where it is
     read; the chunks of longer ones are spread over the cluster first.
     """
+    if not 1 <= chunk_bytes <= MAX_CHUNK_BYTES:
+        raise ValueError(f"chunk_bytes must be from 1 to {MAX_CHUNK_BYTES}")
+    if not 2 <= modulus <= MODULUS:
+        raise ValueError(f"modulus must be from 2 to {MODULUS}")
     texts = _texts(docs)
     is_long = F.col("n_bytes") > chunk_bytes
     spread = _chunks(texts.where(is_long), chunk_bytes).repartition("key", "place")

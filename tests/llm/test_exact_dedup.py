@@ -34,6 +34,14 @@ def test_chunk_hashes_add_up_to_the_fingerprint_of_the_whole(spark, chunk_bytes)
     assert rows_of(prints.select("fingerprint", "repeats")) == [(whole, 3)]
 
 
+@pytest.mark.parametrize(
+    "sizes", [{"chunk_bytes": 0}, {"chunk_bytes": 1 << 25}, {"modulus": 1 << 63}]
+)
+def test_sizes_that_the_arithmetic_cannot_hold_are_refused(spark, sizes):
+    with pytest.raises(ValueError, match="must be from"):
+        fingerprints(documents(spark, [(1, "text")]), **sizes)
+
+
 def test_colliding_fingerprints_lose_no_document(spark):
     random = Random(1)
     rows = [(number % 280, "".join(random.choices("ab", k=7))) for number in range(300)]
