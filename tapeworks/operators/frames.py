@@ -41,22 +41,26 @@ _FEED_MESSAGE = f"{MESSAGE_SCHEMA}, match_id string"
 _PERHAPS_NO_STRING = r"\A(?:[\[{]|(?:true|false|[-+.\deE]++)\z)"
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
+def decode_frames(frames: DataFrame, keep_written: bool = False) -> DataFrame:
     """Add each frame's ``kind`` and, for a trade frame, its ``messages``.
 
     ``messages`` has one entry per element of the frame's data, null where that is no object.
     Nearly all frames are read by one typed parse. Spark gives up on a whole array when one element
-    has the wrong type, so a frame with any flaw is read again, element by element. Its messages
-    also keep their values ``as_written``, because the typed fields lose the mistyped ones.
+    has the wrong type, so a frame with any flaw is read again, element by element.
+
+    The typed fields lose mistyped values. With ``keep_written``, a flawed message is parsed once
+    more to keep its values ``as_written``, which :func:`feed_records` needs.
     """
     payload, typed, frame = F.col("payload"), F.col("_typed"), F.col("_frame")
     schema = f"table string, data array<struct<{_FEED_MESSAGE}>>, {UNPARSED} string"
     in_doubt = F.exists(typed["data"], _is_doubtful).eqNullSafe(True)
     flawless = typed.isNotNull() & typed[UNPARSED].isNull() & ~in_doubt
-    nothing = F.lit(None).cast("string")
-    data = F.transform(typed["data"], lambda message: message.withField("as_written", nothing))
+    data = typed["data"]
+    if keep_written:
+        nothing = F.lit(None).cast("string")
+        data = F.transform(data, lambda message: message.withField("as_written", nothing))
     content = F.when(flawless, F.struct(typed["table"].alias("table"), data.alias("data"))).when(
-        is_json_object(payload), _read_by_element(payload)
+        is_json_object(payload), _read_by_element(payload, keep_written)
     )
     kind = (
         F.when(frame.isNull(), MALFORMED)
@@ -94,7 +98,7 @@ def _is_doubtful(message: Column) -> Column:
     return doubtful
 
 
-def _read_by_element(payload: Column) -> Column:
+def _read_by_element(payload: Column, keep_written: bool) -> Column:
     """The ``table`` and ``data`` of a well-formed frame, with each element parsed on its own."""
 
     def read_element(text: Column) -> Column:
@@ -102,10 +106,12 @@ def _read_by_element(payload: Column) -> Column:
 
     def complete(element: Column) -> Column:
         message, text = element["message"], element["text"]
+        checked = message.withField("price", strict_price(message["price"], text))
+        if not keep_written:
+            return checked
         # The doubt is null, too, if one of the other four fields is.
         is_faithful = message["size"].isNotNull() & _is_doubtful(message).eqNullSafe(False)
         as_written = F.when(~is_faithful, message_of(written_values(text)))
-        checked = message.withField("price", strict_price(message["price"], text))
         return checked.withField("as_written", as_written)
 
     return F.struct(
@@ -137,7 +143,8 @@ def explode_trades(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def feed_records(decoded: DataFrame) -> DataFrame:
     """One log record per message of a trade frame, together with its typed fields.
 
-    The ``payload`` has the five values as they were received, also the mistyped ones.
+    The ``payload`` has the five values as they were received, also the mistyped ones, so the frames
+    must be decoded with ``keep_written``.
     """
     fields = (F.col("message")[name].alias(name) for name in MESSAGE_FIELDS)
     payload = F.coalesce(F.col("message.as_written").cast("binary"), write_message(*fields))

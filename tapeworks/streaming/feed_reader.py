@@ -46,7 +46,7 @@ def start_feed_reader(
     else:
         is_watched = F.exists("messages", lambda message: message["symbol"].isin(*watchlist))
     relevant = (
-        decode_frames(frames)
+        decode_frames(frames, keep_written=True)
         .where(is_broken() | is_watched)
         .withColumn("payload", F.when(is_broken(), F.col("payload")))
     )
