@@ -159,8 +159,17 @@ class ParquetTable:
 
     def _newest(self) -> tuple[int, list[_Layer]]:
         number, layers = self._commits.newest()
+        if number == 0:
+            self._refuse_foreign_files()
         return number, [_Layer(*layer) for layer in layers]
 
+    def _refuse_foreign_files(self) -> None:
+        """Before its first commit, a table holds nothing but attempts at its first version."""
+        first = _version(1)
+        names = [name for name in self._folder.names() if name != first] + self._folder.names(first)
+        if any(not name.startswith(("attempt=", "_", ".")) for name in names):
+            raise ValueError(f"{self.path} holds data but no commit, so it is not a table")
+
     def _merge(self, layers: list[_Layer], tier: int) -> list[_Layer]:
         """Within a day, newer layers have lower tiers, so no other layer lies among these."""
         newest = [layer for layer in _stacked(layers) if layer.tier <= tier]

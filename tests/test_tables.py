@@ -42,6 +42,18 @@ def test_a_new_table_is_empty(spark, tmp_path):
     assert content_of(table) == []
 
 
+@pytest.mark.parametrize(
+    "stored", ["day=2024-01-30", "version=0000000001/holds=days", "version=0000000002/attempt=a"]
+)
+def test_data_without_a_commit_does_not_pass_for_an_empty_table(spark, tmp_path, stored):
+    (tmp_path / stored).mkdir(parents=True)
+    table = ParquetTable(spark, str(tmp_path), layouts.bars(MINUTELY))
+    with pytest.raises(ValueError, match="no commit"):
+        table.read()
+    with pytest.raises(ValueError, match="no commit"):
+        upsert(table, FIRST_DAY)
+
+
 def test_an_upsert_replaces_rows_and_can_be_repeated(bars):
     changes = [("A", at("12:00"), None, 5), ("a", at("12:00"), 3, None)]
     for _ in range(2):
