@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeworks.functions.times import interval
 from tapeworks.sources.folders import Folder, append_once, read_files, stream_files
 
 # The columns that identify a record: in a topic or a copy of one, in a log written from feed
@@ -18,6 +20,9 @@ ARCHIVE_PLACE = ("seq",)
 # A log that may deliver a record twice gives its stream this column, in which the two agree.
 ORIGIN = "origin"
 
+# How long after reading a record a stream still knows a repeat of it.
+REPEAT_HORIZON = timedelta(days=1)
+
 
 class TradeLog(Protocol):
     """Records with their ``place`` columns, ``logged_at`` and ``payload``."""
@@ -34,6 +39,19 @@ class TradeLog(Protocol):
         """Add ``records``. A retry passes the same ``batch_name`` again."""
 
 
+def first_deliveries(log: TradeLog, horizon: timedelta = REPEAT_HORIZON) -> DataFrame:
+    """The stream of ``log`` without repeats, for readers that have no watermark of their own.
+
+    An origin is remembered for ``horizon`` by the reader's clock, not by a time in the records. So
+    no record is ever dropped as late, however far its partition lags.
+    """
+    records = log.stream()
+    if ORIGIN not in records.columns:
+        return records
+    timed = records.withColumn("read_at", F.now()).withWatermark("read_at", interval(horizon))
+    return timed.dropDuplicatesWithinWatermark([ORIGIN]).drop("read_at")
+
+
 @dataclass(frozen=True)
 class FileLog:
     """A trade log in Parquet files. A batch is appended exactly once."""
@@ -73,8 +91,8 @@ class KafkaLog:
     """A trade log in an unkeyed Kafka topic; needs Spark's Kafka connector on the class path.
 
     Spark's Kafka sink delivers at least once, so a retried batch may repeat records. Each message
-    therefore names its origin, such as its frame and position, in a header. :meth:`read` and the
-    bar streams count an origin once. A message without that header is its own origin.
+    therefore names its origin, such as its frame and position, in a header. :meth:`read` and
+    :func:`first_deliveries` give an origin once. A message without that header is its own origin.
     """
 
     spark: SparkSession

@@ -11,7 +11,7 @@ from tapeworks.operators.bars import count_and_volume, volume_order
 from tapeworks.operators.trades import valid_trades
 from tapeworks.session import session_settings
 from tapeworks.sources.tables import KeyedTable, Layout
-from tapeworks.sources.trade_log import TradeLog
+from tapeworks.sources.trade_log import ORIGIN, TradeLog
 from tapeworks.streaming.group import Batch, StreamGroup
 
 RANKINGS = Layout(
@@ -45,12 +45,16 @@ def start_top_symbols(
     """At every ``step``, write the ``top_n`` symbols by volume over the last ``length``.
 
     All symbols of a window close in the same batch, so each batch ranks whole windows. Spark
-    applies the rank limit before the shuffle as well as after it.
+    applies the rank limit before the shuffle as well as after it. Trades that name their origin
+    count once for each.
     """
+    trades = valid_trades(log.stream()).withWatermark("made_at", interval(delay))
+    window = F.window("made_at", interval(length), interval(step))
+    if ORIGIN in trades.columns:
+        trades = trades.select(window, ORIGIN, "symbol", "size").dropDuplicates(["window", ORIGIN])
+        window = F.col("window")
     volumes = (
-        valid_trades(log.stream())
-        .withWatermark("made_at", interval(delay))
-        .groupBy(F.window("made_at", interval(length), interval(step)), "symbol")
+        trades.groupBy(window, "symbol")
         .agg(F.sum("size").alias("total_volume"))
         .select(F.col("window.end").alias("window_end"), "symbol", "total_volume")
     )

@@ -14,24 +14,24 @@ from tapeworks.operators.trades import (
     repaired_records,
     valid_trades,
 )
-from tapeworks.sources.trade_log import TradeLog
+from tapeworks.sources.trade_log import TradeLog, first_deliveries
 from tapeworks.streaming.group import AppendedTable, StreamGroup
 
 
 def start_archive(streams: StreamGroup, log: TradeLog, path: str) -> AppendedTable:
     """Append the valid trades of ``log`` to ``path``, partitioned by UTC ``trade_date``."""
-    trades = valid_trades(log.stream()).withColumn("trade_date", utc_date("made_at"))
+    trades = valid_trades(first_deliveries(log)).withColumn("trade_date", utc_date("made_at"))
     return streams.append("archive", trades, path, partition_by=["trade_date"])
 
 
 def start_quarantine(streams: StreamGroup, log: TradeLog, path: str) -> AppendedTable:
     """Append the invalid records of ``log`` to ``path``, bytes unchanged, with their reason."""
-    return streams.append("quarantine", rejected_records(log.stream()), path)
+    return streams.append("quarantine", rejected_records(first_deliveries(log)), path)
 
 
 def start_repairs(streams: StreamGroup, log: TradeLog, repaired_log: TradeLog) -> None:
     """Append the invalid records of ``log`` that can be mended to ``repaired_log``."""
-    repaired = repaired_records(rejected_records(log.stream()))
+    repaired = repaired_records(rejected_records(first_deliveries(log)))
     streams.for_each_batch(
         "repairs", repaired, lambda rows, batch: repaired_log.append(rows, batch.name)
     )

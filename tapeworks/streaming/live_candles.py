@@ -13,7 +13,7 @@ from tapeworks.functions.times import floor_hour, utc_date
 from tapeworks.operators.trades import priced_trades, valid_trades
 from tapeworks.sources.scratch import cached
 from tapeworks.sources.tables import DAY_COLUMN, KeyedTable, Layout
-from tapeworks.sources.trade_log import TradeLog
+from tapeworks.sources.trade_log import TradeLog, first_deliveries
 from tapeworks.streaming.group import Batch, StreamGroup
 
 LIVE_CANDLES = Layout(
@@ -34,7 +34,7 @@ def start_live_candles(streams: StreamGroup, log: TradeLog, table: KeyedTable) -
     """Keep ``table`` current. Trades of equal time are ordered by their place in the log."""
     streams.for_each_batch(
         "live_candles",
-        priced_trades(valid_trades(log.stream())),
+        priced_trades(valid_trades(first_deliveries(log))),
         lambda trades, batch: merge_into_candles(trades, log.place, batch, table),
     )
 

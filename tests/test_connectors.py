@@ -3,6 +3,8 @@
 The connectors themselves are replaced by stand-ins, so no broker or database is involved.
 """
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -12,8 +14,10 @@ from pyspark.sql.streaming import DataStreamReader
 from tapeworks.market import HOURLY, MINUTELY
 from tapeworks.sources import layouts
 from tapeworks.sources.cassandra import cassandra_bars
-from tapeworks.sources.tables import ConnectorTable
+from tapeworks.sources.tables import ConnectorTable, ParquetTable
 from tapeworks.sources.trade_log import KafkaLog
+from tapeworks.streaming import activity, archiver, live_candles
+from tapeworks.streaming.group import StreamGroup
 from tapeworks.warehouse import Warehouse
 from tests.builders import at, message, rows_with, trade_frame
 from tests.comparison import content_of, rows_of
@@ -98,6 +102,41 @@ def test_a_batch_that_reaches_the_topic_twice_counts_once(
     assert content_of(warehouse.bars[MINUTELY]) == [("ETHUSD", at("12:00"), 2, 10)]
 
 
+def test_the_archive_and_the_live_views_count_a_repeated_record_once(
+    spark, topic_in_files, tmp_path
+):
+    def send(*numbered):
+        records = [(seq, json.dumps(fields).encode()) for seq, fields in numbered]
+        topic_in_files.append(rows_with(spark, "seq bigint, payload binary", records), "batch")
+
+    def trade(time, size):
+        fields = {"symbol": "A", "side": "Buy", "size": size, "price": 2.0}
+        return {"timestamp": at(time).isoformat(), **fields}
+
+    candles = ParquetTable(spark, f"{tmp_path}/candles", live_candles.LIVE_CANDLES)
+    rankings = ParquetTable(spark, f"{tmp_path}/rankings", activity.RANKINGS)
+
+    def catch_up():
+        with StreamGroup(f"{tmp_path}/checkpoints") as streams:
+            live_candles.start_live_candles(streams, topic_in_files, candles)
+            activity.start_top_symbols(streams, topic_in_files, rankings)
+            return (
+                archiver.start_archive(streams, topic_in_files, f"{tmp_path}/archive"),
+                archiver.start_quarantine(streams, topic_in_files, f"{tmp_path}/quarantine"),
+            )
+
+    twins, invalid = [(seq, trade("12:00", 5)) for seq in (1, 2)], (3, trade("12:00", None))
+    send(*twins, twins[0], invalid)
+    catch_up()
+    send(*twins, invalid, (4, trade("15:00", 1)))
+    archive, quarantine = catch_up()
+
+    assert rows_of(archive.read().select("size")) == [(1,), (5,), (5,)]
+    assert quarantine.read().count() == 1
+    assert rows_of(candles.read().select("num_transactions", "total_volume")) == [(1, 1), (2, 10)]
+    assert rows_of(rankings.read().select("total_volume")) == [(10,)] * 12
+
+
 def test_prices_can_live_in_another_store(spark, connector, tmp_path):
     connector.stored = rows_with(spark, layouts.PRICE_CACHE.schema, [("A_Buy", 2.5, 1, 0)])
     prices = ConnectorTable(spark, "key-value", {"table": "prices"}, layouts.PRICE_CACHE)
