@@ -117,9 +117,9 @@ def tightest_layout(
 ) -> np.ndarray:
     """The bins and the offsets of ``items``, from :func:`best_fit` in the better of two orders.
 
-    In the given order, the last pieces of a hot source or cluster find every bin closed to them, and
-    open new ones that nothing is left to fill. The other order starts with the group that needs the
-    most bins, and lets the rest fill those.
+    In the given order, the last pieces of a hot source or cluster find every bin closed to them,
+    and open new ones that nothing is left to fill. The other order starts with the group that needs
+    the most bins, and lets the rest fill those.
     """
     sources, clusters = (Counter(item[part] for item in items if item[part]) for part in (1, 2))
     bins_needed = np.array(
