@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -213,11 +213,17 @@ class ParquetTable:
         return rows if layers else rows.limit(0)
 
     def _overlay(self, layers: list[_Layer]) -> DataFrame:
-        rows = self._scan(layers)
+        """The winning row of each key in ``layers``.
+
+        A layer holds a key once, so picking winners before the shuffle would save little, and a
+        task would hold all rows of its files, which pack a bar into a few bytes. Repartitioning
+        first keeps Spark from that: rows are held only by the sort, in tasks of even size.
+        """
         key = (*self.layout.key, DAY_COLUMN)
-        rank = F.struct(*self.layout.precedence, "version") if self.layout.precedence else "version"
-        values = [name for name in rows.columns if name not in (*key, "version")]
-        return rows.groupBy(*key).agg(*(F.max_by(name, rank).alias(name) for name in values))
+        best_first = (F.desc_nulls_last(name) for name in (*self.layout.precedence, "version"))
+        rank = F.row_number().over(Window.partitionBy(*key).orderBy(*best_first))
+        ranked = self._scan(layers).repartition(*key).withColumn("_rank", rank)
+        return ranked.where(F.col("_rank") == 1).drop("_rank", "version")
 
 
 def _stacked(layers: list[_Layer]) -> list[_Layer]:

@@ -129,3 +129,29 @@ def test_a_compacted_table_is_pruned_by_day_and_read_without_a_shuffle(spark, tm
     plan = plan_of(questions.hourly_stats(table.read(), at("13:00", day=9)))
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-01-09", plan)
     assert count_shuffles(plan) == 0
+
+
+@pytest.fixture
+def layered_bars(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), layouts.bars(HOURLY))
+    for symbols, count in (("AB", 1), ("BC", None)):
+        bars = [(symbol, at("05:00", day=9), count, 1) for symbol in symbols]
+        table.upsert(rows_with(spark, table.layout.schema, bars))
+    return table
+
+
+def test_the_tasks_that_scan_a_tables_layers_hold_no_rows(layered_bars, plan_of):
+    bars = layered_bars.read()
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(bars), re.MULTILINE)
+    assert steps.count("Exchange") == 1
+    assert set(steps[: steps.index("Exchange")]) <= {"Scan", "Project"}
+    counts = sorted(bars.select("symbol", "num_transactions").collect())
+    assert counts == [("A", 1), ("B", None), ("C", None)]
+
+
+def test_a_tables_layers_are_pruned_by_day_key_and_column(layered_bars, plan_of):
+    bars = layered_bars.read().where("symbol = 'B'")
+    plan = plan_of(questions.hourly_trade_counts(bars, at("09:00", day=9)))
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-01-09", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(symbol,B\)", plan)
+    assert "total_volume" not in plan
