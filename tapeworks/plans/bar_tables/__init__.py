Decode a replayed log once for both bar grains

Symptom: stream_bars_with_late_trades took 1447 CPU seconds a GB on 1.2 million log records.
Evidence: The minute and hour streams each scanned and parsed every message; those stages took 23.1 of 46.1 task CPU seconds, most of it in from_json.
Fix: One query decodes the log and writes each trade's time, symbol and size below its checkpoint; both grains read that, one file to a task, and keep their own watermark and checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1681 -> 1366 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.73 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3093 -> 2180 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.16 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1426 -> 1372 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.73 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -61,7 +61,7 @@ def stream_bars_with_late_trades(
     replay = Replay(Capture(spark, folder).trade_log(), cuts)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), replay.log)
     with StreamGroup(warehouse.checkpoints, every=timedelta(0)) as streams:
-        start_bar_streams(streams, warehouse.log, warehouse.bars)
+        start_bar_streams(streams, warehouse.log, warehouse.bars, decode_once=True)
         for _ in replay.deliveries():
             streams.settle()
         streams.stop()

@@ -70,6 +70,14 @@ def stream_settings(spark: SparkSession) -> dict[str, str]:
     return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
 
 
+def file_per_task_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that does not pack several small files into one task."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    copy.conf.set("spark.sql.files.openCostInBytes", whole_task)
+    return copy
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -19,6 +19,9 @@ from tapeworks.sources.tables import KeyedTable
 from tapeworks.sources.trade_log import ORIGIN, TradeLog
 from tapeworks.streaming.group import Batch, StreamGroup
 
+# The query that decodes the log for all grains.
+_DECODER = "valid_trades"
+
 
 def closed_bars(trades: DataFrame, grain: Grain, delay: timedelta | None = None) -> DataFrame:
     """The bars of a stream of complete trades as they close. The default delay is one bar.
@@ -42,14 +45,21 @@ def start_bar_streams(
     log: TradeLog,
     tables: Mapping[Grain, KeyedTable],
     delays: Mapping[Grain, timedelta] | None = None,
+    decode_once: bool = False,
 ) -> None:
     """Upsert the closed bars of ``log`` into one table per grain.
 
     Each grain is built from the trades, not from shorter bars, so a trade that is too late for its
     minute still counts in its hour. A grain that is not in ``delays`` waits for one bar.
+
+    Decoding is most of a grain's work. With ``decode_once``, one more query does it for all grains,
+    at the price of keeping each trade's time, symbol and size with the checkpoints.
     """
+    trades = valid_trades(log.stream())
+    if decode_once:
+        trades = _shared_trades(streams, trades)
     for grain, table in tables.items():
-        bars = closed_bars(valid_trades(log.stream()), grain, (delays or {}).get(grain))
+        bars = closed_bars(trades, grain, (delays or {}).get(grain))
         streams.upsert(f"{grain.name}_bars", bars, table)
 
 
@@ -92,5 +102,13 @@ def start_deduped_bars(
     streams.for_each_batch(f"deduped_{grain.name}_bars", distinct, write_bars)
 
 
+def _shared_trades(streams: StreamGroup, trades: DataFrame) -> DataFrame:
+    """The columns of ``trades`` that bars need, computed once for all queries that read them."""
+    columns = [name for name in ("symbol", "size", ORIGIN) if name in trades.columns]
+    # As a number, so that no time depends on how the session writes timestamps to Parquet.
+    narrow = trades.select(F.unix_micros("made_at").alias("made_at"), *columns)
+    return streams.share(_DECODER, narrow).withColumn("made_at", F.timestamp_micros("made_at"))
+
+
 def _waiting(trades: DataFrame, grain: Grain, delay: timedelta | None) -> DataFrame:
     return trades.withWatermark("made_at", interval(grain.length if delay is None else delay))

@@ -2,6 +2,7 @@
 
 import logging
 import time
+import uuid
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tapeworks.functions.times import interval
-from tapeworks.session import session_settings, stream_settings
+from tapeworks.session import file_per_task_session, session_settings, stream_settings
 from tapeworks.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -46,6 +47,20 @@ class AppendedTable:
         """The rows of all committed batches."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def stream(self) -> DataFrame:
+        """:meth:`read` as a stream, which gets each batch whole.
+
+        Files are not packed together, so no task reads more rows than one task has written.
+        """
+        # Packing follows the session that opens the files; a view hands the stream back to ours.
+        opener, view = file_per_task_session(self.spark), f"appended_{uuid.uuid4().hex}"
+        opener.readStream.schema(self.schema).parquet(self.path).createGlobalTempView(view)
+        try:
+            database = self.spark.conf.get("spark.sql.globalTempDatabase")
+            return self.spark.readStream.table(f"{database}.{view}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
+
 
 class StreamGroup:
     """Streaming queries that each keep a checkpoint of their own below one folder.
@@ -89,8 +104,20 @@ class StreamGroup:
         self._start(rows.sparkSession, name, writer.partitionBy(*partition_by))
         return AppendedTable(rows.sparkSession, path, rows.schema)
 
+    def share(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` as a stream that is computed once, however many queries read it.
+
+        The query ``name`` writes the rows below its checkpoint, and the others read them there. A
+        finite query takes only what is there when it starts, so a finite group waits for all rows.
+        """
+        table = self.append(name, rows, f"{self._checkpoints}/{name}/rows")
+        if self._every is None:
+            self._wait()
+        return table.stream()
+
     def settle(self) -> None:
         """Block until every query has processed all input so far, and closed what it can."""
+        # In the order of their starts, so that shared rows are written before they are awaited.
         for query in self.queries.values():
             query.processAllAvailable()
 

@@ -89,9 +89,9 @@ class Topic(Inbox):
         super().__init__(folder, RECORDS)
         self.log = FileLog(spark, self.path)
 
-    def send(self, *payloads: dict | str | bytes | None) -> None:
+    def send(self, *payloads: dict | str | bytes | None, logged_at: str = "12:00") -> None:
         """Deliver ``payloads`` at once."""
-        self.add(_record_rows(payloads, self.num_rows))
+        self.add(_record_rows(payloads, self.num_rows, logged_at))
 
 
 class Feed(Inbox):
@@ -106,7 +106,9 @@ class Feed(Inbox):
         self.add([(seq, 1, at("12:00"), text) for seq, text in enumerate(texts, self.num_rows + 1)])
 
 
-def _record_rows(payloads: Iterable[dict | str | bytes | None], first_offset: int) -> list[tuple]:
+def _record_rows(
+    payloads: Iterable[dict | str | bytes | None], first_offset: int, logged_at: str = "12:00"
+) -> list[tuple]:
     texts = (json.dumps(payload) if isinstance(payload, dict) else payload for payload in payloads)
     encoded = (text.encode() if isinstance(text, str) else text for text in texts)
-    return [(0, offset, at("12:00"), data) for offset, data in enumerate(encoded, first_offset)]
+    return [(0, offset, at(logged_at), data) for offset, data in enumerate(encoded, first_offset)]

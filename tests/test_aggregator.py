@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapeworks.market import GRAINS, HOURLY, MINUTELY
+from tapeworks.plans import bar_tables
 from tapeworks.session import STATE_ON_DISK, session_settings
 from tapeworks.sources import layouts
 from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.aggregator import start_bar_streams, start_deduped_bars
 from tapeworks.streaming.group import StreamGroup
-from tests.builders import at, message, trade_frame
-from tests.comparison import content_of
+from tests.builders import Topic, at, message, trade_frame
+from tests.comparison import content_of, rows_of
 from tests.streams import Failing, state_rows
 
 AT_ONCE = timedelta(0)
@@ -28,10 +29,29 @@ def minutes(tables):
     return tables[MINUTELY]
 
 
+@pytest.fixture
+def groups(monkeypatch):
+    """The stream groups that have been entered, also those inside a job."""
+    entered = []
+
+    def enter(group):
+        entered.append(group)
+        return group
+
+    monkeypatch.setattr(StreamGroup, "__enter__", enter)
+    return entered
+
+
 def bar(time, count, volume):
     return ("ETHUSD", at(time), count, volume)
 
 
+def rows_read_from(folder_name, streams):
+    batches = (batch for query in streams.queries.values() for batch in query.recentProgress)
+    sources = (source for batch in batches for source in batch.sources)
+    return sum(one.numInputRows for one in sources if one.description.endswith(f"/{folder_name}]"))
+
+
 def test_a_late_trade_counts_only_while_its_bar_is_open(rig, topic, minutes, caplog):
     steps = [
         ([("12:00:10", 1), ("12:00:50", 2), ("12:01:59", 4)], []),
@@ -68,6 +88,49 @@ def test_open_bars_survive_a_restart_and_each_grain_waits_on_its_own(
         assert sum(batch.numInputRows for batch in query.recentProgress) == 3
 
 
+def test_a_log_in_portions_is_decoded_once_and_each_grain_drops_its_own(spark, tmp_path, groups):
+    first = message("12:00:10", 1)
+    # The faulty messages are made up for the test.
+    faulty = [None, "", b"\xff", message("20:00:00", symbol=None), message("20:00:00", price=None)]
+    portions = {
+        "12:15": [first, first, message("12:10:00", 2)],
+        "12:25": faulty,
+        "12:45": [message("12:00:20", 4), message("12:10:30", -8), message("14:00:00", symbol="")],
+        "12:55": [message("12:59:59", 16)],
+    }
+    topic = Topic(spark, tmp_path / "trade_log.parquet")
+    for time, payloads in portions.items():
+        topic.send(*payloads, logged_at=time)
+    cuts = [at(time) for time in ("12:20", "12:30", "12:40", "12:50")]
+    assert rows_of(bar_tables.stream_bars_with_late_trades(spark, str(tmp_path), cuts=cuts)) == [
+        ("hour", *bar("12:00", 5, 0)),
+        ("minute", *bar("12:00", 2, 2)),
+        ("minute", *bar("12:10", 2, -6)),
+    ]
+    assert [rows_read_from("log", streams) for streams in groups] == [topic.num_rows]
+
+
+def test_a_task_reads_no_more_shared_rows_than_one_task_wrote(spark, rig, topic):
+    def share(streams, write=None):
+        rows = streams.share("offsets", topic.log.stream().select("log_offset"))
+        assert rows.sparkSession is spark
+        if write:
+            streams.for_each_batch("reader", rows, write)
+
+    def count_tasks(rows, _):
+        tasks.append(rows.selectExpr("spark_partition_id()").distinct().count())
+
+    tasks = []
+    packed = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, packed):
+        for _ in range(3):
+            topic.send(message("12:00:00"))
+            rig.run(share)
+        rig.run(share, count_tasks)
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "0"
+    assert tasks == [3]
+
+
 def test_a_stream_compacts_its_table_as_it_goes(spark, rig, topic):
     table = ParquetTable(spark, str(rig.folder / "bars"), layouts.bars(MINUTELY), max_layers=1)
     for times in (["12:00:10", "12:03:00"], ["12:06:00"]):
