Decode the log once when the aggregator catches up

Symptom: aggregate_log_to_bar_tables took 1071 CPU seconds a GB on 1.2 million log records.
Evidence: The minute and hour streams each scanned and parsed the whole log; those two stages took 22.4 of 39.7 task CPU seconds.
Fix: Catching up on a file log now decodes it in one query, whose narrow output both grains read side by side with their own checkpoints. Checkpoints keep the source they began with, so existing warehouses resume as before, and Kafka or live starts still read the log per grain.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 825 -> 654 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.52 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2759 -> 1898 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 3.11 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 906 -> 644 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.52 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import interval
-from tapeworks.market import BAR_METRICS, Grain
+from tapeworks.market import BAR_METRICS, GRAINS, Grain
 from tapeworks.operators.bars import build_bars, count_and_volume
 from tapeworks.operators.frames import feed_trades
 from tapeworks.operators.trades import valid_trades
@@ -53,14 +53,17 @@ def start_bar_streams(
     minute still counts in its hour. A grain that is not in ``delays`` waits for one bar.
 
     Decoding is most of a grain's work. With ``decode_once``, one more query does it for all grains,
-    at the price of keeping each trade's time, symbol and size with the checkpoints.
+    at the price of keeping each trade's time, symbol and size with the checkpoints. Only the first
+    start decides that, since a grain that changed its source would count its open bars twice.
     """
     trades = valid_trades(log.stream())
-    if decode_once:
+    spark = trades.sparkSession
+    is_new = not any(streams.has_checkpoint(spark, _name(grain)) for grain in {*GRAINS, *tables})
+    if streams.has_checkpoint(spark, _DECODER) or (decode_once and is_new):
         trades = _shared_trades(streams, trades)
     for grain, table in tables.items():
         bars = closed_bars(trades, grain, (delays or {}).get(grain))
-        streams.upsert(f"{grain.name}_bars", bars, table)
+        streams.upsert(_name(grain), bars, table)
 
 
 def start_deduped_bars(
@@ -102,6 +105,10 @@ def start_deduped_bars(
     streams.for_each_batch(f"deduped_{grain.name}_bars", distinct, write_bars)
 
 
+def _name(grain: Grain) -> str:
+    return f"{grain.name}_bars"
+
+
 def _shared_trades(streams: StreamGroup, trades: DataFrame) -> DataFrame:
     """The columns of ``trades`` that bars need, computed once for all queries that read them."""
     columns = [name for name in ("symbol", "size", ORIGIN) if name in trades.columns]

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tapeworks.functions.times import interval
 from tapeworks.session import file_per_task_session, session_settings, stream_settings
+from tapeworks.sources.folders import Folder
 from tapeworks.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -115,6 +116,10 @@ class StreamGroup:
             self._wait()
         return table.stream()
 
+    def has_checkpoint(self, spark: SparkSession, name: str) -> bool:
+        """Whether a query of that ``name`` has been started here before."""
+        return Folder(spark, self._checkpoints).holds(name)
+
     def settle(self) -> None:
         """Block until every query has processed all input so far, and closed what it can."""
         # In the order of their starts, so that shared rows are written before they are awaited.

@@ -56,9 +56,15 @@ class Warehouse:
             start_feed_reader(streams, frames, self._feed_targets(), watchlist)
 
     def aggregate(self, every: timedelta | None = None) -> None:
-        """Run the aggregator: the trade log goes to both bar tables, side by side."""
+        """Run the aggregator: the trade log goes to both bar tables, side by side.
+
+        A log that is caught up on in one batch is decoded once for both. With several batches, a
+        grain might get two as one, which would change what it drops as late.
+        """
+        one_batch = every is None and isinstance(self.log, FileLog) and not self.log.files_per_batch
+        decode_once = one_batch and len(self.bars) > 1
         with StreamGroup(self.checkpoints, every) as streams:
-            start_bar_streams(streams, self.log, self.bars, self.delays)
+            start_bar_streams(streams, self.log, self.bars, self.delays, decode_once)
 
     def run(
         self,

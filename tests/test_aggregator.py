@@ -1,5 +1,6 @@
 """The bar streams: when bars close, which late trades count, and what survives a stop."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from tapeworks.sources import layouts
 from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.aggregator import start_bar_streams, start_deduped_bars
 from tapeworks.streaming.group import StreamGroup
+from tapeworks.warehouse import Warehouse
 from tests.builders import Topic, at, message, trade_frame
 from tests.comparison import content_of, rows_of
 from tests.streams import Failing, state_rows
@@ -110,6 +112,40 @@ def test_a_log_in_portions_is_decoded_once_and_each_grain_drops_its_own(spark, t
     assert [rows_read_from("log", streams) for streams in groups] == [topic.num_rows]
 
 
+@pytest.mark.parametrize("began_apart", [False, True])
+def test_catching_up_decodes_once_unless_the_grains_began_apart(
+    spark, rig, topic, tables, groups, began_apart
+):
+    warehouse = Warehouse(spark, str(rig.folder), topic.log, tables)
+    first = message("12:00:10", 1)
+    # The faulty messages are made up for the test.
+    topic.send(first, first, message("12:10:00", 2), None, "{", message("20:00:00", symbol=None))
+    if began_apart:
+        rig.run(start_bar_streams, topic.log, tables)
+    else:
+        warehouse.aggregate()
+    topic.send(message("12:00:20", 4), message("12:10:30", 8), message("14:00:00", symbol=""))
+    warehouse.aggregate()
+    assert rows_read_from("topic", groups[-1]) == (6 if began_apart else 3)
+    assert content_of(tables[MINUTELY]) == [bar("12:00", 2, 2), bar("12:10", 2, 10)]
+    assert content_of(tables[HOURLY]) == [bar("12:00", 5, 16)]
+
+    alone = rig.run(start_bar_streams, topic.log, {MINUTELY: tables[MINUTELY]})
+    assert not any(batch.numInputRows for batch in alone.queries["minute_bars"].recentProgress)
+
+
+def test_catching_up_on_an_empty_log_writes_nothing(spark, rig, topic, tables):
+    Warehouse(spark, str(rig.folder), topic.log, tables).aggregate()
+    assert [content_of(table) for table in tables.values()] == [[], []]
+
+
+def test_catching_up_in_several_batches_drops_their_late_trades(spark, rig, topic, tables):
+    for time in ("12:00:10", "12:10:00", "12:10:10", "12:00:20"):
+        topic.send(message(time))
+    Warehouse(spark, str(rig.folder), replace(topic.log, files_per_batch=1), tables).aggregate()
+    assert content_of(tables[MINUTELY]) == [bar("12:00", 1, 1)]
+
+
 def test_a_task_reads_no_more_shared_rows_than_one_task_wrote(spark, rig, topic):
     def share(streams, write=None):
         rows = streams.share("offsets", topic.log.stream().select("log_offset"))
