@@ -125,18 +125,21 @@ def is_broken() -> Column:
     return F.col("kind").isin(MALFORMED, BAD_DATA)
 
 
-def filter_trade_frames(decoded: DataFrame) -> DataFrame:
-    """The trade frames among ``decoded`` frames."""
-    return decoded.where(F.col("kind") == TRADE)
+def filter_trade_frames(decoded: DataFrame, spare: Column | bool = False) -> DataFrame:
+    """The trade frames among ``decoded`` frames, and any others for which ``spare`` holds."""
+    return decoded.where((F.col("kind") == TRADE) | spare)
 
 
-def explode_trades(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def explode_trades(
+    decoded: DataFrame, keep: Sequence[str] = (), spare: Column | bool = False
+) -> DataFrame:
     """One row per message of a trade frame: ``frame_seq``, ``pos``, ``match_id`` and its fields.
 
     ``pos`` is the message's place among all elements of the frame's data, from 0. The frame's
-    columns named in ``keep`` are passed on.
+    columns named in ``keep`` are passed on. If ``spare`` holds for those, a frame without messages
+    stays as one row with null fields.
     """
-    messages = _one_per_message(decoded, keep)
+    messages = _one_per_message(decoded, keep, spare)
     return project_trade_fields(messages.withColumn("match_id", F.col("message.match_id")))
 
 
@@ -152,16 +155,27 @@ def feed_records(decoded: DataFrame) -> DataFrame:
     return project_trade_fields(messages.withColumnRenamed("received_at", "logged_at"))
 
 
-def _one_per_message(decoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-    elements = filter_trade_frames(decoded).select(
-        "frame_seq", *keep, F.posexplode("messages").alias("pos", "message")
+def _one_per_message(
+    decoded: DataFrame, keep: Sequence[str], spare: Column | bool = False
+) -> DataFrame:
+    elements = filter_trade_frames(decoded, spare).select(
+        "frame_seq", *keep, F.posexplode_outer("messages").alias("pos", "message")
     )
-    return elements.where(F.col("message").isNotNull())
+    return elements.where(F.col("message").isNotNull() | spare)
 
 
-def feed_trades(frames: DataFrame) -> DataFrame:
-    """The complete trades in raw ``frames``, repeats included."""
-    return drop_incomplete_trades(normalize_trades(explode_trades(decode_frames(frames))))
+def feed_trades(frames: DataFrame, keep_others: bool = False) -> DataFrame:
+    """The complete trades in raw ``frames``, repeats included.
+
+    With ``keep_others``, a frame of another table stays as a row with just its ``frame_seq`` and
+    ``payload``, so that a caller who needs those as well does not read the feed again.
+    """
+    decoded, keep, spare = decode_frames(frames), [], False
+    if keep_others:
+        payload = F.col("payload")
+        decoded = decoded.withColumn("payload", F.when(F.col("kind") == OTHER_TABLE, payload))
+        keep, spare = ["payload"], payload.isNotNull()
+    return drop_incomplete_trades(normalize_trades(explode_trades(decoded, keep, spare)), spare)
 
 
 def count_messages(decoded: DataFrame) -> DataFrame:

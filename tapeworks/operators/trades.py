@@ -53,9 +53,12 @@ def is_complete() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in TRADE_FIELDS))
 
 
-def drop_incomplete_trades(trades: DataFrame) -> DataFrame:
-    """The trades that count in bars. Negative sizes, NaN prices and unknown sides all pass."""
-    return trades.where(is_complete())
+def drop_incomplete_trades(trades: DataFrame, spare: Column | bool = False) -> DataFrame:
+    """The trades that count in bars. Negative sizes, NaN prices and unknown sides all pass.
+
+    So does any row for which ``spare`` holds.
+    """
+    return trades.where(is_complete() | spare)
 
 
 def valid_trades(records: DataFrame) -> DataFrame:

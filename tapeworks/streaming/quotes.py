@@ -7,10 +7,10 @@ a small table carries the waiting trades and the usable quotes from batch to bat
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.messages import evaluated_once, is_json_object, parse_trade_time, read_json
+from tapeworks.functions.messages import is_json_object, parse_trade_time, read_json
 from tapeworks.functions.prices import BASIS_POINTS, is_real_price
 from tapeworks.functions.times import shift
 from tapeworks.market import BUY, MINUTE, SELL
@@ -23,6 +23,7 @@ from tapeworks.sources.tables import Layout, ParquetTable
 from tapeworks.sources.trade_log import FRAME_PLACE
 from tapeworks.streaming.group import Batch, StreamGroup
 
+_QUOTE = "timestamp string, symbol string, bid double, ask double"
 _TRADE = "frame_seq bigint, pos int, symbol string, side string, made_at timestamp, price double"
 MATCHES = f"{_TRADE}, quoted_at timestamp, bid double, ask double, effective_spread_bps double"
 
@@ -45,11 +46,11 @@ def start_quote_matching(
     """
 
     def write(batch_frames: DataFrame, batch: Batch) -> None:
-        trades = feed_trades(batch_frames)
-        trades = trades.where(F.col("side").isin(BUY, SELL) & is_real_price(F.col("price")))
-        arrived = trades.unionByName(feed_quotes(batch_frames), allowMissingColumns=True)
+        is_taker = F.col("side").isin(BUY, SELL) & is_real_price(F.col("price"))
+        rows = feed_trades(batch_frames, keep_others=True)
+        arrived = feed_quotes(rows.where(is_taker | F.col("payload").isNotNull()), keep_trades=True)
         # After a failure, the pending rows may already include this batch.
-        known = PENDING.conform(arrived).union(PENDING.conform(pending.read())).distinct()
+        known = _without_copies(PENDING.conform(arrived).union(PENDING.conform(pending.read())))
         with cached(known):
             newest = known.agg(F.max(F.unix_millis("made_at"))).first()[0]
             if newest is None:
@@ -64,20 +65,30 @@ def start_quote_matching(
     streams.for_each_batch("quote_matching", frames, write)
 
 
-def feed_quotes(frames: DataFrame) -> DataFrame:
-    """The place, ``symbol``, ``made_at``, ``bid`` and ``ask`` of each sound quote."""
-    payload, bid, ask = F.col("payload"), F.col("bid"), F.col("ask")
+def feed_quotes(frames: DataFrame, keep_trades: bool = False) -> DataFrame:
+    """The place, ``symbol``, ``made_at``, ``bid`` and ``ask`` of each sound quote.
+
+    With ``keep_trades``, the frames lie among the trades of :func:`feed_trades`, which stay.
+    """
+    payload, quote, bid, ask = F.col("payload"), F.col("_quote"), F.col("bid"), F.col("ask")
     is_quote_frame = read_json(payload, "table string")["table"] == "quote"
-    quote = read_json(F.col("text"), "timestamp string, symbol string, bid double, ask double")
+    texts = F.when(is_quote_frame & is_json_object(payload), data_objects(payload))
+    quotes = F.transform(texts, lambda text: read_json(text, _QUOTE))
+    fields = {
+        "pos": F.col("_pos"),
+        **{name: quote[name] for name in ("symbol", "bid", "ask")},
+        "made_at": parse_trade_time(quote["timestamp"]),
+    }
+    is_kept = is_real_price(bid) & is_real_price(ask) & (bid <= ask)
+    if keep_trades:
+        fields |= {name: F.coalesce(name, fields[name]) for name in ("pos", "symbol", "made_at")}
+        fields |= {name: F.col(name) for name in ("side", "price")}
+        is_kept |= F.col("price").isNotNull()
     return (
-        frames.where(is_quote_frame & is_json_object(payload))
-        .select("frame_seq", F.posexplode(data_objects(payload)).alias("pos", "text"))
-        .select(*FRAME_PLACE, evaluated_once(quote).alias("quote"))
-        .select(*FRAME_PLACE, "quote.*")
-        .withColumn("made_at", parse_trade_time(F.col("timestamp")))
+        frames.select("*", F.posexplode_outer(quotes).alias("_pos", "_quote"))
+        .select("frame_seq", *(field.alias(name) for name, field in fields.items()))
         .dropna(subset=["made_at", "symbol"])
-        .where(is_real_price(bid) & is_real_price(ask) & (bid <= ask))
-        .drop("timestamp")
+        .where(is_kept)
     )
 
 
@@ -103,3 +114,13 @@ def match_quotes(trades: DataFrame, quotes: DataFrame, max_age: timedelta) -> Da
     paid = F.when(F.col("side") == BUY, spread).otherwise(-spread).alias("effective_spread_bps")
     matched = matched.withColumn("quote", F.when(is_fresh, F.col("quote")))
     return matched.select(*columns, "quote.*", paid)
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct ``rows``, picked after the shuffle.
+
+    Copies are rare, so ``distinct`` would make each parsing task hold all its rows for nothing.
+    """
+    rank = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(*FRAME_PLACE))
+    ranked = rows.repartition(*FRAME_PLACE).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") == 1).drop("_rank")

@@ -12,8 +12,9 @@ from tapeworks.plans.catalog import all_jobs
 from tapeworks.skew import slices
 from tapeworks.sources import layouts
 from tapeworks.sources.capture import Capture
-from tapeworks.sources.scratch import materialize
+from tapeworks.sources.scratch import cached, materialize
 from tapeworks.sources.tables import ParquetTable
+from tapeworks.streaming import quotes
 from tests.builders import at, rows_with
 
 MOST_SHUFFLES = {
@@ -113,6 +114,24 @@ def test_a_message_is_parsed_once(spark, capture, plan_of):
     assert plan_of(valid_trades(Capture(spark, capture).trade_log().read())).count("from_json") == 1
 
 
+def test_quote_matching_scans_frames_once_in_tasks_that_hold_no_rows(
+    rig, feed, plan_of, monkeypatch
+):
+    plans = []
+
+    def explain_and_cache(rows):
+        plans.append(plan_of(rows))
+        return cached(rows)
+
+    monkeypatch.setattr(quotes, "cached", explain_and_cache)
+    feed.send(None)
+    pending, path = rig.table(quotes.PENDING), str(rig.folder / "matches")
+    rig.run(quotes.start_quote_matching, feed.frames, pending, path)
+    steps = re.findall(r"^\(\d+\) (\w+)", plans[0], re.MULTILINE)
+    assert steps.count("Scan") == steps.count("Exchange") == 1
+    assert set(steps[: steps.index("Exchange")]) <= {"Scan", "Project", "Generate", "Filter"}
+
+
 def test_a_look_back_reads_only_its_rows_and_columns(spark, capture, plan_of):
     plan = plan_of(all_jobs()["recent_trade_count"](spark, capture))
     (pushed,) = re.findall("PushedFilters: .*", plan)

@@ -100,3 +100,40 @@ def test_a_trade_waits_across_a_restart_for_the_quote_in_force(spark, rig, feed)
         (at("12:06"), 150.0, 250.0, 10000.0),
     ]
     assert len(content_of(pending)) == 3
+
+
+def test_trades_and_quotes_come_from_one_pass_over_the_frames(rig, feed):
+    feed.send(quote_frame(("12:00:00", 99, 101)), trade_frame(message("12:01:00")), None)
+    pending, path = rig.table(PENDING), str(rig.folder / "matches")
+    (query,) = rig.run(start_quote_matching, feed.frames, pending, path).queries.values()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == feed.num_rows
+
+
+def test_odd_and_repeated_frames_disturb_no_match(spark, rig, feed):
+    quote = {"timestamp": "2024-01-02T12:00:00Z", "symbol": "ETHUSD", "bid": 99, "ask": 101}
+    later = {**quote, "timestamp": "2024-01-02T12:00:30Z"}
+    unsound = [{**later, name: None} for name in later] + [message("12:00:30"), json.dumps(later)]
+    trade = message("12:01:00", price=101, bid=1, ask=2)
+    invalid = [{**trade, name: None} for name in ("timestamp", "symbol", "side", "size", "price")]
+    trades = trade_frame(*invalid, {**trade, "side": "buy"}, {**trade, "price": 0}, later, 7, trade)
+    texts = [
+        (1, json.dumps({"table": "quote", "data": [*unsound, None, 7]})),
+        (2, json.dumps({"data": [[], quote], "table": "quote"}).replace("quote", r"\u0071uote")),
+        (3, json.dumps({"table": "Quote", "data": [later, trade]})),
+        (4, json.dumps({"table": "quote", "data": [later]})[:-1]),
+        (5, json.dumps({"table": "quote", "data": later})),
+        (6, trades),
+        (6, trades),
+        (7, trade_frame(message("12:01:00", symbol=""))),
+        (7, trade_frame(message("12:01:00", side="Sell", price=98))),
+        *enumerate([None, "", trade_frame(), quote_frame(), quote_frame(("12:09:00", 1, 1))], 8),
+    ]
+    feed.add([(seq, 1, at("12:00"), text) for seq, text in texts])
+    pending, path = rig.table(PENDING), str(rig.folder / "matches")
+    rig.run(start_quote_matching, feed.frames, pending, path)
+    assert rows_of(read_files(spark, path, MATCHES)) == [
+        (6, 9, "ETHUSD", "Buy", at("12:01"), 101.0, at("12:00"), 99.0, 101.0, 200.0),
+        (7, 0, "", "Buy", at("12:01"), 100.0, None, None, None, None),
+        (7, 0, "ETHUSD", "Sell", at("12:01"), 98.0, at("12:00"), 99.0, 101.0, 400.0),
+    ]
+    assert content_of(pending) == [(12, 0, "ETHUSD", None, at("12:09"), None, 1.0, 1.0)]
